@@ -1,0 +1,43 @@
+"""Checks on each uploaded CSV file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as sf
+
+from tierwise.operators.quality import fault_counts
+from tierwise.sources.customer_csv import split_fields
+from tierwise.sources.schemas import UPLOAD_FIELDS
+
+# Column types from the narrowest to the widest; each can hold the values of those before it.
+_TYPES = ("int", "bigint", "double", "string")
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type that fits each column of each file, and the number of values behind it.
+
+    This shows what schema inference would get wrong: ids read as numbers, numbers read as text.
+    """
+    texts = lines.select("file_name", "line_no", sf.inline(sf.array(split_fields(sf.col("line")))))
+    widths = texts.selectExpr("file_name", *[f"{_type_number(field)} AS {field}" for field in UPLOAD_FIELDS])
+    columns = [
+        sf.expr(f"struct('{field}' AS column_name, max({field}) AS widest, count({field}) AS n_values)")
+        for field in UPLOAD_FIELDS
+    ]
+    inferred = sf.element_at(sf.lit(list(_TYPES)), sf.coalesce("widest", sf.lit(len(_TYPES))))
+    return (
+        widths.groupBy("file_name")
+        .agg(sf.array(*columns).alias("columns"))
+        .select("file_name", sf.inline("columns"))
+        .select("file_name", "column_name", inferred.alias("inferred_type"), "n_values")
+    )
+
+
+def _type_number(field: str) -> str:
+    """SQL for the place, from 1, of the first of the types that fits a value; null where no value counts."""
+    return rf"""CASE
+        WHEN line_no = 1 OR malformed_line IS NOT NULL OR {field} IS NULL THEN NULL
+        WHEN {field} NOT RLIKE '\\A[+-]?[0-9]+(?:[.][0-9]+)?\\z' THEN 4
+        WHEN contains({field}, '.') OR try_cast({field} AS bigint) IS NULL THEN 3
+        WHEN try_cast({field} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 1
+        ELSE 2 END"""
