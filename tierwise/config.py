@@ -50,6 +50,11 @@ class RfmConfig:
             if len(limits) != size or limits != sorted(limits, reverse=falling):
                 raise ValueError(f"{name} must hold {size} limits, the strictest first")
 
+    @property
+    def period_days(self) -> int:
+        """The length of the period."""
+        return (self.end_date - self.start_date).days + 1
+
     def extended_to(self, end_date: date) -> RfmConfig:
         """The same rules for a period with the same start and another end."""
         return replace(self, end_date=end_date)

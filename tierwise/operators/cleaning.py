@@ -47,7 +47,7 @@ def valid_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
 
 
 def preference(*tie_breakers: str) -> Column:
-    """A struct that is smallest for the record to keep, and from which that record can be restored.
+    """A struct that is smallest for the valid record to keep, and from which that record can be restored.
 
     The latest date wins, undated records last; then the most payments, the highest amount (NaN highest),
     and the lowest age, gender and date text. So the choice never depends on the order of the rows.
@@ -66,29 +66,29 @@ def preference(*tie_breakers: str) -> Column:
     return sf.expr(f"struct({', '.join(fields)})")
 
 
+def restore_record(customers: DataFrame) -> DataFrame:
+    """Turn the column ``kept``, a :func:`preference`, back into the core columns and ``pay_date``."""
+    return customers.selectExpr(
+        "user_id",
+        "kept.gender",
+        "kept.age",
+        "kept.last_pay_time",
+        "-kept.minus_amount AS pay_num",
+        "-kept.minus_times AS pay_times",
+        "date_from_unix_date(-kept.minus_day) AS pay_date",
+        "* EXCEPT (user_id, kept)",
+    )
+
+
 def latest_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
-    """Each customer's preferred valid record: core columns, ``pay_date`` and the count ``n_valid_rows``.
+    """The core columns and ``pay_date`` of each customer's preferred valid record.
 
     As an aggregate this also runs on a stream, and every task reduces a busy account to one row before
     the shuffle.
     """
-    return (
-        valid_records(records, rules)
-        .groupBy("user_id")
-        .agg(sf.min(preference()).alias("kept"), sf.count("*").alias("n_valid_rows"))
-        .selectExpr(
-            "user_id",
-            "kept.gender",
-            "kept.age",
-            "kept.last_pay_time",
-            "-kept.minus_amount AS pay_num",
-            "-kept.minus_times AS pay_times",
-            "date_from_unix_date(-kept.minus_day) AS pay_date",
-            "n_valid_rows",
-        )
-    )
+    return restore_record(valid_records(records, rules).groupBy("user_id").agg(sf.min(preference()).alias("kept")))
 
 
 def clean_customers(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The core columns and ``pay_date`` of every customer whose latest valid record is no outlier."""
-    return latest_records(records, rules).where(within_limits(rules)).drop("n_valid_rows")
+    return latest_records(records, rules).where(within_limits(rules))

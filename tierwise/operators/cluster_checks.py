@@ -1,0 +1,135 @@
+"""Describing clusters and judging them: their number, stability, separation and fit with the value levels."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as sf
+
+from tierwise.config import DEFAULT_CLUSTERING, ClusterConfig
+from tierwise.functions.lookups import name_of
+from tierwise.labels import VALUE_LEVELS
+from tierwise.operators import kmeans
+from tierwise.operators.frames import fill_grid, fill_rows, share
+from tierwise.operators.measures import summarize
+from tierwise.operators.scaling import COORDINATES, as_sql, squared_distance, with_nearest
+from tierwise.operators.segments import SegmentModel
+from tierwise.sources.literals import literal_table
+
+_CENTRE = "centre_r double, centre_f double, centre_m double"
+_CLUSTER = f"cluster_label int, {_CENTRE}, members bigint"
+
+
+def centre_table(spark: SparkSession, fit: kmeans.Fit) -> DataFrame:
+    """The centre, size and cost of each cluster of a fit."""
+    rows = [(label, *cluster.centre, cluster.members, cluster.cost) for label, cluster in enumerate(fit.clusters)]
+    return literal_table(spark, rows, f"{_CLUSTER}, cost double")
+
+
+def profile(scored: DataFrame, model: SegmentModel) -> DataFrame:
+    """Name, centre and share of each cluster, with the mean R, F, M, age and repeat rate of its customers."""
+    means = ("avg_r", "avg_f", "avg_m", "avg_age", "repeat_pct")
+    centres = literal_table(
+        scored.sparkSession,
+        [(label, name, *centre) for label, (name, centre) in enumerate(zip(model.names, model.centres))],
+        f"cluster_label int, cluster_cn_label string, {_CENTRE}",
+    )
+    clusters = summarize(model.segment(scored), ["cluster_label"], "users", *means)
+    filled = fill_rows(clusters, centres, ["cluster_label"], zero=["users"])
+    return filled.select(*centres.columns, "users", share("users").alias("pct"), *means)
+
+
+def count_sweep(
+    points: kmeans.Points, counts: Sequence[int] = range(2, 9), settings: ClusterConfig = DEFAULT_CLUSTERING
+) -> DataFrame:
+    """The clusters of a fit for each ``k``, and the part of the points' spread that the fit explains."""
+    whole, *fits = kmeans.fit_many(points, [replace(settings, k=k) for k in (1, *counts)])
+    rows = []
+    for k, fit in zip(counts, fits):
+        explained = max(1 - fit.cost / whole.cost, 0.0) if whole.cost else None
+        for label, cluster in enumerate(fit.clusters):
+            rows.append((k, label, *cluster.centre, cluster.members, cluster.cost, whole.cost, explained))
+    schema = f"k int, {_CLUSTER}, cost double, total_cost double, explained double"
+    return literal_table(points.rows.sparkSession, rows, schema)
+
+
+def seed_stability(
+    points: kmeans.Points, other_seeds: Sequence[int] = (1, 2, 3, 4), settings: ClusterConfig = DEFAULT_CLUSTERING
+) -> DataFrame:
+    """Refit under other seeds, and match every cluster with the one of the usual fit that holds most of it.
+
+    ``overlap`` is the number of customers in both clusters divided by the number in either.
+    """
+    seeds = (settings.seed, *other_seeds)
+    fits = kmeans.fit_many(points, [replace(settings, seed=seed) for seed in seeds])
+    rows = []
+    for seed, fit, shared in zip(seeds, fits, _shared_members(points, fits, settings.k)):
+        for label, cluster in enumerate(fit.clusters):
+            base_label, both = int(shared[label].argmax()), int(shared[label].max())
+            either = cluster.members + fits[0].clusters[base_label].members - both
+            rows.append((seed, label, *cluster.centre, cluster.members, base_label, both / either))
+    return literal_table(points.rows.sparkSession, rows, f"seed int, {_CLUSTER}, base_label int, overlap double")
+
+
+def silhouettes(assigned: DataFrame) -> DataFrame:
+    """The mean silhouette of each cluster and of all customers, from the output of ``SegmentModel.assign``.
+
+    With squared distances, the mean distance to a cluster's customers is the distance to their mean plus
+    their variance. So two passes give the exact answer, and no pair of customers is ever formed.
+    """
+    clusters = (
+        assigned.groupBy("cluster_label")
+        .agg(
+            sf.expr("count(*) AS users"),
+            sf.expr(f"array({', '.join(f'avg({name})' for name in COORDINATES)}) AS mean"),
+            sf.expr(f"{' + '.join(f'var_pop({name})' for name in COORDINATES)} AS variance"),
+        )
+        .collect()
+    )
+    silhouette = "double(NULL)"
+    if len(clusters) > 1:
+        to_own, to_others = [], []
+        for label, users, mean, variance in clusters:
+            distance = f"({squared_distance(as_sql(mean))} + {variance!r}D)"
+            to_own.append(f"WHEN {label} THEN try_divide({distance} * {users}, {users - 1})")
+            to_others.append(f"if(cluster_label = {label}, NULL, {distance})")
+        assigned = assigned.selectExpr(
+            "cluster_label", f"CASE cluster_label {' '.join(to_own)} END AS own", f"least({', '.join(to_others)}) AS other"
+        )
+        silhouette = "coalesce(try_divide(other - own, greatest(own, other)), 0)"
+    return (
+        assigned.groupBy("cluster_label")
+        .agg(sf.expr("count(*) AS users"), sf.expr(f"avg({silhouette}) AS avg_silhouette"))
+        .withColumn("overall_silhouette", sf.expr("sum(users * avg_silhouette) OVER () / sum(users) OVER ()"))
+    )
+
+
+def level_crosstab(scored: DataFrame, model: SegmentModel) -> DataFrame:
+    """Customers in every pair of value level and cluster, as a share of the level and of the cluster."""
+    names = dict(enumerate(model.names))
+    pairs = summarize(model.segment(scored), ["customer_value_level", "cluster_label"], "users")
+    grid = fill_grid(pairs, "customer_value_level string, cluster_label int", VALUE_LEVELS, list(names), zero=["users"])
+    return grid.select(
+        "customer_value_level",
+        "cluster_label",
+        name_of(sf.col("cluster_label"), names).alias("cluster_cn_label"),
+        "users",
+        share("users", "customer_value_level").alias("pct_of_level"),
+        share("users", "cluster_label").alias("pct_of_cluster"),
+    )
+
+
+def _shared_members(points: kmeans.Points, fits: Sequence[kmeans.Fit], k: int) -> np.ndarray:
+    """Customers by fit, by their label in that fit and by their label in the first fit."""
+    shared = np.zeros((len(fits), k, k), dtype=np.int64)
+    if fits[0].clusters:
+        based = with_nearest(points.rows, list(map(as_sql, fits[0].centres))).selectExpr(
+            *COORDINATES, "members", "cluster_label AS base_label"
+        )
+        labelled = kmeans.label_by_each(based, [fit.centres for fit in fits])
+        for *place, members in labelled.groupBy("centre_set", "cluster_label", "base_label").sum("members").collect():
+            shared[tuple(place)] = members
+    return shared

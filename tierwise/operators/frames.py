@@ -13,12 +13,17 @@ from tierwise.sources.literals import literal_table
 
 
 def fill_grid(cells: DataFrame, key_schema: str, *axes: Sequence[object], zero: Sequence[str] = ()) -> DataFrame:
-    """One row per combination of ``axes``; those missing in ``cells`` hold nulls, or 0 in the ``zero`` columns.
+    """One row per combination of ``axes``, filled from ``cells`` as in :func:`fill_rows`."""
+    grid = literal_table(cells.sparkSession, product(*axes), key_schema)
+    return fill_rows(cells, grid, grid.columns, zero)
+
 
-    ``cells`` is an aggregate over these same keys, so it is no larger than the grid.
+def fill_rows(cells: DataFrame, rows: DataFrame, keys: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
+    """The fixed ``rows`` of a report with their ``cells``; missing ones hold nulls, or 0 in the ``zero`` columns.
+
+    ``cells`` is an aggregate over these same keys, so the broadcast is no larger than the report.
     """
-    grid = literal_table(cells.sparkSession, product(*axes), key_schema)
-    filled = grid.coalesce(1).join(sf.broadcast(cells), grid.columns, "left")
+    filled = rows.coalesce(1).join(sf.broadcast(cells), list(keys), "left")
     return filled.fillna(0, list(zero)) if zero else filled
 
 

@@ -18,6 +18,7 @@ _IF_HIGH_VALUE = f"FILTER (WHERE customer_value_level = '{HIGH_VALUE}')"
 
 _MEASURES = {
     "users": "coalesce(sum(users), 0)",
+    "total_users": "coalesce(sum(users), 0)",
     "m_cents": "sum(m_cents)",
     "total_m": "sum(m_cents) / 100",
     "avg_r": "sum(R * users) / sum(users)",

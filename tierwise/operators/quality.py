@@ -29,27 +29,54 @@ OUTCOMES = (
     KEPT,
 )
 
+# Missing and invalid values in the four columns that scoring needs. A row can have several faults.
+FAULTS = {
+    "n_missing_user": "coalesce(user_id, '') = ''",
+    "n_missing_time": "last_pay_time IS NULL",
+    "n_bad_amount": "coalesce(pay_num, 0) <= 0",
+    "n_bad_times": "coalesce(pay_times, 0) <= 0",
+}
+
 _HALF_A_CENT = 0.005
 
 
-def fault_counts() -> list[Column]:
-    """Aggregates that count missing and invalid values in the four columns that scoring needs."""
-    return [
-        sf.expr("count_if(coalesce(user_id, '') = '') AS n_missing_user"),
-        sf.expr("count_if(last_pay_time IS NULL) AS n_missing_time"),
-        sf.expr("count_if(coalesce(pay_num, 0) <= 0) AS n_bad_amount"),
-        sf.expr("count_if(coalesce(pay_times, 0) <= 0) AS n_bad_times"),
-    ]
+def date_spellings(records: DataFrame) -> DataFrame:
+    """Every distinct ``last_pay_time``, the day that it is read as, and the number of rows that use it."""
+    texts = records.where("last_pay_time IS NOT NULL").groupBy("last_pay_time").agg(sf.expr("count(*) AS n_rows"))
+    return cleaning.with_pay_date(texts).select("last_pay_time", "pay_date", "n_rows")
+
 
+def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """Clean raw records and account for all of them, in one scan and one shuffle.
+
+    There is a row for each customer, with their latest record, their ``n_rows`` and whether they are
+    ``clean``. One more row, without an id, counts the invalid records and their faults.
+    """
+    valid = sf.col("valid")
+    customers = (
+        cleaning.with_pay_date(records)
+        .withColumn("valid", cleaning.is_valid(rules))
+        .groupBy(sf.expr("if(valid, user_id, NULL) AS customer"))
+        .agg(
+            sf.min(sf.when(valid, cleaning.preference())).alias("kept"),
+            sf.expr("count(*) AS n_rows"),
+            *[sf.expr(f"count_if({test}) AS {fault}") for fault, test in FAULTS.items()],
+        )
+        .withColumnRenamed("customer", "user_id")
+    )
+    return cleaning.restore_record(customers).withColumn("clean", cleaning.within_limits(rules).eqNullSafe(True))
 
-def cleaning_funnel(latest: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
-    """One row that counts what is left after each step of cleaning, from ``cleaning.latest_records``."""
+
+def cleaning_funnel(audit: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """One row that counts the faults, and what is left after each step of cleaning, from :func:`audit_records`."""
     return (
-        scoring.with_metrics(latest, rules)
-        .withColumns({"clean": cleaning.within_limits(rules), "reportable": scoring.is_reportable()})
+        scoring.with_metrics(audit, rules)
+        .withColumn("reportable", scoring.is_reportable())
         .selectExpr(
-            "coalesce(sum(n_valid_rows), 0) AS n_valid",
-            "count(*) AS n_unique",
+            "coalesce(sum(n_rows), 0) AS n_raw",
+            *[f"coalesce(sum({fault}), 0) AS {fault}" for fault in FAULTS],
+            "coalesce(sum(n_rows) FILTER (WHERE user_id IS NOT NULL), 0) AS n_valid",
+            "count(user_id) AS n_unique",
             "count_if(clean) AS n_clean",
             "count_if(clean AND is_repeat_customer = 1) AS n_repeat",
             "count_if(clean AND pay_date IS NOT NULL) AS n_dated",
@@ -58,48 +85,48 @@ def cleaning_funnel(latest: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> Data
     )
 
 
-def quality_report(records: DataFrame, funnel: DataFrame) -> DataFrame:
-    """The figures of one run in one row: faults in the raw ``records``, and rates from their cleaning funnel."""
-    n_clean = sf.col("funnel.n_clean")
-    return (
-        records.agg(sf.count("*").alias("n_raw"), *fault_counts())
-        .withColumn("funnel", as_scalar(funnel))
-        .select(
-            "*",
-            n_clean,
-            (sf.col("n_raw") - n_clean).alias("n_removed"),
-            percent(n_clean, sf.col("n_raw")).alias("valid_pct"),
-            "funnel.n_repeat",
-            percent(sf.col("funnel.n_repeat"), n_clean).alias("repeat_pct"),
-            "funnel.n_exported",
-        )
-        .drop("funnel")
+def quality_report(funnel: DataFrame) -> DataFrame:
+    """The figures of one run, from its :func:`cleaning_funnel`: faults, valid rate, repeat rate and rows exported."""
+    return funnel.select(
+        "n_raw",
+        *FAULTS,
+        "n_clean",
+        sf.expr("n_raw - n_clean AS n_removed"),
+        percent(sf.col("n_clean"), sf.col("n_raw")).alias("valid_pct"),
+        "n_repeat",
+        percent(sf.col("n_repeat"), sf.col("n_clean")).alias("repeat_pct"),
+        "n_exported",
     )
 
 
-def with_outcome(records: DataFrame, row_id: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+def with_outcome(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Add ``outcome`` to every raw row: the first cleaning rule that removes it, or ``kept``.
 
-    ``row_id`` names a stored column that tells all rows apart, even exact copies. The surviving rows
-    are marked by a join on it, which stays even however many rows one account has.
+    The survivor is found in two heats, so that no window holds all rows of a busy account. A customer's
+    rows compete within their input split first, and only the winners of the splits meet.
     """
-    survivors = (
-        cleaning.valid_records(records, rules)
-        .groupBy("user_id")
-        .agg(sf.min(cleaning.preference(row_id))[row_id].alias(row_id))
-        .selectExpr(row_id, "true AS survives")
-    )
+    valid = sf.col("_valid")
+    others = [f"`{column}`" for column in records.columns if column not in CORE_COLUMNS]
+    order = sf.asc_nulls_last(sf.when(valid, cleaning.preference(*others)))
+    wins = valid & (sf.row_number().over(Window.partitionBy("user_id", "_heat").orderBy(order)) == 1)
     removed_if = {
         **{fault: f"({test}) IS NOT TRUE" for fault, test in cleaning.row_tests(rules).items()},
-        "duplicate": "survives IS NULL",
+        "duplicate": "NOT (_finalist AND _winner)",
         "amount_outlier": f"pay_num >= double('{rules.amount_limit}')",
         "times_outlier": f"pay_times >= {rules.times_limit}",
         "undated": "pay_date IS NULL",
         "future_payment": f"pay_date > DATE '{rules.end_date}'",
     }
     outcome = first_match({name: sf.expr(test) for name, test in removed_if.items()}, KEPT)
-    marked = cleaning.with_pay_date(records).join(survivors, row_id, "left")
-    return marked.select(*records.columns, outcome.alias("outcome"))
+    return (
+        cleaning.with_pay_date(records)
+        .withColumns({"_valid": cleaning.is_valid(rules), "_heat": sf.spark_partition_id()})
+        .withColumn("_finalist", wins)
+        .withColumn("_heat", sf.expr("if(_finalist, -1, _heat)"))
+        .withColumn("_winner", wins)
+        .withColumn("outcome", outcome)
+        .drop("pay_date", "_valid", "_heat", "_finalist", "_winner")
+    )
 
 
 def outcome_breakdown(removed: DataFrame, n_raw: int) -> DataFrame:

@@ -15,6 +15,7 @@ from tierwise.operators.frames import fill_grid, share
 from tierwise.operators.measures import measures, summarize, tally
 from tierwise.operators.scoring import SCORE_COLUMNS
 
+KPIS = ("total_users", "avg_age", "male_pct", "female_pct", "repeat_pct", "avg_m", "high_value_avg_m")
 AGE_BANDS = ((15, 24), (25, 34), (35, 44), (45, 54), (55, 64), (65, 80))
 RADAR_LEVELS = labels.VALUE_LEVELS[:3]
 RADAR_AXES = ("avg_m", "repeat_pct", "avg_age")
@@ -27,8 +28,7 @@ def preview(customers: DataFrame, rows: int = 5) -> DataFrame:
 
 def kpis(customers: DataFrame) -> DataFrame:
     """The seven headline indicators, as one row."""
-    names = ("users", "avg_age", "male_pct", "female_pct", "repeat_pct", "avg_m", "high_value_avg_m")
-    return summarize(customers, [], *names).withColumnRenamed("users", "total_users")
+    return summarize(customers, [], *KPIS)
 
 
 def level_distribution(customers: DataFrame) -> DataFrame:

@@ -65,6 +65,16 @@ def is_reportable() -> Column:
     return sf.expr("R >= 0")
 
 
+def dated_scores(customers: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """The twelve result columns of clean customers with a date. Clustering learns from later-dated ones too."""
+    return score(customers.where("pay_date IS NOT NULL"), rules).select(*RESULT_COLUMNS)
+
+
+def reportable_scores(customers: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """The twelve result columns of the reportable ones among clean customers."""
+    return dated_scores(customers, rules).where(is_reportable())
+
+
 def rfm_result(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Clean and score raw records: one row of twelve columns per reportable customer."""
-    return score(clean_customers(records, rules), rules).where(is_reportable()).select(*RESULT_COLUMNS)
+    return reportable_scores(clean_customers(records, rules), rules)

@@ -5,14 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
-from tierwise.operators.quality import fault_counts
-from tierwise.sources.customer_csv import split_fields
+from tierwise.operators.quality import FAULTS
+from tierwise.sources.customer_csv import parse_lines, split_fields
 from tierwise.sources.schemas import UPLOAD_FIELDS
 
 # Column types from the narrowest to the widest; each can hold the values of those before it.
 _TYPES = ("int", "bigint", "double", "string")
 
 
+def file_quality(lines: DataFrame, alert_pct: float = 3) -> DataFrame:
+    """Per file of a table or stream of lines: parsed and malformed lines, and the faults of the parsed ones.
+
+    ``alert`` is true if more than ``alert_pct`` percent of a file's data lines cannot be read.
+    """
+    parsed = "is_data AND malformed_line IS NULL"
+    return (
+        parse_lines(lines)
+        .groupBy("file_name")
+        .agg(
+            sf.expr(f"count_if({parsed}) AS n_parsed"),
+            sf.expr("count_if(is_data AND malformed_line IS NOT NULL) AS n_malformed"),
+            *[sf.expr(f"count_if({parsed} AND {test}) AS {fault}") for fault, test in FAULTS.items()],
+        )
+        .withColumn("alert", sf.expr(f"100 * n_malformed > {alert_pct} * (n_parsed + n_malformed)"))
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits each column of each file, and the number of values behind it.
 

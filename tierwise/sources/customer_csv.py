@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as sf
+from pyspark.sql.streaming import DataStreamReader
 
 from tierwise.functions.lookups import first_match
-from tierwise.sources.schemas import CORE_COLUMNS, CORE_SCHEMA, UPLOAD_FIELDS, column_types
-from tierwise.sources.tables import require_core_columns
-from tierwise.sources.uploads import data_lines, upload_name
+from tierwise.sources.schemas import CORE_COLUMNS, CORE_SCHEMA, UPLOAD_FIELDS, column_types, require_core_columns
+from tierwise.sources.uploads import is_data_line, upload_name
 
 _NUMBER_FIELDS = ("gender", "age", "pay_num", "pay_times")
 
@@ -31,12 +31,12 @@ _DIALECT = {
 
 def read_files(spark: SparkSession, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
     """The parsed lines of the CSV files at ``path``. Each file starts with a header and holds ``fields``."""
-    return _from_files(spark.read.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path))
+    return _parse_files(spark.read, path, fields)
 
 
 def stream_files(spark: SparkSession, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
     """The parsed lines of the CSV files that arrive at ``path``, as a stream."""
-    return _from_files(spark.readStream.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path))
+    return _parse_files(spark.readStream, path, fields)
 
 
 def header_fields(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -47,9 +47,13 @@ def header_fields(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines of a table or stream of (file_name, line_no, line), which keep their line_no."""
+    """The parsed lines of a table or stream of (file_name, line_no, line).
+
+    They keep their ``line_no``, and ``is_data`` is false for the header and for blank lines.
+    """
     record = sf.from_csv("line", _typed_schema(UPLOAD_FIELDS), _DIALECT)
-    return data_lines(lines).select("file_name", "line_no", _all_fields(record)).drop("remark")
+    parsed = lines.select("file_name", "line_no", is_data_line().alias("is_data"), _all_fields(record))
+    return parsed.select("file_name", "line_no", "is_data", *CORE_COLUMNS, "malformed_line")
 
 
 def split_fields(line: Column) -> Column:
@@ -78,12 +82,17 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _typed_schema(fields: Sequence[str]) -> str:
+    """The core columns in their declared types, other fields as nameless text, and ``malformed_line``."""
     types = column_types(CORE_SCHEMA)
-    return ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in (*fields, "malformed_line"))
+    columns = [f"{name} {types[name]}" if name in types else f"_c{place} string" for place, name in enumerate(fields)]
+    return ", ".join([*columns, "malformed_line string"])
 
 
-def _from_files(scan: DataFrame) -> DataFrame:
-    return scan.select(upload_name(scan).alias("file_name"), _all_fields(sf.struct(*CORE_COLUMNS, "malformed_line")))
+def _parse_files(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[str]) -> DataFrame:
+    scan = reader.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path)
+    line = sf.struct(*scan.columns[: len(fields) + 1])
+    parsed = scan.select(upload_name(scan).alias("file_name"), _all_fields(line))
+    return parsed.select("file_name", *CORE_COLUMNS, "malformed_line")
 
 
 def _all_fields(record: Column) -> Column:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as sf
 
 from tierwise.sources import files
 from tierwise.sources.schemas import SEGMENT_COLUMNS, SEGMENTS_SCHEMA
-
-EXPORT_FILE = "customer_segments.csv"
-EXPORT_FOLDER = "customer_segments"
+from tierwise.sources.scratch import temporary_folder
 
 # Spaces around an id are part of it.
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,26 +17,30 @@ _ENCODED_ID = r"replace(replace(regexp_replace(user_id, '%(?=25|0A|0D)', '%25'),
 _DECODED_ID = r"replace(replace(replace(user_id, '%0A', '\n'), '%0D', '\r'), '%25', '%')"
 
 
+def export_path(output_dir: str, single_file: bool = True) -> str:
+    """Where an output folder holds the export: in one file, or in a folder of parts."""
+    return f"{output_dir}/customer_segments{'.csv' if single_file else ''}"
+
+
 def write_export(segments: DataFrame, output_dir: str, single_file: bool = True) -> str:
     """Export the 14 result columns with a header, in place of an earlier export, and return its path.
 
-    All tasks format their rows in parallel. For a single file their parts are then joined out of sight
-    and renamed, so the final name never shows a half-written file. On object stores joining copies every
-    byte in one stream: there, keep a very large export as a folder of parts with ``single_file=False``.
+    All tasks format their rows in parallel. For a single file their parts are written to scratch space,
+    joined and renamed, so the output folder never holds a temporary folder or a half-written export.
+    Outside HDFS, joining copies every byte in one stream: there, keep a very large export as a folder of
+    parts with ``single_file=False``.
     """
+    path = export_path(output_dir, single_file)
     if not single_file:
-        path = f"{output_dir}/{EXPORT_FOLDER}"
-        _writer(segments).csv(path, header=True)
+        _writer(segments).mode("overwrite").csv(path, header=True)
         return path
 
     spark = segments.sparkSession
-    path = f"{output_dir}/{EXPORT_FILE}"
-    with files.staging_folder(spark, path) as staging:
-        _writer(segments).csv(staging)
-        whole = f"{staging}/{EXPORT_FILE}"
-        files.write_text(spark, whole, ",".join(SEGMENT_COLUMNS) + "\n")
-        files.append_files(spark, whole, files.glob(spark, f"{staging}/part-*"))
-        files.move(spark, whole, path)
+    with temporary_folder(spark, "export") as staging:
+        _writer(segments).mode("append").csv(staging)
+        header = f"{staging}/header.csv"
+        files.write_text(spark, header, ",".join(SEGMENT_COLUMNS) + "\n")
+        files.join_files(spark, [header, *files.glob(spark, f"{staging}/part-*")], path)
     return path
 
 
@@ -50,4 +52,4 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def _writer(segments: DataFrame) -> DataFrameWriter:
     rows = segments.select(*SEGMENT_COLUMNS).withColumn("user_id", sf.expr(_ENCODED_ID))
-    return rows.write.mode("overwrite").options(lineSep="\n", compression="none", **_DIALECT)
+    return rows.write.options(lineSep="\n", compression="none", **_DIALECT)

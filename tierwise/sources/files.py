@@ -2,108 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
+    location = _hadoop_fs(spark).Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it exists."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that lasts until this Spark application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
-@contextmanager
-def staging_folder(spark: SparkSession, target: str) -> Iterator[str]:
-    """A hidden folder beside ``target`` to build it in, gone when the block ends.
-
-    The name is fixed, so the run after a killed one builds in the same place and leaves nothing behind.
-    """
-    system, location = _locate(spark, target)
-    staging = _hadoop(spark).fs.Path(system.makeQualified(location).getParent(), f".{location.getName()}.staging")
-    system.mkdirs(staging)
-    try:
-        yield staging.toString()
-    finally:
-        system.delete(staging, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part of it."""
-    draft = f"{path}.draft"
-    system, location = _locate(spark, draft)
+    draft = _draft_of(path)
+    system, location = locate(spark, draft)
     with closing(system.create(location)) as stream:
         stream.write(text.encode())
-    move(spark, draft, path)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file or folder its final name in one step, in place of an earlier file."""
-    hadoop = _hadoop(spark)
-    system, location = _locate(spark, source)
-    options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
-    options[0] = hadoop.fs.Options.Rename.OVERWRITE
-    context = hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(location, hadoop.fs.Path(target), options)
+    _rename(spark, draft, path)
 
 
-def append_files(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
-    """Add the bytes of ``parts`` to ``target``. All lie in one folder, and the parts may be used up.
+def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Join files of one scratch folder, which may be used up, into ``target``. It appears in one step.
 
-    HDFS relinks the blocks without moving data. Elsewhere the bytes are copied through a small buffer.
+    Within HDFS the blocks are relinked and no data moves. Elsewhere the bytes pass through a small buffer.
     """
-    hadoop = _hadoop(spark)
-    system, location = _locate(spark, target)
-    filled = [part for part in map(hadoop.fs.Path, parts) if system.getFileStatus(part).getLen() > 0]
-    if not filled:
-        return
-    if system.getUri().getScheme() == "hdfs":
-        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(filled))
-        for index, part in enumerate(filled):
-            sources[index] = part
-        system.concat(location, sources)
-        return
-    joined = f"{target}.joined"
-    with closing(system.create(hadoop.fs.Path(joined))) as output:
-        for part in [location, *filled]:
-            with closing(system.open(part)) as stream:
-                stream.transferTo(output)
-    move(spark, joined, target)
-
-
-def _hadoop(spark: SparkSession):
-    return spark.sparkContext._jvm.org.apache.hadoop
-
-
-def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark).fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    source_system, first = locate(spark, parts[0])
+    sources = [part for part in map(_hadoop_fs(spark).Path, parts) if source_system.getFileStatus(part).getLen() > 0]
+    system, _ = locate(spark, target)
+    if system.getUri() == source_system.getUri() and system.hasPathCapability(first, "fs.capability.paths.concat"):
+        draft = _draft_of(parts[0])
+        _, location = locate(spark, draft)
+        system.create(location).close()
+        system.concat(location, _java_array(spark, _hadoop_fs(spark).Path, sources))
+    else:
+        draft = _draft_of(target)
+        _, location = locate(spark, draft)
+        with closing(system.create(location)) as output:
+            for source in sources:
+                with closing(source_system.open(source)) as stream:
+                    stream.transferTo(output)
+    make_folder(spark, target.rpartition("/")[0])
+    _rename(spark, draft, target)
+
+
+def _draft_of(path: str) -> str:
+    """A hidden name beside ``path``. It is fixed, so the run after a killed one takes over the leftover."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.draft"
+
+
+def _rename(spark: SparkSession, draft: str, target: str) -> None:
+    hadoop_fs = _hadoop_fs(spark)
+    system, location = locate(spark, draft)
+    overwrite = _java_array(spark, hadoop_fs.Options.Rename, [hadoop_fs.Options.Rename.OVERWRITE])
+    context = hadoop_fs.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(location, hadoop_fs.Path(target), overwrite)
+
+
+def _hadoop_fs(spark: SparkSession) -> JavaObject:
+    return spark.sparkContext._jvm.org.apache.hadoop.fs
+
+
+def _java_array(spark: SparkSession, kind: JavaObject, items: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for index, item in enumerate(items):
+        array[index] = item
+    return array

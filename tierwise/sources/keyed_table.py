@@ -31,62 +31,86 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...]
+    key: str
     sequence: tuple[str, ...] = ()
     tombstone: str | None = None
     compact_after: int = 20
 
     def last_version(self) -> int | None:
         """The highest committed version; None if nothing has been written."""
-        return max(self._versions("*"), default=None)
+        return max((version for version, _ in self._commits()), default=None)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table from ``version`` on."""
-        self._write(_SNAPSHOTS, version, rows)
+        self._write(version, _SNAPSHOTS, rows)
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Insert, replace or remove the keys in ``changes``, which has one row per key."""
-        self._write(_CHANGES, version, changes)
-        if len(self._folders(version)) > self.compact_after:
-            self.replace(version, self._winners(version, None))
-
-    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those after version ``as_of``; all of them, or only those of ``keys``."""
-        rows = self._winners(as_of, keys)
-        return rows.where(~sf.col(self.tombstone)).drop(self.tombstone) if self.tombstone else rows
-
-    def _winners(self, as_of: int | None, keys: DataFrame | None) -> DataFrame:
-        parts = [self.spark.read.schema(self.schema).parquet(folder) for folder in self._folders(as_of)]
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        columns = parts[0].columns
-        rows = reduce(DataFrame.union, [part.withColumn("_order", sf.lit(order)) for order, part in enumerate(parts)])
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        if len(parts) > 1:
-            precedence = [*self.sequence, "_order"]
-            values = [column for column in columns if column not in (*self.key, *precedence)]
-            winner = sf.max(sf.struct(*precedence, *values)).alias("_winner")
-            rows = rows.groupBy(*self.key).agg(winner).select(*self.key, "_winner.*")
-        return rows.select(*columns)
-
-    def _folders(self, as_of: int | None) -> list[str]:
-        """The last snapshot and the changes since, oldest first."""
-        snapshots, changes = (
-            [version for version in self._versions(kind) if as_of is None or version <= as_of]
-            for kind in (_SNAPSHOTS, _CHANGES)
+        self._write(version, _CHANGES, changes)
+        if len(self._live_commits(version)) > self.compact_after:
+            self.replace(version, self._winners(version))
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those after version ``as_of``."""
+        return self._present(self._winners(as_of))
+
+    def difference(self, version: int) -> DataFrame:
+        """What a merge did: its keys' rows before it, with ``sign`` -1, and after it, with ``sign`` 1.
+
+        The merged keys are read back from their files, so Spark knows their size. While they are few, the
+        rest of the table is only scanned and not shuffled.
+        """
+        changes = self._stack([(version, _CHANGES)])
+        earlier = self._stack(self._live_commits(version - 1)).join(changes.select(self.key), self.key, "left_semi")
+        row = self._by_precedence(changes)
+        rows = (
+            earlier.unionByName(changes)
+            .groupBy(self.key)
+            .agg(sf.expr(f"max({row}) FILTER (WHERE _version < {version}) AS old"), sf.expr(f"max({row}) AS new"))
+            .selectExpr(self.key, "stack(2, -1, old, 1, new) AS (sign, _row)")
+            .where("_row IS NOT NULL")
         )
-        folders = [self._folder(_SNAPSHOTS, version) for version in snapshots[-1:]]
-        return folders + [self._folder(_CHANGES, v) for v in changes if not snapshots or v > snapshots[-1]]
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.glob(self.spark, f"{self.path}/{kind}/*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
-
-    def _folder(self, kind: str, version: int) -> str:
+        return self._present(rows.select(self.key, "_row.*", "sign").drop("_version"))
+
+    def _winners(self, as_of: int | None) -> DataFrame:
+        commits = self._live_commits(as_of)
+        rows = self._stack(commits)
+        if len(commits) > 1:
+            winners = rows.groupBy(self.key).agg(sf.expr(f"max({self._by_precedence(rows)}) AS _row"))
+            rows = winners.select(self.key, "_row.*").select(*rows.columns)
+        return rows.drop("_version")
+
+    def _by_precedence(self, rows: DataFrame) -> str:
+        """SQL for a row's values as a struct that is greatest for the winner."""
+        precedence = [*self.sequence, "_version"]
+        values = [column for column in rows.columns if column not in (self.key, *precedence)]
+        return f"struct({', '.join(precedence + values)})"
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {self.tombstone}").drop(self.tombstone) if self.tombstone else rows
+
+    def _stack(self, commits: list[tuple[int, str]]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        parts = {version: reader.parquet(self._folder(version, kind)) for version, kind in commits}
+        parts = parts or {0: literal_table(self.spark, [], self.schema)}
+        return reduce(DataFrame.union, [rows.withColumn("_version", sf.lit(v)) for v, rows in parts.items()])
+
+    def _live_commits(self, as_of: int | None) -> list[tuple[int, str]]:
+        """The last snapshot and the changes since."""
+        commits = [(version, kind) for version, kind in self._commits() if as_of is None or version <= as_of]
+        snapshot = max((version for version, kind in commits if kind == _SNAPSHOTS), default=None)
+        if snapshot is None:
+            return commits
+        return [(snapshot, _SNAPSHOTS)] + [(version, kind) for version, kind in commits if version > snapshot]
+
+    def _commits(self) -> list[tuple[int, str]]:
+        markers = [marker.split("/") for marker in files.glob(self.spark, f"{self.path}/*/*/{_MARKER}")]
+        return sorted((int(version), kind) for *_, kind, version, _ in markers)
+
+    def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{kind}/{version}"
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        folder = self._folder(version, kind)
         rows.write.mode("overwrite").parquet(folder)
         files.make_folder(self.spark, f"{folder}/{_MARKER}")

@@ -1,5 +1,7 @@
 """Declared schemas of the inputs and of the exported result."""
 
+from collections.abc import Iterable
+
 CORE_SCHEMA = "user_id string, gender int, age int, last_pay_time string, pay_num double, pay_times int"
 
 SUBSCRIBERS_SCHEMA = f"{CORE_SCHEMA}, remark string"
@@ -29,3 +31,11 @@ CORE_COLUMNS = tuple(column_types(CORE_SCHEMA))
 UPLOAD_FIELDS = tuple(column_types(SUBSCRIBERS_SCHEMA))
 RESULT_COLUMNS = tuple(column_types(RESULT_SCHEMA))
 SEGMENT_COLUMNS = tuple(column_types(SEGMENTS_SCHEMA))
+
+
+def require_core_columns(columns: Iterable[str], source: str) -> None:
+    """Fail, naming what is missing, unless all six core columns are there."""
+    present = {column.lower() for column in columns}
+    missing = [column for column in CORE_COLUMNS if column not in present]
+    if missing:
+        raise ValueError(f"{source} lacks the core columns {', '.join(missing)}")

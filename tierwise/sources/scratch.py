@@ -14,27 +14,50 @@ from tierwise.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_name(purpose: str) -> str:
-    """A folder or table name that no other run uses."""
-    return f"tierwise_{purpose}_{uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's shared checkpoint space, kept until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{scratch_name(purpose)}"
-    files.make_session_folder(spark, folder)
+    folder = f"{_shared_root(spark).rstrip('/')}/{_unique_name(purpose)}"
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def temporary_table_name(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new name for a catalog table, which is taken out of the catalog when the block ends."""
+    name = _unique_name(purpose)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now into a Parquet table in scratch space, and return that table.
 
     This cuts the lineage like a checkpoint, and later passes read only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is needed only until the block ends."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _write_and_read(rows, folder)
 
 
 @contextmanager
@@ -47,12 +70,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _unique_name(purpose: str) -> str:
+    return f"tierwise_{purpose}_{uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierwise-"))
     return context.getCheckpointDir()

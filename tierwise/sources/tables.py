@@ -1,9 +1,7 @@
-"""The Parquet tables of a data folder, and customer tables in the catalog."""
+"""The Parquet tables of a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources import schemas
@@ -37,19 +35,3 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_retention_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the retention desk found when it checked whether customers had left."""
     return spark.read.schema(schemas.RETENTION_LABELS_SCHEMA).parquet(table_path(data_dir, "retention_labels"))
-
-
-def read_customer_table(spark: SparkSession, name: str) -> DataFrame:
-    """The six core columns of a catalog table in their declared types, so that numeric ids become text."""
-    table = spark.table(name)
-    require_core_columns(table.columns, f"table {name}")
-    types = schemas.column_types(schemas.CORE_SCHEMA)
-    return table.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items()])
-
-
-def require_core_columns(columns: Iterable[str], source: str) -> None:
-    """Fail, naming what is missing, unless all six core columns are there."""
-    present = {column.lower() for column in columns}
-    missing = [column for column in schemas.CORE_COLUMNS if column not in present]
-    if missing:
-        raise ValueError(f"{source} lacks the core columns {', '.join(missing)}")

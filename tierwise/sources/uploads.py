@@ -6,52 +6,69 @@ evenly sized files that many tasks write at once. Each of these files starts wit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
 from tierwise.sources.schemas import UPLOAD_FIELDS
+from tierwise.sources.scratch import temporary_folder
 
 # The suffix also keeps Spark from reading a name such as "007" as a number, or an empty one as null.
 _FOLDER_SUFFIX = ".parts"
-_MIN_PART_LINES = 20_000
-_MAX_PART_LINES = 2_000_000
+
+# Makes the CSV writer put out a single column as it is, under its name as the header.
+_VERBATIM = {
+    "header": True,
+    "sep": "\x01",
+    "comment": "\x01",
+    "quote": "",
+    "escape": "",
+    "escapeQuotes": False,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that should hold a record: all but each file's first line and blank ones."""
-    return lines.where("line_no > 1 AND btrim(line, ' \t') <> ''")
+def is_data_line() -> Column:
+    """True for the lines that should hold a record: all but each file's first line and blank ones."""
+    return sf.expr("line_no > 1 AND btrim(line, ' \t') <> ''")
 
 
-def unpack_uploads(lines: DataFrame, folder: str, subfolders: tuple[str, ...] = ()) -> None:
-    """Lay out a table of (file_name, line_no, line) as CSV files in a new folder.
+def unpack_uploads(lines: DataFrame, folder: str) -> None:
+    """Add a table of (file_name, line_no, line) to ``folder`` as CSV files.
 
-    ``subfolders`` names further columns, constant within an upload, that sort the uploads into folders.
+    Rebalancing gathers the lines of a small upload in one file and splits a large one over many.
     """
-    share_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
-    part_lines = min(max(share_per_core // 4, _MIN_PART_LINES), _MAX_PART_LINES)
-    place = [*subfolders, "upload", "part"]
-    placed = lines.selectExpr(
-        *subfolders,
-        f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload",
-        f"line_no DIV {part_lines} AS part",
-        "line_no",
-        "line",
-    )
-    headers = placed.select(*place).distinct().selectExpr("*", "1L AS line_no", f"'{','.join(UPLOAD_FIELDS)}' AS line")
     (
-        placed.where("line_no > 1")
-        .unionByName(headers)
-        .repartition(*place)
-        .sortWithinPartitions(*place, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*place)
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
+        lines.selectExpr(f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", "if(line_no > 1, line, NULL) AS line")
+        .hint("rebalance", "upload")
+        .withColumnRenamed("line", ",".join(UPLOAD_FIELDS))
+        .write.mode("append")
+        .partitionBy("upload")
+        .options(**_VERBATIM)
+        .csv(folder)
     )
 
 
+@contextmanager
+def unpacked(lines: DataFrame) -> Iterator[str]:
+    """A temporary folder with the uploads as CSV files."""
+    with temporary_folder(lines.sparkSession, "uploads") as folder:
+        unpack_uploads(lines, folder)
+        yield folder
+
+
 def upload_name(scan: DataFrame) -> Column:
     """The name of the upload that a scanned row comes from: of its folder if unpacked, else of its file."""
     if "upload" in scan.columns:
         return sf.expr(f"left(upload, length(upload) - {len(_FOLDER_SUFFIX)})")
     return sf.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
+def list_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file at ``path``, from the listing alone; an upload in parts repeats."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select(upload_name(listing).alias("file_name"))
