@@ -59,10 +59,6 @@ class RfmConfig:
         """The same rules for a period with the same start and another end."""
         return replace(self, end_date=end_date)
 
-    def shifted_to(self, end_date: date) -> RfmConfig:
-        """The same rules for a period of the same length that ends on another day."""
-        return replace(self, start_date=self.start_date + (end_date - self.end_date), end_date=end_date)
-
 
 @dataclass(frozen=True)
 class ClusterConfig:

@@ -79,7 +79,8 @@ class FullRun:
 
     def _report(self) -> Counts:
         export = export_path(self.output_dir, self.single_file)
-        return {"reported": report_segments(self.spark, export, f"{self.output_dir}/report")["kpis"].first().total_users}
+        report = report_segments(self.spark, export, f"{self.output_dir}/report")
+        return {"reported": report["kpis"].first().total_users}
 
     def _finished_jobs(self) -> dict[str, Counts]:
         path = f"{self.output_dir}/{PROGRESS_FILE}"

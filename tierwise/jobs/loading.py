@@ -10,7 +10,7 @@ from pyspark.sql import functions as sf
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.outputs import publish
 from tierwise.sources.schemas import CORE_SCHEMA, UPLOAD_FIELDS
-from tierwise.sources.scratch import cached
+from tierwise.sources.scratch import materialized
 from tierwise.sources.uploads import list_uploads
 
 CUSTOMER_TABLE_SCHEMA = f"file_name string, {CORE_SCHEMA}"
@@ -30,7 +30,7 @@ def load_uploads(
     ``malformed_lines``, and publishes and returns ``load_report``: each file's lines, malformed and loaded.
     """
     declare_customer_table(spark, table, output_dir)
-    with cached(customer_csv.read_files(spark, input_path, fields)) as parsed:
+    with materialized(customer_csv.read_files(spark, input_path, fields), "parsed") as parsed:
         loaded = warehouse.replace_rows(customer_csv.records(parsed), table)
         malformed = publish(customer_csv.malformed_lines(parsed), output_dir, "malformed_lines")
     fates = (

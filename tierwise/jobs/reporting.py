@@ -64,11 +64,9 @@ def report_segments(spark: SparkSession, export_path: str, output_dir: str) -> d
 def as_one_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The figures of :func:`report_segments` as rows of section, label, metric and value, for a dashboard."""
     sections = [
-        tables[name].selectExpr(
-            f"'{section}' AS section",
-            f"{label} AS label",
-            f"stack({len(metrics)}, {', '.join(f'{metric!r}, double({metric})' for metric in metrics)}) AS (metric, value)",
-        )
+        tables[name]
+        .selectExpr(f"'{section}' AS section", f"{label} AS label", *[f"double({m}) AS {m}" for m in metrics])
+        .unpivot(["section", "label"], metrics, "metric", "value")
         for section, (name, label, metrics) in _SECTIONS.items()
     ]
     return reduce(DataFrame.union, sections)

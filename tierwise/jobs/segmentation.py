@@ -38,18 +38,20 @@ def segment_records(
 ) -> SegmentationRun:
     """Clean, score and cluster raw records, and export the result as CSV with clusters named by number.
 
-    The records are read once and shuffled by customer once. Also publishes ``cleaning_funnel`` and
-    ``quality_report``, and saves the fitted model in ``segment_model``.
+    The records are read once and shuffled by customer once. Also publishes ``quality_report``, and saves
+    the fitted model in ``segment_model``.
     """
+    spark = records.sparkSession
     with materialized(quality.audit_records(records, rules), "audit") as audit:
-        funnel = publish(quality.cleaning_funnel(audit, rules), output_dir, "cleaning_funnel")
-        figures = publish(quality.quality_report(funnel), output_dir, "quality_report")
+        funnel = spark.createDataFrame(quality.cleaning_funnel(audit, rules).toArrow())
+        figures = quality.quality_report(funnel)
+        publish(figures, output_dir, "quality_report")
         logger.info("data quality: %s", figures.first().asDict())
 
         dated = scoring.dated_scores(audit.where("clean"), rules)
         model = SegmentModel.fit(dated, clustering, name_by_rank=False)
         export_path = write_export(model.segment(dated), output_dir, single_file)
-    model.save(records.sparkSession, f"{output_dir}/segment_model")
+    model.save(spark, f"{output_dir}/segment_model")
     logger.info("exported the segments to %s", export_path)
     return SegmentationRun(export_path, funnel.first())
 

@@ -21,12 +21,12 @@ TEST_FROM = date(2016, 9, 20)
 # Recency enters on two scales so that the risk can level off, and stops counting after half a year.
 FEATURES = ("least(R, 180) / 30", "log1p(least(R, 180))", "log1p(F)", "log1p(M)", "age / 10", "gender")
 
-DRIVERS = ("R", "F", "M", "age", "gender")
+TRAITS = ("R", "F", "M", "age", "gender")
 
 
 def with_role(scored: DataFrame, retention_labels: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Add the outcome ``churned``, and ``role``: train, test or, without an outcome, unlabelled."""
-    role = f"CASE WHEN churned IS NULL THEN 'unlabelled' WHEN checked_on < DATE '{test_from}' THEN 'train' ELSE 'test' END"
+    role = f"if(churned IS NULL, 'unlabelled', if(checked_on < DATE '{test_from}', 'train', 'test'))"
     return scored.join(outcomes(retention_labels), "user_id", "left").withColumn("role", sf.expr(role))
 
 
@@ -54,23 +54,23 @@ def gains(customers: DataFrame) -> DataFrame:
     )
 
 
-def drivers(scored: DataFrame, retention_labels: DataFrame, penalty: float = 0.005) -> DataFrame:
+def trait_weights(scored: DataFrame, retention_labels: DataFrame, penalty: float = 0.005) -> DataFrame:
     """How a standard deviation more of each trait changes the log odds of leaving, the others held equal.
 
     The weights minimise the mean log loss plus ``penalty`` times their squares. There are none unless
     both outcomes occur.
     """
     rows = []
-    with cached(scored.join(outcomes(retention_labels), "user_id").select("churned", *DRIVERS)) as checked:
+    with cached(scored.join(outcomes(retention_labels), "user_id").select("churned", *TRAITS)) as checked:
         users, leavers, *moments = checked.selectExpr(
             "count(*)",
             "count_if(churned = 1)",
-            *[f"array(avg({name}), if(min({name}) < max({name}), std({name}), NULL))" for name in DRIVERS],
+            *[f"array(avg({name}), if(min({name}) < max({name}), std({name}), NULL))" for name in TRAITS],
         ).first()
         if 0 < leavers < users:
-            features = [f"({name} - {mean!r}D) / {std!r}D" if std else "0" for name, (mean, std) in zip(DRIVERS, moments)]
-            learner = LogisticRegression(family="binomial", regParam=2 * penalty, standardization=False, tol=1e-10)
+            features = [f"({name} - {avg!r}D) / {std!r}D" if std else "0" for name, (avg, std) in zip(TRAITS, moments)]
+            learner = LogisticRegression(family="binomial", regParam=2 * penalty, standardization=False)
             fitted = learner.fit(training_set(checked, "churned", features))
-            weights = zip(("intercept", *DRIVERS), (fitted.intercept, *fitted.coefficients.toArray()))
+            weights = zip(("intercept", *TRAITS), (fitted.intercept, *fitted.coefficients.toArray()))
             rows = [(term, float(weight), users) for term, weight in weights]
     return literal_table(scored.sparkSession, rows, "term string, weight double, users bigint")

@@ -97,7 +97,9 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
             to_own.append(f"WHEN {label} THEN try_divide({distance} * {users}, {users - 1})")
             to_others.append(f"if(cluster_label = {label}, NULL, {distance})")
         assigned = assigned.selectExpr(
-            "cluster_label", f"CASE cluster_label {' '.join(to_own)} END AS own", f"least({', '.join(to_others)}) AS other"
+            "cluster_label",
+            f"CASE cluster_label {' '.join(to_own)} END AS own",
+            f"least({', '.join(to_others)}) AS other",
         )
         silhouette = "coalesce(try_divide(other - own, greatest(own, other)), 0)"
     return (

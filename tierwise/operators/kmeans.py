@@ -25,7 +25,8 @@ from tierwise.operators.seeding import starting_centres
 from tierwise.sources.scratch import materialized
 
 # Cells per axis of the summary that starts a fit. It has at most 262,144 rows, whatever the data.
-_GRID = (256, 32, 32)
+# Frequency and spend crowd near 0, so their cells are finer there.
+_GRID = {"r_norm": 256, "sqrt(f_norm)": 32, "sqrt(m_norm)": 32}
 
 # Fills up the centres of a smaller fit; no point is ever nearest to it.
 _FAR_AWAY = (1e100, 1e100, 1e100)
@@ -145,8 +146,8 @@ def measure(points: Points, centre_sets: Sequence[Sequence[Point]]) -> list[list
 def _grid_summary(points: Points) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of customers of every occupied grid cell, in the order of the cells."""
     cell = "0"
-    for name, size in zip(COORDINATES, _GRID):
-        cell = f"({cell}) * {size} + least(int({name} * {size}), {size - 1})"
+    for axis, size in _GRID.items():
+        cell = f"({cell}) * {size} + least(int({axis} * {size}), {size - 1})"
     totals = points.rows.groupBy(sf.expr(f"{cell} AS cell")).agg(*map(sf.expr, _TOTALS)).toArrow().sort_by("cell")
     weights = totals["members"].to_numpy()
     means = points.scaling.point([totals[metric].to_numpy() / (100 * weights) for metric in METRICS])
@@ -168,8 +169,9 @@ def _filled_up(points: Points, centres: list[Point], k: int) -> list[Point]:
     """
     wanted = k if len(centres) == k else min(k, points.rows.count())
     while len(centres) < wanted:
-        by_distance = with_nearest(points.rows, list(map(as_sql, centres))).orderBy(sf.desc("squared_distance"), *METRICS)
-        centres = [*centres, tuple(by_distance.select(*COORDINATES).first())]
+        distances = with_nearest(points.rows, list(map(as_sql, centres)))
+        farthest = distances.orderBy(sf.desc("squared_distance"), *METRICS).select(*COORDINATES).first()
+        centres = [*centres, tuple(farthest)]
     return centres
 
 

@@ -33,7 +33,7 @@ _SLIPPING = "(churn_risk = 'medium' OR value_trend = 'declining')"
 PLAYBOOK = (
     Play("personal_win_back_call", "valuable, but silent for a long time", f"{_VALUABLE} AND {_GONE_QUIET}"),
     Play("retention_offer", "valuable, but paying later or less", f"{_VALUABLE} AND {_SLIPPING}"),
-    Play("vip_service", "among the very best customers", f"value_trend = 'golden' OR cluster_cn_label = '{HIGH_VALUE}'"),
+    Play("vip_service", "among the best customers", f"value_trend = 'golden' OR cluster_cn_label = '{HIGH_VALUE}'"),
     Play("loyalty_reward", "high value, but spending a little less", f"customer_value_level = '{HIGH_VALUE}'"),
     Play("reactivation_coupon", "silent for a long time", _GONE_QUIET),
     Play("top_up_reminder", "paying later or less", _SLIPPING),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as sf
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.functions import rfm
+from tierwise.functions.structs import unpack_once
 from tierwise.operators.cleaning import clean_customers
 from tierwise.sources.schemas import RESULT_COLUMNS
 
@@ -29,15 +30,12 @@ def with_metrics(
     start = sf.lit(rules.start_date) if start_date is None else start_date
     end = sf.lit(rules.end_date) if end_date is None else end_date
     days = {"R": rfm.recency(pay_date, end), "consume_days": rfm.consume_days(pay_date, start)}
-    rates = {
-        "F": rfm.per_month(pay_times, months),
-        "M": rfm.per_month(sf.col("pay_num"), months),
-        "is_repeat_customer": rfm.repeat_flag(pay_times, rules),
-    }
+    rates = sf.struct(rfm.per_month(pay_times, months).alias("F"), rfm.per_month(sf.col("pay_num"), months).alias("M"))
     return (
-        customers.withColumns(days)
+        customers.drop("F", "M")
+        .withColumns({**days, "is_repeat_customer": rfm.repeat_flag(pay_times, rules)})
         .withColumn("consume_months", rfm.consume_months(sf.col("consume_days"), rules))
-        .withColumns(rates)
+        .select("*", unpack_once(rates))
     )
 
 

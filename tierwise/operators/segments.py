@@ -11,9 +11,10 @@ from pyspark.sql import functions as sf
 
 from tierwise.config import DEFAULT_CLUSTERING, ClusterConfig
 from tierwise.functions.lookups import name_of
+from tierwise.functions.structs import unpack_once
 from tierwise.labels import CLUSTER_NAMES_BY_NUMBER, CLUSTER_NAMES_BY_RANK
 from tierwise.operators import kmeans
-from tierwise.operators.scaling import Point, Scaling, as_sql, with_nearest
+from tierwise.operators.scaling import COORDINATES, Point, Scaling, as_sql, with_nearest
 from tierwise.operators.scoring import is_reportable
 from tierwise.sources import files
 from tierwise.sources.schemas import SEGMENT_COLUMNS
@@ -72,6 +73,7 @@ class SegmentModel:
         ]
         return (
             with_nearest(self.scaling.apply(customers), list(map(as_sql, self.centres)))
+            .select(*customers.columns, *COORDINATES, unpack_once(sf.struct("cluster_label")))
             .withColumn("cluster_cn_label", name_of(sf.col("cluster_label"), dict(enumerate(self.names))))
             .selectExpr("*", *coordinates)
         )

@@ -57,8 +57,9 @@ def frequent_payers(payments: DataFrame, min_share: float = 0.001) -> DataFrame:
         .withColumn("merge_group", sf.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .groupBy("merge_group")
         .agg(sf.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), sf.expr("count(*) AS payments"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(payments) AS total_payments")
-        .where("total_payments > 0")
+        # A constant key yields no row for an empty ledger; combining no sketches at all is an error.
+        .groupBy(sf.lit("ledger"))
+        .agg(sf.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), sf.expr("sum(payments) AS total_payments"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (user_id, n_payments)", "total_payments")
         .where(f"n_payments > {cut} * total_payments")
     )

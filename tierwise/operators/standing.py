@@ -64,7 +64,8 @@ def spend_concentration(customers: DataFrame) -> DataFrame:
     )
     so_far, overall = sf.expr("sum(cents) OVER (ORDER BY top_percent)"), sf.expr("sum(cents) OVER ()")
     return (
-        pieces.groupBy("top_percent")
+        pieces.where("users > 0")
+        .groupBy("top_percent")
         .agg(
             sf.sum("users").alias("users"),
             sf.min("value").alias("min_m"),

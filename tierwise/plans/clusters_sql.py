@@ -57,7 +57,8 @@ means AS (
            min(total / n) FILTER (other <> cluster_label) AS b
     FROM distances GROUP BY user_id, cluster_label),
 silhouettes AS (SELECT cluster_label, if(a IS NULL, 0 * b, (b - a) / greatest(a, b)) AS s FROM means)
-SELECT cluster_label, count(*) AS users, avg(s) AS avg_silhouette, (SELECT avg(s) FROM silhouettes) AS overall_silhouette
+SELECT cluster_label, count(*) AS users, avg(s) AS avg_silhouette,
+       (SELECT avg(s) FROM silhouettes) AS overall_silhouette
 FROM silhouettes GROUP BY cluster_label"""
 
 LEVEL_CLUSTER_CROSSTAB = f"""WITH {ASSIGNED},

@@ -3,8 +3,9 @@
 
 def scoring_steps(source: str, prefix: str = "", end_date: str = "2016-07-20") -> str:
     """From the raw records in ``source`` to ``valid``, ``latest``, ``clean`` and ``result``, all of them scored."""
+    valid = f"(SELECT *, {PAY_DATE} AS pay_date FROM {source} WHERE {ROW_TESTS})"
     return f"""
-{prefix}valid AS ({scored(f"(SELECT *, {PAY_DATE} AS pay_date FROM {source} WHERE {ROW_TESTS})", f"DATE '{end_date}'")}),
+{prefix}valid AS ({scored(valid, f"DATE '{end_date}'")}),
 {prefix}latest AS (
     FROM {prefix}valid QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {PREFERENCE}) = 1),
 {prefix}clean AS (FROM {prefix}latest WHERE {WITHIN_LIMITS}),
@@ -62,14 +63,13 @@ paid AS (
     SELECT DISTINCT payment_id, user_id, paid_at, paid_at::DATE AS day, amount, logged_at
     FROM payments WHERE user_id <> '' AND paid_at IS NOT NULL AND amount > 0)"""
 
-_FIELD = r'([ \t]*"[^"]*"[ \t]*|[^,"]*)'
+_SEVEN_FIELDS = ",".join([r'([ \t]*"[^"]*"[ \t]*|[^,"]*)'] * 7)
+_TEXTS = ", ".join(f"regexp_extract(line, '^{_SEVEN_FIELDS}$', {place})" for place in range(1, 8))
 
 UPLOADS = f"""
 split AS (
-    SELECT *, regexp_full_match(line, '{",".join([_FIELD] * 7)}') AS has_seven,
-        [nullif(trim(trim(regexp_extract(line, '^{",".join([_FIELD] * 7)}$', ['a', 'b', 'c', 'd', 'e', 'f', 'g'])
-                          ::JSON ->> name, ' ' || chr(9)), '"'), '')
-         FOR name IN ['a', 'b', 'c', 'd', 'e', 'f', 'g']] AS fields
+    SELECT *, regexp_full_match(line, '{_SEVEN_FIELDS}') AS has_seven,
+        [nullif(trim(trim(text, ' ' || chr(9)), '"'), '') FOR text IN [{_TEXTS}]] AS fields
     FROM subscriber_csv WHERE line_no > 1 AND trim(line, ' ' || chr(9)) <> ''),
 judged AS (
     SELECT *,

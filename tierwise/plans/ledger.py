@@ -31,8 +31,8 @@ def rfm_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between value levels in the last month."""
-    before, after = MONTH_ENDS[-2:]
-    return history.level_migration(history.score_periods(read_payments(spark, data_dir), [before, after]), before, after)
+    end_dates = MONTH_ENDS[-2:]
+    return history.level_migration(history.score_periods(read_payments(spark, data_dir), end_dates), *end_dates)
 
 
 def level_history(spark: SparkSession, data_dir: str) -> DataFrame:

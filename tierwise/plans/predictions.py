@@ -27,7 +27,7 @@ def churn_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly recency, frequency, spend, age and gender each go with leaving, the others held equal."""
-    return churn_model.drivers(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
+    return churn_model.trait_weights(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def stream_daily_spend_by_level(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn whenever a customer goes more than 30 days without paying, and note when they return."""
     output_dir = scratch_folder(spark, "lapse_alerts")
-    replay(_as_arrived(tables.read_payments(spark, data_dir)), lambda payments: lapse_alerts.start(payments, output_dir))
+    deliveries = _as_arrived(tables.read_payments(spark, data_dir))
+    replay(deliveries, lambda payments: lapse_alerts.start(payments, output_dir))
     return lapse_alerts.read(spark, output_dir, FEED_RULES.end_date)
 
 

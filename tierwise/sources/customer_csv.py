@@ -13,6 +13,7 @@ from pyspark.sql import functions as sf
 from pyspark.sql.streaming import DataStreamReader
 
 from tierwise.functions.lookups import first_match
+from tierwise.functions.structs import unpack_once
 from tierwise.sources.schemas import CORE_COLUMNS, CORE_SCHEMA, UPLOAD_FIELDS, column_types, require_core_columns
 from tierwise.sources.uploads import is_data_line, upload_name
 
@@ -52,7 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     They keep their ``line_no``, and ``is_data`` is false for the header and for blank lines.
     """
     record = sf.from_csv("line", _typed_schema(UPLOAD_FIELDS), _DIALECT)
-    parsed = lines.select("file_name", "line_no", is_data_line().alias("is_data"), _all_fields(record))
+    parsed = lines.select("file_name", "line_no", is_data_line().alias("is_data"), unpack_once(record))
     return parsed.select("file_name", "line_no", "is_data", *CORE_COLUMNS, "malformed_line")
 
 
@@ -90,15 +91,7 @@ def _typed_schema(fields: Sequence[str]) -> str:
 
 def _parse_files(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[str]) -> DataFrame:
     scan = reader.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path)
+    # The reader checks only the fields that it is asked for, so ask for all, whichever a query uses.
     line = sf.struct(*scan.columns[: len(fields) + 1])
-    parsed = scan.select(upload_name(scan).alias("file_name"), _all_fields(line))
+    parsed = scan.select(upload_name(scan).alias("file_name"), unpack_once(line))
     return parsed.select("file_name", *CORE_COLUMNS, "malformed_line")
-
-
-def _all_fields(record: Column) -> Column:
-    """Unpack a parsed line through a generator, across which Spark moves neither filters nor pruning.
-
-    Otherwise a fault in a column that a query does not use would go unnoticed, and every filter on a
-    field would parse the line once more.
-    """
-    return sf.inline(sf.array(record))

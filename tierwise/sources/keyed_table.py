@@ -50,18 +50,17 @@ class KeyedTable:
         if len(self._live_commits(version)) > self.compact_after:
             self.replace(version, self._winners(version))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after version ``as_of``."""
-        return self._present(self._winners(as_of))
+    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after version ``as_of``; all of them, or those with the distinct ``keys``.
 
-    def difference(self, version: int) -> DataFrame:
-        """What a merge did: its keys' rows before it, with ``sign`` -1, and after it, with ``sign`` 1.
-
-        The merged keys are read back from their files, so Spark knows their size. While they are few, the
-        rest of the table is only scanned and not shuffled.
+        As long as Spark finds the keys small enough to broadcast, the table is scanned but not shuffled.
         """
+        return self._present(self._winners(as_of, keys))
+
+    def difference(self, version: int) -> DataFrame:
+        """What a merge did: its keys' rows before it, with ``sign`` -1, and after it, with ``sign`` 1."""
         changes = self._stack([(version, _CHANGES)])
-        earlier = self._stack(self._live_commits(version - 1)).join(changes.select(self.key), self.key, "left_semi")
+        earlier = self._stack(self._live_commits(version - 1), changes)
         row = self._by_precedence(changes)
         rows = (
             earlier.unionByName(changes)
@@ -72,9 +71,9 @@ class KeyedTable:
         )
         return self._present(rows.select(self.key, "_row.*", "sign").drop("_version"))
 
-    def _winners(self, as_of: int | None) -> DataFrame:
+    def _winners(self, as_of: int | None, keys: DataFrame | None = None) -> DataFrame:
         commits = self._live_commits(as_of)
-        rows = self._stack(commits)
+        rows = self._stack(commits, keys)
         if len(commits) > 1:
             winners = rows.groupBy(self.key).agg(sf.expr(f"max({self._by_precedence(rows)}) AS _row"))
             rows = winners.select(self.key, "_row.*").select(*rows.columns)
@@ -89,11 +88,12 @@ class KeyedTable:
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {self.tombstone}").drop(self.tombstone) if self.tombstone else rows
 
-    def _stack(self, commits: list[tuple[int, str]]) -> DataFrame:
+    def _stack(self, commits: list[tuple[int, str]], keys: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         parts = {version: reader.parquet(self._folder(version, kind)) for version, kind in commits}
         parts = parts or {0: literal_table(self.spark, [], self.schema)}
-        return reduce(DataFrame.union, [rows.withColumn("_version", sf.lit(v)) for v, rows in parts.items()])
+        rows = reduce(DataFrame.union, [part.withColumn("_version", sf.lit(v)) for v, part in parts.items()])
+        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
 
     def _live_commits(self, as_of: int | None) -> list[tuple[int, str]]:
         """The last snapshot and the changes since."""

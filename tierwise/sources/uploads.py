@@ -43,9 +43,10 @@ def unpack_uploads(lines: DataFrame, folder: str) -> None:
     Rebalancing gathers the lines of a small upload in one file and splits a large one over many.
     """
     (
-        lines.selectExpr(f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", "if(line_no > 1, line, NULL) AS line")
+        lines.selectExpr(f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", "line_no", "line")
         .hint("rebalance", "upload")
-        .withColumnRenamed("line", ",".join(UPLOAD_FIELDS))
+        .sortWithinPartitions("upload", "line_no")
+        .selectExpr("upload", f"if(line_no > 1, line, NULL) AS `{','.join(UPLOAD_FIELDS)}`")
         .write.mode("append")
         .partitionBy("upload")
         .options(**_VERBATIM)

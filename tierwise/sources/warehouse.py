@@ -32,4 +32,4 @@ def read_customer_table(spark: SparkSession, name: str) -> DataFrame:
     """The six core columns of a table in their declared types, so that numeric ids become text."""
     table = spark.table(name)
     require_core_columns(table.columns, f"table {name}")
-    return table.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in column_types(CORE_SCHEMA).items()])
+    return table.selectExpr(*[f"{kind}({column}) AS {column}" for column, kind in column_types(CORE_SCHEMA).items()])

@@ -11,7 +11,8 @@ from tierwise.operators.updates import update_metrics
 from tierwise.sources import files
 from tierwise.sources.literals import literal_table
 from tierwise.sources.schemas import column_types
-from tierwise.streaming.runner import launch, once_each
+from tierwise.streaming.deliveries import first_deliveries
+from tierwise.streaming.runner import for_each_batch
 
 _SCHEMA = "update_id bigint, user_id string, R int, F double, M double, cluster_label int, cluster_cn_label string"
 _TABLE = "labelled_updates"
@@ -24,15 +25,18 @@ def start(
     rules: RfmConfig = DEFAULT_RULES,
     *,
     every: str | None = None,
-    remember: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append every clean update once to the table ``labelled_updates``; see ``once_each`` for ``remember``."""
-    labelled = model.assign(once_each(update_metrics(updates, rules), "update_id", remember))
-    writer = labelled.select(*column_types(_SCHEMA)).writeStream.format("parquet").option("path", f"{output_dir}/{_TABLE}")
-    return [launch(writer, updates.sparkSession, f"{output_dir}/checkpoints/{_TABLE}", every)]
+    """Append every clean update to the table ``labelled_updates``, once however often it is delivered."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(batch, batch_id, "update_id", f"{output_dir}/{_TABLE}")
+
+    labelled = model.assign(update_metrics(updates, rules)).select(*column_types(_SCHEMA))
+    return [for_each_batch(labelled, append, f"{output_dir}/checkpoints/{_TABLE}", every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The metrics and the cluster of every update in a finished batch."""
-    path = f"{output_dir}/{_TABLE}"
-    return spark.read.schema(_SCHEMA).parquet(path) if files.exists(spark, path) else literal_table(spark, [], _SCHEMA)
+    """The metrics and the cluster of every update so far."""
+    if not files.exists(spark, f"{output_dir}/{_TABLE}"):
+        return literal_table(spark, [], _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(f"{output_dir}/{_TABLE}").drop("batch")

@@ -18,7 +18,8 @@ from tierwise.operators.segments import SegmentModel
 from tierwise.operators.updates import update_metrics
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.literals import literal_table
-from tierwise.streaming.runner import launch, once_each
+from tierwise.streaming.deliveries import first_deliveries
+from tierwise.streaming.runner import for_each_batch
 
 _SCHEMA = (
     "cluster_label int, cluster_cn_label string, centre_r double, centre_f double, centre_m double, "
@@ -53,7 +54,6 @@ def start(
     *,
     half_life_days: float = 30,
     every: str | None = None,
-    remember: str | None = None,
 ) -> list[StreamingQuery]:
     """Write a version of the table ``centres`` after every batch of updates.
 
@@ -71,20 +71,20 @@ def start(
         ]
         table.replace(0, literal_table(spark, centres, _SCHEMA).coalesce(1))
 
-    def learn(points: DataFrame, batch_id: int) -> None:
+    def learn(batch: DataFrame, batch_id: int) -> None:
+        points = model.scaling.apply(first_deliveries(batch, batch_id, "update_id", f"{output_dir}/learned_updates"))
         old = sorted(_Centre(*row) for row in table.read(batch_id).collect())
-        days = (
+        days = sorted(
             with_nearest(points, [as_sql(centre.point) for centre in old])
             .groupBy("cluster_label", "changed_on")
             .agg(sf.count("*").alias("records"), sf.array(*map(sf.avg, COORDINATES)).alias("mean"))
             .collect()
         )
         today = max([old[0].as_of, *[day.changed_on for day in days]])
-        new = [_moved(centre, origin, sorted(days), today, half_life_days) for centre, origin in zip(old, model.centres)]
+        new = [_moved(centre, origin, days, today, half_life_days) for centre, origin in zip(old, model.centres)]
         table.replace(batch_id + 1, literal_table(spark, new, _SCHEMA).coalesce(1))
 
-    points = model.scaling.apply(once_each(update_metrics(updates, rules), "update_id", remember))
-    return [launch(points.writeStream.foreachBatch(learn), spark, f"{output_dir}/checkpoints/centres", every)]
+    return [for_each_batch(update_metrics(updates, rules), learn, f"{output_dir}/checkpoints/centres", every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tierwise.labels import UNKNOWN_LEVEL
 from tierwise.operators import ledger
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.outputs import publish
-from tierwise.sources.scratch import cached
-from tierwise.streaming.runner import launch, once_each
+from tierwise.streaming.deliveries import first_deliveries
+from tierwise.streaming.runner import for_each_batch
 
 _TOTALS = {
     "n_payments": "count_if(NOT late)",
@@ -24,18 +24,12 @@ _LEVELS_SCHEMA = "user_id string, customer_value_level string"
 
 
 def start(
-    payments: DataFrame,
-    scored: DataFrame,
-    output_dir: str,
-    *,
-    settle_hours: int = 72,
-    every: str | None = None,
-    remember: str | None = None,
+    payments: DataFrame, scored: DataFrame, output_dir: str, *, settle_hours: int = 72, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``daily_spend`` current, and collect in ``late_payments`` those logged after ``settle_hours``.
 
     The first start stores the levels of the ``scored`` customers in ``payer_levels``, so that they are worked
-    out once and stay the same across restarts.
+    out once and stay the same across restarts. Every payment that was counted is kept in ``daily_payments``.
     """
     spark = payments.sparkSession
     totals = _table(spark, output_dir)
@@ -44,16 +38,16 @@ def start(
         levels.replace(0, scored.select("user_id", "customer_value_level"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            publish(batch.where("late").drop("late", "cents"), output_dir, f"late_payments/batch={batch_id}")
-            parts = _by_cell(batch, levels.read()).unionByName(totals.read(batch_id - 1))
-            totals.replace(batch_id, parts.groupBy("cell").agg(*[sf.sum(name).alias(name) for name in _TOTALS]))
+        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/daily_payments").selectExpr(
+            "*", f"logged_at > paid_at + INTERVAL {settle_hours} HOURS AS late"
+        )
+        late = counted.where("late").selectExpr("* EXCEPT (late, cents)", "cents / 100 AS amount")
+        publish(late, output_dir, f"late_payments/batch={batch_id}")
+        parts = _by_cell(counted, levels.read()).unionByName(totals.read(batch_id - 1))
+        totals.replace(batch_id, parts.groupBy("cell").agg(*[sf.sum(name).alias(name) for name in _TOTALS]))
 
-    valid = ledger.valid_payments(payments).selectExpr(
-        "* EXCEPT (pay_date)", f"logged_at > paid_at + INTERVAL {settle_hours} HOURS AS late"
-    )
-    writer = once_each(valid, "payment_id", remember).writeStream.foreachBatch(add)
-    return [launch(writer, spark, f"{output_dir}/checkpoints/daily_spend", every)]
+    stream = ledger.valid_payments(payments).select("payment_id", "user_id", "paid_at", "logged_at", "cents")
+    return [for_each_batch(stream, add, f"{output_dir}/checkpoints/daily_spend", every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,0 +1,32 @@
+"""Telling the first delivery of a row from its copies, however late these arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tierwise.sources import files
+from tierwise.sources.outputs import publish
+
+
+def first_deliveries(batch: DataFrame, batch_id: int, serial: str, table: str) -> DataFrame:
+    """Append the rows whose ``serial`` number no earlier batch had to the Parquet ``table``, and return them.
+
+    The table itself is the memory, so there is no watermark to lose rows to and no state store that grows
+    with every row. A batch's partition is named after its range of serial numbers, and only overlapping
+    partitions are read: for a feed that arrives roughly in order, the last one or two. A batch that runs
+    again rewrites its own partition.
+    """
+    spark = batch.sparkSession
+    low, high = batch.selectExpr(f"min({serial})", f"max({serial})").first()
+    if low is None:
+        return batch
+    overlapping = []
+    for partition in files.glob(spark, f"{table}/batch=*"):
+        other_id, other_low, other_high = map(int, partition.rpartition("=")[2].split("_"))
+        if other_id < batch_id and other_low <= high and low <= other_high:
+            overlapping.append(partition)
+    fresh = batch.dropDuplicates([serial])
+    if overlapping:
+        seen = spark.read.schema(f"{serial} bigint").parquet(*overlapping)
+        fresh = fresh.join(seen.where(f"{serial} >= {low} AND {serial} <= {high}"), serial, "left_anti")
+    return publish(fresh, table, f"batch={batch_id}_{low}_{high}")

@@ -14,14 +14,19 @@ from tierwise.operators import cleaning, scoring
 from tierwise.operators.updates import latest_updates
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.literals import literal_table
-from tierwise.streaming.runner import launch
+from tierwise.streaming.runner import for_each_batch
 
 _TOTALS = ("users", "repeat_users", "m_cents")
 _SCHEMA = "customer_value_level string, users bigint, repeat_users bigint, m_cents bigint"
 
 
 def start(
-    updates: DataFrame, records: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, *, every: str | None = None
+    updates: DataFrame,
+    records: DataFrame,
+    output_dir: str,
+    rules: RfmConfig = DEFAULT_RULES,
+    *,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
     """Merge the updates into the table ``customers`` and publish ``level_counts`` after every batch.
 
@@ -39,7 +44,7 @@ def start(
         customers.merge(version, latest_updates(batch, rules))
         totals.replace(version, _add(totals.read(version - 1), customers.difference(version), rules))
 
-    return [launch(updates.writeStream.foreachBatch(apply), spark, f"{output_dir}/checkpoints/level_counts", every)]
+    return [for_each_batch(updates, apply, f"{output_dir}/checkpoints/level_counts", every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -49,9 +54,9 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _add(totals: DataFrame, customers: DataFrame, rules: RfmConfig) -> DataFrame:
     """The totals with each customer counted ``sign`` times more."""
-    sign = sf.col("sign")
+    sign, repeats, cents = sf.col("sign"), sf.col("is_repeat_customer"), to_cents(sf.col("M"))
     scored = scoring.score(cleaning.with_pay_date(customers), rules).where(scoring.is_reportable())
-    parts = scored.select("customer_value_level", sign, sign * sf.col("is_repeat_customer"), sign * to_cents(sf.col("M")))
+    parts = scored.select("customer_value_level", sign, sign * repeats, sign * cents)
     return totals.union(parts).groupBy("customer_value_level").agg(*[sf.sum(name).alias(name) for name in _TOTALS])
 
 

@@ -9,40 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import cleaning, ledger, scoring
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.sources.schemas import column_types
-from tierwise.streaming.runner import keep_current, once_each
+from tierwise.sources.scratch import materialized
+from tierwise.streaming.deliveries import first_deliveries
+from tierwise.streaming.runner import for_each_batch
 
-_SCHEMA = "user_id string, pay_times bigint, pay_num double, last_paid_at timestamp_ntz, customer_value_level string"
+_SCHEMA = "user_id string, pay_times bigint, cents bigint, last_paid_at timestamp_ntz, customer_value_level string"
 
 
 def start(
-    payments: DataFrame,
-    output_dir: str,
-    rules: RfmConfig = DEFAULT_RULES,
-    *,
-    every: str | None = None,
-    remember: str | None = None,
+    payments: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, *, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``payment_totals`` current for the period of the rules. Outliers get totals but no level.
 
-    Payments outside the period never reach the state, so it stops growing when the period ends.
+    A batch's new payments are kept in ``counted_payments`` and added to the stored totals of their payers.
     """
-    valid = ledger.valid_payments(payments, rules.start_date, rules.end_date)
-    totals = (
-        once_each(valid.select("payment_id", "user_id", "paid_at", "cents"), "payment_id", remember)
-        .groupBy("user_id")
-        .agg(*map(sf.expr, ("count(*) AS pay_times", "sum(cents) / 100 AS pay_num", "max(paid_at) AS last_paid_at")))
-        .withColumn("pay_date", sf.expr("date(last_paid_at)"))
-    )
-    level = sf.when(cleaning.within_limits(rules), sf.col("customer_value_level"))
-    rows = scoring.score(totals, rules).withColumn("customer_value_level", level).select(*column_types(_SCHEMA))
     table = _table(payments.sparkSession, output_dir)
-    return [keep_current(table, rows, f"{output_dir}/checkpoints/payment_totals", every)]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/counted_payments")
+        singles = counted.selectExpr("user_id", "1L AS pay_times", "cents", "paid_at AS last_paid_at")
+        with materialized(_add_up(singles), "increments") as increments:
+            earlier = table.read(batch_id - 1, keys=increments).select(*increments.columns)
+            table.merge(batch_id, _with_level(_add_up(increments.union(earlier)), rules))
+
+    valid = ledger.valid_payments(payments, rules.start_date, rules.end_date)
+    stream = valid.select("payment_id", "user_id", "paid_at", "cents")
+    return [for_each_batch(stream, add, f"{output_dir}/checkpoints/payment_totals", every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Number, sum and latest time of every customer's payments so far, and the level that follows from them."""
-    return _table(spark, output_dir).read()
+    totals = _table(spark, output_dir).read()
+    return totals.selectExpr("user_id", "pay_times", "cents / 100 AS pay_num", "last_paid_at", "customer_value_level")
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = ("sum(pay_times) AS pay_times", "sum(cents) AS cents", "max(last_paid_at) AS last_paid_at")
+    return totals.groupBy("user_id").agg(*map(sf.expr, sums))
+
+
+def _with_level(totals: DataFrame, rules: RfmConfig) -> DataFrame:
+    scored = scoring.score(totals.selectExpr("*", "cents / 100 AS pay_num", "date(last_paid_at) AS pay_date"), rules)
+    level = sf.when(cleaning.within_limits(rules), sf.col("customer_value_level"))
+    return scored.select(*totals.columns, level.alias("customer_value_level"))
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as sf
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierwise.sources.keyed_table import KeyedTable
@@ -29,22 +28,16 @@ def launch(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def keep_current(table: KeyedTable, aggregate: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Merge the rows of a streaming aggregate that each batch changes into a table."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: table.merge(batch_id, rows))
-    return launch(writer, table.spark, checkpoint, every)
-
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch's new or changed rows, with its number, to ``handle``. After a failure a batch comes again."""
+    return launch(stream.writeStream.outputMode("update").foreachBatch(handle), stream.sparkSession, checkpoint, every)
 
-def once_each(stream: DataFrame, key: str, remember: str | None = None) -> DataFrame:
-    """Let only the first row of each key through.
 
-    Keys are kept for good unless ``remember``, such as ``"30 days"``, bounds the state. That time runs from
-    when a row is processed, so even then no row is dropped for being old.
-    """
-    if remember is None:
-        return stream.dropDuplicates([key])
-    stamped = stream.withColumn("_seen_at", sf.current_timestamp()).withWatermark("_seen_at", remember)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
+def keep_current(table: KeyedTable, aggregate: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Merge the rows of a streaming aggregate that each batch changes into a table."""
+    return for_each_batch(aggregate, lambda rows, batch_id: table.merge(batch_id, rows), checkpoint, every)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -46,4 +46,5 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/scores", f"{RESULT_SCHEMA}, removed boolean", "user_id", tombstone="removed")
+    schema = f"{RESULT_SCHEMA}, removed boolean"
+    return KeyedTable(spark, f"{output_dir}/scores", schema, "user_id", tombstone="removed")
