@@ -76,7 +76,7 @@ def test_jobs_on_a_data_folder(spark, awkward_dir, out, command, options, output
         ("stream-lapses", "payments", False, "lapses/changes/0"),
     ],
 )
-def test_streams_on_a_folder_of_parquet_files(spark, awkward_dir, tmp_path, out, command, feed, needs_warehouse, output):
+def test_streams_of_parquet_files(spark, awkward_dir, tmp_path, out, command, feed, needs_warehouse, output):
     (tmp_path / "inbox").mkdir()
     copy(f"{awkward_dir}/{feed}.parquet", tmp_path / "inbox")
     call(spark, command, tmp_path / "inbox", *[awkward_dir] * needs_warehouse, out)

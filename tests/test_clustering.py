@@ -94,7 +94,8 @@ def test_points_that_an_outlier_squeezes_together_still_get_four_clusters(spark)
 
 
 def test_a_fit_stops_at_the_most_iterations_allowed(spark, sample_dir):
-    assert fit(inputs.dated_subscribers(spark, sample_dir), replace(DEFAULT_CLUSTERING, max_rounds=1)).rounds == 1
+    hurried = replace(DEFAULT_CLUSTERING, max_iterations=1)
+    assert fit(inputs.dated_subscribers(spark, sample_dir), hurried).iterations == 1
 
 
 def test_refining_follows_lloyds_iterations_exactly(spark, data_dir):
@@ -175,7 +176,8 @@ def test_the_profile_and_the_table_job_describe_the_same_clusters(spark, data_di
     assert_matches_sql(result.drop("cluster_label", "cluster_cn_label"), scores_sql.RFM_RESULT, data_dir)
 
     customers = result.toPandas()
-    assert list(customers.cluster_label) == list(nearest(list(customers.user_id.map(points_by_user(data_dir))), profile))
+    points = list(customers.user_id.map(points_by_user(data_dir)))
+    assert list(customers.cluster_label) == list(nearest(points, profile))
     ranked = profile.assign(merit=profile.centre_f + profile.centre_m - profile.centre_r).sort_values("merit")
     assert tuple(ranked.cluster_cn_label[::-1]) == CLUSTER_NAMES_BY_RANK
     for row in profile.itertuples():

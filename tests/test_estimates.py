@@ -25,7 +25,8 @@ def test_quantiles_stand_near_their_exact_place(spark, data_dir):
             groups["all", metric].append(value)
 
     rows = scores.approx_rfm_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, step) for key in groups for step in (20, 40, 50, 60, 80, 99))
+    percents = (20, 40, 50, 60, 80, 99)
+    assert sorted(row[:3] for row in rows) == sorted((*group, percent) for group in groups for percent in percents)
     for level, metric, percent, users, value in rows:
         values = sorted(groups[level, metric])
         first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), 0.001 * users + 1

@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, also when they are repeated, stopped or fail. All lines are made up."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -76,7 +77,7 @@ def test_the_report_replaces_all_its_outputs(spark, uploads, out):
         reporting.report_segments(spark, export, f"{out}/report")
     stored = {path.name: spark.read.parquet(str(path)).toPandas() for path in Path(out, "report").iterdir()}
     assert len(stored) == 10
-    assert list(stored["preview"].user_id) == ["a", "b", "c"]
+    assert list(stored["preview"].user_id) == [row.user_id for row in read_export(spark, export).collect()]
     assert list(stored["level_spend"].avg_m) == [1500, 60, 20]
     assert {chart.users.sum() for chart in stored.values() if "users" in chart} == {3}
 
@@ -121,7 +122,7 @@ def test_a_full_run_starts_anew_under_other_settings_or_on_request(spark, upload
     assert dict(run.run(stop_after="load", restart=True).collect()) == dict(lines=10, loaded=9)
 
     write_csv(Path(uploads, "more.csv"))
-    later = full_run.FullRun(spark, uploads, table, out, DEFAULT_RULES.extended_to(date(2016, 7, 31)), single_file=False)
+    later = replace(run, rules=DEFAULT_RULES.extended_to(date(2016, 7, 31)), single_file=False)
     assert dict(later.run().collect()) == STAGES | dict(exported=4, reported=4)
 
 

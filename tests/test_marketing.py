@@ -28,7 +28,8 @@ def test_every_play_reaches_the_customers_that_it_is_meant_for(spark):
         [(action, *case[:3], 3) for action, case in cases.items()],
         "user_id string, cluster_cn_label string, customer_value_level string, R_score int, F_score int",
     )
-    spending = [(action, *spent) for action, case in cases.items() for spent in zip(("2016-06-20", "2016-06-21"), case[3:])]
+    days = ("2016-06-20", "2016-06-21")
+    spending = [(action, *spent) for action, case in cases.items() for spent in zip(days, case[3:])]
     payments = frame(spark, "payments", [payment(number, *spent) for number, spent in enumerate(spending)])
     advice = marketing.advice(segments, payments).orderBy("priority").collect()
     assert [(row.user_id, row.action, row.reason) for row in advice] == [
@@ -59,7 +60,8 @@ def test_lifetime_value_adds_up_the_discounted_months(spark):
         [(user_id, ORDINARY_VALUE, 2.0, 100.0, case[0]) for user_id, case in cases.items()],
         "user_id string, customer_value_level string, F double, M double, churn_probability double",
     )
-    paid = [("2016-05-22", "20"), ("2016-06-10", "40"), ("2016-07-20", "60"), ("2016-07-01", "500000"), ("2016-07-21", "9")]
+    paid = [("2016-05-22", "20"), ("2016-06-10", "40"), ("2016-07-20", "60")]
+    paid += [("2016-07-01", "500000"), ("2016-07-21", "9")]
     payments = [payment(number, "steady", *spent) for number, spent in enumerate(paid)] * 2
     payments += [payment(number, "shared", "2016-07-01") for number in range(10, 200)]
 

@@ -69,12 +69,20 @@ def test_the_churn_model_ignores_held_out_outcomes_and_partitioning(spark, sampl
 
 
 def test_gains_follow_from_the_scores(spark, sample_dir, churn_scores):
-    held_out = churn_scores.query("role == 'test'").sort_values(["churn_probability", "user_id"], ascending=[False, True])
+    ranked = churn_scores.sort_values(["churn_probability", "user_id"], ascending=[False, True])
+    held_out = ranked.query("role == 'test'")
     tenths = held_out.groupby(10 * np.arange(len(held_out)) // len(held_out) + 1)
     churners, total = tenths.churned.sum(), held_out.churned.sum()
-    columns = [churners.index, tenths.size(), churners, tenths.churn_probability.mean(), 100 * churners.cumsum() / total]
+    columns = [churners.index, tenths.size(), churners, tenths.churn_probability.mean()]
     gains = predictions.churn_model_gains(spark, sample_dir).toPandas().sort_values("decile")
-    assert gains.to_numpy() == pytest.approx(np.column_stack([*columns, [total] * 10]))
+    assert gains.to_numpy() == pytest.approx(np.column_stack([*columns, 100 * churners.cumsum() / total, [total] * 10]))
+
+
+def test_spend_at_risk_follows_from_the_scores(spark, sample_dir, churn_scores):
+    customers = churn_scores.assign(users=1, lost=churn_scores.M * churn_scores.churn_probability)
+    expected = customers.groupby("customer_value_level")[["users", "churn_probability", "M", "lost"]].sum()
+    table = predictions.spend_at_risk(spark, sample_dir).toPandas().set_index("customer_value_level").sort_index()
+    assert table.to_numpy() == pytest.approx(expected.assign(pct=100 * expected.lost / expected.M).to_numpy())
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -127,7 +135,10 @@ def test_upgrade_propensity_beats_the_total_score(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("query", "sql", "most"),
-    [(predictions.next_spend_forecast, SPEND_AROUND_THE_CUTOFF, 100_000), (predictions.upgrade_propensity, UPGRADES, 1)],
+    [
+        (predictions.next_spend_forecast, SPEND_AROUND_THE_CUTOFF, 100_000),
+        (predictions.upgrade_propensity, UPGRADES, 1),
+    ],
     ids=["spend", "upgrade"],
 )
 def test_forecasts_stay_in_range_on_awkward_payments(spark, awkward_dir, query, sql, most):

@@ -1,6 +1,7 @@
 """The streaming jobs under disorder: shuffled deliveries, copies across batches, and batches that run twice."""
 
 from datetime import date
+from math import dist
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import frame, payment, record, update, write_csv
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tierwise.labels import CLUSTER_NAMES_BY_NUMBER, HIGH_VALUE, ORDINARY_VALUE
-from tierwise.operators import scoring
 from tierwise.operators.scaling import Scaling
 from tierwise.operators.segments import STORED_CENTRES, SegmentModel
 from tierwise.plans import inputs, streams, streams_sql
@@ -148,15 +148,23 @@ def test_centres_move_to_the_mean_of_fading_records(spark, out):
     replay([frame(spark, "subscriber_updates", rows) for rows in ([punctual], [punctual, late], [])], start)
     rows = sorted(cluster_learning.read(spark, out).collect())
     moved = np.average([STORED_CENTRES[2], (0, 0.02, 0.02), (0.1, 0.01, 0.01)], axis=0, weights=[8 / 4, 1, 1 / 2])
-    assert np.array([row[2:5] for row in rows]) == pytest.approx(np.array([*STORED_CENTRES[:2], moved, STORED_CENTRES[3]]))
+    expected = np.array([*STORED_CENTRES[:2], moved, STORED_CENTRES[3]])
+    assert np.array([row[2:5] for row in rows]) == pytest.approx(expected)
     assert [(row.weight, row.n_updates) for row in rows] == [(0, 0), (0, 0), (3.5, 2), (1, 0)]
 
 
-def test_learning_takes_in_every_clean_update_once(spark, sample_dir):
-    centres = streams.stream_cluster_learning(spark, sample_dir)
-    learned = centres.selectExpr("sum(n_updates) AS updates")
-    assert_matches_sql(learned, f"SELECT count(*) AS updates FROM ({streams_sql.STREAM_CLUSTER_ASSIGNMENT})", sample_dir)
-    assert centres.where("drift > 0 AND drift < 0.1").count() == 4
+def test_learned_centres_fit_the_updates_better_and_keep_their_meaning(spark, sample_dir):
+    rows = sorted(streams.stream_cluster_learning(spark, sample_dir).collect())
+    learned = [row[2:5] for row in rows]
+    scaling = Scaling.fit(inputs.dated_subscribers(spark, sample_dir))
+    points = [scaling.point(row[2:5]) for row in run_sql(streams_sql.STREAM_CLUSTER_ASSIGNMENT, sample_dir)]
+
+    def cost(centres):
+        return sum(min(dist(point, centre) for centre in centres) ** 2 for point in points)
+
+    assert sum(row.n_updates for row in rows) == len(points)
+    assert cost(learned) < cost(STORED_CENTRES)
+    assert [row.drift for row in rows] == [min(dist(centre, old) for old in STORED_CENTRES) for centre in learned]
 
 
 def test_only_batches_with_overlapping_serial_numbers_are_read(spark, out):

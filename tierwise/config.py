@@ -65,13 +65,13 @@ class ClusterConfig:
     """Settings of a k-means fit. It has converged once no centre moves further than ``tolerance``."""
 
     k: int = 4
-    max_rounds: int = 100
+    max_iterations: int = 100
     seed: int = 12345
     tolerance: float = 1e-4
 
     def __post_init__(self) -> None:
-        if self.k < 1 or self.max_rounds < 1:
-            raise ValueError("k and max_rounds must be at least 1")
+        if self.k < 1 or self.max_iterations < 1:
+            raise ValueError("k and max_iterations must be at least 1")
 
 
 DEFAULT_RULES = RfmConfig()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators.history import score_periods
 from tierwise.sources.outputs import publish_all
-from tierwise.sources.scratch import cached
+from tierwise.sources.scratch import materialized
 
 HISTORY_TABLE = "score_history"
 
@@ -24,7 +24,7 @@ def backfill_scores(
     would leave the old rows of a date that no longer has any.
     """
     table = f"{output_dir}/{HISTORY_TABLE}"
-    with cached(score_periods(payments, end_dates, rules)) as scores:
+    with materialized(score_periods(payments, end_dates, rules), "history") as scores:
         slices = {f"end_date={day}": scores.where(f"end_date = DATE '{day}'").drop("end_date") for day in end_dates}
         publish_all(slices, table)
     return payments.sparkSession.read.schema(scores.schema).parquet(table).select(*scores.columns)

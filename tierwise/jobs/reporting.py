@@ -13,9 +13,13 @@ from tierwise.labels import ALL
 from tierwise.operators import reports
 from tierwise.operators.measures import tally
 from tierwise.sources.export import read_export
+from tierwise.sources.literals import literal_table
 from tierwise.sources.outputs import publish_all
+from tierwise.sources.schemas import SEGMENTS_SCHEMA
 from tierwise.sources.scratch import materialized
 
+_PREVIEW_ROWS = 5
+
 # All that the report tells customers apart by: a few thousand combinations at most.
 _TRAITS = ("gender", "age", "is_repeat_customer", "customer_value_level", "cluster_label", "cluster_cn_label")
 
@@ -40,12 +44,14 @@ def report_segments(spark: SparkSession, export_path: str, output_dir: str) -> d
     The export is shrunk to a tally first, so the nine summaries share a single pass over it.
     """
     segments = read_export(spark, export_path)
+    first_rows = segments.take(_PREVIEW_ROWS)
+    logger.info("first customers of %s:\n%s", export_path, "\n".join(map(str, first_rows)))
     largest_first = sf.desc("users")
     with materialized(tally(segments, *_TRAITS).repartition(1), "tally") as stored:
         customers = stored.coalesce(1)
         levels = reports.level_distribution(customers)
         tables = {
-            "preview": reports.preview(segments),
+            "preview": literal_table(spark, first_rows, SEGMENTS_SCHEMA).coalesce(1),
             "kpis": reports.kpis(customers),
             "level_shares": levels.orderBy("size_rank"),
             "cluster_name_sizes": reports.cluster_name_distribution(customers).orderBy(largest_first),
@@ -56,9 +62,7 @@ def report_segments(spark: SparkSession, export_path: str, output_dir: str) -> d
             "cluster_id_sizes": reports.cluster_id_distribution(customers).orderBy("cluster_id"),
             "level_radar": reports.level_radar(customers),
         }
-        published = publish_all(tables, output_dir)
-    logger.info("first customers of %s:\n%s", export_path, "\n".join(map(str, published["preview"].collect())))
-    return published
+        return publish_all(tables, output_dir)
 
 
 def as_one_table(tables: Mapping[str, DataFrame]) -> DataFrame:

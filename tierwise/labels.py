@@ -18,7 +18,7 @@ GENDER_NAMES = {1: "男性", 2: "女性"}
 REPEAT_NAMES = {1: "复购客户", 0: "非复购客户"}
 CLUSTER_PREFIX = "聚类_"
 
-# Stand-ins for a subtotal, for a customer without a score on a date, and for a payer who is not on file.
+# Stand-ins for a subtotal, for a customer without a score on a date, and for a payer or channel that is not on file.
 ALL = "all"
 NO_LEVEL = "none"
-UNKNOWN_LEVEL = "unknown"
+UNKNOWN = "unknown"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
@@ -37,14 +39,13 @@ def outcomes(retention_labels: DataFrame) -> DataFrame:
     )
 
 
-def rule_backtest(scored: DataFrame, retention_labels: DataFrame) -> DataFrame:
-    """For each risk: the share of checked customers who left, and its share of all leavers."""
-    risks = (
-        with_churn_risk(scored)
-        .join(outcomes(retention_labels), "user_id", "left")
-        .groupBy("churn_risk")
+def backtest(customers: DataFrame, retention_labels: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:
+    """For each of the ``groups`` in the column ``by``: the share of checked customers who left, and of all leavers."""
+    counts = (
+        customers.join(outcomes(retention_labels), "user_id", "left")
+        .groupBy(by)
         .agg(*map(sf.expr, ("count(*) AS users", "count(churned) AS labelled", "count_if(churned = 1) AS churners")))
     )
-    return fill_grid(risks, "churn_risk string", RISKS, zero=["users", "labelled", "churners"]).withColumns(
+    return fill_grid(counts, f"{by} string", groups, zero=["users", "labelled", "churners"]).withColumns(
         {"churn_pct": percent(sf.col("churners"), sf.col("labelled")), "caught_pct": share("churners")}
     )

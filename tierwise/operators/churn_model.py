@@ -8,12 +8,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
-from tierwise.functions.amounts import percent
+from tierwise.functions.amounts import percent, to_cents
 from tierwise.operators.churn import outcomes
 from tierwise.operators.ranking import with_position
 from tierwise.operators.regression import LinearModel, training_set
 from tierwise.sources.literals import literal_table
-from tierwise.sources.scratch import cached
+from tierwise.sources.scratch import materialized
 
 # Customers checked from this day on are held out, so the model is judged on later checks than it learns from.
 TEST_FROM = date(2016, 9, 20)
@@ -54,6 +54,20 @@ def gains(customers: DataFrame) -> DataFrame:
     )
 
 
+def spend_at_risk(customers: DataFrame) -> DataFrame:
+    """Per value level: the customers and the monthly spend that their ``churn_probability`` expects to be lost."""
+    return (
+        customers.groupBy("customer_value_level")
+        .agg(
+            sf.expr("count(*) AS users"),
+            sf.expr("sum(churn_probability) AS expected_leavers"),
+            (sf.sum(to_cents(sf.col("M"))) / 100).alias("total_m"),
+            sf.expr("sum(churn_probability * M) AS m_at_risk"),
+        )
+        .withColumn("at_risk_pct", percent(sf.col("m_at_risk"), sf.col("total_m")))
+    )
+
+
 def trait_weights(scored: DataFrame, retention_labels: DataFrame, penalty: float = 0.005) -> DataFrame:
     """How a standard deviation more of each trait changes the log odds of leaving, the others held equal.
 
@@ -61,7 +75,8 @@ def trait_weights(scored: DataFrame, retention_labels: DataFrame, penalty: float
     both outcomes occur.
     """
     rows = []
-    with cached(scored.join(outcomes(retention_labels), "user_id").select("churned", *TRAITS)) as checked:
+    examples = scored.join(outcomes(retention_labels), "user_id").select("churned", *TRAITS)
+    with materialized(examples, "examples") as checked:
         users, leavers, *moments = checked.selectExpr(
             "count(*)",
             "count_if(churned = 1)",

@@ -1,4 +1,4 @@
-"""Paying habits over time: cohorts, rhythm and lapses."""
+"""Paying habits: cohorts, channels, rhythm and lapses."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
+from tierwise.labels import UNKNOWN
 from tierwise.operators import ledger
+from tierwise.operators.frames import share
 
 
 def cohort_retention(payments: DataFrame) -> DataFrame:
@@ -34,6 +37,21 @@ def cohort_retention(payments: DataFrame) -> DataFrame:
     )
 
 
+def channel_mix(scored: DataFrame, payments: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """Payers, payments and spend in the period by value level and channel, and the channel's share of the level."""
+    return (
+        ledger.valid_payments(payments, rules.start_date, rules.end_date)
+        .selectExpr("payment_id", "user_id", "cents", f"coalesce(lower(channel), '{UNKNOWN}') AS channel")
+        .distinct()
+        .groupBy("user_id", "channel")
+        .agg(sf.expr("count(*) AS times"), sf.expr("sum(cents) AS cents"))
+        .join(scored, "user_id")
+        .groupBy("customer_value_level", "channel")
+        .agg(*map(sf.expr, ("count(*) AS payers", "sum(times) AS n_payments", "sum(cents) / 100 AS spend")))
+        .withColumn("spend_pct", share("spend", "customer_value_level"))
+    )
+
+
 def payment_rhythm(payments: DataFrame, as_of: date, overdue_gaps: float = 2) -> DataFrame:
     """Each customer's usual and longest gap between pay days, and whether the present pause is overdue.
 

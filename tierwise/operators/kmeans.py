@@ -57,7 +57,7 @@ class Fit:
     """The clusters in the order of their labels, and the passes over all points that it took to find them."""
 
     clusters: tuple[Cluster, ...]
-    rounds: int
+    iterations: int
 
     @property
     def centres(self) -> tuple[Point, ...]:
@@ -94,13 +94,13 @@ def fit_many(points: Points, settings: Sequence[ClusterConfig]) -> list[Fit]:
         return [Fit((), 0) for _ in settings]
     running = {each: _in_label_order(starting_centres(cells, weights, each)) for each in settings}
     finished = {}
-    for rounds in count(1):
+    for iteration in count(1):
         running = {each: _filled_up(points, centres, each.k) for each, centres in running.items()}
         for each, clusters in zip(list(running), measure(points, list(running.values()))):
             occupied = tuple(cluster for cluster in clusters if cluster.members)
             running[each] = [cluster.mean for cluster in occupied]
-            if rounds == each.max_rounds or (len(occupied) == len(clusters) and _is_settled(clusters, each)):
-                finished[each] = Fit(occupied, rounds)
+            if iteration == each.max_iterations or (len(occupied) == len(clusters) and _is_settled(clusters, each)):
+                finished[each] = Fit(occupied, iteration)
                 del running[each]
         if not running:
             return [finished[each] for each in settings]
@@ -109,11 +109,11 @@ def fit_many(points: Points, settings: Sequence[ClusterConfig]) -> list[Fit]:
 def refine(points: Points, centres: Sequence[Point], settings: ClusterConfig = DEFAULT_CLUSTERING) -> Fit:
     """Lloyd's iterations from the given centres, which keep their labels. A centre without points stays."""
     (clusters,) = measure(points, [centres])
-    for rounds in count(1):
+    for iteration in count(1):
         settled = _is_settled(clusters, settings)
         (clusters,) = measure(points, [[cluster.mean for cluster in clusters]])
-        if settled or rounds == settings.max_rounds:
-            return Fit(tuple(clusters), rounds)
+        if settled or iteration == settings.max_iterations:
+            return Fit(tuple(clusters), iteration)
 
 
 def label_by_each(rows: DataFrame, centre_sets: Sequence[Sequence[Point]]) -> DataFrame:

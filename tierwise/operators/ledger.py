@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as sf
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
@@ -19,12 +19,20 @@ from tierwise.functions.amounts import to_cents
 # The first and the last day of a stretch of time, both included.
 Days = tuple[date, date]
 
+# A day's total is settled this long after its payments were made.
+SETTLE_HOURS = 72
+
 
 def days_ending(last: date, length: int) -> Days:
     """The ``length`` days that end on ``last``."""
     return last - timedelta(days=length - 1), last
 
 
+def is_late(settle_hours: int = SETTLE_HOURS) -> Column:
+    """True for a payment that the ledger received only after its day was settled."""
+    return sf.expr(f"logged_at > paid_at + INTERVAL {settle_hours} HOURS")
+
+
 def valid_payments(payments: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """Rows with a payer, a time and a positive amount, paid from ``first`` through ``last``; copies stay.
 

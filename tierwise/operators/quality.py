@@ -1,4 +1,4 @@
-"""How good the billing extract is, and what cleaning does to it."""
+"""How good the billing extract and the ledger are, and what cleaning does to them."""
 
 from __future__ import annotations
 
@@ -56,13 +56,13 @@ def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
     customers = (
         cleaning.with_pay_date(records)
         .withColumn("valid", cleaning.is_valid(rules))
-        .groupBy(sf.expr("if(valid, user_id, NULL) AS customer"))
+        .withColumn("user_id", sf.expr("if(valid, user_id, NULL)"))
+        .groupBy("user_id")
         .agg(
             sf.min(sf.when(valid, cleaning.preference())).alias("kept"),
             sf.expr("count(*) AS n_rows"),
             *[sf.expr(f"count_if({test}) AS {fault}") for fault, test in FAULTS.items()],
         )
-        .withColumnRenamed("customer", "user_id")
     )
     return cleaning.restore_record(customers).withColumn("clean", cleaning.within_limits(rules).eqNullSafe(True))
 
@@ -202,6 +202,33 @@ def reconcile_with_ledger(customers: DataFrame, payments: DataFrame, rules: RfmC
     return recorded.join(booked, "user_id", "full").withColumn("status", sf.expr(status))
 
 
+def ledger_quality(payments: DataFrame) -> DataFrame:
+    """For each day on which the ledger received rows: how many count as payments, and why the others do not.
+
+    A row is charged to the first reason that fits. ``n_late`` counts the late ones among those that count.
+    """
+    fates = {
+        "n_missing_user": "coalesce(user_id, '') = ''",
+        "n_missing_time": "paid_at IS NULL",
+        "n_refunds": "amount < 0",
+        "n_missing_amount": "coalesce(amount, 0) = 0",
+        "n_counted": "true",
+    }
+    fate = first_match({number: sf.expr(test) for number, test in enumerate(fates.values())})
+    return (
+        payments.withColumns({"logged_on": sf.expr("date(logged_at)"), "fate": fate, "late": ledger.is_late()})
+        .groupBy("payment_id", "logged_on", "fate", "late")
+        .agg(sf.expr("count(*) AS deliveries"))
+        .groupBy("logged_on")
+        .agg(
+            sf.expr("sum(deliveries) AS n_rows"),
+            sf.expr("sum(deliveries - 1) AS n_copies"),
+            *[sf.expr(f"count_if(fate = {number}) AS {name}") for number, name in enumerate(fates)],
+            sf.expr(f"count_if(late AND fate = {len(fates) - 1}) AS n_late"),
+        )
+    )
+
+
 def score_drift(base: DataFrame, new: DataFrame) -> DataFrame:
     """Customers per score in two scored populations, and each score's population stability index.
 

@@ -21,11 +21,6 @@ RADAR_LEVELS = labels.VALUE_LEVELS[:3]
 RADAR_AXES = ("avg_m", "repeat_pct", "avg_age")
 
 
-def preview(customers: DataFrame, rows: int = 5) -> DataFrame:
-    """The first few customers by id, to look at."""
-    return customers.orderBy("user_id").limit(rows)
-
-
 def kpis(customers: DataFrame) -> DataFrame:
     """The seven headline indicators, as one row."""
     return summarize(customers, [], *KPIS)

@@ -15,7 +15,7 @@ def starting_centres(cells: np.ndarray, weights: np.ndarray, settings: ClusterCo
     The answer depends only on the cells, their order and the seed.
     """
     centres = _spread_out(cells, weights, settings.k, np.random.default_rng(settings.seed))
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_iterations):
         labels = _squared_distances(cells, centres).argmin(axis=0)
         members = [labels == label for label in np.unique(labels)]
         means = np.array([np.average(cells[inside], axis=0, weights=weights[inside]) for inside in members])

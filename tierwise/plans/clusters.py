@@ -27,7 +27,7 @@ def refine_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters refitted from the stored centres, so that their numbers keep their meaning from run to run."""
     with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
         fit = kmeans.refine(points, STORED_CENTRES)
-    return cluster_checks.centre_table(spark, fit).withColumn("rounds", sf.lit(fit.rounds))
+    return cluster_checks.centre_table(spark, fit).withColumn("rounds", sf.lit(fit.iterations))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ SUBSCRIBERS = scoring_steps("subscribers")
 
 PAID = """
 paid AS (
-    SELECT DISTINCT payment_id, user_id, paid_at, paid_at::DATE AS day, amount, logged_at
+    SELECT DISTINCT payment_id, user_id, paid_at, paid_at::DATE AS day, amount, channel, logged_at
     FROM payments WHERE user_id <> '' AND paid_at IS NOT NULL AND amount > 0)"""
 
 _SEVEN_FIELDS = ",".join([r'([ \t]*"[^"]*"[ \t]*|[^,"]*)'] * 7)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.config import DEFAULT_RULES
 from tierwise.jobs.backfill import backfill_scores
 from tierwise.operators import habits, history, sketches
-from tierwise.plans.inputs import FEED_RULES, MONTH_ENDS, WEEK_ENDS
+from tierwise.plans.inputs import FEED_RULES, MONTH_ENDS, WEEK_ENDS, scored_subscribers
 from tierwise.sources.schemas import RESULT_COLUMNS
 from tierwise.sources.scratch import scratch_folder
 from tierwise.sources.tables import read_payments
@@ -50,6 +50,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.cohort_retention(read_payments(spark, data_dir))
 
 
+def channel_mix_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels through which each value level pays, which show where a campaign will reach it."""
+    return habits.channel_mix(scored_subscribers(spark, data_dir), read_payments(spark, data_dir))
+
+
 def payment_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is overdue by their own usual gap between payments, an earlier sign of leaving than fixed day limits."""
     return habits.payment_rhythm(read_payments(spark, data_dir), DEFAULT_RULES.end_date)

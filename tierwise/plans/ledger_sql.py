@@ -1,6 +1,6 @@
 """The exact ledger queries in DuckDB SQL."""
 
-from tierwise.plans.inputs_sql import LEVELS, PAID, ledger_history
+from tierwise.plans.inputs_sql import LEVELS, PAID, SUBSCRIBERS, ledger_history
 
 _MONTHLY = ledger_history("['2016-04-20', '2016-05-20', '2016-06-20', '2016-07-20']")
 _WEEKLY = ledger_history("generate_series(DATE '2016-04-20', DATE '2016-07-20', INTERVAL 7 DAY)")
@@ -61,6 +61,13 @@ SELECT cohort_month, date_diff('month', cohort_month, day)::INT AS months_since,
        cohort_size, 100 * payers / cohort_size AS retention_pct, sum(amount)::DOUBLE AS spend
 FROM paid JOIN cohorts USING (user_id) GROUP BY cohort_month, months_since, cohort_size"""
 
+CHANNEL_MIX_BY_LEVEL = f"""WITH {SUBSCRIBERS}, {PAID},
+mix AS (
+    SELECT customer_value_level, coalesce(lower(channel), 'unknown') AS channel, count(DISTINCT user_id) AS payers,
+           count(*) AS n_payments, sum(amount)::DOUBLE AS spend
+    FROM paid JOIN result USING (user_id) WHERE day BETWEEN '2016-06-01' AND '2016-07-20' GROUP BY ALL)
+SELECT *, 100 * spend / sum(spend) OVER (PARTITION BY customer_value_level) AS spend_pct FROM mix"""
+
 PAYMENT_RHYTHM = f"""WITH {PAID},
 gaps AS (
     SELECT *, day - lag(day) OVER (PARTITION BY user_id ORDER BY day) AS gap

@@ -30,6 +30,11 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_model.trait_weights(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
 
 
+def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leavers and the lost monthly spend to expect in each value level, for sizing a retention budget."""
+    return churn_model.spend_at_risk(_with_churn_probability(spark, data_dir))
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's discounted spend over the next three years, from pace, usual amount and chance of leaving."""
     return marketing.lifetime_value(_with_churn_probability(spark, data_dir), read_payments(spark, data_dir))

@@ -1,4 +1,4 @@
-"""How far the billing extract can be trusted."""
+"""How far the billing extract and the ledger can be trusted."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ def reconcile_totals_with_payments(spark: SparkSession, data_dir: str) -> DataFr
     return quality.reconcile_with_ledger(clean_subscribers(spark, data_dir), read_payments(spark, data_dir))
 
 
+def ledger_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, unusable rows, refunds and late payments for each day of the ledger, to spot a faulty feed."""
+    return quality.ledger_quality(read_payments(spark, data_dir))
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the scores of newly uploaded customers differ from those in the warehouse, to decide on refitting."""
     return quality.score_drift(scored_subscribers(spark, data_dir), scored_uploads(spark, data_dir))

@@ -77,6 +77,16 @@ SELECT *, CASE WHEN ledger_times IS NULL THEN 'only_record' WHEN record_times IS
                ELSE 'differs' END AS status
 FROM recorded FULL JOIN booked USING (user_id)"""
 
+LEDGER_QUALITY_BY_DAY = """
+SELECT logged_at::DATE AS logged_on, count(*) AS n_rows, count(*) - count(DISTINCT payment_id) AS n_copies,
+    count(DISTINCT payment_id) FILTER (user_id IS NULL OR user_id = '') AS n_missing_user,
+    count(DISTINCT payment_id) FILTER (user_id <> '' AND paid_at IS NULL) AS n_missing_time,
+    count(DISTINCT payment_id) FILTER (placed AND amount < 0) AS n_refunds,
+    count(DISTINCT payment_id) FILTER (placed AND (amount IS NULL OR amount = 0)) AS n_missing_amount,
+    count(DISTINCT payment_id) FILTER (placed AND amount > 0) AS n_counted,
+    count(DISTINCT payment_id) FILTER (placed AND amount > 0 AND logged_at > paid_at + INTERVAL 72 HOUR) AS n_late
+FROM (SELECT *, user_id <> '' AND paid_at IS NOT NULL AS placed FROM payments) GROUP BY logged_on"""
+
 SCORE_DRIFT = f"""WITH {SUBSCRIBERS}, {UPLOADS}, {scoring_steps("uploaded", "new_")},
 given AS (
     SELECT is_new, unnest(['R_score', 'F_score', 'M_score']) AS score_name, unnest([R_score, F_score, M_score]) AS score

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import campaigns
+from tierwise.labels import CLUSTER_NAMES_BY_NUMBER
 from tierwise.operators import churn, marketing, trends
 from tierwise.plans.clusters import assign_stored_centres
 from tierwise.plans.inputs import scored_subscribers
@@ -24,7 +25,14 @@ def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based risk against what customers really did afterwards."""
-    return churn.rule_backtest(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
+    rated = churn.with_churn_risk(scored_subscribers(spark, data_dir))
+    return churn.backtest(rated, read_retention_labels(spark, data_dir), "churn_risk", churn.RISKS)
+
+
+def cluster_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each stored cluster really left, to see if the likely leavers deserve their name."""
+    segments, labels = assign_stored_centres(spark, data_dir), read_retention_labels(spark, data_dir)
+    return churn.backtest(segments, labels, "cluster_cn_label", CLUSTER_NAMES_BY_NUMBER)
 
 
 def value_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,23 @@
 """The rule-based churn and trend queries in DuckDB SQL."""
 
+from tierwise.plans.clusters_sql import ASSIGNED, STORED_CENTRES
 from tierwise.plans.inputs_sql import PAID, SUBSCRIBERS
 
+
+def _backtest(steps: str, customers: str, by: str, groups: str) -> str:
+    return f"""WITH {steps},
+outcomes AS (
+    FROM retention_labels WHERE churned IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY checked_on DESC, churned DESC) = 1),
+counts AS (
+    SELECT {by}, count(user_id) AS users, count(churned) AS labelled, count(*) FILTER (churned = 1) AS churners
+    FROM (SELECT unnest({groups}) AS {by})
+    LEFT JOIN {customers} USING ({by}) LEFT JOIN outcomes USING (user_id) GROUP BY {by})
+SELECT *, 100 * churners / nullif(labelled, 0) AS churn_pct,
+          100 * churners / nullif(sum(churners) OVER (), 0) AS caught_pct
+FROM counts"""
+
+
 _RATED = f"""{SUBSCRIBERS},
 rated AS (
     SELECT *, CASE WHEN R > 60 OR (R > 30 AND F < 2) THEN 'high' WHEN R > 15 THEN 'medium' ELSE 'low' END AS churn_risk
@@ -24,17 +40,11 @@ SELECT churn_risk, count(*) AS users, avg(age) AS avg_age, avg(R) AS avg_r, avg(
        count(*) FILTER (customer_value_level = '高价值客户') AS high_value_users
 FROM rated GROUP BY churn_risk"""
 
-CHURN_RULE_BACKTEST = f"""WITH {_RATED},
-outcomes AS (
-    FROM retention_labels WHERE churned IN (0, 1)
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY checked_on DESC, churned DESC) = 1),
-risks AS (
-    SELECT churn_risk, count(user_id) AS users, count(churned) AS labelled, count(*) FILTER (churned = 1) AS churners
-    FROM (SELECT unnest(['high', 'medium', 'low']) AS churn_risk)
-    LEFT JOIN rated USING (churn_risk) LEFT JOIN outcomes USING (user_id) GROUP BY churn_risk)
-SELECT *, 100 * churners / nullif(labelled, 0) AS churn_pct,
-          100 * churners / nullif(sum(churners) OVER (), 0) AS caught_pct
-FROM risks"""
+CHURN_RULE_BACKTEST = _backtest(_RATED, "rated", "churn_risk", "['high', 'medium', 'low']")
+
+CLUSTER_CHURN_BACKTEST = _backtest(
+    ASSIGNED, "assigned", "cluster_cn_label", f"[centre.cluster_cn_label FOR centre IN {STORED_CENTRES}]"
+)
 
 VALUE_TREND_JOB = f"""WITH {_TRENDS}
 SELECT user_id, customer_value_level, recent::DOUBLE AS recent_spend, earlier::DOUBLE AS prior_spend, value_trend

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+_WRITES_AT_ONCE = 10
+
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name``, in place of an earlier run's, and return it as stored."""
@@ -18,7 +20,7 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def publish_all(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Publish independent tables side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
         writes = {
             name: pool.submit(inheritable_thread_target(rows.sparkSession)(publish), rows, output_dir, name)
             for name, rows in tables.items()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.labels import UNKNOWN_LEVEL
+from tierwise.labels import UNKNOWN
 from tierwise.operators import ledger
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.outputs import publish
@@ -24,7 +24,12 @@ _LEVELS_SCHEMA = "user_id string, customer_value_level string"
 
 
 def start(
-    payments: DataFrame, scored: DataFrame, output_dir: str, *, settle_hours: int = 72, every: str | None = None
+    payments: DataFrame,
+    scored: DataFrame,
+    output_dir: str,
+    *,
+    settle_hours: int = ledger.SETTLE_HOURS,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the table ``daily_spend`` current, and collect in ``late_payments`` those logged after ``settle_hours``.
 
@@ -38,9 +43,8 @@ def start(
         levels.replace(0, scored.select("user_id", "customer_value_level"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/daily_payments").selectExpr(
-            "*", f"logged_at > paid_at + INTERVAL {settle_hours} HOURS AS late"
-        )
+        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/daily_payments")
+        counted = counted.withColumn("late", ledger.is_late(settle_hours))
         late = counted.where("late").selectExpr("* EXCEPT (late, cents)", "cents / 100 AS amount")
         publish(late, output_dir, f"late_payments/batch={batch_id}")
         parts = _by_cell(counted, levels.read()).unionByName(totals.read(batch_id - 1))
@@ -52,19 +56,27 @@ def start(
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Number and sum of the punctual and of the late payments so far, per pay day and level."""
-    totals = _table(spark, output_dir).read()
+    totals = _table(spark, output_dir).read().where("n_payments + n_late > 0")
     return totals.selectExpr("cell.*", "n_payments", "cents / 100 AS spend", "n_late", "late_cents / 100 AS late_spend")
 
 
 def _by_cell(payments: DataFrame, levels: DataFrame) -> DataFrame:
-    """Totals per payer and day, with the cell that they add to. A busy account joins once a day, not per payment."""
-    cell = f"struct(pay_date, coalesce(customer_value_level, '{UNKNOWN_LEVEL}') AS customer_value_level) AS cell"
-    return (
-        payments.groupBy("user_id", sf.expr("date(paid_at) AS pay_date"))
-        .agg(*[sf.expr(f"{total} AS {name}") for name, total in _TOTALS.items()])
-        .join(levels, "user_id", "left")
-        .selectExpr(cell, *_TOTALS)
+    """What a batch adds to each cell: everything is booked as unknown, and then moved for the payers on file.
+
+    That makes the join an inner one, so a small batch is broadcast and the levels are not shuffled. A busy
+    account joins once a day rather than once per payment.
+    """
+    totals = [sf.expr(f"{total} AS {name}") for name, total in _TOTALS.items()]
+    dated = payments.withColumn("pay_date", sf.expr("date(paid_at)"))
+    booked = dated.groupBy("pay_date").agg(*totals).selectExpr("*", f"'{UNKNOWN}' AS level", "1 AS sign")
+    moved = (
+        dated.groupBy("user_id", "pay_date")
+        .agg(*totals)
+        .join(levels, "user_id")
+        .selectExpr("pay_date", *_TOTALS, f"stack(2, '{UNKNOWN}', -1, customer_value_level, 1) AS (level, sign)")
     )
+    cell = "struct(pay_date, level AS customer_value_level) AS cell"
+    return booked.union(moved).selectExpr(cell, *[f"sign * {name} AS {name}" for name in _TOTALS])
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.sources.scratch import temporary_folder
+from tierwise.sources.scratch import is_local, temporary_folder
 
 # State grows with the customers, so it belongs on the executors' disks, with its changes in the checkpoint.
 _STATE_ON_DISK = {
@@ -24,7 +24,9 @@ _STATE_ON_DISK = {
 def launch(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a query. It runs a batch ``every`` so often, or stops once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    # Partitions of state are never coalesced, and on one machine more than one per core only adds overhead.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with _defaults(spark, _STATE_ON_DISK | partitions):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
