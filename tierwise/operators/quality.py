@@ -56,13 +56,14 @@ def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
     customers = (
         cleaning.with_pay_date(records)
         .withColumn("valid", cleaning.is_valid(rules))
-        .withColumn("user_id", sf.expr("if(valid, user_id, NULL)"))
-        .groupBy("user_id")
+        .withColumn("customer", sf.expr("if(valid, user_id, NULL)"))
+        .groupBy("customer")
         .agg(
             sf.min(sf.when(valid, cleaning.preference())).alias("kept"),
             sf.expr("count(*) AS n_rows"),
             *[sf.expr(f"count_if({test}) AS {fault}") for fault, test in FAULTS.items()],
         )
+        .withColumnRenamed("customer", "user_id")
     )
     return cleaning.restore_record(customers).withColumn("clean", cleaning.within_limits(rules).eqNullSafe(True))
 
