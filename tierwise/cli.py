@@ -130,9 +130,7 @@ def _segment_table(spark: SparkSession, args: Namespace) -> None:
 @_command("report", "export", "output_dir")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the indicators and chart data of an export."""
-    report = reporting.report_segments(spark, args.export, args.output_dir)
-    report["preview"].show()
-    report["kpis"].show(vertical=True)
+    reporting.report_segments(spark, args.export, args.output_dir)["kpis"].show(vertical=True)
 
 
 @_command("quarantine", "data_dir", "output_dir", *_RULES)

@@ -44,14 +44,14 @@ def report_segments(spark: SparkSession, export_path: str, output_dir: str) -> d
     The export is shrunk to a tally first, so the nine summaries share a single pass over it.
     """
     segments = read_export(spark, export_path)
-    first_rows = segments.take(_PREVIEW_ROWS)
-    logger.info("first customers of %s:\n%s", export_path, "\n".join(map(str, first_rows)))
+    preview = literal_table(spark, segments.take(_PREVIEW_ROWS), SEGMENTS_SCHEMA)
+    logger.info("first customers of %s:\n%s", export_path, preview.toPandas().to_string(index=False))
     largest_first = sf.desc("users")
     with materialized(tally(segments, *_TRAITS).repartition(1), "tally") as stored:
         customers = stored.coalesce(1)
         levels = reports.level_distribution(customers)
         tables = {
-            "preview": literal_table(spark, first_rows, SEGMENTS_SCHEMA).coalesce(1),
+            "preview": preview.coalesce(1),
             "kpis": reports.kpis(customers),
             "level_shares": levels.orderBy("size_rank"),
             "cluster_name_sizes": reports.cluster_name_distribution(customers).orderBy(largest_first),

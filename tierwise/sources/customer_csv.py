@@ -83,15 +83,18 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _typed_schema(fields: Sequence[str]) -> str:
-    """The core columns in their declared types, other fields as nameless text, and ``malformed_line``."""
+    """The core columns in their declared types, any other fields as text, and ``malformed_line``."""
     types = column_types(CORE_SCHEMA)
-    columns = [f"{name} {types[name]}" if name in types else f"_c{place} string" for place, name in enumerate(fields)]
-    return ", ".join([*columns, "malformed_line string"])
+    return ", ".join(f"{_quoted(name)} {types.get(name, 'string')}" for name in (*fields, "malformed_line"))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _parse_files(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[str]) -> DataFrame:
     scan = reader.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path)
     # The reader checks only the fields that it is asked for, so ask for all, whichever a query uses.
-    line = sf.struct(*scan.columns[: len(fields) + 1])
+    line = sf.struct(*map(_quoted, fields), "malformed_line")
     parsed = scan.select(upload_name(scan).alias("file_name"), unpack_once(line))
     return parsed.select("file_name", *CORE_COLUMNS, "malformed_line")

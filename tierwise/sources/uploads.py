@@ -18,6 +18,9 @@ from tierwise.sources.scratch import temporary_folder
 # The suffix also keeps Spark from reading a name such as "007" as a number, or an empty one as null.
 _FOLDER_SUFFIX = ".parts"
 
+_MIN_PART_LINES = 10_000
+_MAX_PART_LINES = 2_000_000
+
 # Makes the CSV writer put out a single column as it is, under its name as the header.
 _VERBATIM = {
     "header": True,
@@ -40,11 +43,13 @@ def is_data_line() -> Column:
 def unpack_uploads(lines: DataFrame, folder: str) -> None:
     """Add a table of (file_name, line_no, line) to ``folder`` as CSV files.
 
-    Rebalancing gathers the lines of a small upload in one file and splits a large one over many.
+    A small upload stays one file. A large one is cut so that every core gets several parts.
     """
+    lines_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+    part_lines = min(max(lines_per_core // 8, _MIN_PART_LINES), _MAX_PART_LINES)
     (
-        lines.selectExpr(f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", "line_no", "line")
-        .hint("rebalance", "upload")
+        lines.selectExpr("*", f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", f"line_no DIV {part_lines} AS part")
+        .repartition("upload", "part")
         .sortWithinPartitions("upload", "line_no")
         .selectExpr("upload", f"if(line_no > 1, line, NULL) AS `{','.join(UPLOAD_FIELDS)}`")
         .write.mode("append")
