@@ -45,6 +45,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The realistic and the awkward tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out(tmp_path):
     """An output folder that does not exist yet."""

@@ -8,7 +8,9 @@ from shutil import copy
 import pytest
 
 from tests.builders import write_csv
+from tests.comparison import assert_matches_sql
 from tierwise.cli import build_parser
+from tierwise.plans import streams_sql
 from tierwise.sources.scratch import temporary_table_name
 
 # Made-up customers, in a layout and a year of their own.
@@ -65,28 +67,41 @@ def test_jobs_on_a_data_folder(spark, awkward_dir, out, command, options, output
 
 
 @pytest.mark.parametrize(
-    ("command", "feed", "needs_warehouse", "output"),
+    ("command", "feed", "options", "sql"),
     [
-        ("stream-quality", "subscriber_csv", False, "file_quality/changes/0"),
-        ("stream-levels", "subscriber_updates", True, "level_counts/snapshots/1"),
-        ("stream-labels", "subscriber_updates", True, "labelled_updates"),
-        ("stream-centres", "subscriber_updates", True, "centres/snapshots/1"),
-        ("stream-totals", "payments", False, "payment_totals/changes/0"),
-        ("stream-spend", "payments", True, "daily_spend/snapshots/0"),
-        ("stream-lapses", "payments", False, "lapses/changes/0"),
+        ("stream-quality", "subscriber_csv", [], streams_sql.STREAM_QUALITY_COUNTS),
+        ("stream-totals", "payments", ["--end-date", "2016-07-31"], streams_sql.STREAM_RFM_FROM_PAYMENTS),
+        ("stream-lapses", "payments", ["--as-of", "2016-07-31"], streams_sql.STREAM_LAPSE_ALERTS),
+        ("stream-levels", "subscriber_updates", ["--end-date", "2016-07-31"], streams_sql.STREAM_LEVEL_COUNTS),
+        ("stream-labels", "subscriber_updates", [], streams_sql.STREAM_CLUSTER_ASSIGNMENT),
+        ("stream-spend", "payments", [], streams_sql.STREAM_DAILY_SPEND_BY_LEVEL),
     ],
+    ids=["quality", "totals", "lapses", "levels", "labels", "spend"],
 )
-def test_streams_of_parquet_files(spark, awkward_dir, tmp_path, out, command, feed, needs_warehouse, output):
+def test_streams_of_parquet_files(spark, awkward_dir, tmp_path, out, command, feed, options, sql):
     (tmp_path / "inbox").mkdir()
     copy(f"{awkward_dir}/{feed}.parquet", tmp_path / "inbox")
-    call(spark, command, tmp_path / "inbox", *[awkward_dir] * needs_warehouse, out)
-    assert not spark.read.parquet(f"{out}/{output}").isEmpty()
+    warehouse = [awkward_dir] if command in ("stream-levels", "stream-labels", "stream-spend") else []
+    call(spark, command, tmp_path / "inbox", *warehouse, out, *options, "--save-to", tmp_path / "saved")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/saved/*"), sql, awkward_dir)
+
+
+def test_centres_are_adapted_from_a_saved_model(spark, awkward_dir, extract, tmp_path, out):
+    call(spark, "segment", extract, out, *PERIOD, "--clusters", 2)
+    (tmp_path / "inbox").mkdir()
+    copy(f"{awkward_dir}/subscriber_updates.parquet", tmp_path / "inbox")
+    options = ("--model", f"{out}/segment_model", "--save-to", out)
+    call(spark, "stream-centres", tmp_path / "inbox", awkward_dir, out, *options)
+    centres = spark.read.parquet(f"{out}/current_centres").collect()
+    assert len(centres) == 2 and any(centre.n_updates for centre in centres)
 
 
-def test_the_stream_of_csv_files(spark, tmp_path, out):
+def test_a_backlog_of_csv_files_is_worked_off_in_batches(spark, tmp_path, out):
     write_csv(tmp_path / "inbox" / "a.csv", "a,1,20,2020/1/30,10,1,")
-    call(spark, "stream-scores", tmp_path / "inbox", out, *PERIOD)
-    assert spark.read.parquet(f"{out}/scores/changes/0").first().R == 1
+    write_csv(tmp_path / "inbox" / "b.csv", "b,1,20,2020-01-29,10,1,")
+    call(spark, "stream-scores", tmp_path / "inbox", out, *PERIOD, "--iso-dates", "--batch-files", 1, "--save-to", out)
+    assert dict(spark.read.parquet(f"{out}/current_scores").select("user_id", "R").collect()) == {"a": 1, "b": 2}
+    assert len(list(Path(out, "scores", "changes").iterdir())) == 2
 
 
 def test_a_query_by_name(spark, awkward_dir, out):

@@ -15,14 +15,10 @@ from tierwise.operators import cluster_checks, kmeans
 from tierwise.operators.scaling import COORDINATES, Scaling
 from tierwise.operators.segments import CENTRE_COLUMNS, STORED_CENTRES, SegmentModel, names_by_rank
 from tierwise.plans import clusters, clusters_sql, inputs, runs, scores_sql, streams_sql
+from tierwise.plans.inputs_sql import UPLOADS, scoring_steps
 from tierwise.sources.literals import literal_table
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def points_by_user(data_dir):
     return {row[0]: row[4:] for row in run_sql(clusters_sql.SCALE_RFM_FEATURES, data_dir)}
 
@@ -201,13 +197,26 @@ def test_the_main_job_groups_uploaded_customers_around_their_means(spark, sample
     assert names_by_rank(means.to_numpy()) == CLUSTER_NAMES_BY_NUMBER
 
 
-def test_a_saved_model_labels_uploads_under_the_warehouses_scaling(spark, sample_dir):
-    centres = clusters.fit_cluster_centres(spark, sample_dir).toPandas()
-    warehouse = np.array([(r, f, m) for _, r, _, _, f, m, _ in run_sql(scores_sql.RFM_METRICS, sample_dir)], float)
-    uploads = {row[0]: row[3:6] for row in run_sql(streams_sql.STREAM_CSV_SCORING, sample_dir)}
+def test_the_main_job_labels_awkward_uploads_as_a_fit_on_their_dated_customers(spark, awkward_dir):
+    result = runs.segment_customers_job(spark, awkward_dir)
+    assert_matches_sql(result.drop("cluster_label", "cluster_cn_label"), streams_sql.STREAM_CSV_SCORING, awkward_dir)
+
+    steps = f"{UPLOADS}, {scoring_steps('uploaded')}"
+    dated = run_sql(f"WITH {steps} SELECT R, F, M FROM clean WHERE R IS NOT NULL", awkward_dir)
+    low, span = np.min(dated, axis=0), np.ptp(dated, axis=0)
+    centres = cluster_checks.centre_table(spark, fit(metrics(spark, dated))).toPandas()
+    assert_is_a_fit(centres, (dated - low) / span, 4)
+    customers = result.toPandas()
+    assert list(customers.cluster_label) == list(nearest((customers[["R", "F", "M"]] - low) / span, centres))
+
+
+def test_a_saved_model_labels_uploads_under_the_warehouses_scaling(spark, data_dir):
+    centres = clusters.fit_cluster_centres(spark, data_dir).toPandas()
+    warehouse = np.array([(r, f, m) for _, r, _, _, f, m, _ in run_sql(scores_sql.RFM_METRICS, data_dir)], float)
+    uploads = {row[0]: row[3:6] for row in run_sql(streams_sql.STREAM_CSV_SCORING, data_dir)}
     low, high = np.nanmin(warehouse, axis=0), np.nanmax(warehouse, axis=0)
 
-    table = clusters.apply_saved_model(spark, sample_dir).toPandas()
+    table = clusters.apply_saved_model(spark, data_dir).toPandas()
     points = (np.array(list(table.user_id.map(uploads))) - low) / (high - low)
     assert sorted(table.user_id) == sorted(uploads)
     assert table[list(COORDINATES)].to_numpy() == pytest.approx(points)

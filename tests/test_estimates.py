@@ -4,19 +4,12 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-import pytest
-
 from tests.comparison import run_sql
 from tierwise.operators import sketches
 from tierwise.plans import ledger, scores
 from tierwise.plans.inputs_sql import PAID, SUBSCRIBERS
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_quantiles_stand_near_their_exact_place(spark, data_dir):
     groups = defaultdict(list)
     for level, *values in run_sql(f"WITH {SUBSCRIBERS} SELECT customer_value_level, R, F, M FROM result", data_dir):

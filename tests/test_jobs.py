@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as sf
 
 from tests.builders import frame, payment, record, update, upload, write_csv
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -82,13 +83,14 @@ def test_the_report_replaces_all_its_outputs(spark, uploads, out):
     assert {chart.users.sum() for chart in stored.values() if "users" in chart} == {3}
 
 
-def test_the_table_job_takes_numeric_ids_and_replaces_its_result(spark, table):
+def test_the_table_job_takes_numeric_ids_and_real_dates_and_replaces_its_result(spark, table):
     with temporary_table_name(spark, "test") as source:
         for user_ids in (["1", "2"], ["3"]):
             records = frame(spark, "subscribers", list(map(record, user_ids)))
-            records.withColumn("user_id", records.user_id.cast("int")).write.mode("overwrite").saveAsTable(source)
+            typed = {"user_id": records.user_id.cast("int"), "last_pay_time": sf.to_date("last_pay_time", "yyyy/M/d")}
+            records.withColumns(typed).write.mode("overwrite").saveAsTable(source)
             segmentation.segment_table(spark, source, table)
-            assert sorted(row.user_id for row in spark.table(table).collect()) == user_ids
+            assert sorted(spark.table(table).select("user_id", "R").collect()) == [(each, 10) for each in user_ids]
 
 
 def test_the_table_job_names_missing_columns_and_writes_nothing(spark, table):

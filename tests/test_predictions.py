@@ -1,6 +1,7 @@
 """Learned models: accuracy on what they have not seen, and no peeking at it."""
 
 from datetime import date, timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -40,13 +41,14 @@ def with_outcomes(spark, data_dir):
     return inputs.scored_subscribers(spark, data_dir).toPandas().merge(latest, how="left", on="user_id")
 
 
-@pytest.fixture(scope="module")
-def churn_scores(spark, sample_dir):
-    scores = predictions.churn_model_scores(spark, sample_dir).toPandas()
-    return with_outcomes(spark, sample_dir).merge(scores, how="outer", on="user_id", validate="1:1")
+@cache
+def scores_with_outcomes(spark, data_dir):
+    scores = predictions.churn_model_scores(spark, data_dir).toPandas()
+    return with_outcomes(spark, data_dir).merge(scores, how="outer", on="user_id", validate="1:1")
 
 
-def test_roles_follow_the_day_of_the_deciding_check(churn_scores):
+def test_roles_follow_the_day_of_the_deciding_check(spark, data_dir):
+    churn_scores = scores_with_outcomes(spark, data_dir)
     roles = [
         "unlabelled" if pd.isna(day) else "train" if day < date(2016, 9, 20) else "test"
         for day in churn_scores.checked_on
@@ -55,8 +57,8 @@ def test_roles_follow_the_day_of_the_deciding_check(churn_scores):
     assert churn_scores.churn_probability.between(0, 1).all()
 
 
-def test_churn_scores_rank_and_fit_the_held_out_customers(churn_scores):
-    held_out = churn_scores.query("role == 'test'")
+def test_churn_scores_rank_and_fit_the_held_out_customers(spark, sample_dir):
+    held_out = scores_with_outcomes(spark, sample_dir).query("role == 'test'")
     assert auc(held_out.churn_probability, held_out.churned) >= auc(held_out.R, held_out.churned) - 0.01
     assert held_out.churn_probability.mean() == pytest.approx(held_out.churned.mean(), abs=0.05)
 
@@ -68,26 +70,27 @@ def test_the_churn_model_ignores_held_out_outcomes_and_partitioning(spark, sampl
     assert churn_model.train(churn_model.with_role(scored, flipped).repartition(7)) == expected
 
 
-def test_gains_follow_from_the_scores(spark, sample_dir, churn_scores):
+def test_gains_follow_from_the_scores(spark, data_dir):
+    churn_scores = scores_with_outcomes(spark, data_dir)
     ranked = churn_scores.sort_values(["churn_probability", "user_id"], ascending=[False, True])
     held_out = ranked.query("role == 'test'")
     tenths = held_out.groupby(10 * np.arange(len(held_out)) // len(held_out) + 1)
     churners, total = tenths.churned.sum(), held_out.churned.sum()
     columns = [churners.index, tenths.size(), churners, tenths.churn_probability.mean()]
-    gains = predictions.churn_model_gains(spark, sample_dir).toPandas().sort_values("decile")
-    assert gains.to_numpy() == pytest.approx(np.column_stack([*columns, 100 * churners.cumsum() / total, [total] * 10]))
+    columns += [100 * churners.cumsum() / total, [total] * len(tenths)]
+    gains = predictions.churn_model_gains(spark, data_dir).toPandas().sort_values("decile")
+    assert gains.to_numpy() == pytest.approx(np.column_stack(columns))
 
 
-def test_spend_at_risk_follows_from_the_scores(spark, sample_dir, churn_scores):
+def test_spend_at_risk_follows_from_the_scores(spark, data_dir):
+    churn_scores = scores_with_outcomes(spark, data_dir)
     customers = churn_scores.assign(users=1, lost=churn_scores.M * churn_scores.churn_probability)
     expected = customers.groupby("customer_value_level")[["users", "churn_probability", "M", "lost"]].sum()
-    table = predictions.spend_at_risk(spark, sample_dir).toPandas().set_index("customer_value_level").sort_index()
+    table = predictions.spend_at_risk(spark, data_dir).toPandas().set_index("customer_value_level").sort_index()
     assert table.to_numpy() == pytest.approx(expected.assign(pct=100 * expected.lost / expected.M).to_numpy())
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_churn_weights_are_those_that_newtons_method_finds(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_churn_weights_are_those_that_newtons_method_finds(spark, data_dir):
     checked = with_outcomes(spark, data_dir).dropna(subset="churned")
     traits = checked[list(churn_model.TRAITS)]
     design = np.column_stack([np.ones(len(traits)), (traits - traits.mean()) / traits.std()])

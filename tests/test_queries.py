@@ -1,5 +1,6 @@
 """Every ready-made query on realistic, awkward and empty tables, against DuckDB wherever SQL can state it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,20 +11,37 @@ from tierwise.plans.catalog import named_queries
 
 QUERIES = named_queries()
 
+# Queries without SQL return no rows for empty tables, unless their rows are fixed.
+FIXED_ROWS = {"refine_stored_centres": 4, "stream_cluster_learning": 4, "approx_active_payers": 368}
+
 
 def sql_of(name):
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if sql_of(name):
+        assert_matches_sql(result, sql_of(name), data_dir)
+    else:
+        assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The checks of all selected cases. They run side by side, since each alone leaves most cores idle."""
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-def test_models_and_estimates_cope_with_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"refine_stored_centres": 4, "stream_cluster_learning": 4, "approx_active_payers": 368}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize(
+    "case",
+    [(name, tables) for name in QUERIES if sql_of(name) for tables in ("sample_dir", "awkward_dir")]
+    + [(name, "empty_dir") for name in QUERIES],
+    ids="-".join,
+)
+def test_query(checks, case):
+    checks[case].result()

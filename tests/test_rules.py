@@ -46,6 +46,12 @@ def test_any_other_text_is_undated(spark):
     assert set(evaluate(spark, parse_pay_date, texts, "string").values()) == {None}
 
 
+def test_iso_dates_are_read_on_request(spark):
+    day = date(2016, 7, 5)
+    expected = {"2016-07-05": day, "2016-07-05 9:30": day, "2016/7/5": day, "2016-7-5": None, "2016-06-31": None}
+    assert evaluate(spark, lambda text: parse_pay_date(text, accept_iso=True), expected, "string") == expected
+
+
 def test_rounding_is_half_up_on_the_number_as_written(spark):
     random = Random(0)
     ties = [(random.randrange(10**7) + 0.5) / 100 for _ in range(3000)]

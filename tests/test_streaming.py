@@ -15,7 +15,7 @@ from tierwise.operators.scaling import Scaling
 from tierwise.operators.segments import STORED_CENTRES, SegmentModel
 from tierwise.plans import inputs, streams, streams_sql
 from tierwise.plans.inputs import FEED_RULES
-from tierwise.sources import tables
+from tierwise.sources import customer_csv, tables
 from tierwise.sources.literals import literal_table
 from tierwise.streaming import (
     cluster_assignment,
@@ -96,7 +96,7 @@ def test_arriving_files_insert_replace_and_remove_customers(spark, tmp_path, out
     for number, (lines, expected) in enumerate(arrivals):
         write_csv(tmp_path / "inbox" / f"{number}.csv", *lines)
         forget_last_commits(out)
-        await_all(upload_scoring.start(spark, str(tmp_path / "inbox"), out))
+        await_all(upload_scoring.start(customer_csv.stream_files(spark.readStream, str(tmp_path / "inbox")), out))
         assert dict(upload_scoring.read(spark, out).select("user_id", "R").collect()) == expected
     assert spark.read.parquet(f"{out}/malformed_lines").collect() == [("0.csv", "broken", "field_count")]
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tierwise.config import DEFAULT_CLUSTERING, DEFAULT_RULES, ClusterConfig, RfmConfig
 from tierwise.jobs import backfill, campaigns, customer_table, full_run, loading, quarantine, reporting, segmentation
@@ -44,6 +45,7 @@ _ARGUMENTS = {
     "--end-date": dict(type=date.fromisoformat, default=DEFAULT_RULES.end_date, help="last day of the period"),
     "--amount-limit": dict(type=float, default=DEFAULT_RULES.amount_limit, help="amount that makes an outlier"),
     "--times-limit": dict(type=int, default=DEFAULT_RULES.times_limit, help="payments that make an outlier"),
+    "--iso-dates": dict(action="store_true", help="also read last payment dates written like 2016-07-05"),
     "--clusters": dict(type=int, default=DEFAULT_CLUSTERING.k, help="number of clusters"),
     "--seed": dict(type=int, default=DEFAULT_CLUSTERING.seed, help="seed of the starting centres"),
     "--parts": dict(action="store_true", help="export a folder of CSV parts instead of one file"),
@@ -54,11 +56,14 @@ _ARGUMENTS = {
     "--batches": dict(type=int, default=1, help="merge the new updates in so many batches"),
     "--test-from": dict(type=date.fromisoformat, default=TEST_FROM, help="hold out the checks from this day on"),
     "--every": dict(help='keep running, with a batch this often, such as "1 minute"; by default stop once caught up'),
+    "--batch-files": dict(type=int, default=10_000, help="the most files in one batch; the rest go into the next"),
+    "--as-of": dict(type=date.fromisoformat, default=date.today(), help="give the warnings due by this day"),
     "--model": dict(help="the folder of a saved segment model; by default the stored centres are used"),
     "--save-to": dict(help="publish the result in this folder instead of showing its first rows"),
 }
-_RULES = ("--start-date", "--end-date", "--amount-limit", "--times-limit")
+_RULES = ("--start-date", "--end-date", "--amount-limit", "--times-limit", "--iso-dates")
 _CLUSTERING = ("--clusters", "--seed")
+_STREAMING = ("--every", "--batch-files", "--save-to")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -178,69 +183,82 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "name", "data_dir", "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.save_to:
-        publish(result, args.save_to, args.name)
-    else:
-        result.show(truncate=False)
+    _present(named_queries()[args.name](spark, args.data_dir), args.name, args)
 
 
-@_command("stream-scores", "inbox", "output_dir", *_RULES, "--every")
+@_command("stream-scores", "inbox", "output_dir", *_RULES, *_STREAMING)
 def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score customers as CSV files arrive."""
-    await_all(upload_scoring.start(spark, args.inbox, args.output_dir, _rules(args), every=args.every))
+    parsed = customer_csv.stream_files(_stream_reader(spark, args), args.inbox)
+    await_all(upload_scoring.start(parsed, args.output_dir, _rules(args), every=args.every))
+    _present(upload_scoring.read(spark, args.output_dir), "current_scores", args)
 
 
-@_command("stream-quality", "inbox", "output_dir", "--every")
+@_command("stream-quality", "inbox", "output_dir", *_STREAMING)
 def _stream_quality(spark: SparkSession, args: Namespace) -> None:
     """Count each upload's faults as its lines arrive."""
     await_all(upload_quality.start(_watch(spark, args, schemas.UPLOAD_LINES_SCHEMA), args.output_dir, every=args.every))
+    _present(upload_quality.read(spark, args.output_dir), "current_file_quality", args)
 
 
-@_command("stream-levels", "inbox", "data_dir", "output_dir", *_RULES, "--every")
+@_command("stream-levels", "inbox", "data_dir", "output_dir", *_RULES, *_STREAMING)
 def _stream_levels(spark: SparkSession, args: Namespace) -> None:
     """Keep customers and spend per value level current as updates arrive."""
     updates, records = _watch(spark, args, schemas.UPDATES_SCHEMA), tables.read_subscribers(spark, args.data_dir)
     await_all(level_counts.start(updates, records, args.output_dir, _rules(args), every=args.every))
+    _present(level_counts.read(spark, args.output_dir), "current_level_counts", args)
 
 
-@_command("stream-labels", "inbox", "data_dir", "output_dir", *_RULES, "--model", "--every")
+@_command("stream-labels", "inbox", "data_dir", "output_dir", *_RULES, "--model", *_STREAMING)
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Label updates with their cluster as they arrive."""
     updates, model = _watch(spark, args, schemas.UPDATES_SCHEMA), _segment_model(spark, args)
     await_all(cluster_assignment.start(updates, model, args.output_dir, _rules(args), every=args.every))
+    _present(cluster_assignment.read(spark, args.output_dir), "current_labels", args)
 
 
-@_command("stream-centres", "inbox", "data_dir", "output_dir", *_RULES, "--model", "--every")
+@_command("stream-centres", "inbox", "data_dir", "output_dir", *_RULES, "--model", *_STREAMING)
 def _stream_centres(spark: SparkSession, args: Namespace) -> None:
     """Adapt the cluster centres as updates arrive."""
     updates, model = _watch(spark, args, schemas.UPDATES_SCHEMA), _segment_model(spark, args)
     customers = _dated(spark, args)
     await_all(cluster_learning.start(updates, model, customers, args.output_dir, _rules(args), every=args.every))
+    _present(cluster_learning.read(spark, args.output_dir), "current_centres", args)
 
 
-@_command("stream-totals", "inbox", "output_dir", *_RULES, "--every")
+@_command("stream-totals", "inbox", "output_dir", *_RULES, *_STREAMING)
 def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep each customer's totals and level current as payments arrive."""
     payments = _watch(spark, args, schemas.PAYMENTS_SCHEMA)
     await_all(payment_totals.start(payments, args.output_dir, _rules(args), every=args.every))
+    _present(payment_totals.read(spark, args.output_dir), "current_totals", args)
 
 
-@_command("stream-spend", "inbox", "data_dir", "output_dir", *_RULES, "--every")
+@_command("stream-spend", "inbox", "data_dir", "output_dir", *_RULES, *_STREAMING)
 def _stream_spend(spark: SparkSession, args: Namespace) -> None:
     """Total arriving payments by day and value level."""
     payments = _watch(spark, args, schemas.PAYMENTS_SCHEMA)
     await_all(daily_spend.start(payments, _scored(spark, args), args.output_dir, every=args.every))
+    _present(daily_spend.read(spark, args.output_dir), "current_daily_spend", args)
 
 
-@_command("stream-lapses", "inbox", "output_dir", "--every")
+@_command("stream-lapses", "inbox", "output_dir", "--as-of", *_STREAMING)
 def _stream_lapses(spark: SparkSession, args: Namespace) -> None:
     """Keep warnings about silent customers current as payments arrive."""
     await_all(lapse_alerts.start(_watch(spark, args, schemas.PAYMENTS_SCHEMA), args.output_dir, every=args.every))
+    _present(lapse_alerts.read(spark, args.output_dir, args.as_of), "current_warnings", args)
+
+
+def _present(result: DataFrame, name: str, args: Namespace) -> None:
+    if args.save_to:
+        publish(result, args.save_to, name)
+    else:
+        result.show(truncate=False)
 
 
 def _rules(args: Namespace) -> RfmConfig:
-    return RfmConfig(args.start_date, args.end_date, amount_limit=args.amount_limit, times_limit=args.times_limit)
+    names = [option.removeprefix("--").replace("-", "_") for option in _RULES]
+    return RfmConfig(**{name: getattr(args, name) for name in names})
 
 
 def _clustering(args: Namespace) -> ClusterConfig:
@@ -257,8 +275,16 @@ def _dated(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _segment_model(spark: SparkSession, args: Namespace) -> SegmentModel:
-    return SegmentModel.load(spark, args.model) if args.model else SegmentModel.with_stored_centres(_dated(spark, args))
+    """The given model, or the stored centres under the scaling that the warehouse had at the job's first start."""
+    folder = args.model or f"{args.output_dir}/starting_model"
+    if not args.model and not SegmentModel.is_saved(spark, folder):
+        SegmentModel.with_stored_centres(_dated(spark, args)).save(spark, folder)
+    return SegmentModel.load(spark, folder)
+
+
+def _stream_reader(spark: SparkSession, args: Namespace) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", args.batch_files)
 
 
 def _watch(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(args.inbox)
+    return _stream_reader(spark, args).schema(schema).parquet(args.inbox)

@@ -20,6 +20,9 @@ class RfmConfig:
     min_age: int = 15
     max_age: int = 80
 
+    # The billing system writes 2016/7/5. Unless this is set, a record with 2016-07-05 counts as undated.
+    iso_dates: bool = False
+
     # A customer who reaches either limit is an outlier.
     amount_limit: float = 100_000
     times_limit: int = 100

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as sf
 
-_PAY_TIME = r"\A(?!0000)\d{4}/\d\d?/\d\d?(?: (?:[01]?\d|2[0-3])(?::[0-5]\d){1,2})?\z"
+_SLASHED_DAY = r"\d{4}/\d\d?/\d\d?"
+_ISO_DAY = r"\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]?\d|2[0-3])(?::[0-5]\d){1,2}"
 
 
-def parse_pay_date(text: Column) -> Column:
+def parse_pay_date(text: Column, accept_iso: bool = False) -> Column:
     """The day named by ``2016/7/5`` or ``2016/07/05``, with or without a time; null for any other text.
 
-    The shape is checked by pattern and the calendar by a cast, so the answer does not depend on the
-    session's time zone, ANSI mode or date parser policy.
+    ``accept_iso`` also admits ``2016-07-05``. The shape is checked by pattern and the calendar by a cast, so
+    the answer does not depend on the session's time zone, ANSI mode or date parser policy.
     """
+    day = f"(?:{_SLASHED_DAY}|{_ISO_DAY})" if accept_iso else _SLASHED_DAY
     iso_day = sf.replace(sf.substring_index(text, " ", 1), sf.lit("/"), sf.lit("-"))
-    return sf.when(text.rlike(_PAY_TIME), iso_day.try_cast("date"))
+    return sf.when(text.rlike(rf"\A(?!0000){day}(?: {_TIME})?\z"), iso_day.try_cast("date"))

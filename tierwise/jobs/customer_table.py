@@ -63,7 +63,7 @@ def result_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def store_scores(customers: DataFrame, output_dir: str, rules: RfmConfig) -> DataFrame:
     """Score clean customers for the end date of the rules into the result table, and return the stored rows."""
     table = result_table(customers.sparkSession, output_dir)
-    table.replace(_version(rules), scoring.reportable_scores(cleaning.with_pay_date(customers), rules))
+    table.replace(_version(rules), scoring.reportable_scores(cleaning.with_pay_date(customers, rules), rules))
     return table.read(_version(rules))
 
 

@@ -36,14 +36,14 @@ def within_limits(rules: RfmConfig) -> Column:
     return sf.expr(f"pay_num < double('{rules.amount_limit}') AND pay_times < {rules.times_limit}")
 
 
-def with_pay_date(records: DataFrame) -> DataFrame:
+def with_pay_date(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Add ``pay_date``, the day of the last payment; null if its text names no day."""
-    return records.withColumn("pay_date", parse_pay_date(sf.col("last_pay_time")))
+    return records.withColumn("pay_date", parse_pay_date(sf.col("last_pay_time"), rules.iso_dates))
 
 
 def valid_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The rows that pass the row tests, with their ``pay_date``."""
-    return with_pay_date(records.where(is_valid(rules)))
+    return with_pay_date(records.where(is_valid(rules)), rules)
 
 
 def preference(*tie_breakers: str) -> Column:

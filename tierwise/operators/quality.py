@@ -40,10 +40,10 @@ FAULTS = {
 _HALF_A_CENT = 0.005
 
 
-def date_spellings(records: DataFrame) -> DataFrame:
+def date_spellings(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Every distinct ``last_pay_time``, the day that it is read as, and the number of rows that use it."""
     texts = records.where("last_pay_time IS NOT NULL").groupBy("last_pay_time").agg(sf.expr("count(*) AS n_rows"))
-    return cleaning.with_pay_date(texts).select("last_pay_time", "pay_date", "n_rows")
+    return cleaning.with_pay_date(texts, rules).select("last_pay_time", "pay_date", "n_rows")
 
 
 def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
@@ -54,7 +54,7 @@ def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
     """
     valid = sf.col("valid")
     customers = (
-        cleaning.with_pay_date(records)
+        cleaning.with_pay_date(records, rules)
         .withColumn("valid", cleaning.is_valid(rules))
         .withColumn("customer", sf.expr("if(valid, user_id, NULL)"))
         .groupBy("customer")
@@ -120,7 +120,7 @@ def with_outcome(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFr
     }
     outcome = first_match({name: sf.expr(test) for name, test in removed_if.items()}, KEPT)
     return (
-        cleaning.with_pay_date(records)
+        cleaning.with_pay_date(records, rules)
         .withColumns({"_valid": cleaning.is_valid(rules), "_heat": sf.spark_partition_id()})
         .withColumn("_finalist", wins)
         .withColumn("_heat", sf.expr("if(_finalist, -1, _heat)"))
@@ -143,11 +143,12 @@ def outcome_breakdown(removed: DataFrame, n_raw: int) -> DataFrame:
 def duplicate_audit(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers with several valid rows: how far the rows disagree, and whether the choice loses the customer."""
     versions = records.where(cleaning.is_valid(rules)).groupBy(*CORE_COLUMNS).agg(sf.count("*").alias("copies"))
-    scored = scoring.score(cleaning.with_pay_date(versions), rules).withColumn("usable", cleaning.within_limits(rules))
+    scored = scoring.score(cleaning.with_pay_date(versions, rules), rules)
     level = sf.col("customer_value_level")
     level_bit = first_match({1 << index: level == name for index, name in enumerate(VALUE_LEVELS)})
     return (
-        scored.groupBy("user_id")
+        scored.withColumn("usable", cleaning.within_limits(rules))
+        .groupBy("user_id")
         .agg(
             sf.expr("sum(copies) AS n_rows"),
             sf.expr("count(*) AS n_versions"),

@@ -56,6 +56,11 @@ class SegmentModel:
         scaling = Scaling(tuple(saved["scaling"]["lows"]), tuple(saved["scaling"]["highs"]))
         return cls(scaling, tuple(map(tuple, saved["centres"])), tuple(saved["names"]))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder holds a model."""
+        return files.exists(spark, f"{folder}/{_MODEL_FILE}")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model in a folder, in place of an earlier one."""
         files.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), ensure_ascii=False, indent=2))

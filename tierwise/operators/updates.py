@@ -22,7 +22,7 @@ def latest_updates(updates: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> Data
 
 def update_metrics(updates: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """R, F and M of every clean record in a table or stream of updates, as of ``changed_on``, its day."""
-    records = cleaning.with_pay_date(updates.where(_is_clean_record(rules)))
+    records = cleaning.with_pay_date(updates.where(_is_clean_record(rules)), rules)
     dated = records.withColumn("changed_on", sf.expr("date(changed_at)"))
     metrics = scoring.with_metrics(dated, rules, end_date=sf.col("changed_on"))
     return metrics.where(scoring.is_reportable()).select("update_id", "user_id", "changed_on", *scoring.METRICS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators.segments import SegmentModel
 from tierwise.plans.inputs import FEED_RULES, dated_subscribers, scored_subscribers
-from tierwise.sources import tables
+from tierwise.sources import customer_csv, tables
 from tierwise.sources.feeds import in_order_of_arrival
 from tierwise.sources.scratch import materialized, scratch_folder, temporary_folder
 from tierwise.sources.uploads import unpack_uploads
@@ -34,7 +34,7 @@ def stream_csv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         # The archive keeps no arrival times, so the files come in an arbitrary order.
         for uploads in _as_arrived(tables.read_upload_lines(spark, data_dir), 3, "crc32(file_name)"):
             unpack_uploads(uploads, inbox)
-            await_all(upload_scoring.start(spark, inbox, output_dir))
+            await_all(upload_scoring.start(customer_csv.stream_files(spark.readStream, inbox), output_dir))
     return upload_scoring.read(spark, output_dir)
 
 

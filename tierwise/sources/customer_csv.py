@@ -35,9 +35,9 @@ def read_files(spark: SparkSession, path: str, fields: Sequence[str] = UPLOAD_FI
     return _parse_files(spark.read, path, fields)
 
 
-def stream_files(spark: SparkSession, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
-    """The parsed lines of the CSV files that arrive at ``path``, as a stream."""
-    return _parse_files(spark.readStream, path, fields)
+def stream_files(reader: DataStreamReader, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
+    """The parsed lines of the CSV files that arrive at ``path``. ``reader`` may bound the size of a batch."""
+    return _parse_files(reader, path, fields)
 
 
 def header_fields(spark: SparkSession, path: str) -> tuple[str, ...]:

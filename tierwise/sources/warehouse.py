@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as sf
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tierwise.sources import files
 from tierwise.sources.schemas import CORE_SCHEMA, column_types, require_core_columns
@@ -29,7 +30,9 @@ def replace_rows(rows: DataFrame, name: str) -> DataFrame:
 
 
 def read_customer_table(spark: SparkSession, name: str) -> DataFrame:
-    """The six core columns of a table in their declared types, so that numeric ids become text."""
+    """The six core columns of a table in their declared types. Numeric ids and real dates become billing text."""
     table = spark.table(name)
     require_core_columns(table.columns, f"table {name}")
+    if isinstance(table.select("last_pay_time").schema[0].dataType, (DateType, TimestampType, TimestampNTZType)):
+        table = table.withColumn("last_pay_time", sf.date_format("last_pay_time", "yyyy/M/d"))
     return table.selectExpr(*[f"{kind}({column}) AS {column}" for column, kind in column_types(CORE_SCHEMA).items()])

@@ -55,7 +55,7 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 def _add(totals: DataFrame, customers: DataFrame, rules: RfmConfig) -> DataFrame:
     """The totals with each customer counted ``sign`` times more."""
     sign, repeats, cents = sf.col("sign"), sf.col("is_repeat_customer"), to_cents(sf.col("M"))
-    scored = scoring.score(cleaning.with_pay_date(customers), rules).where(scoring.is_reportable())
+    scored = scoring.score(cleaning.with_pay_date(customers, rules), rules).where(scoring.is_reportable())
     parts = scored.select("customer_value_level", sign, sign * repeats, sign * cents)
     return totals.union(parts).groupBy("customer_value_level").agg(*[sf.sum(name).alias(name) for name in _TOTALS])
 

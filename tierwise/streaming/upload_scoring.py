@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,25 +9,20 @@ from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import cleaning, scoring
 from tierwise.sources import customer_csv
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA, UPLOAD_FIELDS
+from tierwise.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tierwise.streaming.runner import keep_current, launch
 
 
 def start(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    rules: RfmConfig = DEFAULT_RULES,
-    *,
-    fields: Sequence[str] = UPLOAD_FIELDS,
-    every: str | None = None,
+    parsed: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, *, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``scores`` at each customer's latest record so far, and collect ``malformed_lines``.
 
-    The state holds every customer's preferred record, also an outlier or undated one. Such a record removes
-    the customer from the table, and keeps weaker records from bringing them back.
+    ``parsed`` comes from ``customer_csv.stream_files``. The state holds every customer's preferred record,
+    also an outlier or undated one. Such a record removes the customer from the table, and keeps weaker
+    records from bringing them back.
     """
-    parsed = customer_csv.stream_files(spark, inbox, fields)
+    spark = parsed.sparkSession
     scored = scoring.score(cleaning.latest_records(customer_csv.records(parsed), rules), rules)
     is_kept = (cleaning.within_limits(rules) & scoring.is_reportable()).eqNullSafe(True)
     changes = scored.select(*RESULT_COLUMNS, (~is_kept).alias("removed"))
