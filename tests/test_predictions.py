@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as sf
 
+from tests.awkward import awkward_tables
 from tests.builders import frame, record
 from tests.comparison import assert_matches_sql
 from tierwise.operators import churn_model, forecasts, history, scoring
-from tierwise.operators.regression import LinearModel
+from tierwise.operators.regression import LogisticModel
 from tierwise.plans import inputs, predictions
 from tierwise.plans.inputs_sql import PAID, ledger_history
 from tierwise.sources.tables import read_payments, read_retention_labels
@@ -150,6 +151,13 @@ def test_forecasts_stay_in_range_on_awkward_payments(spark, awkward_dir, query,
     assert all(0 <= row[-1] <= most for row in result.collect())
 
 
+@pytest.mark.parametrize("seed", [2, 7])
+def test_the_spend_model_stays_sensible_with_few_customers_and_huge_payments(spark, seed):
+    payments = frame(spark, "payments", awkward_tables(seed)["payments"])
+    predicted = forecasts.next_spend(payments, predictions.CUTOFF).toPandas().predicted_spend
+    assert predicted.between(0, 100_000).all() and predicted.median() < 10_000
+
+
 @pytest.mark.parametrize("forecast", [forecasts.next_spend, forecasts.upgrade_propensity])
 def test_payments_after_the_cutoff_change_no_prediction(spark, sample_dir, forecast):
     payments = read_payments(spark, sample_dir)
@@ -170,5 +178,5 @@ def test_payments_after_the_cutoff_change_no_prediction(spark, sample_dir, forec
 )
 def test_degenerate_examples_still_give_a_model(spark, examples, label, features, expected):
     rows = spark.range(examples)
-    chances = rows.select(LinearModel.fit(rows, label, features, "binomial").prediction()).collect()
+    chances = rows.select(LogisticModel.fit(rows, label, features).prediction()).collect()
     assert (chances[0][0], chances[-1][0]) == pytest.approx(expected, abs=0.01)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import churn, churn_model, trends
-from tierwise.operators.regression import LinearModel
+from tierwise.operators.regression import LogisticModel
 from tierwise.operators.scoring import METRICS
 from tierwise.sources.outputs import publish, publish_all
 from tierwise.sources.scratch import materialized
@@ -40,5 +40,5 @@ def publish_churn_scores(
     spark, model_dir = scored.sparkSession, f"{output_dir}/churn_model"
     with materialized(churn_model.with_role(scored, retention_labels, test_from), "checked") as customers:
         churn_model.train(customers).save(spark, model_dir)
-        scores = churn_model.with_probability(customers, LinearModel.load(spark, model_dir))
+        scores = churn_model.with_probability(customers, LogisticModel.load(spark, model_dir))
         return publish(scores.select("user_id", "role", "churn_probability"), output_dir, "churn_scores")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as sf
 from tierwise.functions.amounts import percent, to_cents
 from tierwise.operators.churn import outcomes
 from tierwise.operators.ranking import with_position
-from tierwise.operators.regression import LinearModel, training_set
+from tierwise.operators.regression import LogisticModel, training_set
 from tierwise.sources.literals import literal_table
 from tierwise.sources.scratch import materialized
 
@@ -30,12 +30,12 @@ def with_role(scored: DataFrame, retention_labels: DataFrame, test_from: date =
     return scored.join(outcomes(retention_labels), "user_id", "left").withColumn("role", sf.expr(role))
 
 
-def train(customers: DataFrame) -> LinearModel:
+def train(customers: DataFrame) -> LogisticModel:
     """A logistic model of leaving, from the customers of :func:`with_role` whose role is train."""
-    return LinearModel.fit(customers.where("role = 'train'"), "churned", FEATURES, "binomial")
+    return LogisticModel.fit(customers.where("role = 'train'"), "churned", FEATURES)
 
 
-def with_probability(scored: DataFrame, model: LinearModel) -> DataFrame:
+def with_probability(scored: DataFrame, model: LogisticModel) -> DataFrame:
     """Add each customer's ``churn_probability``."""
     return scored.withColumn("churn_probability", model.prediction())
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as sf
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.labels import HIGH_VALUE
 from tierwise.operators import cleaning, ledger, scoring
-from tierwise.operators.regression import LinearModel
+from tierwise.operators.regression import LogisticModel
 from tierwise.sources.scratch import materialize
 
 # How far back habits are read. The ledger should reach back a month further than this from the cut-off.
@@ -31,11 +31,14 @@ FEATURES = (
 
 
 def next_spend(payments: DataFrame, cutoff: date, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
-    """For everyone scored at the cut-off: last month's spend, and next month's as predicted and as it came."""
+    """For everyone scored at the cut-off: last month's spend, and next month's as predicted and as it came.
+
+    Spend is modelled as a share of the outlier limit. So it grows in proportion for ordinary customers, adds up
+    to the right total, and cannot run away for the heaviest ones.
+    """
     past, present = _snapshots(payments, cutoff, rules)
-    examples = past.where(sf.col("actual_spend") < rules.amount_limit)
-    model = LinearModel.fit(examples, "actual_spend", FEATURES, "poisson")
-    predicted = sf.least(model.prediction(), sf.lit(float(rules.amount_limit)))
+    examples = past.withColumn("share", sf.col("actual_spend") / rules.amount_limit).where("share < 1")
+    predicted = LogisticModel.fit(examples, "share", FEATURES).prediction() * rules.amount_limit
     return present.select("user_id", "recent_spend", "actual_spend", predicted.alias("predicted_spend"))
 
 
@@ -43,7 +46,7 @@ def upgrade_propensity(payments: DataFrame, cutoff: date, rules: RfmConfig = DEF
     """For everyone below the top level at the cut-off: the chance to be in it a month later, and whether they were."""
     below_top = sf.col("customer_value_level") != HIGH_VALUE
     past, present = (snapshot.where(below_top) for snapshot in _snapshots(payments, cutoff, rules))
-    probability = LinearModel.fit(past, "upgraded", FEATURES, "binomial").prediction()
+    probability = LogisticModel.fit(past, "upgraded", FEATURES).prediction()
     return present.select("user_id", "customer_value_level", "upgraded", probability.alias("upgrade_probability"))
 
 

@@ -18,6 +18,7 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     Rows are sorted in ranges and numbered within each; the sizes of the earlier ranges give the rest.
     ``order`` must end in a unique column, which also spreads a crowd of tied rows over many ranges.
     The numbered ranges are stored, so their sizes and their rows agree even if an executor is lost.
+    The windows and the broadcast hold one row per range, so at most one per shuffle partition.
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(

@@ -1,4 +1,4 @@
-"""Generalised linear models: fitted by MLlib, applied as a plain SQL expression."""
+"""Logistic models: fitted by MLlib, applied as a plain SQL expression."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import log
-from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -16,41 +15,41 @@ from pyspark.sql import functions as sf
 from tierwise.sources import files
 from tierwise.sources.scratch import cached
 
-Family = Literal["binomial", "poisson"]
-
 # With fewer examples a weight than this, a model predicts the mean label for everyone.
 _EXAMPLES_PER_WEIGHT = 10
 
 # Partial sums meet in any order, which shakes a weight's last bits. Rounding makes reruns agree exactly.
 _WEIGHT_DECIMALS = 6
 
-# Keeps the logarithm of a mean label finite.
+# Keeps the log odds of a mean label of 0 or 1 finite.
 _TINY = 1e-12
 
-_MODEL_FILE = "linear_model.json"
+_MODEL_FILE = "logistic_model.json"
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """Predicts a probability (binomial) or an amount (poisson) from ``weights``, keyed by SQL expression."""
+class LogisticModel:
+    """Predicts a probability, or any other share from 0 to 1. ``weights`` are keyed by SQL expression."""
 
-    family: Family
     intercept: float
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], family: Family) -> LinearModel:
+    def fit(cls, examples: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
         """Fit by reweighted least squares, which takes a handful of passes. Label and features are SQL."""
         with cached(training_set(examples, label, features)) as rows:
-            count, mean, constant = rows.selectExpr("count(*)", "avg(label)", "min(label) <=> max(label)").first()
+            summary = ("count(*)", "coalesce(avg(label), 0)", "min(label) <=> max(label)")
+            count, mean, constant = rows.selectExpr(*summary).first()
             if constant or count < _EXAMPLES_PER_WEIGHT * len(features):
-                return cls(family, round(_link(mean or 0, family), _WEIGHT_DECIMALS), {})
-            fitted = GeneralizedLinearRegression(family=family, regParam=1e-6, tol=1e-5).fit(rows)
+                return cls(round(log((mean + _TINY) / (1 - mean + _TINY)), _WEIGHT_DECIMALS), {})
+            # The same weight on every example leaves the optimum alone, but starts the search near the mean.
+            learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-6, tol=1e-5)
+            fitted = learner.fit(rows.withColumn("weight", sf.lit(1 / mean)))
         intercept, *weights = (round(float(w), _WEIGHT_DECIMALS) for w in (fitted.intercept, *fitted.coefficients))
-        return cls(family, intercept, dict(zip(features, weights)))
+        return cls(intercept, dict(zip(features, weights)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
+    def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """The model saved in a folder."""
         return cls(**json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}")))
 
@@ -59,17 +58,12 @@ class LinearModel:
         files.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), indent=2))
 
     def prediction(self) -> Column:
-        """The predicted mean for a row that has the columns which the features use."""
+        """The predicted label for a row that has the columns which the features use."""
         terms = [f"{self.intercept!r}D", *[f"{weight!r}D * ({feature})" for feature, weight in self.weights.items()]]
-        score = " + ".join(terms)
-        return sf.expr(f"exp({score})" if self.family == "poisson" else f"1 / (1 + exp(-({score})))")
+        return sf.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
 def training_set(examples: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """The ``label`` and ``features`` columns that MLlib learns from, given as SQL."""
     values = sf.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
     return examples.select(sf.expr(f"double({label}) AS label"), array_to_vector(values).alias("features"))
-
-
-def _link(mean: float, family: Family) -> float:
-    return log(mean + _TINY) - (0 if family == "poisson" else log(1 - mean + _TINY))

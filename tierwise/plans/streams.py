@@ -76,7 +76,7 @@ def stream_cluster_learning(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rfm_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's running payment totals and value level current from the stream of payments."""
     output_dir = scratch_folder(spark, "payment_totals")
-    deliveries = _as_arrived(tables.read_payments(spark, data_dir))
+    deliveries = _as_arrived(tables.read_payments(spark, data_dir), 3)
     replay(deliveries, lambda payments: payment_totals.start(payments, output_dir, FEED_RULES))
     return payment_totals.read(spark, output_dir)
 

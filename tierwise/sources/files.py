@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -86,11 +87,14 @@ def _draft_of(path: str) -> str:
 
 
 def _rename(spark: SparkSession, draft: str, target: str) -> None:
+    """Local file systems replace a file by a plain rename. Others refuse that, and have to be asked for it."""
     hadoop_fs = _hadoop_fs(spark)
     system, location = locate(spark, draft)
+    with suppress(Py4JJavaError):
+        if system.rename(location, hadoop_fs.Path(target)):
+            return
     overwrite = _java_array(spark, hadoop_fs.Options.Rename, [hadoop_fs.Options.Rename.OVERWRITE])
-    context = hadoop_fs.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(location, hadoop_fs.Path(target), overwrite)
+    hadoop_fs.FileUtil.rename(system, location, hadoop_fs.Path(target), overwrite)
 
 
 def _hadoop_fs(spark: SparkSession) -> JavaObject:
