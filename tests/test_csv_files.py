@@ -25,7 +25,7 @@ def segments(spark, *ids):
 
 
 def listing(folder):
-    return sorted(path.name for path in Path(folder).iterdir() if path.suffix != ".crc")
+    return sorted(path.name for path in Path(folder).iterdir())
 
 
 def test_fields_are_trimmed_unquoted_and_typed(spark, tmp_path):
@@ -94,7 +94,7 @@ def test_a_file_system_that_can_concatenate_joins_the_parts_itself(spark, out, s
     settings({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
     rows = segments(spark, "a", "b", "c")
     assert_same_rows(read_export(spark, write_export(rows, out)).collect(), rows.collect())
-    assert [path.name for path in Path(out).iterdir()] == ["customer_segments.csv"]
+    assert listing(out) == ["customer_segments.csv"]
 
 
 def test_a_failed_export_leaves_the_earlier_one_and_nothing_else(spark, out):

@@ -57,6 +57,13 @@ def test_an_unwritten_table_is_empty(spark, out):
     assert (table.last_version(), content(table)) == (None, {})
 
 
+def test_a_small_file_is_replaced_by_renaming_just_one_file(spark, out):
+    for text in ("first", "第二"):
+        files.write_text(spark, f"{out}/note", text)
+        assert files.read_text(spark, f"{out}/note") == text
+        assert [path.name for path in Path(out).iterdir()] == ["note"]
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder_and_goes_when_done(spark):
     with pytest.raises(KeyError), scratch.temporary_folder(spark, "test") as folder:
         files.write_text(spark, f"{folder}/note", "text")

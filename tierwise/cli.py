@@ -283,7 +283,8 @@ def _segment_model(spark: SparkSession, args: Namespace) -> SegmentModel:
 
 
 def _stream_reader(spark: SparkSession, args: Namespace) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", args.batch_files)
+    # By default Spark would skip a file that arrives with a time stamp more than a week old.
+    return spark.readStream.options(maxFilesPerTrigger=args.batch_files, maxFileAge="3650d")
 
 
 def _watch(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import closing, suppress
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -50,8 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part of it."""
     draft = _draft_of(path)
-    system, location = locate(spark, draft)
-    with closing(system.create(location)) as stream:
+    with _create(spark, draft) as stream:
         stream.write(text.encode())
     _rename(spark, draft, path)
 
@@ -71,8 +70,7 @@ def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
         system.concat(location, _java_array(spark, _hadoop_fs(spark).Path, sources))
     else:
         draft = _draft_of(target)
-        _, location = locate(spark, draft)
-        with closing(system.create(location)) as output:
+        with _create(spark, draft) as output:
             for source in sources:
                 with closing(source_system.open(source)) as stream:
                     stream.transferTo(output)
@@ -86,6 +84,14 @@ def _draft_of(path: str) -> str:
     return f"{folder}/.{name}.draft"
 
 
+def _create(spark: SparkSession, draft: str) -> closing[JavaObject]:
+    """Open a draft without a checksum file beside it, since the two could not be renamed in one step."""
+    system, location = locate(spark, draft)
+    if is_instance_of(spark.sparkContext._gateway, system, _hadoop_fs(spark).ChecksumFileSystem):
+        system = system.getRawFileSystem()
+    return closing(system.create(location))
+
+
 def _rename(spark: SparkSession, draft: str, target: str) -> None:
     """Local file systems replace a file by a plain rename. Others refuse that, and have to be asked for it."""
     hadoop_fs = _hadoop_fs(spark)
