@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+from tests.builders import frame, payment
 from tests.comparison import run_sql
 from tierwise.operators import sketches
 from tierwise.plans import ledger, scores
@@ -57,9 +58,13 @@ def test_frequent_payers_stand_out_among_more_accounts_than_the_sketch_tracks(sp
     assert_finds_the_frequent(sketches.frequent_payers(payments), exact)
 
 
+def test_frequent_payers_are_found_in_a_ledger_of_nearly_only_copies(spark):
+    payments = [payment(1, "copied", "2016-07-01")] * 500 + [payment(-64, "single", "2016-07-01")]
+    found = sketches.frequent_payers(frame(spark, "payments", payments))
+    assert sorted(found.collect()) == [("copied", 1, 2), ("single", 1, 2)]
+
+
 def assert_finds_the_frequent(result, exact):
-    rows, total = result.collect(), exact.total()
-    assert {row.user_id for row in rows} >= {user_id for user_id, count in exact.items() if count > 0.001 * total}
-    for user_id, estimate, total_payments in rows:
-        assert total_payments == total
-        assert abs(estimate - exact[user_id]) <= 0.0005 * total <= exact[user_id]
+    total = exact.total()
+    expected = [(user_id, count, total) for user_id, count in exact.items() if count > 0.001 * total]
+    assert sorted(result.collect()) == sorted(expected)

@@ -27,7 +27,6 @@ PASSES = {
     "level_migration": (1, 2),
     "level_history": (1, 2),
     "payment_rhythm": (1, 1),
-    "approx_frequent_payers": (1, 1),
     "approx_active_payers": (1, 0),
     "infer_csv_column_types": (1, 0),
 }
@@ -62,6 +61,12 @@ def test_a_busy_account_is_reduced_before_every_shuffle(spark, sample_dir, name)
     assert feeding and all(re.match(r"\w+Aggregate", line) for line in feeding)
 
 
+def test_only_the_suspected_frequent_payers_are_shuffled(spark, sample_dir):
+    plan = executed_plan(named_queries()["approx_frequent_payers"](spark, sample_dir))
+    steps = [line for line in plan if re.match(r"Exchange hashpartitioning\((user_id|payment_id)#|\w+Join", line)]
+    assert steps[-1].startswith("BroadcastHashJoin") and "LeftSemi" in steps[-1]
+
+
 def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(named_queries()["top_customers_per_level"](spark, sample_dir))
     assert any(line.startswith("WindowGroupLimit") and line.endswith("Partial") for line in plan)

@@ -19,6 +19,9 @@ _HLL_BITS = 14
 # The tasks' frequency sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
+# Bounds the sketch and the broadcast of its suspects. Beyond it, all accounts are counted exactly.
+_MOST_TRACKED = 100_000
+
 
 def active_payers(
     payments: DataFrame, first: date, last: date, recencies: Sequence[int] = DEFAULT_RULES.recency_limits
@@ -42,24 +45,41 @@ def active_payers(
 
 
 def frequent_payers(payments: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The accounts that make more than ``min_share`` of all payments, with their estimated number.
+    """The accounts that make more than ``min_share`` of all payments, without shuffling the ledger by customer.
 
-    A frequent-items sketch replaces the shuffle by customer. Its counts are off by less than a quarter of
-    ``min_share``, so cutting at three quarters finds every such account and none below half of the share.
+    A frequent-items sketch over all rows names the suspects: copies only raise a count, so it misses nobody.
+    Their payments are then counted exactly.
     """
-    # A sketch that tracks n items is off by less than 3 / n of all rows.
-    tracked = ceil(12 / min_share)
-    cut = 0.75 * min_share
+    valid = ledger.valid_payments(payments)
+    total, rows = _count_payments(valid).first()
+    least = min_share * total
+    # A sketch that tracks n items is off by less than 3 / n of the rows. Keep that below half of the least count.
+    tracked = ceil(6 * rows / least) if total else 0
+    if 0 < tracked <= _MOST_TRACKED:
+        suspects = _estimated_rows(valid, tracked).where(f"estimate > {least / 2}")
+        valid = valid.join(sf.broadcast(suspects), "user_id", "left_semi")
+    frequent = _count_payments(valid, "user_id").where(f"n_payments > {least}")
+    return frequent.selectExpr("user_id", "n_payments", f"{total}L AS total_payments")
+
+
+def _count_payments(rows: DataFrame, *by: str) -> DataFrame:
+    """Distinct payments and rows. Ids are serial numbers, so up to 64 of them share a bitmap in the shuffle."""
+    return (
+        rows.groupBy(*by, sf.shiftright("payment_id", 6))
+        .agg(sf.expr("bit_or(shiftleft(1L, int(payment_id & 63))) AS ids"), sf.expr("count(*) AS n_rows"))
+        .groupBy(*by)
+        .agg(sf.expr("coalesce(sum(bit_count(ids)), 0) AS n_payments"), sf.expr("sum(n_rows) AS n_rows"))
+    )
+
+
+def _estimated_rows(rows: DataFrame, tracked: int) -> DataFrame:
+    """The ``estimate`` of the rows of the busiest accounts; at most ``tracked`` of them."""
     return (
-        ledger.valid_payments(payments)
-        .select("payment_id", "user_id")
-        .distinct()
-        .withColumn("merge_group", sf.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
+        rows.withColumn("merge_group", sf.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .groupBy("merge_group")
-        .agg(sf.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), sf.expr("count(*) AS payments"))
-        # A constant key yields no row for an empty ledger; combining no sketches at all is an error.
+        .agg(sf.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"))
+        # Without a key, a task that has no sketch would have to combine none, which is an error.
         .groupBy(sf.lit("ledger"))
-        .agg(sf.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), sf.expr("sum(payments) AS total_payments"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (user_id, n_payments)", "total_payments")
-        .where(f"n_payments > {cut} * total_payments")
+        .agg(sf.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (user_id, estimate)")
     )
