@@ -54,8 +54,8 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
 
 def test_one_copy_survives_however_the_copies_are_split(spark):
     rows = [record()] * 40 + [record(last_pay_time="2016/7/1")] * 9 + [record(last_pay_time="2016/7/19", gender=3)]
-    judged = quality.with_outcome(frame(spark, "subscribers", rows).repartition(7)).collect()
-    assert Counter((row.last_pay_time, row.outcome) for row in judged) == {
+    checked = quality.with_outcome(frame(spark, "subscribers", rows).repartition(7)).collect()
+    assert Counter((row.last_pay_time, row.outcome) for row in checked) == {
         ("2016/7/10", "kept"): 1,
         ("2016/7/10", "duplicate"): 39,
         ("2016/7/1", "duplicate"): 9,

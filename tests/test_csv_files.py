@@ -11,7 +11,7 @@ from tests.builders import HEADER, frame, record, upload, write_csv
 from tests.comparison import assert_same_rows
 from tierwise.operators import scoring
 from tierwise.operators.segments import SegmentModel
-from tierwise.sources import customer_csv
+from tierwise.sources import customer_csv, joining
 from tierwise.sources.export import read_export, write_export
 from tierwise.sources.schemas import SEGMENT_COLUMNS
 from tierwise.sources.uploads import unpack_uploads
@@ -97,6 +97,16 @@ def test_a_file_system_that_can_concatenate_joins_the_parts_itself(spark, out, s
     assert listing(out) == ["customer_segments.csv"]
 
 
+def test_tasks_join_a_large_export_into_the_same_file(spark, out, monkeypatch):
+    rows = segments(spark, *map(str, range(100)))
+    streamed = Path(write_export(rows, out)).read_bytes()
+    monkeypatch.setattr(joining, "SMALL_FILE_BYTES", 0)
+    monkeypatch.delattr(joining, "_copy_in_one_stream")
+    Path(out, ".customer_segments.csv.draft").write_bytes(streamed * 2)
+    assert Path(write_export(rows, out)).read_bytes() == streamed
+    assert listing(out) == ["customer_segments.csv"]
+
+
 def test_a_failed_export_leaves_the_earlier_one_and_nothing_else(spark, out):
     path = write_export(segments(spark, "a"), out)
     with pytest.raises(SPARK_ERRORS):

@@ -15,7 +15,7 @@ from tierwise.operators.regression import LogisticModel, training_set
 from tierwise.sources.literals import literal_table
 from tierwise.sources.scratch import materialized
 
-# Customers checked from this day on are held out, so the model is judged on later checks than it learns from.
+# Customers checked from this day on are held out, so the model is tested on later checks than it learns from.
 TEST_FROM = date(2016, 9, 20)
 
 # Recency enters on two scales so that the risk can level off, and stops counting after half a year.

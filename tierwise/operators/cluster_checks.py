@@ -1,4 +1,4 @@
-"""Describing clusters and judging them: their number, stability, separation and fit with the value levels."""
+"""Describing clusters and checking them: their number, stability, separation and fit with the value levels."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""RFM metrics, scores and value levels for tables of customers. No step here shuffles."""
+"""RFM metrics, scores and value levels for tables of customers. Scoring adds no shuffle."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fitting, applying and judging customer clusters."""
+"""Fitting, applying and checking customer clusters."""
 
 from __future__ import annotations
 

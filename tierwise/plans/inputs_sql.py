@@ -71,7 +71,7 @@ split AS (
     SELECT *, regexp_full_match(line, '{_SEVEN_FIELDS}') AS has_seven,
         [nullif(trim(trim(text, ' ' || chr(9)), '"'), '') FOR text IN [{_TEXTS}]] AS fields
     FROM subscriber_csv WHERE line_no > 1 AND trim(line, ' ' || chr(9)) <> ''),
-judged AS (
+checked AS (
     SELECT *,
         [f IS NOT NULL AND (NOT regexp_full_match(f, '[+-]?[0-9]+') OR TRY_CAST(f AS INT) IS NULL)
          FOR f IN fields] AS no_int,
@@ -82,7 +82,7 @@ judged AS (
 uploaded AS (
     SELECT file_name, fields[1] AS user_id, TRY_CAST(fields[2] AS INT) AS gender, TRY_CAST(fields[3] AS INT) AS age,
            fields[4] AS last_pay_time, TRY_CAST(fields[5] AS DOUBLE) AS pay_num, TRY_CAST(fields[6] AS INT) AS pay_times
-    FROM judged WHERE reason IS NULL)"""
+    FROM checked WHERE reason IS NULL)"""
 
 MERGED = f"""
 merged AS (

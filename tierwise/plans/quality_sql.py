@@ -31,7 +31,7 @@ FROM subscribers WHERE last_pay_time IS NOT NULL GROUP BY last_pay_time"""
 
 REJECTION_BREAKDOWN = f"""WITH
 tested AS (SELECT *, {PAY_DATE} AS pay_date, ({ROW_TESTS}) IS TRUE AS is_valid FROM subscribers),
-judged AS (
+checked AS (
     SELECT 1 AS found, CASE
         WHEN coalesce(user_id, '') = '' THEN 'missing_user'
         WHEN coalesce(gender, 0) NOT IN (1, 2) THEN 'bad_gender'
@@ -49,7 +49,7 @@ judged AS (
 SELECT outcome, count(found) AS n_rows, 100 * count(found) / nullif(sum(count(found)) OVER (), 0) AS pct
 FROM (SELECT unnest(['missing_user', 'bad_gender', 'bad_age', 'missing_time', 'bad_amount', 'bad_times', 'duplicate',
                      'amount_outlier', 'times_outlier', 'undated', 'future_payment', 'kept']) AS outcome)
-LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+LEFT JOIN checked USING (outcome) GROUP BY outcome"""
 
 DUPLICATE_CUSTOMER_AUDIT = f"""WITH {SUBSCRIBERS}
 SELECT user_id, count(*) AS n_rows,

@@ -28,7 +28,7 @@ UNION ALL SELECT 'radar', customer_value_level, unnest(['avg_m_norm', 'repeat_pc
 FROM ({LEVEL_RADAR})"""
 
 RESUMABLE_FULL_RUN = f"""WITH {UPLOADS}, {scoring_steps("uploaded")}
-SELECT 'lines' AS stage, count(*) AS n_rows FROM judged
+SELECT 'lines' AS stage, count(*) AS n_rows FROM checked
 UNION ALL SELECT 'loaded', count(*) FROM uploaded
 UNION ALL SELECT 'valid', count(*) FROM valid
 UNION ALL SELECT 'unique', count(*) FROM latest

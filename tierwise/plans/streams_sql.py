@@ -25,7 +25,7 @@ SELECT file_name, count(parsed) AS n_parsed, count(reason) AS n_malformed,
     n_malformed > 0.03 * (n_parsed + n_malformed) AS alert
 FROM (
     SELECT *, true AS parsed FROM uploaded
-    UNION ALL BY NAME SELECT file_name, reason FROM judged
+    UNION ALL BY NAME SELECT file_name, reason FROM checked
     UNION ALL BY NAME SELECT DISTINCT file_name FROM subscriber_csv)
 GROUP BY file_name"""
 
@@ -52,14 +52,14 @@ SELECT user_id, pay_times, pay_num, last_paid_at,
 FROM ({scored("totals", "DATE '2016-07-31'")})"""
 
 STREAM_DAILY_SPEND_BY_LEVEL = f"""WITH {SUBSCRIBERS}, {PAID},
-judged AS (
+checked AS (
     SELECT day AS pay_date, coalesce(customer_value_level, 'unknown') AS customer_value_level, amount,
            logged_at > paid_at + INTERVAL 72 HOUR AS late
     FROM paid LEFT JOIN result USING (user_id))
 SELECT pay_date, customer_value_level,
     count(*) FILTER (NOT late) AS n_payments, coalesce(sum(amount) FILTER (NOT late), 0)::DOUBLE AS spend,
     count(*) FILTER (late) AS n_late, coalesce(sum(amount) FILTER (late), 0)::DOUBLE AS late_spend
-FROM judged GROUP BY pay_date, customer_value_level"""
+FROM checked GROUP BY pay_date, customer_value_level"""
 
 STREAM_LAPSE_ALERTS = f"""WITH {PAID}
 SELECT user_id, day AS last_pay_date, day + 31 AS alert_date,

@@ -4,7 +4,7 @@ from tierwise.plans.inputs_sql import UPLOADS
 
 READ_CUSTOMER_CSV = f"WITH {UPLOADS} FROM uploaded"
 
-MALFORMED_CSV_LINES = f"WITH {UPLOADS} SELECT file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL"
+MALFORMED_CSV_LINES = f"WITH {UPLOADS} SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
 
 INFER_CSV_COLUMN_TYPES = f"""WITH {UPLOADS},
 cells AS (
@@ -21,4 +21,4 @@ FROM cells GROUP BY file_name, column_name"""
 
 LOAD_CUSTOMER_TABLE_JOB = f"""WITH {UPLOADS}
 SELECT file_name, count(line) AS n_lines, count(reason) AS n_malformed, count(line) - count(reason) AS n_loaded
-FROM (SELECT DISTINCT file_name FROM subscriber_csv) LEFT JOIN judged USING (file_name) GROUP BY file_name"""
+FROM (SELECT DISTINCT file_name FROM subscriber_csv) LEFT JOIN checked USING (file_name) GROUP BY file_name"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as sf
 
 from tierwise.sources import files
+from tierwise.sources.joining import join_files
 from tierwise.sources.schemas import SEGMENT_COLUMNS, SEGMENTS_SCHEMA
 from tierwise.sources.scratch import temporary_folder
 
@@ -27,8 +28,7 @@ def write_export(segments: DataFrame, output_dir: str, single_file: bool = True)
 
     All tasks format their rows in parallel. For a single file their parts are written to scratch space,
     joined and renamed, so the output folder never holds a temporary folder or a half-written export.
-    Outside HDFS, joining copies every byte in one stream: there, keep a very large export as a folder of
-    parts with ``single_file=False``.
+    An object store cannot join files: there, keep a large export as a folder with ``single_file=False``.
     """
     path = export_path(output_dir, single_file)
     if not single_file:
@@ -40,7 +40,7 @@ def write_export(segments: DataFrame, output_dir: str, single_file: bool = True)
         _writer(segments).mode("append").csv(staging)
         header = f"{staging}/header.csv"
         files.write_text(spark, header, ",".join(SEGMENT_COLUMNS) + "\n")
-        files.join_files(spark, [header, *files.glob(spark, f"{staging}/part-*")], path)
+        join_files(spark, [header, *files.glob(spark, f"{staging}/part-*")], path)
     return path
 
 

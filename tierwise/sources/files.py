@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = locate(spark, pattern)
@@ -49,58 +55,41 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part of it."""
-    draft = _draft_of(path)
-    with _create(spark, draft) as stream:
+    with closing(create(spark, draft_of(path))) as stream:
         stream.write(text.encode())
-    _rename(spark, draft, path)
-
-
-def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
-    """Join files of one scratch folder, which may be used up, into ``target``. It appears in one step.
-
-    Within HDFS the blocks are relinked and no data moves. Elsewhere the bytes pass through a small buffer.
-    """
-    source_system, first = locate(spark, parts[0])
-    sources = [part for part in map(_hadoop_fs(spark).Path, parts) if source_system.getFileStatus(part).getLen() > 0]
-    system, _ = locate(spark, target)
-    if system.getUri() == source_system.getUri() and system.hasPathCapability(first, "fs.capability.paths.concat"):
-        draft = _draft_of(parts[0])
-        _, location = locate(spark, draft)
-        system.create(location).close()
-        system.concat(location, _java_array(spark, _hadoop_fs(spark).Path, sources))
-    else:
-        draft = _draft_of(target)
-        with _create(spark, draft) as output:
-            for source in sources:
-                with closing(source_system.open(source)) as stream:
-                    stream.transferTo(output)
-    make_folder(spark, target.rpartition("/")[0])
-    _rename(spark, draft, target)
-
-
-def _draft_of(path: str) -> str:
+    rename(spark, draft_of(path), path)
+
+
+def draft_of(path: str) -> str:
     """A hidden name beside ``path``. It is fixed, so the run after a killed one takes over the leftover."""
     folder, _, name = path.rpartition("/")
     return f"{folder}/.{name}.draft"
 
 
-def _create(spark: SparkSession, draft: str) -> closing[JavaObject]:
-    """Open a draft without a checksum file beside it, since the two could not be renamed in one step."""
+def create(spark: SparkSession, draft: str) -> JavaObject:
+    """Open a draft for writing, without a checksum file beside it: the two could not be renamed in one step."""
     system, location = locate(spark, draft)
     if is_instance_of(spark.sparkContext._gateway, system, _hadoop_fs(spark).ChecksumFileSystem):
         system = system.getRawFileSystem()
-    return closing(system.create(location))
+    return system.create(location)
 
 
-def _rename(spark: SparkSession, draft: str, target: str) -> None:
-    """Local file systems replace a file by a plain rename. Others refuse that, and have to be asked for it."""
+def rename(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished draft its name, in place of an earlier file."""
     hadoop_fs = _hadoop_fs(spark)
-    system, location = locate(spark, draft)
+    (system, source), destination = locate(spark, draft), hadoop_fs.Path(target)
+    system.mkdirs(system.makeQualified(destination).getParent())
+    # Local file systems replace a file by a plain rename. Others refuse that, and have to be asked for it.
     with suppress(Py4JJavaError):
-        if system.rename(location, hadoop_fs.Path(target)):
+        if system.rename(source, destination):
             return
     overwrite = _java_array(spark, hadoop_fs.Options.Rename, [hadoop_fs.Options.Rename.OVERWRITE])
-    hadoop_fs.FileUtil.rename(system, location, hadoop_fs.Path(target), overwrite)
+    hadoop_fs.FileUtil.rename(system, source, destination, overwrite)
+
+
+def path_array(spark: SparkSession, paths: Sequence[str]) -> JavaObject:
+    """The paths as a Java array of Hadoop ``Path``."""
+    return _java_array(spark, _hadoop_fs(spark).Path, list(map(_hadoop_fs(spark).Path, paths)))
 
 
 def _hadoop_fs(spark: SparkSession) -> JavaObject:

@@ -13,7 +13,6 @@ from tierwise.sources.literals import literal_table
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
-_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class KeyedTable:
 
     def last_version(self) -> int | None:
         """The highest committed version; None if nothing has been written."""
-        return max((version for version, _ in self._commits()), default=None)
+        return max((version for version, _ in self._live_commits(None)), default=None)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table from ``version`` on."""
@@ -96,21 +95,22 @@ class KeyedTable:
         return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
 
     def _live_commits(self, as_of: int | None) -> list[tuple[int, str]]:
-        """The last snapshot and the changes since."""
-        commits = [(version, kind) for version, kind in self._commits() if as_of is None or version <= as_of]
-        snapshot = max((version for version, kind in commits if kind == _SNAPSHOTS), default=None)
-        if snapshot is None:
-            return commits
-        return [(snapshot, _SNAPSHOTS)] + [(version, kind) for version, kind in commits if version > snapshot]
-
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = [marker.split("/") for marker in files.glob(self.spark, f"{self.path}/*/*/{_MARKER}")]
-        return sorted((int(version), kind) for *_, kind, version, _ in markers)
+        """The version and kind of the committed folders, from the newest back to the last snapshot."""
+        folders = [path.split("/") for path in files.glob(self.spark, f"{self.path}/{{{_SNAPSHOTS},{_CHANGES}}}/*")]
+        commits = []
+        for version, kind in sorted(((int(version), kind) for *_, kind, version in folders), reverse=True):
+            if (as_of is None or version <= as_of) and files.exists(self.spark, self._marker(version, kind)):
+                commits.append((version, kind))
+                if kind == _SNAPSHOTS:
+                    break
+        return commits
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{kind}/{version}"
 
+    def _marker(self, version: int, kind: str) -> str:
+        return f"{self._folder(version, kind)}/_COMMITTED"
+
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        folder = self._folder(version, kind)
-        rows.write.mode("overwrite").parquet(folder)
-        files.make_folder(self.spark, f"{folder}/{_MARKER}")
+        rows.write.mode("overwrite").parquet(self._folder(version, kind))
+        files.make_folder(self.spark, self._marker(version, kind))
