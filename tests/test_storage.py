@@ -1,10 +1,11 @@
-"""The keyed table, scratch space and the cutting of feeds."""
+"""The keyed table, scratch space, session defaults and the cutting of feeds."""
 
 from pathlib import Path
 
 import pytest
 
 from tests.builders import frame, payment
+from tierwise.session import session_defaults
 from tierwise.sources import files, scratch
 from tierwise.sources.feeds import in_order_of_arrival
 from tierwise.sources.keyed_table import KeyedTable
@@ -73,6 +74,14 @@ def test_scratch_lies_in_the_shared_checkpoint_folder_and_goes_when_done(spark):
     assert files.exists(spark, root) and not files.exists(spark, folder)
 
 
+def test_defaults_yield_to_the_sessions_own_settings_and_go_when_done(spark):
+    own, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(own)
+    with session_defaults(spark, {own: "999", open_setting: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(open_setting)) == (before, "5")
+    assert (spark.conf.get(own), spark.conf.get(open_setting, None)) == (before, None)
+
+
 @pytest.mark.parametrize("batches", [1, 3, 7])
 def test_batches_hold_every_row_once_and_in_order(spark, batches):
     times = ["2016-03-13 02:30", "2016-03-13 02:30", "2016-03-14", "2016-03-20 00:00:00.000001"]

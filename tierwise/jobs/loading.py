@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
+from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.outputs import publish
 from tierwise.sources.schemas import CORE_SCHEMA, UPLOAD_FIELDS
@@ -30,7 +31,8 @@ def load_uploads(
     ``malformed_lines``, and publishes and returns ``load_report``: each file's lines, malformed and loaded.
     """
     declare_customer_table(spark, table, output_dir)
-    with materialized(customer_csv.read_files(spark, input_path, fields), "parsed") as parsed:
+    lines = customer_csv.read_files(spark, input_path, fields)
+    with session_defaults(spark, several_splits_per_core(spark)), materialized(lines, "parsed") as parsed:
         loaded = warehouse.replace_rows(customer_csv.records(parsed), table)
         malformed = publish(customer_csv.malformed_lines(parsed), output_dir, "malformed_lines")
     fates = (

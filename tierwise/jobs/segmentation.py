@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tierwise.config import DEFAULT_CLUSTERING, DEFAULT_RULES, ClusterConfig, RfmConfig
 from tierwise.operators import cleaning, quality, scoring
 from tierwise.operators.segments import SegmentModel
+from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.export import write_export
 from tierwise.sources.outputs import publish
@@ -68,7 +69,8 @@ def segment_files(
 ) -> SegmentationRun:
     """:func:`segment_records` for the well-formed lines of the CSV files at ``input_path``."""
     records = customer_csv.records(customer_csv.read_files(spark, input_path, fields))
-    return segment_records(records, output_dir, rules, clustering, single_file=single_file)
+    with session_defaults(spark, several_splits_per_core(spark)):
+        return segment_records(records, output_dir, rules, clustering, single_file=single_file)
 
 
 def segment_table(

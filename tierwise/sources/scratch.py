@@ -9,16 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.session import is_local
 from tierwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's shared checkpoint space, kept until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/{_unique_name(purpose)}"

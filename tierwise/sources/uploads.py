@@ -54,7 +54,7 @@ def unpack_uploads(lines: DataFrame, folder: str) -> None:
         .selectExpr("upload", f"if(line_no > 1, line, NULL) AS `{','.join(UPLOAD_FIELDS)}`")
         .write.mode("append")
         .partitionBy("upload")
-        .options(**_VERBATIM)
+        .options(maxRecordsPerFile=part_lines, **_VERBATIM)
         .csv(folder)
     )
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tierwise.session import is_local, session_defaults
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.sources.scratch import is_local, temporary_folder
+from tierwise.sources.scratch import temporary_folder
 
 # State grows with the customers, so it belongs on the executors' disks, with its changes in the checkpoint.
 _STATE_ON_DISK = {
@@ -22,11 +22,16 @@ _STATE_ON_DISK = {
 
 
 def launch(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start or resume a query. It runs a batch ``every`` so often, or stops once it has caught up."""
+    """Start or resume a query. It runs a batch ``every`` so often, or stops once it has caught up.
+
+    The query keeps its own copy of the settings under which it starts.
+    """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Partitions of state are never coalesced, and on one machine more than one per core only adds overhead.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    with _defaults(spark, _STATE_ON_DISK | partitions):
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Partitions of state are never coalesced, and on one machine more than one per core only adds overhead.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -60,16 +65,3 @@ def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame], Iterabl
         for delivery in deliveries:
             delivery.write.mode("append").parquet(inbox)
             await_all(start(spark.readStream.schema(delivery.schema).parquet(inbox)))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query started in the block keeps its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
