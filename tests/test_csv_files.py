@@ -54,17 +54,18 @@ def test_faults_are_found_whichever_columns_are_used(spark, tmp_path):
     assert dict(customer_csv.malformed_lines(parsed).select("line", "reason").collect()) == reasons
 
 
-def test_the_header_may_order_the_columns_and_add_others(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["", "day=2016-07-20"])
+def test_the_header_may_order_the_columns_and_add_others(spark, tmp_path, folder):
     header = "Pay_Times,home town,USER_ID,age,gender,pay_num,last_pay_time"
-    write_csv(tmp_path / "a.csv", "2,x,12,20,1,5,2016/7/5", header=header)
-    parsed = customer_csv.read_files(spark, str(tmp_path), customer_csv.header_fields(spark, str(tmp_path)))
+    write_csv(tmp_path / folder / "a.csv", "2,x,12,20,1,5,2016/7/5", header=header)
+    parsed = customer_csv.read_files(spark, str(tmp_path))
     assert customer_csv.records(parsed).collect() == [("a.csv", "12", 1, 20, "2016/7/5", 5.0, 2)]
 
 
 def test_a_header_without_a_core_column_is_refused(spark, tmp_path):
     write_csv(tmp_path / "a.csv", header="user_id,gender,age,last_pay_time,pay_num")
     with pytest.raises(ValueError, match="pay_times"):
-        customer_csv.header_fields(spark, str(tmp_path))
+        customer_csv.read_files(spark, str(tmp_path))
 
 
 def test_unpacked_files_hold_the_header_and_the_unchanged_lines(spark, out):

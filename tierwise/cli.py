@@ -102,25 +102,23 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 @_command("run", "input", "table", "output_dir", *_RULES, *_CLUSTERING, "--parts", "--stop-after", "--restart")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load, segment and report, resuming a stopped run."""
-    fields = customer_csv.header_fields(spark, args.input)
-    settings = _rules(args), _clustering(args), fields, not args.parts
-    run = full_run.FullRun(spark, args.input, args.table, args.output_dir, *settings)
+    run = full_run.FullRun(
+        spark, args.input, args.table, args.output_dir, _rules(args), _clustering(args), single_file=not args.parts
+    )
     run.run(stop_after=args.stop_after, restart=args.restart).show()
 
 
 @_command("load", "input", "table", "output_dir")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into a warehouse table."""
-    fields = customer_csv.header_fields(spark, args.input)
-    loading.load_uploads(spark, args.input, args.table, args.output_dir, fields).show(truncate=False)
+    loading.load_uploads(spark, args.input, args.table, args.output_dir).show(truncate=False)
 
 
 @_command("segment", "input", "output_dir", *_RULES, *_CLUSTERING, "--parts")
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Clean, score and cluster the customers in CSV files, and export them as CSV."""
-    fields = customer_csv.header_fields(spark, args.input)
     segmentation.segment_files(
-        spark, args.input, args.output_dir, _rules(args), _clustering(args), fields=fields, single_file=not args.parts
+        spark, args.input, args.output_dir, _rules(args), _clustering(args), single_file=not args.parts
     )
 
 

@@ -16,7 +16,6 @@ from tierwise.jobs.segmentation import segment_records
 from tierwise.sources import files
 from tierwise.sources.export import export_path, read_export
 from tierwise.sources.literals import literal_table
-from tierwise.sources.schemas import UPLOAD_FIELDS
 from tierwise.sources.warehouse import read_customer_table
 
 JOBS = ("load", "segment", "report")
@@ -42,7 +41,7 @@ class FullRun:
     output_dir: str
     rules: RfmConfig = DEFAULT_RULES
     clustering: ClusterConfig = DEFAULT_CLUSTERING
-    fields: Sequence[str] = UPLOAD_FIELDS
+    fields: Sequence[str] | None = None
     single_file: bool = True
 
     def run(self, *, stop_after: str = JOBS[-1], restart: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as sf
 from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.outputs import publish
-from tierwise.sources.schemas import CORE_SCHEMA, UPLOAD_FIELDS
+from tierwise.sources.schemas import CORE_SCHEMA
 from tierwise.sources.scratch import materialized
 from tierwise.sources.uploads import list_uploads
 
@@ -23,7 +23,7 @@ def declare_customer_table(spark: SparkSession, table: str, output_dir: str) ->
 
 
 def load_uploads(
-    spark: SparkSession, input_path: str, table: str, output_dir: str, fields: Sequence[str] = UPLOAD_FIELDS
+    spark: SparkSession, input_path: str, table: str, output_dir: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """Make ``table`` hold exactly the well-formed lines of the files at ``input_path``.
 

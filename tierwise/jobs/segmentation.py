@@ -15,7 +15,7 @@ from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.export import write_export
 from tierwise.sources.outputs import publish
-from tierwise.sources.schemas import SEGMENTS_SCHEMA, UPLOAD_FIELDS
+from tierwise.sources.schemas import SEGMENTS_SCHEMA
 from tierwise.sources.scratch import materialized
 
 logger = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def segment_files(
     rules: RfmConfig = DEFAULT_RULES,
     clustering: ClusterConfig = DEFAULT_CLUSTERING,
     *,
-    fields: Sequence[str] = UPLOAD_FIELDS,
+    fields: Sequence[str] | None = None,
     single_file: bool = True,
 ) -> SegmentationRun:
     """:func:`segment_records` for the well-formed lines of the CSV files at ``input_path``."""

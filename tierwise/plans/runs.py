@@ -8,6 +8,7 @@ from tierwise.jobs import reporting, segmentation
 from tierwise.jobs.full_run import FullRun
 from tierwise.plans.clusters import assign_stored_centres
 from tierwise.sources.export import read_export, write_export
+from tierwise.sources.schemas import UPLOAD_FIELDS
 from tierwise.sources.scratch import scratch_folder, temporary_table_name
 from tierwise.sources.tables import read_upload_lines, table_path
 from tierwise.sources.uploads import unpacked
@@ -17,7 +18,7 @@ from tierwise.sources.warehouse import attach_table
 def segment_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded CSV files, count faults, clean, score and cluster; export one CSV file and return its rows."""
     with unpacked(read_upload_lines(spark, data_dir)) as uploads:
-        run = segmentation.segment_files(spark, uploads, scratch_folder(spark, "segments"))
+        run = segmentation.segment_files(spark, uploads, scratch_folder(spark, "segments"), fields=UPLOAD_FIELDS)
     return read_export(spark, run.export_path)
 
 
@@ -38,6 +39,6 @@ def segment_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads, stop, resume with segmentation and report, and return the rows that each stage passed on."""
     with unpacked(read_upload_lines(spark, data_dir)) as uploads, temporary_table_name(spark, "customers") as table:
-        full_run = FullRun(spark, uploads, table, scratch_folder(spark, "full_run"))
+        full_run = FullRun(spark, uploads, table, scratch_folder(spark, "full_run"), fields=UPLOAD_FIELDS)
         full_run.run(stop_after="load")
         return full_run.run()

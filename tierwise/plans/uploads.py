@@ -8,6 +8,7 @@ from tierwise.jobs.loading import load_uploads
 from tierwise.jobs.quarantine import quarantine_lines
 from tierwise.operators import upload_checks
 from tierwise.sources import customer_csv
+from tierwise.sources.schemas import UPLOAD_FIELDS
 from tierwise.sources.scratch import scratch_folder, temporary_table_name
 from tierwise.sources.tables import read_upload_lines
 from tierwise.sources.uploads import unpack_uploads, unpacked
@@ -17,7 +18,7 @@ def read_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the uploaded files as typed, trimmed records, repeats included."""
     folder = scratch_folder(spark, "uploads")
     unpack_uploads(read_upload_lines(spark, data_dir), folder)
-    return customer_csv.records(customer_csv.read_files(spark, folder))
+    return customer_csv.records(customer_csv.read_files(spark, folder, UPLOAD_FIELDS))
 
 
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +34,4 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_customer_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into a warehouse table, and account for the lines of every file."""
     with unpacked(read_upload_lines(spark, data_dir)) as uploads, temporary_table_name(spark, "customers") as table:
-        return load_uploads(spark, uploads, table, scratch_folder(spark, "load"))
+        return load_uploads(spark, uploads, table, scratch_folder(spark, "load"), UPLOAD_FIELDS)

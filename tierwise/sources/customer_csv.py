@@ -30,9 +30,9 @@ _DIALECT = {
 }
 
 
-def read_files(spark: SparkSession, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
-    """The parsed lines of the CSV files at ``path``. Each file starts with a header and holds ``fields``."""
-    return _parse_files(spark.read, path, fields)
+def read_files(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The parsed lines of the CSV files at ``path``. They hold ``fields``, by default those in their header."""
+    return _parse_files(spark.read, path, fields or _header_fields(spark, path))
 
 
 def stream_files(reader: DataStreamReader, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
@@ -40,13 +40,6 @@ def stream_files(reader: DataStreamReader, path: str, fields: Sequence[str] = UP
     return _parse_files(reader, path, fields)
 
 
-def header_fields(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The fields named by the header of the files at ``path``, for extracts with a layout of their own."""
-    names = tuple(name.lower() for name in spark.read.options(header=True, **_DIALECT).csv(path).columns)
-    require_core_columns(names, f"the header of {path}")
-    return names
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines of a table or stream of (file_name, line_no, line).
 
@@ -82,6 +75,14 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _header_fields(spark: SparkSession, path: str) -> list[str]:
+    names = [name.lower() for name in spark.read.options(header=True, **_DIALECT).csv(path).columns]
+    require_core_columns(names, f"the header of {path}")
+    # Folders named like column=value add columns that are not in the files.
+    folder_columns = spark.read.text(path).columns[1:]
+    return names[: len(names) - len(folder_columns)]
+
+
 def _typed_schema(fields: Sequence[str]) -> str:
     """The core columns in their declared types, any other fields as text, and ``malformed_line``."""
     types = column_types(CORE_SCHEMA)
