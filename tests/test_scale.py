@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as sf
 
+from tierwise.labels import HIGH_VALUE
 from tierwise.operators.ranking import cumulative_counts, with_position
+from tierwise.operators.segments import SegmentModel
 from tierwise.plans.catalog import named_queries
 
 # For queries that are a single plan: the scans of a table, and the shuffles by customer or by payment.
@@ -78,6 +80,13 @@ def test_the_period_is_pushed_to_the_ledger_scan(spark, sample_dir, settings):
     assert "GreaterThanOrEqual(paid_at,2016-06-01" in scan and "LessThan(paid_at,2016-07-21" in scan
 
 
+def test_a_filter_on_the_level_or_the_cluster_does_not_copy_their_arithmetic(spark, sample_dir):
+    scored = named_queries()["rfm_result"](spark, sample_dir)
+    segments = SegmentModel.with_stored_centres(scored).segment(scored)
+    chosen = segments.where(f"customer_value_level = '{HIGH_VALUE}' AND cluster_label = 0")
+    assert len("".join(executed_plan(chosen))) < 1.5 * len("".join(executed_plan(segments)))
+
+
 def test_positions_are_exact_across_many_ranges_with_a_crowd_of_ties(spark, settings):
     settings({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 50, id % 101) AS value")

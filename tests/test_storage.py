@@ -74,6 +74,14 @@ def test_scratch_lies_in_the_shared_checkpoint_folder_and_goes_when_done(spark):
     assert files.exists(spark, root) and not files.exists(spark, folder)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "an.unset.setting")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        scratch.scratch_folder(spark, "test")
+
+
 def test_defaults_yield_to_the_sessions_own_settings_and_go_when_done(spark):
     own, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     before = spark.conf.get(own)

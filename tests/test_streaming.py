@@ -114,9 +114,10 @@ def test_level_counts_are_published_after_every_batch(spark, tmp_path, out):
     stream = spark.readStream.schema(frame(spark, "subscriber_updates", []).schema).parquet(str(inbox))
     (query,) = level_counts.start(stream, records, out, FEED_RULES, every="100 milliseconds")
     try:
-        for change, expected in arrivals:
+        for version, (change, expected) in enumerate(arrivals, start=1):
             frame(spark, "subscriber_updates", [change]).coalesce(1).write.mode("append").parquet(str(inbox))
-            query.processAllAvailable()
+            while not Path(out, f"level_counts/snapshots/{version}/_COMMITTED").exists():
+                query.processAllAvailable()
             rows = level_counts.read(spark, out).collect()
             assert len(rows) == 4 and {row.customer_value_level: row.users for row in rows if row.users} == expected
     finally:
