@@ -64,7 +64,10 @@ def test_loading_twice_adds_no_row_twice(spark, uploads, table, out):
 
 
 def test_the_main_job_leaves_export_figures_and_model(spark, uploads, out):
-    exported = read_export(spark, segmentation.segment_files(spark, uploads, out).export_path)
+    write_csv(Path(uploads, "long.csv"), "valid but for one more field,1,20,2016/7/1,10,1,,")
+    run = segmentation.segment_files(spark, uploads, out)
+    exported = read_export(spark, run.export_path)
+    assert run.funnel.n_malformed == 2
     assert sorted(row.user_id for row in exported.collect()) == ["a", "b", "c"]
     assert spark.read.parquet(f"{out}/quality_report").collect() == [(8, 1, 0, 0, 0, 5, 3, 62.5, 2, 40.0, 3)]
     model = SegmentModel.load(spark, f"{out}/segment_model")

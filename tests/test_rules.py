@@ -109,6 +109,7 @@ def test_other_rules_change_the_period_and_the_limits(spark):
         lambda: RfmConfig(end_date=date(2016, 5, 31)),
         lambda: RfmConfig(recency_limits=(60, 30, 15, 7)),
         lambda: RfmConfig(level_limits=(12, 9)),
+        lambda: RfmConfig(amount_limit=float("inf")),
         lambda: ClusterConfig(k=0),
     ],
 )

@@ -5,6 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
+# Up to this amount a double still tells every half cent apart.
+_LARGEST_AMOUNT = 10**12
+
 
 @dataclass(frozen=True)
 class RfmConfig:
@@ -41,6 +44,8 @@ class RfmConfig:
     def __post_init__(self) -> None:
         if self.end_date < self.start_date:
             raise ValueError(f"end date {self.end_date} lies before start date {self.start_date}")
+        if not 0 < self.amount_limit <= _LARGEST_AMOUNT:
+            raise ValueError(f"amount_limit must be above 0 and at most {_LARGEST_AMOUNT}")
         if self.month_days < 1:
             raise ValueError("month_days must be at least 1")
         for name, size, falling in (

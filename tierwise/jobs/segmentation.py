@@ -67,10 +67,12 @@ def segment_files(
     fields: Sequence[str] | None = None,
     single_file: bool = True,
 ) -> SegmentationRun:
-    """:func:`segment_records` for the well-formed lines of the CSV files at ``input_path``."""
-    records = customer_csv.records(customer_csv.read_files(spark, input_path, fields))
+    """:func:`segment_records` for the CSV files at ``input_path``. Malformed lines are counted and dropped."""
+    parsed = customer_csv.read_files(spark, input_path, fields)
     with session_defaults(spark, several_splits_per_core(spark)):
-        return segment_records(records, output_dir, rules, clustering, single_file=single_file)
+        run = segment_records(parsed, output_dir, rules, clustering, single_file=single_file)
+    logger.info("dropped %d malformed lines of %s", run.funnel.n_malformed, input_path)
+    return run
 
 
 def segment_table(

@@ -33,7 +33,7 @@ def is_valid(rules: RfmConfig) -> Column:
 
 def within_limits(rules: RfmConfig) -> Column:
     """True for totals that are not outliers."""
-    return sf.expr(f"pay_num < double('{rules.amount_limit}') AND pay_times < {rules.times_limit}")
+    return sf.expr(f"pay_num < {rules.amount_limit}D AND pay_times < {rules.times_limit}")
 
 
 def with_pay_date(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:

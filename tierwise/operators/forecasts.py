@@ -79,7 +79,7 @@ def _snapshots(payments: DataFrame, cutoff: date, rules: RfmConfig) -> tuple[Dat
             "recent_times",
             "carried_times",
             # A freak payment before the period says nothing about what the customer usually pays.
-            f"""if((habit_cents - period_cents) / 100 < double('{rules.amount_limit}'),
+            f"""if((habit_cents - period_cents) / 100 < {rules.amount_limit}D,
                    habit_cents / habit_times, period_cents / period_times) / 100 AS usual_amount""",
             "datediff(as_of, habit_first) AS days_known",
             "recent_cents / 100 AS recent_spend",

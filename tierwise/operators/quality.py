@@ -50,18 +50,21 @@ def audit_records(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
     """Clean raw records and account for all of them, in one scan and one shuffle.
 
     There is a row for each customer, with their latest record, their ``n_rows`` and whether they are
-    ``clean``. One more row, without an id, counts the invalid records and their faults.
+    ``clean``. One more row, without an id, counts the invalid records and their faults. Given parsed
+    CSV lines, it also counts the malformed ones, which are no records.
     """
+    readable = "malformed_line IS NULL" if "malformed_line" in records.columns else "true"
     valid = sf.col("valid")
     customers = (
         cleaning.with_pay_date(records, rules)
-        .withColumn("valid", cleaning.is_valid(rules))
+        .withColumn("valid", sf.expr(readable) & cleaning.is_valid(rules))
         .withColumn("customer", sf.expr("if(valid, user_id, NULL)"))
         .groupBy("customer")
         .agg(
             sf.min(sf.when(valid, cleaning.preference())).alias("kept"),
-            sf.expr("count(*) AS n_rows"),
-            *[sf.expr(f"count_if({test}) AS {fault}") for fault, test in FAULTS.items()],
+            sf.expr(f"count_if({readable}) AS n_rows"),
+            sf.expr(f"count_if(NOT {readable}) AS n_malformed"),
+            *[sf.expr(f"count_if({readable} AND {test}) AS {fault}") for fault, test in FAULTS.items()],
         )
         .withColumnRenamed("customer", "user_id")
     )
@@ -75,7 +78,7 @@ def cleaning_funnel(audit: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataF
         .withColumn("reportable", scoring.is_reportable())
         .selectExpr(
             "coalesce(sum(n_rows), 0) AS n_raw",
-            *[f"coalesce(sum({fault}), 0) AS {fault}" for fault in FAULTS],
+            *[f"coalesce(sum({fault}), 0) AS {fault}" for fault in ("n_malformed", *FAULTS)],
             "coalesce(sum(n_rows) FILTER (WHERE user_id IS NOT NULL), 0) AS n_valid",
             "count(user_id) AS n_unique",
             "count_if(clean) AS n_clean",
@@ -113,7 +116,7 @@ def with_outcome(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFr
     removed_if = {
         **{fault: f"({test}) IS NOT TRUE" for fault, test in cleaning.row_tests(rules).items()},
         "duplicate": "NOT (_finalist AND _winner)",
-        "amount_outlier": f"pay_num >= double('{rules.amount_limit}')",
+        "amount_outlier": f"pay_num >= {rules.amount_limit}D",
         "times_outlier": f"pay_times >= {rules.times_limit}",
         "undated": "pay_date IS NULL",
         "future_payment": f"pay_date > DATE '{rules.end_date}'",
