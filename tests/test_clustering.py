@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.comparison import assert_matches_sql, run_sql
 from tierwise.config import DEFAULT_CLUSTERING
 from tierwise.labels import CLUSTER_NAMES_BY_NUMBER, CLUSTER_NAMES_BY_RANK, CORE, HIGH_VALUE, ORDINARY_VALUE
-from tierwise.operators import cluster_checks, kmeans
+from tierwise.operators import cluster_stats, kmeans
 from tierwise.operators.scaling import COORDINATES, Scaling
 from tierwise.operators.segments import CENTRE_COLUMNS, STORED_CENTRES, SegmentModel, names_by_rank
 from tierwise.plans import clusters, clusters_sql, inputs, runs, scores_sql, streams_sql
@@ -158,7 +158,7 @@ def test_silhouettes_equal_those_from_all_pairs(spark, awkward_dir):
 def test_silhouettes_of_a_lone_cluster_and_a_lone_customer(spark, days, expected):
     model = SegmentModel(Scaling((0, 0, 0), (100, 100, 1000)), STORED_CENTRES, CLUSTER_NAMES_BY_NUMBER)
     assigned = model.assign(metrics(spark, [(recency, 1.0, 1.0) for recency in days]))
-    for row, wanted in zip(sorted(cluster_checks.silhouettes(assigned).collect()), expected, strict=True):
+    for row, wanted in zip(sorted(cluster_stats.silhouettes(assigned).collect()), expected, strict=True):
         assert tuple(row) == pytest.approx(wanted)
 
 
@@ -204,7 +204,7 @@ def test_the_main_job_labels_awkward_uploads_as_a_fit_on_their_dated_customers(s
     steps = f"{UPLOADS}, {scoring_steps('uploaded')}"
     dated = run_sql(f"WITH {steps} SELECT R, F, M FROM clean WHERE R IS NOT NULL", awkward_dir)
     low, span = np.min(dated, axis=0), np.ptp(dated, axis=0)
-    centres = cluster_checks.centre_table(spark, fit(metrics(spark, dated))).toPandas()
+    centres = cluster_stats.centre_table(spark, fit(metrics(spark, dated))).toPandas()
     assert_is_a_fit(centres, (dated - low) / span, 4)
     customers = result.toPandas()
     assert list(customers.cluster_label) == list(nearest((customers[["R", "F", "M"]] - low) / span, centres))

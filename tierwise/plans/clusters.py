@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
-from tierwise.operators import cluster_checks, kmeans, reports, scaling
+from tierwise.operators import cluster_stats, kmeans, reports, scaling
 from tierwise.operators.scoring import is_reportable
 from tierwise.operators.segments import CENTRE_COLUMNS, STORED_CENTRES, SegmentModel
 from tierwise.plans.inputs import dated_subscribers, scored_uploads
@@ -20,32 +20,32 @@ def scale_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, size and cost of four k-means clusters, the same for any order or file layout of the input."""
     with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
-        return cluster_checks.centre_table(spark, kmeans.fit(points))
+        return cluster_stats.centre_table(spark, kmeans.fit(points))
 
 
 def refine_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters refitted from the stored centres, so that their numbers keep their meaning from run to run."""
     with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
         fit = kmeans.refine(points, STORED_CENTRES)
-    return cluster_checks.centre_table(spark, fit).withColumn("rounds", sf.lit(fit.iterations))
+    return cluster_stats.centre_table(spark, fit).withColumn("rounds", sf.lit(fit.iterations))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits of two to eight clusters and the spread that each explains, to check the choice of four."""
     with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
-        return cluster_checks.count_sweep(points)
+        return cluster_stats.count_sweep(points)
 
 
 def cluster_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four clusters under five seeds, and how well each survives a different start."""
     with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
-        return cluster_checks.seed_stability(points)
+        return cluster_stats.seed_stability(points)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted cluster's name, centre and share of customers, and their mean R, F, M, age and repeat rate."""
     dated = materialize(dated_subscribers(spark, data_dir), "scores")
-    return cluster_checks.profile(dated, SegmentModel.fit(dated))
+    return cluster_stats.profile(dated, SegmentModel.fit(dated))
 
 
 def apply_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,12 @@ def cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored clusters are separated, by the exact silhouette of every customer."""
     dated, model = _with_stored_model(spark, data_dir)
-    return cluster_checks.silhouettes(model.assign(dated.where(is_reportable())))
+    return cluster_stats.silhouettes(model.assign(dated.where(is_reportable())))
 
 
 def level_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based value levels against the stored clusters, as a check of each on the other."""
-    return cluster_checks.level_crosstab(*_with_stored_model(spark, data_dir))
+    return cluster_stats.level_crosstab(*_with_stored_model(spark, data_dir))
 
 
 def _with_stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SegmentModel]:

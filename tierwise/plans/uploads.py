@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs.loading import load_uploads
 from tierwise.jobs.quarantine import quarantine_lines
-from tierwise.operators import upload_checks
+from tierwise.operators import upload_audit
 from tierwise.sources import customer_csv
 from tierwise.sources.schemas import UPLOAD_FIELDS
 from tierwise.sources.scratch import scratch_folder, temporary_table_name
@@ -28,7 +28,7 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type of each column in each file, which reveals numeric-looking ids and text among numbers."""
-    return upload_checks.infer_column_types(read_upload_lines(spark, data_dir))
+    return upload_audit.infer_column_types(read_upload_lines(spark, data_dir))
 
 
 def load_customer_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.quality import FAULTS
-from tierwise.operators.upload_checks import file_quality
+from tierwise.operators.upload_audit import file_quality
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.streaming.runner import keep_current
 
