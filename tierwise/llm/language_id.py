@@ -80,4 +80,4 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _normalised(text: str) -> bytes:
     """The text without case, digits and ASCII punctuation, which tell more about its layout than its language."""
-    return f" {text.lower()} ".encode().translate(None, _NOT_LANGUAGE)
+    return f" {text.casefold()} ".encode().translate(None, _NOT_LANGUAGE)
