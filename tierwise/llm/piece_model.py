@@ -95,9 +95,15 @@ class PieceModel:
         return [piece.text for piece in self.pieces if piece.kind is kind]
 
     def _unigram(self) -> models.Unigram:
-        # Pieces that are not text get the lowest score, from which both libraries derive an unknown character's.
+        """Only normal pieces may match a text, so control pieces get a space, which no normalised text has.
+
+        All others get the lowest normal score, from which both libraries derive that of an unknown character.
+        """
         lowest = min(piece.score for piece in self.pieces if piece.kind is Kind.NORMAL)
-        scores = [(piece.text, piece.score if piece.kind is Kind.NORMAL else lowest) for piece in self.pieces]
+        scores = [
+            (text, score) if kind is Kind.NORMAL else (text if kind is Kind.BYTE else f" {text}", lowest)
+            for text, score, kind in self.pieces
+        ]
         unknown_id = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
         return models.Unigram(scores, unknown_id, self.byte_fallback)
 
@@ -128,6 +134,9 @@ class PieceModel:
         """If no piece spans two words, cut after the word that fills 200 characters. Single words would be slower."""
         if not any(METASPACE in text.lstrip(METASPACE) for text in self.texts_of(Kind.NORMAL)):
             yield pre_tokenizers.Split(Regex(f"(?m).{{1,200}}{METASPACE}*[^{METASPACE}]*"), "isolated")
+        if self.algorithm is Algorithm.UNIGRAM and self.byte_fallback:
+            # Byte pieces must keep their names, so a text that spells one is cut in two.
+            yield pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
 
     def _decoder_steps(self) -> Iterator[decoders.Decoder]:
         yield decoders.ByteFallback()
