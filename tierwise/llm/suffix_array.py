@@ -21,7 +21,7 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
 
     The result has position, remaining and three more columns. ``rank`` is the number of smaller suffixes, so equal
     ones share it. ``head`` is the rank by the first symbol alone. ``split_at`` is the prefix length that had been
-    sorted when the suffix parted from the next smaller one; they share at least that many symbols, and fewer than twice.
+    sorted when it parted from the next smaller suffix; they share at least that many symbols, but not twice as many.
 
     Each step sorts by twice as many symbols: by a suffix's rank, then by the rank of the suffix that starts where the
     sorted prefix ends. A sequence is set aside once all its suffixes are in place.
