@@ -50,9 +50,9 @@ def test_everyone_gets_advice_that_shows_its_grounds(spark, awkward_dir):
 def test_lifetime_value_adds_up_the_discounted_months(spark):
     # The chance of leaving, and the basis, pace and usual amount to expect.
     cases = {
-        "steady": (0.19, "ledger", 1.5, 40.0),
+        "steady": (0.19, "ledger", 2.0, 50.0),
         "not in the ledger": (0.0, "extract", 2.0, 50.0),
-        "shared": (0.5, "extract", 2.0, 50.0),
+        "shared": (0.5, "ledger", 190.0, 50.0),
         "gone": (1.0, "extract", 2.0, 50.0),
     }
     customers = literal_table(

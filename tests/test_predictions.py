@@ -1,5 +1,6 @@
 """Learned models: accuracy on what they have not seen, and no peeking at it."""
 
+import sys
 from datetime import date, timedelta
 from functools import cache
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as sf
 
 from tests.awkward import awkward_tables
-from tests.builders import frame, record
+from tests.builders import frame, payment, record
 from tests.comparison import assert_matches_sql
 from tierwise.operators import churn_model, forecasts, history, scoring
 from tierwise.operators.regression import LogisticModel
@@ -17,6 +18,8 @@ from tierwise.plans import inputs, predictions
 from tierwise.plans.inputs_sql import PAID, ledger_history
 from tierwise.sources.tables import read_payments, read_retention_labels
 
+CUTOFF = date(2016, 6, 20)
+
 HISTORY = f"""WITH {PAID}, {ledger_history("['2016-06-20', '2016-07-20']")}"""
 
 SPEND_AROUND_THE_CUTOFF = f"""{HISTORY}
@@ -131,7 +134,7 @@ def test_upgrade_propensity_beats_the_total_score(spark, sample_dir):
     result = predictions.upgrade_propensity(spark, sample_dir)
     assert_matches_sql(result.drop("upgrade_probability"), UPGRADES, sample_dir)
 
-    scores = history.score_periods(read_payments(spark, sample_dir), [predictions.CUTOFF])
+    scores = history.score_periods(read_payments(spark, sample_dir), [CUTOFF])
     table = result.join(scores.select("user_id", "rfm_total_score"), "user_id").toPandas()
     assert auc(table.upgrade_probability, table.upgraded) > auc(table.rfm_total_score, table.upgraded)
     assert table.upgrade_probability.sum() == pytest.approx(table.upgraded.sum(), rel=0.25)
@@ -140,7 +143,7 @@ def test_upgrade_propensity_beats_the_total_score(spark, sample_dir):
 @pytest.mark.parametrize(
     ("query", "sql", "most"),
     [
-        (predictions.next_spend_forecast, SPEND_AROUND_THE_CUTOFF, 100_000),
+        (predictions.next_spend_forecast, SPEND_AROUND_THE_CUTOFF, sys.float_info.max),
         (predictions.upgrade_propensity, UPGRADES, 1),
     ],
     ids=["spend", "upgrade"],
@@ -154,29 +157,42 @@ def test_forecasts_stay_in_range_on_awkward_payments(spark, awkward_dir, query,
 @pytest.mark.parametrize("seed", [2, 7])
 def test_the_spend_model_stays_sensible_with_few_customers_and_huge_payments(spark, seed):
     payments = frame(spark, "payments", awkward_tables(seed)["payments"])
-    predicted = forecasts.next_spend(payments, predictions.CUTOFF).toPandas().predicted_spend
-    assert predicted.between(0, 100_000).all() and predicted.median() < 10_000
+    predicted = forecasts.next_spend(payments, CUTOFF).toPandas().predicted_spend
+    assert np.isfinite(predicted).all() and predicted.min() >= 0 and predicted.median() < 10_000
 
 
 @pytest.mark.parametrize("forecast", [forecasts.next_spend, forecasts.upgrade_propensity])
 def test_payments_after_the_cutoff_change_no_prediction(spark, sample_dir, forecast):
     payments = read_payments(spark, sample_dir)
-    known = payments.where(f"paid_at < '{predictions.CUTOFF + timedelta(days=1)}'").repartition(5)
-    with_future, without = (forecast(rows, predictions.CUTOFF).collect() for rows in (payments, known))
+    known = payments.where(f"paid_at < '{CUTOFF + timedelta(days=1)}'").repartition(5)
+    with_future, without = (forecast(rows, CUTOFF).collect() for rows in (payments, known))
     assert {row[0]: row[-1] for row in with_future} == {row[0]: row[-1] for row in without}
 
 
 @pytest.mark.parametrize(
     ("examples", "label", "features", "expected"),
     [
-        (8, "int(id < 2)", ["id"], (0.25, 0.25)),
         (100, "0", ["id"], (0, 0)),
         (100, "int(id >= 50)", ["id"], (0, 1)),
         (100, "int(id % 4 = 0)", ["1", "id % 2", "id % 2"], (0.5, 0)),
     ],
-    ids=["few examples", "one outcome", "separable", "constant and repeated features"],
+    ids=["one outcome", "separable", "constant and repeated features"],
 )
 def test_degenerate_examples_still_give_a_model(spark, examples, label, features, expected):
     rows = spark.range(examples)
     chances = rows.select(LogisticModel.fit(rows, label, features).prediction()).collect()
     assert (chances[0][0], chances[-1][0]) == pytest.approx(expected, abs=0.01)
+
+
+def test_twenty_examples_give_real_weights(spark):
+    model = LogisticModel.fit(spark.range(20), "int(id >= 12 OR id = 5)", ["id", "id % 2", "id % 3", "id % 5"])
+    assert len(model.weights) == 4 and model.weights["id"] > 0.1
+
+
+def test_the_spend_forecast_has_no_ceiling(spark):
+    steady = [(f"u{user}", day, "50") for user in range(30) for day in range(user % 5, 110, 5)]
+    growing = [(f"n{user}", day, "50") for user in range(30) for day in (31, 25, 20, 15, 10, 5)]
+    paid = [*steady, *growing, ("big newcomer", 1, "90000")]
+    rows = [payment(n, user, str(CUTOFF - timedelta(day)), amount) for n, (user, day, amount) in enumerate(paid)]
+    forecast = forecasts.next_spend(frame(spark, "payments", rows), CUTOFF)
+    assert forecast.where("user_id = 'big newcomer'").first().predicted_spend > 100_000

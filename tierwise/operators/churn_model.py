@@ -18,8 +18,8 @@ from tierwise.sources.scratch import materialized
 # Customers checked from this day on are held out, so the model is tested on later checks than it learns from.
 TEST_FROM = date(2016, 9, 20)
 
-# Recency enters on two scales so that the risk can level off, and stops counting after half a year.
-FEATURES = ("least(R, 180) / 30", "log1p(least(R, 180))", "log1p(F)", "log1p(M)", "age / 10", "gender")
+# Recency enters on three scales so that the risk can level off.
+FEATURES = ("log1p(R)", "30 / (R + 30)", "exp(-R / 30)", "log1p(F)", "log1p(M)", "age / 10", "gender")
 
 TRAITS = ("R", "F", "M", "age", "gender")
 

@@ -14,31 +14,28 @@ from pyspark.sql import functions as sf
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.labels import HIGH_VALUE
 from tierwise.operators import cleaning, ledger, scoring
-from tierwise.operators.regression import LogisticModel
+from tierwise.operators.regression import CountModel, LogisticModel
 from tierwise.sources.scratch import materialize
 
-# How far back habits are read. The ledger should reach back a month further than this from the cut-off.
-HABIT_DAYS = 80
-
+# The whole history enters as a pace, which means the same however far back the ledger reaches.
 FEATURES = (
     "log(usual_amount)",
-    "log(habit_times)",
+    "log(habit_times / (days_known + 7))",
+    "30 / (days_known + 7)",
     "log1p(recent_times)",
     "log1p(carried_times)",
     "R / 30",
-    "log1p(days_known)",
 )
 
 
 def next_spend(payments: DataFrame, cutoff: date, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """For everyone scored at the cut-off: last month's spend, and next month's as predicted and as it came.
 
-    Spend is modelled as a share of the outlier limit. So it grows in proportion for ordinary customers, adds up
-    to the right total, and cannot run away for the heaviest ones.
+    The model predicts how often a customer will pay, and that is multiplied by their mean amount in the period. So it
+    learns from everyone and has no ceiling, yet a freak amount cannot bend it.
     """
     past, present = _snapshots(payments, cutoff, rules)
-    examples = past.withColumn("share", sf.col("actual_spend") / rules.amount_limit).where("share < 1")
-    predicted = LogisticModel.fit(examples, "share", FEATURES).prediction() * rules.amount_limit
+    predicted = CountModel.fit(past, "next_month_times", FEATURES).prediction() * sf.col("usual_amount")
     return present.select("user_id", "recent_spend", "actual_spend", predicted.alias("predicted_spend"))
 
 
@@ -78,9 +75,8 @@ def _snapshots(payments: DataFrame, cutoff: date, rules: RfmConfig) -> tuple[Dat
             "habit_times",
             "recent_times",
             "carried_times",
-            # A freak payment before the period says nothing about what the customer usually pays.
-            f"""if((habit_cents - period_cents) / 100 < {rules.amount_limit}D,
-                   habit_cents / habit_times, period_cents / period_times) / 100 AS usual_amount""",
+            "next_month_times",
+            "period_cents / period_times / 100 AS usual_amount",
             "datediff(as_of, habit_first) AS days_known",
             "recent_cents / 100 AS recent_spend",
             "next_month_cents / 100 AS actual_spend",
@@ -94,7 +90,7 @@ def _snapshots(payments: DataFrame, cutoff: date, rules: RfmConfig) -> tuple[Dat
 def _windows(day: date, rules: RfmConfig) -> dict[str, ledger.Days]:
     next_end = day + timedelta(days=rules.month_days)
     return {
-        "habit": ledger.days_ending(day, max(HABIT_DAYS, rules.period_days)),
+        "habit": (date.min, day),
         "period": ledger.days_ending(day, rules.period_days),
         "recent": ledger.days_ending(day, rules.month_days),
         # The end of this period, which the next period still includes.

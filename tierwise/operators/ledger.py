@@ -53,6 +53,12 @@ def distinct_payments(payments: DataFrame, first: date | None = None, last: date
     return valid.select("payment_id", "user_id", "pay_date", "cents").distinct().drop("payment_id")
 
 
+def daily_totals(payments: DataFrame, last: date | None = None) -> DataFrame:
+    """The ``times`` and ``cents`` of each customer and ``pay_date``. The calendar bounds even a busy account's rows."""
+    totals = sf.expr("count(*) AS times"), sf.expr("sum(cents) AS cents")
+    return distinct_payments(payments, last=last).groupBy("user_id", "pay_date").agg(*totals)
+
+
 def window_totals(payments: DataFrame, windows: Mapping[str, Days]) -> DataFrame:
     """One row per customer who paid within the span of the named windows, which may overlap.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,22 +48,24 @@ PLAYBOOK = (
 def advice(
     segments: DataFrame, payments: DataFrame, rules: RfmConfig = DEFAULT_RULES, playbook: Sequence[Play] = PLAYBOOK
 ) -> DataFrame:
-    """The first play that applies to each segmented customer; ``priority`` is its place in the playbook."""
+    """:func:`choose_plays` for segmented customers, whose churn risk and value trend are worked out first."""
+    return choose_plays(with_value_trend(with_churn_risk(segments), payments, rules), playbook)
+
+
+def choose_plays(customers: DataFrame, playbook: Sequence[Play] = PLAYBOOK) -> DataFrame:
+    """The first play that applies to each customer; ``priority`` is its place in the playbook."""
     plays = dict(enumerate(playbook, start=1))
     priority = sf.col("priority")
-    return (
-        with_value_trend(with_churn_risk(segments), payments, rules)
-        .withColumn("priority", first_match({place: sf.expr(play.condition) for place, play in plays.items()}))
-        .select(
-            "user_id",
-            "cluster_cn_label",
-            "customer_value_level",
-            "churn_risk",
-            "value_trend",
-            name_of(priority, {place: play.action for place, play in plays.items()}).alias("action"),
-            name_of(priority, {place: play.reason for place, play in plays.items()}).alias("reason"),
-            priority,
-        )
+    first_play = first_match({place: sf.expr(play.condition) for place, play in plays.items()})
+    return customers.withColumn("priority", first_play).select(
+        "user_id",
+        "cluster_cn_label",
+        "customer_value_level",
+        "churn_risk",
+        "value_trend",
+        name_of(priority, {place: play.action for place, play in plays.items()}).alias("action"),
+        name_of(priority, {place: play.reason for place, play in plays.items()}).alias("reason"),
+        priority,
     )
 
 
@@ -80,15 +81,14 @@ def lifetime_value(
     """The discounted spend to expect from scored customers with a ``churn_probability``.
 
     That is the chance of leaving within ``churn_months``, and is taken to repeat. Pace and usual amount come
-    from the ledger up to the end date, without freak payments. For a customer who is missing there, or whose
-    pace reveals a shared account, they come from the billing extract; ``basis`` tells which.
+    from all payments up to the end date. The amount is the median over the pay days, so a freak payment hardly moves
+    it. For a customer who is missing in the ledger, both come from the billing extract; ``basis`` tells which.
     """
-    usual = payments.where(sf.col("amount") < rules.amount_limit)
-    days_known = f"greatest(datediff(DATE '{rules.end_date}', past_first) + 1, {rules.month_days})"
+    days_known = f"greatest(datediff(DATE '{rules.end_date}', min(pay_date)) + 1, {rules.month_days})"
     habits = (
-        ledger.window_totals(usual, {"past": (date.min, rules.end_date)})
-        .selectExpr("user_id", f"past_times / {days_known} AS daily_pace", "past_cents / past_times / 100 AS amount")
-        .where(f"daily_pace * {rules.period_days} < {rules.times_limit}")
+        ledger.daily_totals(payments, rules.end_date)
+        .groupBy("user_id")
+        .agg(sf.expr(f"sum(times) / {days_known} AS daily_pace"), sf.expr("median(cents / times) / 100 AS amount"))
     )
     monthly_discount = (1 + yearly_discount) ** (-1 / 12)
     return (

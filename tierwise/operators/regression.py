@@ -1,4 +1,4 @@
-"""Logistic models: fitted by MLlib, applied as a plain SQL expression."""
+"""Generalised linear models: fitted by MLlib, applied as a plain SQL expression."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import log
+from typing import ClassVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,52 +16,83 @@ from pyspark.sql import functions as sf
 from tierwise.sources import files
 from tierwise.sources.scratch import cached
 
-# With fewer examples a weight than this, a model predicts the mean label for everyone.
-_EXAMPLES_PER_WEIGHT = 10
+# The ridge penalty is shared among the examples. So it keeps a fit on a few finite, and vanishes among many.
+_RIDGE = 0.01
 
 # Partial sums meet in any order, which shakes a weight's last bits. Rounding makes reruns agree exactly.
 _WEIGHT_DECIMALS = 6
 
-# Keeps the log odds of a mean label of 0 or 1 finite.
+# Keeps the logarithm of a mean label at the end of its range finite.
 _TINY = 1e-12
 
-_MODEL_FILE = "logistic_model.json"
-
 
 @dataclass(frozen=True)
-class LogisticModel:
-    """Predicts a probability, or any other share from 0 to 1. ``weights`` are keyed by SQL expression."""
+class LinearModel:
+    """A weighted sum of features, on the scale of the family's link. ``weights`` are keyed by SQL expression."""
 
     intercept: float
     weights: Mapping[str, float]
 
+    family: ClassVar[str]
+    file_name: ClassVar[str]
+    mean_sql: ClassVar[str]
+
+    @staticmethod
+    def link(mean: float) -> float:
+        """The sum that predicts ``mean``."""
+        raise NotImplementedError
+
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
-        """Fit by reweighted least squares, which takes a handful of passes. Label and features are SQL."""
+    def fit(cls, examples: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
+        """Fit by reweighted least squares, which takes a handful of passes. Label and features are SQL.
+
+        If the label never varies there is nothing to learn, and the model predicts it for everyone.
+        """
         with cached(training_set(examples, label, features)) as rows:
             summary = ("count(*)", "coalesce(avg(label), 0)", "min(label) <=> max(label)")
             count, mean, constant = rows.selectExpr(*summary).first()
-            if constant or count < _EXAMPLES_PER_WEIGHT * len(features):
-                return cls(round(log((mean + _TINY) / (1 - mean + _TINY)), _WEIGHT_DECIMALS), {})
+            if constant:
+                return cls(round(cls.link(mean), _WEIGHT_DECIMALS), {})
+            ridge = _RIDGE / count
+            learner = GeneralizedLinearRegression(family=cls.family, weightCol="weight", regParam=ridge, tol=1e-5)
             # The same weight on every example leaves the optimum alone, but starts the search near the mean.
-            learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-6, tol=1e-5)
             fitted = learner.fit(rows.withColumn("weight", sf.lit(1 / mean)))
         intercept, *weights = (round(float(w), _WEIGHT_DECIMALS) for w in (fitted.intercept, *fitted.coefficients))
         return cls(intercept, dict(zip(features, weights)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
+    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """The model saved in a folder."""
-        return cls(**json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}")))
+        return cls(**json.loads(files.read_text(spark, f"{folder}/{cls.file_name}")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model in a folder, in place of an earlier one."""
-        files.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), indent=2))
+        files.write_text(spark, f"{folder}/{self.file_name}", json.dumps(asdict(self), indent=2))
 
     def prediction(self) -> Column:
         """The predicted label for a row that has the columns which the features use."""
-        terms = [f"{self.intercept!r}D", *[f"{weight!r}D * ({feature})" for feature, weight in self.weights.items()]]
-        return sf.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        terms = [f"{weight!r}D * double({feature})" for feature, weight in self.weights.items()]
+        return sf.expr(self.mean_sql.format(" + ".join([f"{self.intercept!r}D", *terms])))
+
+
+class LogisticModel(LinearModel):
+    """Predicts a probability."""
+
+    family, file_name, mean_sql = "binomial", "logistic_model.json", "1 / (1 + exp(-({})))"
+
+    @staticmethod
+    def link(mean: float) -> float:
+        return log((mean + _TINY) / (1 - mean + _TINY))
+
+
+class CountModel(LinearModel):
+    """Predicts how often something happens."""
+
+    family, file_name, mean_sql = "poisson", "count_model.json", "exp({})"
+
+    @staticmethod
+    def link(mean: float) -> float:
+        return log(mean + _TINY)
 
 
 def training_set(examples: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
