@@ -104,33 +104,26 @@ def quality_report(funnel: DataFrame) -> DataFrame:
 
 
 def with_outcome(records: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
-    """Add ``outcome`` to every raw row: the first cleaning rule that removes it, or ``kept``.
+    """Add ``outcome`` to every row of a stored table: the first cleaning rule that removes it, or ``kept``.
 
-    The survivor is found in two heats, so that no window holds all rows of a busy account. A customer's
-    rows compete within their input split first, and only the winners of the splits meet.
+    Invalid rows are labelled where they lie. Valid ones are numbered, which every scan of the same files does alike.
+    An aggregate over the core columns finds the number of each customer's survivor, and the whole rows are shuffled
+    once, by their numbers, so that a busy account is spread over all tasks.
     """
-    valid = sf.col("_valid")
-    others = [f"`{column}`" for column in records.columns if column not in CORE_COLUMNS]
-    order = sf.asc_nulls_last(sf.when(valid, cleaning.preference(*others)))
-    wins = valid & (sf.row_number().over(Window.partitionBy("user_id", "_heat").orderBy(order)) == 1)
+    faults = {fault: sf.expr(f"({test}) IS NOT TRUE") for fault, test in cleaning.row_tests(rules).items()}
+    invalid = records.withColumn("outcome", first_match(faults)).where("outcome IS NOT NULL")
+    valid = cleaning.valid_records(records.withColumn("_row", sf.monotonically_increasing_id()), rules)
+    survivors = valid.groupBy("user_id").agg(sf.min(cleaning.preference("_row"))["_row"].alias("_survivor"))
     removed_if = {
-        **{fault: f"({test}) IS NOT TRUE" for fault, test in cleaning.row_tests(rules).items()},
-        "duplicate": "NOT (_finalist AND _winner)",
+        "duplicate": "_survivor IS NULL",
         "amount_outlier": f"pay_num >= {rules.amount_limit}D",
         "times_outlier": f"pay_times >= {rules.times_limit}",
         "undated": "pay_date IS NULL",
         "future_payment": f"pay_date > DATE '{rules.end_date}'",
     }
     outcome = first_match({name: sf.expr(test) for name, test in removed_if.items()}, KEPT)
-    return (
-        cleaning.with_pay_date(records, rules)
-        .withColumns({"_valid": cleaning.is_valid(rules), "_heat": sf.spark_partition_id()})
-        .withColumn("_finalist", wins)
-        .withColumn("_heat", sf.expr("if(_finalist, -1, _heat)"))
-        .withColumn("_winner", wins)
-        .withColumn("outcome", outcome)
-        .drop("pay_date", "_valid", "_heat", "_finalist", "_winner")
-    )
+    judged = valid.join(survivors.select("_survivor"), sf.expr("_row = _survivor"), "left")
+    return invalid.unionByName(judged.withColumn("outcome", outcome).drop("pay_date", "_row", "_survivor"))
 
 
 def outcome_breakdown(removed: DataFrame, n_raw: int) -> DataFrame:

@@ -16,11 +16,8 @@ from tierwise.operators.frames import fill_grid
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# The tasks' frequency sketches are merged in this many groups first, so that no task receives them all.
-_MERGE_GROUPS = 256
-
-# Bounds the sketch and the broadcast of its suspects. Beyond it, all accounts are counted exactly.
-_MOST_TRACKED = 100_000
+# There are this many counters for every account that could be frequent, so that few others share one with it.
+_COUNTERS_PER_SUSPECT = 32
 
 
 def active_payers(
@@ -47,39 +44,28 @@ def active_payers(
 def frequent_payers(payments: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The accounts that make more than ``min_share`` of all payments, without shuffling the ledger by customer.
 
-    A frequent-items sketch over all rows names the suspects: copies only raise a count, so it misses nobody.
-    Their payments are then counted exactly.
+    The first pass finds the total, and adds each row to one of a fixed number of counters by the hash of its account.
+    Copies and other accounts only raise a counter, so those over the share miss nobody. The second pass counts the
+    payments behind those counters exactly.
     """
-    valid = ledger.valid_payments(payments)
-    total, rows = _count_payments(valid).first()
-    least = min_share * total
-    # A sketch that tracks n items is off by less than 3 / n of the rows. Keep that below half of the least count.
-    tracked = ceil(6 * rows / least) if total else 0
-    if 0 < tracked <= _MOST_TRACKED:
-        suspects = _estimated_rows(valid, tracked).where(f"estimate > {least / 2}")
-        valid = valid.join(sf.broadcast(suspects), "user_id", "left_semi")
-    frequent = _count_payments(valid, "user_id").where(f"n_payments > {least}")
-    return frequent.selectExpr("user_id", "n_payments", f"{total}L AS total_payments")
-
-
-def _count_payments(rows: DataFrame, *by: str) -> DataFrame:
-    """Distinct payments and rows. Ids are serial numbers, so up to 64 of them share a bitmap in the shuffle."""
-    return (
-        rows.groupBy(*by, sf.shiftright("payment_id", 6))
-        .agg(sf.expr("bit_or(shiftleft(1L, int(payment_id & 63))) AS ids"), sf.expr("count(*) AS n_rows"))
-        .groupBy(*by)
-        .agg(sf.expr("coalesce(sum(bit_count(ids)), 0) AS n_payments"), sf.expr("sum(n_rows) AS n_rows"))
+    counter = sf.pmod(sf.xxhash64("user_id"), ceil(_COUNTERS_PER_SUSPECT / min_share))
+    # Payment ids are serial numbers, so up to 64 of them share a bitmap in a shuffle.
+    valid = ledger.valid_payments(payments).withColumns({"counter": counter, "run": sf.shiftright("payment_id", 6)})
+    distinct = sf.expr("bit_count(bit_or(shiftleft(1L, int(payment_id & 63)))) AS n_payments")
+    tallies = (
+        valid.groupingSets([["run"], ["counter"]], "run", "counter")
+        .agg(distinct, sf.expr("count(*) AS n_rows"))
+        .groupBy("counter")
+        .agg(sf.expr("sum(if(counter IS NULL, n_payments, n_rows))"))
     )
-
-
-def _estimated_rows(rows: DataFrame, tracked: int) -> DataFrame:
-    """The ``estimate`` of the rows of the busiest accounts; at most ``tracked`` of them."""
+    rows_by_counter = dict(tallies.collect())
+    total = rows_by_counter.pop(None, 0)
+    suspects = [number for number, rows in rows_by_counter.items() if rows > min_share * total]
     return (
-        rows.withColumn("merge_group", sf.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
-        .groupBy("merge_group")
-        .agg(sf.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"))
-        # Without a key, a task that has no sketch would have to combine none, which is an error.
-        .groupBy(sf.lit("ledger"))
-        .agg(sf.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (user_id, estimate)")
+        valid.where(sf.col("counter").isin(suspects))
+        .groupBy("user_id", "run")
+        .agg(distinct)
+        .groupBy("user_id")
+        .agg(sf.expr("sum(n_payments) AS n_payments"), sf.expr(f"{total}L AS total_payments"))
+        .where(sf.col("n_payments") > min_share * total)
     )
