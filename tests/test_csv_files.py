@@ -1,5 +1,6 @@
 """Reading customer files and writing the export. All lines, the corrupted ones too, are made up."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests.builders import HEADER, frame, record, upload, write_csv
 from tests.comparison import assert_same_rows
 from tierwise.operators import scoring
 from tierwise.operators.segments import SegmentModel
-from tierwise.sources import customer_csv, joining
+from tierwise.sources import customer_csv
 from tierwise.sources.export import read_export, write_export
 from tierwise.sources.schemas import SEGMENT_COLUMNS
 from tierwise.sources.uploads import unpack_uploads
@@ -46,6 +47,9 @@ def test_faults_are_found_whichever_columns_are_used(spark, tmp_path):
         HEADER: "gender",
         "u,1,old,2016/7/5,x,1,": "age",
         "u,1,20,2016/7/5,¥1,1,": "pay_num",
+        "u,1,20,2016/7/5,30d,1,": "pay_num",
+        'u,1,20,2016/7/5,0x1p3,1,"a, b"': "pay_num",
+        "u,1,20,2016/7/5,12f,x,": "pay_num",
         "u,1,20,2016/7/5,1,2.5,": "pay_times",
     }
     write_csv(tmp_path / "a.csv", "u,1,999,junk,1,1,", *reasons)
@@ -62,6 +66,16 @@ def test_the_header_may_order_the_columns_and_add_others(spark, tmp_path, folder
     assert customer_csv.records(parsed).collect() == [("a.csv", "12", 1, 20, "2016/7/5", 5.0, 2)]
 
 
+def test_files_with_different_headers_are_each_read_by_name(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", "a,1,20,2016/7/5,80,2,")
+    swapped = ',user_id,gender,age,last_pay_time, "pay_times",pay_num\n0,b,1,20,2016/7/5,2,80\n1,c,1,20,2016/7/5,2,x\n'
+    (tmp_path / "b{1}.csv.gz").write_bytes(gzip.compress(swapped.encode()))
+    parsed = customer_csv.read_files(spark, str(tmp_path))
+    totals = customer_csv.records(parsed).select("user_id", "pay_num", "pay_times")
+    assert sorted(totals.collect()) == [("a", 80, 2), ("b", 80, 2)]
+    assert customer_csv.malformed_lines(parsed).collect() == [("b{1}.csv.gz", "1,c,1,20,2016/7/5,2,x", "pay_num")]
+
+
 def test_a_header_without_a_core_column_is_refused(spark, tmp_path):
     write_csv(tmp_path / "a.csv", header="user_id,gender,age,last_pay_time,pay_num")
     with pytest.raises(ValueError, match="pay_times"):
@@ -70,7 +84,7 @@ def test_a_header_without_a_core_column_is_refused(spark, tmp_path):
 
 def test_unpacked_files_hold_the_header_and_the_unchanged_lines(spark, out):
     lines = ['#1,"a, b", x\t,\\', '""', "'q';男"]
-    unpack_uploads(frame(spark, "subscriber_csv", upload("a.csv", *lines) + upload("b.csv")), out)
+    unpack_uploads(frame(spark, "subscriber_csv", upload("a.csv", *lines) + upload("b.csv")).coalesce(1), out)
     texts = {path.parent.name: path.read_text(encoding="utf-8").splitlines() for path in Path(out).glob("*/*.csv")}
     assert texts == {"upload=a.csv.parts": [HEADER, *lines], "upload=b.csv.parts": [HEADER]}
 
@@ -98,28 +112,21 @@ def test_a_file_system_that_can_concatenate_joins_the_parts_itself(spark, out, s
     assert listing(out) == ["customer_segments.csv"]
 
 
-def test_tasks_join_a_large_export_into_the_same_file(spark, out, monkeypatch):
-    rows = segments(spark, *map(str, range(100)))
-    streamed = Path(write_export(rows, out)).read_bytes()
-    monkeypatch.setattr(joining, "SMALL_FILE_BYTES", 0)
-    monkeypatch.delattr(joining, "_copy_in_one_stream")
-    Path(out, ".customer_segments.csv.draft").write_bytes(streamed * 2)
-    assert Path(write_export(rows, out)).read_bytes() == streamed
-    assert listing(out) == ["customer_segments.csv"]
+def test_a_file_system_that_cannot_join_files_is_refused_before_any_work(spark, tmp_path, settings):
+    settings({"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri()})
+    with pytest.raises(ValueError, match="folder of parts"):
+        write_export(segments(spark, "a"), "viewfs://store/data/out")
+    assert listing(tmp_path) == []
+    assert read_export(spark, write_export(segments(spark, "a"), "viewfs://store/data/out", False)).count() == 1
 
 
-def test_a_failed_export_leaves_the_earlier_one_and_nothing_else(spark, out):
-    path = write_export(segments(spark, "a"), out)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_failed_export_leaves_the_earlier_one(spark, out, single_file):
+    path = write_export(segments(spark, "a"), out, single_file)
     with pytest.raises(SPARK_ERRORS):
-        write_export(segments(spark, "b").withColumn("age", sf.raise_error("lost").cast("int")), out)
-    assert listing(out) == ["customer_segments.csv"]
+        write_export(segments(spark, "b").withColumn("age", sf.raise_error("lost").cast("int")), out, single_file)
     assert read_export(spark, path).first().user_id == "a"
-
-
-def test_the_next_export_takes_over_the_draft_of_a_killed_one(spark, out):
-    write_csv(Path(out, ".customer_segments.csv.draft"), "half a li")
-    write_export(segments(spark, "a"), out)
-    assert listing(out) == ["customer_segments.csv"]
+    assert not single_file or listing(out) == ["customer_segments.csv"]
 
 
 def test_a_file_that_is_no_export_is_an_error(spark, tmp_path):

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as sf
@@ -16,9 +17,9 @@ from tierwise.operators import scoring
 from tierwise.operators.segments import SegmentModel
 from tierwise.operators.updates import latest_updates
 from tierwise.plans import updates_sql
-from tierwise.sources import tables
+from tierwise.sources import files, joining, tables
 from tierwise.sources.export import read_export
-from tierwise.sources.scratch import temporary_table_name
+from tierwise.sources.scratch import scratch_folder, temporary_table_name
 
 LINES = (
     "a,1,20,2016/7/20,3000,12,",
@@ -75,13 +76,34 @@ def test_the_main_job_leaves_export_figures_and_model(spark, uploads, out):
     assert_same_rows(model.segment(exported.drop("cluster_label", "cluster_cn_label")).collect(), exported.collect())
 
 
+def test_the_run_after_a_killed_one_leaves_no_temporary_folder(spark, uploads, out, tmp_path, monkeypatch):
+    def scratch_space():
+        return files.glob(spark, f"{root}/*")
+
+    def kill(*_):
+        """Keep the disk as a kill just before the parts are joined would leave it."""
+        assert scratch_space() == before
+        copytree(out, tmp_path / "killed")
+        raise KeyboardInterrupt
+
+    root = scratch_folder(spark, "test").rpartition("/")[0]
+    before = scratch_space()
+    with monkeypatch.context() as outage, pytest.raises(KeyboardInterrupt):
+        outage.setattr(joining, "_copy_in_tasks", kill)
+        segmentation.segment_files(spark, uploads, out)
+    assert len(list(tmp_path.glob("killed/*unfinished*"))) == 2
+    segmentation.segment_files(spark, uploads, str(tmp_path / "killed"))
+    left = {path.name for path in (tmp_path / "killed").iterdir()}
+    assert left == {"customer_segments.csv", "quality_report", "segment_model"} and scratch_space() == before
+
+
 def test_the_report_replaces_all_its_outputs(spark, uploads, out):
     for rules in (DEFAULT_RULES.extended_to(date(2016, 7, 31)), DEFAULT_RULES):
         export = segmentation.segment_files(spark, uploads, out, rules).export_path
         reporting.report_segments(spark, export, f"{out}/report")
-    stored = {path.name: spark.read.parquet(str(path)).toPandas() for path in Path(out, "report").iterdir()}
+    stored = {path.name: spark.read.parquet(str(path)).toPandas() for path in Path(out, "report").glob("[!.]*")}
     assert len(stored) == 10
-    assert list(stored["preview"].user_id) == [row.user_id for row in read_export(spark, export).collect()]
+    assert list(stored["preview"].user_id) == ["a", "b", "c"]
     assert list(stored["level_spend"].avg_m) == [1500, 60, 20]
     assert {chart.users.sum() for chart in stored.values() if "users" in chart} == {3}
 

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as sf
 
+from tests.plans import executed_plan, stages_run
 from tierwise.labels import HIGH_VALUE
+from tierwise.operators import quality
 from tierwise.operators.ranking import cumulative_counts, with_position
 from tierwise.operators.segments import SegmentModel
 from tierwise.plans.catalog import named_queries
+from tierwise.sources import tables
+from tierwise.sources.uploads import unpack_uploads
 
 # For queries that are a single plan: the scans of a table, and the shuffles by customer or by payment.
 PASSES = {
@@ -34,18 +38,6 @@ PASSES = {
 }
 
 
-def executed_plan(result):
-    """The lines of the plan that ran, without those of the first drafts that adaptive execution replaced."""
-    result.collect()
-    lines, draft_depth = [], None
-    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if draft_depth is None or depth < draft_depth:
-            draft_depth = depth if "== Initial Plan ==" in line else None
-            lines.append(re.sub(r"^\*\(\d+\) ", "", line[depth:]))
-    return lines
-
-
 @pytest.mark.parametrize("name", PASSES)
 def test_tables_are_scanned_and_shuffled_no_more_than_needed(spark, sample_dir, name):
     plan = executed_plan(named_queries()[name](spark, sample_dir))
@@ -63,10 +55,28 @@ def test_a_busy_account_is_reduced_before_every_shuffle(spark, sample_dir, name)
     assert feeding and all(re.match(r"\w+Aggregate", line) for line in feeding)
 
 
-def test_only_the_suspected_frequent_payers_are_shuffled(spark, sample_dir):
-    plan = executed_plan(named_queries()["approx_frequent_payers"](spark, sample_dir))
-    steps = [line for line in plan if re.match(r"Exchange hashpartitioning\((user_id|payment_id)#|\w+Join", line)]
-    assert steps[-1].startswith("BroadcastHashJoin") and "LeftSemi" in steps[-1]
+def test_only_the_suspected_frequent_payers_are_shuffled_after_one_other_scan(spark, sample_dir, monkeypatch):
+    frames, collected = type(spark.range(0)), []
+    with monkeypatch.context() as watching:
+        watching.setattr(frames, "collect", lambda rows, run=frames.collect: collected.append(rows) or run(rows))
+        result = named_queries()["approx_frequent_payers"](spark, sample_dir)
+    plans = [executed_plan(rows) for rows in (*collected, result)]
+    assert [sum(line.startswith("FileScan") for line in plan) for plan in plans] == [1, 1]
+    assert not any(line.startswith("Exchange hashpartitioning(user_id") for line in plans[0])
+    assert "xxhash64(user_id" in [line for line in plans[1] if re.match("Filter|Exchange", line)][-1]
+
+
+def test_whole_raw_rows_are_shuffled_at_most_once_for_their_outcome(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(quality.with_outcome(tables.read_subscribers(spark, sample_dir)))
+    keys = [match[1] for line in plan if (match := re.match(r"Exchange hashpartitioning\((\w+)#", line))]
+    assert sorted(keys) == ["_row", "_survivor", "user_id"]
+    assert ["remark" in line for line in plan if line.startswith("FileScan")] == [True, True, False]
+
+
+def test_uploads_are_laid_out_without_a_shuffle(spark, sample_dir, out):
+    lines = tables.read_upload_lines(spark, sample_dir)
+    assert stages_run(spark, lambda: unpack_uploads(lines, out)) == 1
 
 
 def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, sample_dir):

@@ -3,13 +3,18 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as sf
 
 from tests.builders import frame, payment
+from tests.plans import executed_plan
 from tierwise.session import session_defaults
-from tierwise.sources import files, scratch
+from tierwise.sources import files, scratch, warehouse
 from tierwise.sources.feeds import in_order_of_arrival
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.literals import literal_table
+from tierwise.sources.outputs import publish, publish_all
 
 SCHEMA = "name string, value int, serial int, gone boolean"
 
@@ -53,6 +58,46 @@ def test_a_version_that_was_not_committed_does_not_count(spark, table, out):
     assert content(table) == {"a": 1, "b": 20}
 
 
+def test_the_folders_to_list_stay_few(spark, table, out):
+    for version in range(1, 13):
+        table.merge(version, rows(spark, ("b", version, version, False)))
+    assert content(table) == {"a": 1, "b": 12} and content(table, as_of=11) == {"a": 1, "b": 11}
+    assert len(list(Path(out).glob("*/[0-9]*"))) == 6
+
+
+def test_a_bucketed_snapshot_is_not_shuffled_to_find_many_keys(spark, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"})
+    table = KeyedTable(spark, out, SCHEMA, "name", ("serial",), "gone", bucketed=True)
+    table.replace(0, rows(spark, *[(str(number), number, None, False) for number in range(100)]))
+    table.merge(1, rows(spark, ("7", 70, 1, False)))
+    difference = table.difference(1).select("value", "sign")
+    plan = executed_plan(difference)
+    scan = next(place for place, line in enumerate(plan) if "Bucketed: true" in line)
+    join = max(place for place, line in enumerate(plan[:scan]) if "Join" in line)
+    assert not any("Exchange" in line for line in plan[join:scan])
+    assert sorted(difference.collect()) == [(7, -1), (70, 1)]
+
+
+def test_a_failed_write_keeps_what_was_there(spark, table, out):
+    good = rows(spark, ("a", 1, None, False))
+    failing = good.repartition(2).withColumn("value", sf.raise_error("lost").cast("int"))
+    with scratch.temporary_table_name(spark, "test") as name:
+        warehouse.ensure_table(spark, name, SCHEMA)
+        warehouse.replace_rows(good, name)
+        publish_all({"one": good, "two": good}, out)
+        for write in (
+            lambda: publish(failing, out, "one"),
+            lambda: publish_all({"one": good.limit(0), "two": failing}, out),
+            lambda: warehouse.replace_rows(failing, name),
+            lambda: table.replace(0, failing),
+        ):
+            with pytest.raises((PySparkException, Py4JJavaError)):
+                write()
+        assert spark.table(name).collect() == good.collect()
+    assert spark.read.parquet(f"{out}/one", f"{out}/two").collect() == good.collect() * 2
+    assert content(table) == {"a": 1, "b": 2}
+
+
 def test_an_unwritten_table_is_empty(spark, out):
     table = KeyedTable(spark, out, SCHEMA, "name")
     assert (table.last_version(), content(table)) == (None, {})

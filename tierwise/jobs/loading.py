@@ -10,16 +10,14 @@ from pyspark.sql import functions as sf
 from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.outputs import publish
-from tierwise.sources.schemas import CORE_SCHEMA
+from tierwise.sources.schemas import LOADED_SCHEMA
 from tierwise.sources.scratch import materialized
 from tierwise.sources.uploads import list_uploads
 
-CUSTOMER_TABLE_SCHEMA = f"file_name string, {CORE_SCHEMA}"
-
 
 def declare_customer_table(spark: SparkSession, table: str, output_dir: str) -> None:
     """Create the table of loaded records, with its files in the output folder, if the catalog lacks it."""
-    warehouse.ensure_table(spark, table, CUSTOMER_TABLE_SCHEMA, f"{output_dir}/customer_table")
+    warehouse.ensure_table(spark, table, LOADED_SCHEMA, f"{output_dir}/customer_table")
 
 
 def load_uploads(

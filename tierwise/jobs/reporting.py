@@ -44,7 +44,7 @@ def report_segments(spark: SparkSession, export_path: str, output_dir: str) -> d
     The export is shrunk to a tally first, so the nine summaries share a single pass over it.
     """
     segments = read_export(spark, export_path)
-    preview = literal_table(spark, segments.take(_PREVIEW_ROWS), SEGMENTS_SCHEMA)
+    preview = literal_table(spark, segments.orderBy("user_id").take(_PREVIEW_ROWS), SEGMENTS_SCHEMA)
     logger.info("first customers of %s:\n%s", export_path, preview.toPandas().to_string(index=False))
     largest_first = sf.desc("users")
     with materialized(tally(segments, *_TRAITS).repartition(1), "tally") as stored:

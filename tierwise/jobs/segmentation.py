@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tierwise.config import DEFAULT_CLUSTERING, DEFAULT_RULES, ClusterConfig, RfmConfig
 from tierwise.operators import cleaning, quality, scoring
-from tierwise.operators.segments import SegmentModel
+from tierwise.operators.segments import CENTRE_COLUMNS, SegmentModel
 from tierwise.session import session_defaults, several_splits_per_core
 from tierwise.sources import customer_csv, warehouse
 from tierwise.sources.export import write_export
@@ -18,6 +18,8 @@ from tierwise.sources.outputs import publish
 from tierwise.sources.schemas import SEGMENTS_SCHEMA
 from tierwise.sources.scratch import materialized
 
+_ASSIGNED = ("user_id", *scoring.METRICS, "customer_value_level")
+
 logger = logging.getLogger(__name__)
 
 
@@ -36,23 +38,29 @@ def segment_records(
     clustering: ClusterConfig = DEFAULT_CLUSTERING,
     *,
     single_file: bool = True,
+    saved_model: SegmentModel | None = None,
+    refine: bool = False,
 ) -> SegmentationRun:
     """Clean, score and cluster raw records, and export the result as CSV with clusters named by number.
 
     The records are read once and shuffled by customer once. Also publishes ``quality_report``, and saves
-    the fitted model in ``segment_model``.
+    the model in ``segment_model``. A ``saved_model`` is applied instead of a new fit, after moving its centres to
+    these customers if ``refine`` is set. Either way its clusters keep their numbers and names.
     """
     spark = records.sparkSession
-    with materialized(quality.audit_records(records, rules), "audit") as audit:
+    with materialized(quality.audit_records(records, rules), "audit", output_dir) as audit:
         funnel = spark.createDataFrame(quality.cleaning_funnel(audit, rules).toArrow())
         figures = quality.quality_report(funnel)
-        publish(figures, output_dir, "quality_report")
         logger.info("data quality: %s", figures.first().asDict())
 
         dated = scoring.dated_scores(audit.where("clean"), rules)
-        model = SegmentModel.fit(dated, clustering, name_by_rank=False)
+        if saved_model is None:
+            model = SegmentModel.fit(dated, clustering, name_by_rank=False, output_dir=output_dir)
+        else:
+            model = saved_model.refined(dated, clustering, output_dir) if refine else saved_model
         export_path = write_export(model.segment(dated), output_dir, single_file)
     model.save(spark, f"{output_dir}/segment_model")
+    publish(figures, output_dir, "quality_report")
     logger.info("exported the segments to %s", export_path)
     return SegmentationRun(export_path, funnel.first())
 
@@ -65,12 +73,12 @@ def segment_files(
     clustering: ClusterConfig = DEFAULT_CLUSTERING,
     *,
     fields: Sequence[str] | None = None,
-    single_file: bool = True,
+    **options: object,
 ) -> SegmentationRun:
-    """:func:`segment_records` for the CSV files at ``input_path``. Malformed lines are counted and dropped."""
+    """:func:`segment_records`, with its options, for CSV files. Malformed lines are counted and dropped."""
     parsed = customer_csv.read_files(spark, input_path, fields)
     with session_defaults(spark, several_splits_per_core(spark)):
-        run = segment_records(parsed, output_dir, rules, clustering, single_file=single_file)
+        run = segment_records(parsed, output_dir, rules, clustering, **options)
     logger.info("dropped %d malformed lines of %s", run.funnel.n_malformed, input_path)
     return run
 
@@ -89,3 +97,31 @@ def segment_table(
     warehouse.ensure_table(spark, result_table, SEGMENTS_SCHEMA, result_location)
     with materialized(scoring.dated_scores(cleaning.clean_customers(records, rules), rules), "scores") as dated:
         return warehouse.replace_rows(SegmentModel.fit(dated, clustering).segment(dated), result_table)
+
+
+def resegment(
+    customers: DataFrame,
+    model_dir: str,
+    output_dir: str,
+    rules: RfmConfig = DEFAULT_RULES,
+    *,
+    refine: bool = True,
+    single_file: bool = True,
+) -> DataFrame:
+    """Segment clean customers from the model saved in ``model_dir``, so that cluster names keep their meaning.
+
+    With ``refine``, the centres first move to these customers, and the result is saved beside the earlier model in a
+    folder that ends in the end date. Exports the segments as CSV. Publishes and returns ``assignments``: each
+    customer's ``saved_label`` beside their cluster now. The saved model is never changed, so a rerun gives the same.
+    """
+    spark = customers.sparkSession
+    saved = SegmentModel.load(spark, model_dir)
+    with materialized(scoring.dated_scores(customers, rules), "scores", output_dir) as dated:
+        model = saved.refined(dated, output_dir=output_dir) if refine else saved
+        before = saved.segment(dated).selectExpr(*_ASSIGNED, "cluster_label AS saved_label")
+        both = model.assign(before).select(*before.columns, "cluster_label", "cluster_cn_label", *CENTRE_COLUMNS)
+        assignments = publish(both, output_dir, "assignments")
+        write_export(model.segment(dated), output_dir, single_file)
+    if refine:
+        model.save(spark, f"{model_dir.rstrip('/')}_{rules.end_date}")
+    return assignments

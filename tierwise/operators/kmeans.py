@@ -69,10 +69,14 @@ class Fit:
 
 
 @contextmanager
-def points_of(customers: DataFrame) -> Iterator[Points]:
-    """Store the distinct points of customers with R, F and M for the passes of the fits in a block."""
-    with materialized(customers.groupBy(*METRICS).agg(sf.expr("count(*) AS members")), "points") as distinct:
-        scaling = Scaling.fit(distinct)
+def points_of(customers: DataFrame, scaling: Scaling | None = None, output_dir: str | None = None) -> Iterator[Points]:
+    """Store the distinct points of customers with R, F and M for the passes of the fits in a block.
+
+    By default they are scaled by their own extremes, and kept in scratch space rather than in a job's ``output_dir``.
+    """
+    counted = customers.groupBy(*METRICS).agg(sf.expr("count(*) AS members"))
+    with materialized(counted, "points", output_dir) as distinct:
+        scaling = scaling or Scaling.fit(distinct)
         yield Points(scaling.apply(distinct), scaling)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
@@ -37,10 +37,15 @@ class SegmentModel:
 
     @classmethod
     def fit(
-        cls, customers: DataFrame, settings: ClusterConfig = DEFAULT_CLUSTERING, *, name_by_rank: bool = True
+        cls,
+        customers: DataFrame,
+        settings: ClusterConfig = DEFAULT_CLUSTERING,
+        *,
+        name_by_rank: bool = True,
+        output_dir: str | None = None,
     ) -> SegmentModel:
         """Scale and cluster dated customers, and name the clusters by their merit or by their number."""
-        with kmeans.points_of(customers) as points:
+        with kmeans.points_of(customers, output_dir=output_dir) as points:
             centres = kmeans.fit(points, settings).centres
         return cls(points.scaling, centres, names_by_rank(centres) if name_by_rank else names_by_number(centres))
 
@@ -65,6 +70,15 @@ class SegmentModel:
         """Save the model in a folder, in place of an earlier one."""
         files.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), ensure_ascii=False, indent=2))
 
+    def refined(
+        self, customers: DataFrame, settings: ClusterConfig = DEFAULT_CLUSTERING, output_dir: str | None = None
+    ) -> SegmentModel:
+        """The model with its centres moved to these dated customers. Scaling, numbers and names stay."""
+        if not self.centres:
+            return self
+        with kmeans.points_of(customers, self.scaling, output_dir) as points:
+            return replace(self, centres=kmeans.refine(points, self.centres, settings).centres)
+
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add each customer's point, and the label, name and coordinates of the nearest centre.
 

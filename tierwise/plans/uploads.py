@@ -33,5 +33,6 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customer_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into a warehouse table, and account for the lines of every file."""
-    with unpacked(read_upload_lines(spark, data_dir)) as uploads, temporary_table_name(spark, "customers") as table:
-        return load_uploads(spark, uploads, table, scratch_folder(spark, "load"), UPLOAD_FIELDS)
+    lines, output_dir = read_upload_lines(spark, data_dir), scratch_folder(spark, "load")
+    with unpacked(lines, output_dir) as uploads, temporary_table_name(spark, "customers") as table:
+        return load_uploads(spark, uploads, table, output_dir, UPLOAD_FIELDS)

@@ -1,24 +1,34 @@
 """Customer extracts in CSV form, as files or as a table of unparsed lines.
 
-Every reader returns *parsed lines*: ``file_name``, the six core columns and ``malformed_line``, which holds
-the unchanged text of a line with the wrong number of fields or with text in a number field, else null.
+Every reader returns *parsed lines*: ``file_name``, the six core columns, ``malformed_line`` and ``reason``. The last
+two are null unless a line has the wrong number of fields (``field_count``) or text in a number field (its name).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as sf
-from pyspark.sql.streaming import DataStreamReader
 
 from tierwise.functions.lookups import first_match
 from tierwise.functions.structs import unpack_once
+from tierwise.sources import files
 from tierwise.sources.schemas import CORE_COLUMNS, CORE_SCHEMA, UPLOAD_FIELDS, column_types, require_core_columns
 from tierwise.sources.uploads import is_data_line, upload_name
 
+# The names of a file's fields, in order.
+Layout = tuple[str, ...]
+
 _NUMBER_FIELDS = ("gender", "age", "pay_num", "pay_times")
 
+# Spark would also take 30d or 0x1p3 for a double, so the amount is read as text and tested.
+_IS_AMOUNT = r"pay_num RLIKE '\\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z'"
+
 _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "true",
@@ -31,13 +41,36 @@ _DIALECT = {
 
 
 def read_files(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """The parsed lines of the CSV files at ``path``. They hold ``fields``, by default those in their header."""
-    return _parse_files(spark.read, path, fields or _header_fields(spark, path))
-
+    """The parsed lines of the CSV files at ``path``, each read by its own header. A missing core column is an error.
 
-def stream_files(reader: DataStreamReader, path: str, fields: Sequence[str] = UPLOAD_FIELDS) -> DataFrame:
-    """The parsed lines of the CSV files that arrive at ``path``. ``reader`` may bound the size of a batch."""
-    return _parse_files(reader, path, fields)
+    Name the ``fields`` if all files are known to hold the same; that saves looking at every header first.
+    """
+    if fields:
+        return _parse_files(spark, [path], fields)
+    paths = map(unquote, spark.read.text(path).inputFiles())
+    layouts = {file: layout for file, layout in read_layouts(spark, list(paths)).items() if layout}
+    for file, layout in layouts.items():
+        require_core_columns(layout, f"the header of {file}")
+    return read_by_layout(spark, layouts)
+
+
+def read_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, Layout]:
+    """What the header of each file says, in any case. Other than core columns are named by their place."""
+    layouts = {}
+    for path, header in zip(paths, files.first_lines(spark, paths)):
+        names = [name.strip(' \t"').lower() for name in next(csv.reader([header], skipinitialspace=True))]
+        is_core = [name in CORE_COLUMNS and name not in names[:place] for place, name in enumerate(names)]
+        layouts[path] = tuple(name if is_core[place] else f"other_{place}" for place, name in enumerate(names))
+    return layouts
+
+
+def read_by_layout(spark: SparkSession, layouts: Mapping[str, Layout]) -> DataFrame:
+    """The parsed lines of files whose layouts hold all core columns, in one scan for each different layout."""
+    patterns = defaultdict(list)
+    for path, layout in layouts.items():
+        patterns[layout].append(files.as_pattern(path))
+    scans = [_parse_files(spark, paths, layout) for layout, paths in (patterns or {CORE_COLUMNS: []}).items()]
+    return reduce(DataFrame.union, scans)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,14 +78,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     They keep their ``line_no``, and ``is_data`` is false for the header and for blank lines.
     """
-    record = sf.from_csv("line", _typed_schema(UPLOAD_FIELDS), _DIALECT)
-    parsed = lines.select("file_name", "line_no", is_data_line().alias("is_data"), unpack_once(record))
-    return parsed.select("file_name", "line_no", "is_data", *CORE_COLUMNS, "malformed_line")
+    record = sf.from_csv("line", _schema(UPLOAD_FIELDS), _DIALECT)
+    parsed = lines.select("file_name", "line_no", "line", is_data_line().alias("is_data"), unpack_once(record))
+    return _checked(parsed, sf.col("line"), UPLOAD_FIELDS, "line_no", "is_data")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, fields: Sequence[str] = UPLOAD_FIELDS) -> Column:
     """The trimmed, unquoted fields of a line as a struct of texts. Only the field count makes it malformed."""
-    return sf.from_csv(line, ", ".join(f"{name} string" for name in (*UPLOAD_FIELDS, "malformed_line")), _DIALECT)
+    return sf.from_csv(line, ", ".join(f"{_quoted(name)} string" for name in (*fields, "malformed_line")), _DIALECT)
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -61,31 +94,13 @@ def records(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines: where each is, its text, and as reason ``field_count`` or its first faulty field."""
-    faults = {
-        "field_count": "texts.malformed_line IS NOT NULL",
-        **{name: f"texts.{name} IS NOT NULL AND {name} IS NULL" for name in _NUMBER_FIELDS},
-    }
-    return (
-        parsed.where("malformed_line IS NOT NULL")
-        .withColumnRenamed("malformed_line", "line")
-        .withColumn("texts", split_fields(sf.col("line")))
-        .withColumn("reason", first_match({reason: sf.expr(test) for reason, test in faults.items()}))
-        .drop("texts", *CORE_COLUMNS)
-    )
-
-
-def _header_fields(spark: SparkSession, path: str) -> list[str]:
-    names = [name.lower() for name in spark.read.options(header=True, **_DIALECT).csv(path).columns]
-    require_core_columns(names, f"the header of {path}")
-    # Folders named like column=value add columns that are not in the files.
-    folder_columns = spark.read.text(path).columns[1:]
-    return names[: len(names) - len(folder_columns)]
-
-
-def _typed_schema(fields: Sequence[str]) -> str:
-    """The core columns in their declared types, any other fields as text, and ``malformed_line``."""
-    types = column_types(CORE_SCHEMA)
+    """The other lines: where each is, its text and the reason."""
+    return parsed.where("malformed_line IS NOT NULL").drop(*CORE_COLUMNS).withColumnRenamed("malformed_line", "line")
+
+
+def _schema(fields: Sequence[str]) -> str:
+    """The integer columns in their declared types, all other fields as text, and ``malformed_line``."""
+    types = column_types(CORE_SCHEMA) | {"pay_num": "string"}
     return ", ".join(f"{_quoted(name)} {types.get(name, 'string')}" for name in (*fields, "malformed_line"))
 
 
@@ -93,9 +108,30 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def _parse_files(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[str]) -> DataFrame:
-    scan = reader.schema(_typed_schema(fields)).options(header=True, **_DIALECT).csv(path)
+def _parse_files(spark: SparkSession, paths: list[str], fields: Sequence[str]) -> DataFrame:
+    """The reader keeps the text only of lines that it rejects. One with just a bad amount is put together again."""
+    scan = spark.read.schema(_schema(fields)).options(header=True, **_DIALECT).csv(paths)
     # The reader checks only the fields that it is asked for, so ask for all, whichever a query uses.
     line = sf.struct(*map(_quoted, fields), "malformed_line")
-    parsed = scan.select(upload_name(scan).alias("file_name"), unpack_once(line))
-    return parsed.select("file_name", *CORE_COLUMNS, "malformed_line")
+    parsed = scan.select(upload_name().alias("file_name"), unpack_once(line))
+    texts = [_as_field(sf.col(_quoted(name)).cast("string")) for name in fields]
+    return _checked(parsed, sf.array_join(sf.array(*texts), ",", ""), fields)
+
+
+def _as_field(text: Column) -> Column:
+    quoted = sf.concat(sf.lit('"'), sf.replace(text, sf.lit('"'), sf.lit('""')), sf.lit('"'))
+    return sf.when(text.rlike('[,"]'), quoted).otherwise(text)
+
+
+def _checked(parsed: DataFrame, line: Column, fields: Sequence[str], *others: str) -> DataFrame:
+    """Test and convert the amount, and name the first fault of each malformed line."""
+    malformed = sf.coalesce("malformed_line", sf.when(~sf.expr(_IS_AMOUNT), line))
+    amount = sf.expr(f"CASE WHEN {_IS_AMOUNT} THEN double(pay_num) END")
+    reason = sf.transform(sf.array(split_fields(sf.col("malformed_line"), fields)), _first_fault)[0]
+    checked = parsed.withColumns({"malformed_line": malformed, "pay_num": amount})
+    return checked.select("file_name", *others, *CORE_COLUMNS, "malformed_line", reason.alias("reason"))
+
+
+def _first_fault(texts: Column) -> Column:
+    unreadable = {name: texts[name].isNotNull() & sf.isnull(name) for name in _NUMBER_FIELDS}
+    return first_match({"field_count": texts["malformed_line"].isNotNull(), **unreadable})

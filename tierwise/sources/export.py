@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as sf
 
 from tierwise.sources import files
-from tierwise.sources.joining import join_files
+from tierwise.sources.joining import joiner_for
+from tierwise.sources.outputs import replacing
 from tierwise.sources.schemas import SEGMENT_COLUMNS, SEGMENTS_SCHEMA
-from tierwise.sources.scratch import temporary_folder
+from tierwise.sources.scratch import staged
 
 # Spaces around an id are part of it.
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,21 +27,21 @@ def export_path(output_dir: str, single_file: bool = True) -> str:
 def write_export(segments: DataFrame, output_dir: str, single_file: bool = True) -> str:
     """Export the 14 result columns with a header, in place of an earlier export, and return its path.
 
-    All tasks format their rows in parallel. For a single file their parts are written to scratch space,
-    joined and renamed, so the output folder never holds a temporary folder or a half-written export.
-    An object store cannot join files: there, keep a large export as a folder with ``single_file=False``.
+    All tasks format their rows in parallel, and the export gets its name only when it is whole. For a single file
+    their parts are joined. An object store cannot do that: there, export a folder with ``single_file=False``.
     """
-    path = export_path(output_dir, single_file)
+    spark, path = segments.sparkSession, export_path(output_dir, single_file)
     if not single_file:
-        _writer(segments).mode("overwrite").csv(path, header=True)
+        with replacing(spark, path) as draft:
+            _writer(segments).mode("overwrite").save(draft, header=True)
         return path
 
-    spark = segments.sparkSession
-    with temporary_folder(spark, "export") as staging:
-        _writer(segments).mode("append").csv(staging)
-        header = f"{staging}/header.csv"
+    join = joiner_for(spark, path)
+    with staged(spark, _writer(segments), output_dir, "export") as staging:
+        header, whole = f"{staging}/header.csv", f"{staging}/whole.csv"
         files.write_text(spark, header, ",".join(SEGMENT_COLUMNS) + "\n")
-        join_files(spark, [header, *files.glob(spark, f"{staging}/part-*")], path)
+        join(spark, [header, *files.glob(spark, f"{files.as_pattern(staging)}/part-*")], whole)
+        files.rename(spark, whole, path)
     return path
 
 
@@ -52,4 +53,4 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def _writer(segments: DataFrame) -> DataFrameWriter:
     rows = segments.select(*SEGMENT_COLUMNS).withColumn("user_id", sf.expr(_ENCODED_ID))
-    return rows.write.options(lineSep="\n", compression="none", **_DIALECT)
+    return rows.write.format("csv").options(lineSep="\n", compression="none", **_DIALECT)

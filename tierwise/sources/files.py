@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_READS_AT_ONCE = 16
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
@@ -40,6 +44,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it exists."""
     system, location = locate(spark, path)
@@ -53,6 +62,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first line that is not blank of each UTF-8 file, compressed or not; empty if there is none."""
+    java, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    to_path, decoding, buffering = _hadoop_fs(spark).Path, java.java.io.InputStreamReader, java.java.io.BufferedReader
+
+    def first_line(path: str) -> str:
+        location = to_path(path)
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        with closing(buffering(decoding(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as reader:
+            return next(filter(str.strip, iter(reader.readLine, None)), "").removeprefix("\ufeff")
+
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Readers see the old content or the new, never a part of it."""
     with closing(create(spark, draft_of(path))) as stream:

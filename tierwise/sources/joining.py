@@ -1,67 +1,49 @@
-"""Making one file out of the parts that many tasks wrote."""
+"""Making one file out of the parts that many tasks wrote, without passing their bytes through one process."""
 
 from __future__ import annotations
 
 import shutil
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
 from tierwise.sources import files
 
-# Up to this many bytes, copying the parts in one stream is quicker than starting a job for it.
-SMALL_FILE_BYTES = 32 * 2**20
+Joiner = Callable[[SparkSession, Sequence[str], str], None]
 
 
-def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
-    """Join files of one scratch folder, which may be used up, into ``target``. It appears in one step.
+def joiner_for(spark: SparkSession, path: str) -> Joiner:
+    """How to join parts, which may be used up, into a new file in their folder on the file system of ``path``.
 
-    HDFS relinks the blocks, so no data moves. On a mounted file system, tasks copy the parts to their places
-    in parallel. An object store allows neither, so there the bytes are copied in one stream.
+    HDFS relinks the blocks, so no data moves. On a mounted file system, tasks copy the parts to their places in
+    parallel; they reach it, or they could not have written the parts. An object store allows neither and is refused.
     """
-    sizes = {part: size for part in parts if (size := files.size(spark, part))}
-    (source_system, first), (system, _) = files.locate(spark, parts[0]), files.locate(spark, target)
-    draft = files.draft_of(target)
-    if system.getUri() == source_system.getUri() and system.hasPathCapability(first, "fs.capability.paths.concat"):
-        _relink(spark, list(sizes), draft)
-    elif system.getUri().getScheme() == source_system.getUri().getScheme() == "file" and _is_large(sizes):
-        _copy_in_tasks(spark, sizes, draft)
-    else:
-        _copy_in_one_stream(spark, list(sizes), draft)
-    files.rename(spark, draft, target)
+    system, location = files.locate(spark, path)
+    if system.hasPathCapability(location, "fs.capability.paths.concat"):
+        return _relink
+    if system.getUri().getScheme() == "file":
+        return _copy_in_tasks
+    raise ValueError(f"the file system of {path} cannot join files; export a folder of parts instead")
 
 
-def _is_large(sizes: Mapping[str, int]) -> bool:
-    return sum(sizes.values()) > SMALL_FILE_BYTES
+def _relink(spark: SparkSession, parts: Sequence[str], whole: str) -> None:
+    files.create(spark, whole).close()
+    system, location = files.locate(spark, whole)
+    system.concat(location, files.path_array(spark, [part for part in parts if files.size(spark, part)]))
 
 
-def _relink(spark: SparkSession, parts: Sequence[str], draft: str) -> None:
-    joined = files.draft_of(parts[0])
-    files.create(spark, joined).close()
-    system, location = files.locate(spark, joined)
-    system.concat(location, files.path_array(spark, parts))
-    files.rename(spark, joined, draft)
-
-
-def _copy_in_tasks(spark: SparkSession, sizes: Mapping[str, int], draft: str) -> None:
+def _copy_in_tasks(spark: SparkSession, parts: Sequence[str], whole: str) -> None:
     """A task that runs again writes the same bytes to the same place."""
-    whole, *parts = (files.qualified(spark, path).removeprefix("file:") for path in (draft, *sizes))
+    offsets = accumulate((files.size(spark, part) for part in parts), initial=0)
+    target, *sources = (files.qualified(spark, path).removeprefix("file:") for path in (whole, *parts))
 
     def copy(placed: tuple[str, int]) -> None:
         part, offset = placed
-        with open(part, "rb") as source, open(whole, "r+b") as output:
+        with open(part, "rb") as source, open(target, "r+b") as output:
             output.seek(offset)
             shutil.copyfileobj(source, output)
 
-    files.create(spark, draft).close()
-    spark.sparkContext.parallelize(list(zip(parts, accumulate(sizes.values(), initial=0))), len(parts)).foreach(copy)
-
-
-def _copy_in_one_stream(spark: SparkSession, parts: Sequence[str], draft: str) -> None:
-    with closing(files.create(spark, draft)) as output:
-        for part in parts:
-            system, location = files.locate(spark, part)
-            with closing(system.open(location)) as source:
-                source.transferTo(output)
+    files.create(spark, whole).close()
+    context = spark.sparkContext
+    context.parallelize(list(zip(sources, offsets)), min(len(parts), context.defaultParallelism)).foreach(copy)

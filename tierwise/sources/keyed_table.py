@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
 from tierwise.sources import files
+from tierwise.sources.buckets import read_for_join, write_bucketed
 from tierwise.sources.literals import literal_table
+from tierwise.sources.outputs import replacing, set_aside
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -19,12 +21,13 @@ _CHANGES = "changes"
 class KeyedTable:
     """One row per key, stored as a snapshot plus one folder of changed rows per later version.
 
-    A folder counts only once it is marked as committed, and writing a version again rewrites just that
+    A folder counts only once it is marked as committed, and writing a version again replaces just that
     folder. So a batch that failed, or ran twice, leaves the same table as one that ran once.
 
     Of a key's rows the one with the greatest ``sequence`` columns wins, then that of the latest version.
     If its ``tombstone`` column is true, the key is removed. After ``compact_after`` versions of changes a
-    new snapshot is written; folders before it are then needed only for reading the past.
+    new snapshot is written. Unless the table is to ``keep_history``, all that is older than the last two
+    snapshots is set aside, so the folders to list stay few. Snapshots can be ``bucketed`` by key.
     """
 
     spark: SparkSession
@@ -34,6 +37,8 @@ class KeyedTable:
     sequence: tuple[str, ...] = ()
     tombstone: str | None = None
     compact_after: int = 20
+    keep_history: bool = False
+    bucketed: bool = False
 
     def last_version(self) -> int | None:
         """The highest committed version; None if nothing has been written."""
@@ -42,6 +47,11 @@ class KeyedTable:
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table from ``version`` on."""
         self._write(version, _SNAPSHOTS, rows)
+        if not self.keep_history:
+            oldest_needed = min(self._live_commits(version - 1), default=(version, _CHANGES))[0]
+            for old_version, kind in self._folders():
+                if old_version < oldest_needed:
+                    set_aside(self.spark, self._folder(old_version, kind))
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Insert, replace or remove the keys in ``changes``, which has one row per key."""
@@ -52,7 +62,7 @@ class KeyedTable:
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``; all of them, or those with the distinct ``keys``.
 
-        As long as Spark finds the keys small enough to broadcast, the table is scanned but not shuffled.
+        A bucketed snapshot is scanned for the keys but never shuffled, however many they are.
         """
         return self._present(self._winners(as_of, keys))
 
@@ -88,23 +98,26 @@ class KeyedTable:
         return rows.where(f"NOT {self.tombstone}").drop(self.tombstone) if self.tombstone else rows
 
     def _stack(self, commits: list[tuple[int, str]], keys: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts = {version: reader.parquet(self._folder(version, kind)) for version, kind in commits}
+        folders = {version: self._folder(version, kind) for version, kind in commits}
+        parts = {version: read_for_join(self.spark, path, self.schema, self.key) for version, path in folders.items()}
         parts = parts or {0: literal_table(self.spark, [], self.schema)}
         rows = reduce(DataFrame.union, [part.withColumn("_version", sf.lit(v)) for v, part in parts.items()])
         return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
 
     def _live_commits(self, as_of: int | None) -> list[tuple[int, str]]:
         """The version and kind of the committed folders, from the newest back to the last snapshot."""
-        folders = [path.split("/") for path in files.glob(self.spark, f"{self.path}/{{{_SNAPSHOTS},{_CHANGES}}}/*")]
         commits = []
-        for version, kind in sorted(((int(version), kind) for *_, kind, version in folders), reverse=True):
+        for version, kind in self._folders():
             if (as_of is None or version <= as_of) and files.exists(self.spark, self._marker(version, kind)):
                 commits.append((version, kind))
                 if kind == _SNAPSHOTS:
                     break
         return commits
 
+    def _folders(self) -> list[tuple[int, str]]:
+        paths = files.glob(self.spark, f"{self.path}/{{{_SNAPSHOTS},{_CHANGES}}}/[0-9]*")
+        return sorted(((int(version), kind) for *_, kind, version in (path.split("/") for path in paths)), reverse=True)
+
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{kind}/{version}"
 
@@ -112,5 +125,9 @@ class KeyedTable:
         return f"{self._folder(version, kind)}/_COMMITTED"
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(version, kind))
+        with replacing(self.spark, self._folder(version, kind)) as draft:
+            if self.bucketed and kind == _SNAPSHOTS:
+                write_bucketed(rows, draft, self.key)
+            else:
+                rows.write.mode("overwrite").parquet(draft)
         files.make_folder(self.spark, self._marker(version, kind))

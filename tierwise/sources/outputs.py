@@ -1,28 +1,56 @@
-"""Publishing a job's tables under fixed names in its output folder."""
+"""Publishing a job's tables under fixed names in its output folder.
+
+A table is written aside and then renamed, so a failed run leaves the last good one in place. The table that it
+replaces is kept in a hidden folder ``.replaced`` beside it. The library neither reads nor empties that folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tierwise.sources import files
+
+REPLACED = ".replaced"
 
 _WRITES_AT_ONCE = 10
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden draft folder to overwrite. If the block succeeds, the draft takes the place of ``path``."""
+    draft = files.draft_of(path)
+    yield draft
+    set_aside(spark, path)
+    files.rename(spark, draft, path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Move a superseded folder, if there is one, into ``.replaced`` beside it, under its name and the time."""
+    if files.exists(spark, path):
+        folder, _, name = path.rpartition("/")
+        files.rename(spark, path, f"{folder}/{REPLACED}/{name}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+
+
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name``, in place of an earlier run's, and return it as stored."""
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.mode("overwrite").parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_all(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Publish independent tables side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(publish), rows, output_dir, name)
-            for name, rows in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """Publish tables side by side, so that small ones leave no cluster idle. If one write fails, none is replaced."""
+    spark = next(iter(tables.values())).sparkSession
+    with ExitStack() as switches, ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        drafts = [switches.enter_context(replacing(spark, f"{output_dir}/{name}")) for name in tables]
+        writers = [inheritable_thread_target(spark)(rows.write.mode("overwrite").parquet) for rows in tables.values()]
+        for write in list(map(pool.submit, writers, drafts)):
+            write.result()
+    return {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name, rows in tables.items()}

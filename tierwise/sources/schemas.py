@@ -5,6 +5,7 @@ from collections.abc import Iterable
 CORE_SCHEMA = "user_id string, gender int, age int, last_pay_time string, pay_num double, pay_times int"
 
 SUBSCRIBERS_SCHEMA = f"{CORE_SCHEMA}, remark string"
+LOADED_SCHEMA = f"file_name string, {CORE_SCHEMA}"
 UPLOAD_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 UPDATES_SCHEMA = f"update_id bigint, {CORE_SCHEMA}, closed boolean, changed_at timestamp_ntz, logged_at timestamp_ntz"
 PAYMENTS_SCHEMA = (
@@ -12,6 +13,7 @@ PAYMENTS_SCHEMA = (
     "logged_at timestamp_ntz"
 )
 RETENTION_LABELS_SCHEMA = "user_id string, checked_on date, churned int"
+CAMPAIGN_CONTACTS_SCHEMA = "contact_id bigint, user_id string, action string, contacted_on date, is_control boolean"
 
 _CUSTOMER = "user_id string, gender int, age int, R int, F double, M double"
 _CLUSTER = "cluster_label int, cluster_cn_label string"
@@ -33,9 +35,13 @@ RESULT_COLUMNS = tuple(column_types(RESULT_SCHEMA))
 SEGMENT_COLUMNS = tuple(column_types(SEGMENTS_SCHEMA))
 
 
+def missing_core_columns(columns: Iterable[str]) -> list[str]:
+    """Those of the six core columns that are not among ``columns``, in any case."""
+    present = {column.lower() for column in columns}
+    return [column for column in CORE_COLUMNS if column not in present]
+
+
 def require_core_columns(columns: Iterable[str], source: str) -> None:
     """Fail, naming what is missing, unless all six core columns are there."""
-    present = {column.lower() for column in columns}
-    missing = [column for column in CORE_COLUMNS if column not in present]
-    if missing:
+    if missing := missing_core_columns(columns):
         raise ValueError(f"{source} lacks the core columns {', '.join(missing)}")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tierwise.session import is_local
 from tierwise.sources import files
@@ -36,6 +36,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def staged(spark: SparkSession, writer: DataFrameWriter, output_dir: str, purpose: str) -> Iterator[str]:
+    """Write a job's intermediate files to a folder in its output folder, which is removed when the block ends.
+
+    The folder's name is fixed. So if the job is killed, the next run writes over what it left.
+    """
+    folder = f"{output_dir}/tierwise_unfinished_{purpose}"
+    try:
+        writer.mode("overwrite").save(folder)
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
 @contextmanager
 def temporary_table_name(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new name for a catalog table, which is taken out of the catalog when the block ends."""
@@ -55,10 +70,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a table that is needed only until the block ends."""
-    with temporary_folder(rows.sparkSession, purpose) as folder:
-        yield _write_and_read(rows, folder)
+def materialized(rows: DataFrame, purpose: str, output_dir: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, until the block ends. Given a job's ``output_dir``, it is :func:`staged` there."""
+    spark = rows.sparkSession
+    if output_dir:
+        with staged(spark, rows.write.format("parquet"), output_dir, purpose) as folder:
+            yield spark.read.schema(rows.schema).parquet(folder)
+    else:
+        with temporary_folder(spark, purpose) as folder:
+            yield _write_and_read(rows, folder)
 
 
 @contextmanager

@@ -35,3 +35,8 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_retention_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the retention desk found when it checked whether customers had left."""
     return spark.read.schema(schemas.RETENTION_LABELS_SCHEMA).parquet(table_path(data_dir, "retention_labels"))
+
+
+def read_campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of whom a campaign contacted or held back. Rows that share a contact_id are copies of each other."""
+    return spark.read.schema(schemas.CAMPAIGN_CONTACTS_SCHEMA).parquet(table_path(data_dir, "campaign_contacts"))

@@ -1,26 +1,23 @@
 """Turning the archive of uploaded lines back into CSV files.
 
-One upload can be a large part of the archive, so it becomes a folder ``upload=<file name>.parts`` of
-evenly sized files that many tasks write at once. Each of these files starts with the header.
+One upload can be a large part of the archive, so it becomes a folder ``upload=<file name>.parts`` of files that
+many tasks write at once. Each of these files starts with the header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as sf
 
 from tierwise.sources.schemas import UPLOAD_FIELDS
-from tierwise.sources.scratch import temporary_folder
+from tierwise.sources.scratch import staged
 
 # The suffix also keeps Spark from reading a name such as "007" as a number, or an empty one as null.
 _FOLDER_SUFFIX = ".parts"
 
-_MIN_PART_LINES = 10_000
-_MAX_PART_LINES = 2_000_000
-
 # Makes the CSV writer put out a single column as it is, under its name as the header.
 _VERBATIM = {
     "header": True,
@@ -40,41 +37,37 @@ def is_data_line() -> Column:
     return sf.expr("line_no > 1 AND btrim(line, ' \t') <> ''")
 
 
-def unpack_uploads(lines: DataFrame, folder: str) -> None:
-    """Add a table of (file_name, line_no, line) to ``folder`` as CSV files.
+def unpack_uploads(lines: DataFrame, folder: str, fields: Sequence[str] = UPLOAD_FIELDS) -> None:
+    """Add a table of (file_name, line_no, line) to ``folder`` as CSV files whose header names the ``fields``.
 
-    A small upload stays one file. A large one is cut so that every core gets several parts.
+    Every task writes the lines that it has read, so there is no shuffle and their order is not kept.
     """
-    lines_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
-    part_lines = min(max(lines_per_core // 8, _MIN_PART_LINES), _MAX_PART_LINES)
-    (
-        lines.selectExpr("*", f"concat(file_name, '{_FOLDER_SUFFIX}') AS upload", f"line_no DIV {part_lines} AS part")
-        .repartition("upload", "part")
-        .sortWithinPartitions("upload", "line_no")
-        .selectExpr("upload", f"if(line_no > 1, line, NULL) AS `{','.join(UPLOAD_FIELDS)}`")
-        .write.mode("append")
-        .partitionBy("upload")
-        .options(maxRecordsPerFile=part_lines, **_VERBATIM)
-        .csv(folder)
-    )
-
-
-@contextmanager
-def unpacked(lines: DataFrame) -> Iterator[str]:
-    """A temporary folder with the uploads as CSV files."""
-    with temporary_folder(lines.sparkSession, "uploads") as folder:
-        unpack_uploads(lines, folder)
-        yield folder
-
-
-def upload_name(scan: DataFrame) -> Column:
+    _line_writer(lines, fields).mode("append").save(folder)
+
+
+def unpacked(lines: DataFrame, output_dir: str) -> AbstractContextManager[str]:
+    """A folder with the uploads as CSV files, for as long as a job in ``output_dir`` needs them."""
+    return staged(lines.sparkSession, _line_writer(lines, UPLOAD_FIELDS), output_dir, "uploads")
+
+
+def upload_name() -> Column:
     """The name of the upload that a scanned row comes from: of its folder if unpacked, else of its file."""
-    if "upload" in scan.columns:
-        return sf.expr(f"left(upload, length(upload) - {len(_FOLDER_SUFFIX)})")
-    return sf.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    value = f"substring({folder}, {len('upload=') + 1}, length({folder}) - {len('upload=' + _FOLDER_SUFFIX)})"
+    name = f"if({folder} LIKE 'upload=%{_FOLDER_SUFFIX}', {_unescaped(value)}, _metadata.file_name)"
+    return sf.expr(_unescaped(name))
 
 
 def list_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every file at ``path``, from the listing alone; an upload in parts repeats."""
-    listing = spark.read.format("binaryFile").load(path)
-    return listing.select(upload_name(listing).alias("file_name"))
+    return spark.read.format("binaryFile").load(path).select(upload_name().alias("file_name"))
+
+
+def _line_writer(lines: DataFrame, fields: Sequence[str]) -> DataFrameWriter:
+    upload, text = f"concat(file_name, '{_FOLDER_SUFFIX}')", "if(line_no > 1, line, NULL)"
+    rows = lines.selectExpr(f"{upload} AS upload", f"{text} AS `{','.join(fields)}`")
+    return rows.write.partitionBy("upload").format("csv").options(**_VERBATIM)
+
+
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as sf
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tierwise.sources import files
+from tierwise.sources.outputs import publish
 from tierwise.sources.schemas import CORE_SCHEMA, column_types, require_core_columns
 
 
@@ -23,9 +24,20 @@ def attach_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def replace_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` the content of an existing table, which keeps its definition, and return the table."""
+    """Make ``rows`` the content of an existing table, which keeps its definition, and return the table.
+
+    A plain Parquet table keeps its old rows if the write fails. Any other kind is overwritten as its format does it.
+    """
     spark = rows.sparkSession
-    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    typed = rows.select(*spark.table(name).columns).to(spark.table(name).schema)
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    is_one_folder = details.keys().isdisjoint(["# Partition Information", "Num Buckets"])
+    if is_one_folder and details.get("Provider", "").lower() == "parquet":
+        folder, _, table_folder = details["Location"].rstrip("/").rpartition("/")
+        publish(typed, folder, table_folder)
+        spark.catalog.refreshTable(name)
+    else:
+        typed.write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
