@@ -1,5 +1,6 @@
 """The streaming jobs under disorder: shuffled deliveries, copies across batches, and batches that run twice."""
 
+import os
 from datetime import date
 from math import dist
 from pathlib import Path
@@ -10,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import frame, payment, record, update, write_csv
 from tests.comparison import assert_matches_sql, run_sql
+from tierwise.config import DEFAULT_RULES
 from tierwise.labels import CLUSTER_NAMES_BY_NUMBER, HIGH_VALUE, ORDINARY_VALUE
 from tierwise.operators.scaling import Scaling
 from tierwise.operators.segments import STORED_CENTRES, SegmentModel
 from tierwise.plans import inputs, streams, streams_sql
-from tierwise.plans.inputs import FEED_RULES
-from tierwise.sources import customer_csv, tables
+from tierwise.sources import tables
 from tierwise.sources.literals import literal_table
 from tierwise.streaming import (
     cluster_assignment,
@@ -24,11 +25,13 @@ from tierwise.streaming import (
     lapse_alerts,
     level_counts,
     payment_totals,
+    upload_loading,
     upload_quality,
     upload_scoring,
 )
-from tierwise.streaming.deliveries import first_deliveries
-from tierwise.streaming.runner import await_all, for_each_batch, replay
+from tierwise.streaming.runner import await_all, for_each_batch, replay, watch
+
+FEED_RULES = inputs.feed_rules()
 
 
 def forget_last_commits(output_dir):
@@ -96,9 +99,9 @@ def test_arriving_files_insert_replace_and_remove_customers(spark, tmp_path, out
     for number, (lines, expected) in enumerate(arrivals):
         write_csv(tmp_path / "inbox" / f"{number}.csv", *lines)
         forget_last_commits(out)
-        await_all(upload_scoring.start(customer_csv.stream_files(spark.readStream, str(tmp_path / "inbox")), out))
+        await_all(upload_scoring.start(spark, str(tmp_path / "inbox"), out))
         assert dict(upload_scoring.read(spark, out).select("user_id", "R").collect()) == expected
-    assert spark.read.parquet(f"{out}/malformed_lines").collect() == [("0.csv", "broken", "field_count")]
+    assert spark.read.parquet(f"{out}/malformed_lines").drop("batch").collect() == [("0.csv", "broken", "field_count")]
 
 
 def test_level_counts_are_published_after_every_batch(spark, tmp_path, out):
@@ -168,12 +171,48 @@ def test_learned_centres_fit_the_updates_better_and_keep_their_meaning(spark, sa
     assert [row.drift for row in rows] == [min(dist(centre, old) for old in STORED_CENTRES) for centre in learned]
 
 
-def test_only_batches_with_overlapping_serial_numbers_are_read(spark, out):
-    first_deliveries(spark.range(0, 10), 0, "id", out)
-    first_deliveries(spark.range(10, 20), 1, "id", out)
-    for part in Path(out).glob("batch=0_*/*.parquet"):
-        part.write_text("damaged on purpose: reading this file would fail")
-    assert sorted(row.id for row in first_deliveries(spark.range(18, 22), 2, "id", out).collect()) == [20, 21]
+def test_an_old_copy_touches_no_stored_total(spark, tmp_path, out):
+    inbox, first = str(tmp_path / "inbox"), [payment(number, f"u{number}", "2016-07-01") for number in range(200)]
+    for rows in (first, [first[0], payment(200, "u1", "2016-07-02")]):
+        delivery = frame(spark, "payments", rows)
+        delivery.write.mode("append").parquet(inbox)
+        (query,) = payment_totals.start(watch(spark).schema(delivery.schema).parquet(inbox), out)
+        query.awaitTermination()
+    assert [operator["numRowsUpdated"] for operator in query.lastProgress["stateOperators"]] == [1, 1]
+    assert spark.read.parquet(f"{out}/payment_totals/changes/1").select("user_id", "pay_times").collect() == [("u1", 2)]
+
+
+def test_files_are_loaded_by_their_own_headers_however_old(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    write_csv(inbox / "six[1].csv", "a,1,20,2016/7/1,80,2", header="user_id,gender,age,last_pay_time,pay_num,pay_times")
+    write_csv(inbox / "no age.csv", "x,1,2016/7/1,80,2", header="user_id,gender,last_pay_time,pay_num,pay_times")
+    await_all(upload_scoring.start(spark, str(inbox), out))
+    write_csv(inbox / "old.csv", "2,80,2016/7/1,20,1,b", header="pay_times,pay_num,last_pay_time,age,gender,user_id")
+    os.utime(inbox / "old.csv", (0, 0))
+    await_all(upload_scoring.start(spark, str(inbox), out))
+    assert sorted(upload_scoring.read(spark, out).select("user_id", "F", "M").collect()) == [("a", 1, 40), ("b", 1, 40)]
+    assert sorted(upload_loading.read(spark, out).collect()) == [
+        ("no age.csv", "age", 0, 0, 0, 0),
+        ("old.csv", None, 1, 1, 80, 2),
+        ("six[1].csv", None, 1, 1, 80, 2),
+    ]
+
+
+@pytest.mark.parametrize("job", ["levels", "totals", "scores"])
+def test_a_resume_under_another_end_date_is_refused(spark, tmp_path, out, job):
+    def arriving(table):
+        return watch(spark).schema(frame(spark, table, []).schema).parquet(inbox)
+
+    (tmp_path / "inbox").mkdir()
+    inbox, records = str(tmp_path / "inbox"), frame(spark, "subscribers", [record()])
+    start = {
+        "levels": lambda rules: level_counts.start(arriving("subscriber_updates"), records, out, rules),
+        "totals": lambda rules: payment_totals.start(arriving("payments"), out, rules),
+        "scores": lambda rules: upload_scoring.start(spark, inbox, out, rules),
+    }[job]
+    await_all(start(DEFAULT_RULES))
+    with pytest.raises(ValueError, match="built under other settings"):
+        start(FEED_RULES)
 
 
 def test_one_failed_query_stops_the_others_and_raises(spark, out):

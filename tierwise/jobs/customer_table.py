@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
@@ -17,17 +19,20 @@ _CUSTOMERS_SCHEMA = f"{CORE_SCHEMA}, update_id bigint, changed_at timestamp_ntz,
 _BOOKMARK_FILE = "merged_until.txt"
 
 
-def customer_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def customer_table(spark: SparkSession, output_dir: str, bucketed: bool = False) -> KeyedTable:
     """The table ``customers``: core columns, and the ``update_id`` and ``changed_at`` of the winning update.
 
     Closed accounts stay on file as tombstones, so that an older update which arrives late cannot revive them.
     """
-    return KeyedTable(spark, f"{output_dir}/customers", _CUSTOMERS_SCHEMA, "user_id", PRECEDENCE, "closed")
+    path = f"{output_dir}/customers"
+    return KeyedTable(spark, path, _CUSTOMERS_SCHEMA, "user_id", PRECEDENCE, "closed", bucketed=bucketed)
 
 
-def start_customer_table(records: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES) -> KeyedTable:
+def start_customer_table(
+    records: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, *, bucketed: bool = False
+) -> KeyedTable:
     """The customer table, filled with the clean ones of the raw ``records`` if it is still empty."""
-    table = customer_table(records.sparkSession, output_dir)
+    table = customer_table(records.sparkSession, output_dir, bucketed)
     if table.last_version() is None:
         never_updated = ("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS closed")
         table.replace(0, cleaning.clean_customers(records, rules).selectExpr(*CORE_COLUMNS, *never_updated))
@@ -57,7 +62,7 @@ def merge_feed(
 
 def result_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table ``scores``. Its versions are end dates, written like 20160720."""
-    return KeyedTable(spark, f"{output_dir}/scores", RESULT_SCHEMA, "user_id")
+    return KeyedTable(spark, f"{output_dir}/scores", RESULT_SCHEMA, "user_id", keep_history=True)
 
 
 def store_scores(customers: DataFrame, output_dir: str, rules: RfmConfig) -> DataFrame:
@@ -78,5 +83,21 @@ def refresh_scores(customers: DataFrame, output_dir: str, rules: RfmConfig) -> D
     return publish(level_changes(old, new), output_dir, f"level_changes/end_date={rules.end_date}")
 
 
+def refresh(
+    records: DataFrame, updates: DataFrame, output_dir: str, extract_date: date, rules: RfmConfig, *, batches: int = 1
+) -> DataFrame:
+    """Merge the new updates, move the scores to the end date of the rules, and return the level changes.
+
+    The first run starts from the raw ``records``, and compares with their scores on ``extract_date``.
+    """
+    table = start_customer_table(records, output_dir, rules)
+    if result_table(records.sparkSession, output_dir).last_version() is None:
+        if extract_date >= rules.end_date:
+            raise ValueError(f"the end date {rules.end_date} must lie after the extract's date {extract_date}")
+        store_scores(table.read(), output_dir, rules.extended_to(extract_date))
+    merge_feed(table, updates, rules, batches=batches)
+    return refresh_scores(table.read(), output_dir, rules)
+
+
 def _version(rules: RfmConfig) -> int:
     return int(f"{rules.end_date:%Y%m%d}")

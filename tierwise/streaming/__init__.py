@@ -4,5 +4,6 @@ Each job is a module with ``start``, which returns its running queries, and ``re
 result. Checkpoints lie in the job's output folder, so starting it again on that folder resumes it. With
 ``every``, such as ``"1 minute"``, a job keeps running; without, it stops once it has caught up.
 
-No job drops a row for being late: results depend only on what has arrived, not on when.
+No job drops a row for being late: results depend only on what has arrived, not on when. What a job has stored
+follows from its rules, so it refuses to resume under others.
 """

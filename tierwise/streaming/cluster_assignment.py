@@ -8,11 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators.segments import SegmentModel
 from tierwise.operators.updates import update_metrics
-from tierwise.sources import files
-from tierwise.sources.literals import literal_table
 from tierwise.sources.schemas import column_types
-from tierwise.streaming.deliveries import first_deliveries
-from tierwise.streaming.runner import for_each_batch
+from tierwise.streaming.runner import launch, pinned_checkpoint
 
 _SCHEMA = "update_id bigint, user_id string, R int, F double, M double, cluster_label int, cluster_cn_label string"
 _TABLE = "labelled_updates"
@@ -27,16 +24,13 @@ def start(
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append every clean update to the table ``labelled_updates``, once however often it is delivered."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        first_deliveries(batch, batch_id, "update_id", f"{output_dir}/{_TABLE}")
-
-    labelled = model.assign(update_metrics(updates, rules)).select(*column_types(_SCHEMA))
-    return [for_each_batch(labelled, append, f"{output_dir}/checkpoints/{_TABLE}", every)]
+    spark = updates.sparkSession
+    labelled = model.assign(update_metrics(updates, rules).dropDuplicates(["update_id"]))
+    writer = labelled.select(*column_types(_SCHEMA)).writeStream.format("parquet")
+    checkpoint = pinned_checkpoint(spark, output_dir, _TABLE, rules, model)
+    return [launch(writer.option("path", f"{output_dir}/{_TABLE}"), spark, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """The metrics and the cluster of every update so far."""
-    if not files.exists(spark, f"{output_dir}/{_TABLE}"):
-        return literal_table(spark, [], _SCHEMA)
-    return spark.read.schema(_SCHEMA).parquet(f"{output_dir}/{_TABLE}").drop("batch")
+    return spark.read.schema(_SCHEMA).parquet(f"{output_dir}/{_TABLE}")

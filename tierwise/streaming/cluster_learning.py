@@ -18,8 +18,7 @@ from tierwise.operators.segments import SegmentModel
 from tierwise.operators.updates import update_metrics
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.literals import literal_table
-from tierwise.streaming.deliveries import first_deliveries
-from tierwise.streaming.runner import for_each_batch
+from tierwise.streaming.runner import for_each_batch, pinned_checkpoint
 
 _SCHEMA = (
     "cluster_label int, cluster_cn_label string, centre_r double, centre_f double, centre_m double, "
@@ -62,6 +61,7 @@ def start(
     ``half_life_days`` after the day of its change, so a late one counts for less. The scaling stays fixed.
     """
     spark = updates.sparkSession
+    checkpoint = pinned_checkpoint(spark, output_dir, "centres", rules, model, half_life_days)
     table = _table(spark, output_dir)
     if table.last_version() is None:
         sizes = dict(model.assign(customers).groupBy("cluster_label").count().collect())
@@ -72,10 +72,9 @@ def start(
         table.replace(0, literal_table(spark, centres, _SCHEMA).coalesce(1))
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        points = model.scaling.apply(first_deliveries(batch, batch_id, "update_id", f"{output_dir}/learned_updates"))
         old = sorted(_Centre(*row) for row in table.read(batch_id).collect())
         days = sorted(
-            with_nearest(points, [as_sql(centre.point) for centre in old])
+            with_nearest(model.scaling.apply(batch), [as_sql(centre.point) for centre in old])
             .groupBy("cluster_label", "changed_on")
             .agg(sf.count("*").alias("records"), sf.array(*map(sf.avg, COORDINATES)).alias("mean"))
             .collect()
@@ -84,7 +83,7 @@ def start(
         new = [_moved(centre, origin, days, today, half_life_days) for centre, origin in zip(old, model.centres)]
         table.replace(batch_id + 1, literal_table(spark, new, _SCHEMA).coalesce(1))
 
-    return [for_each_batch(update_metrics(updates, rules), learn, f"{output_dir}/checkpoints/centres", every)]
+    return [for_each_batch(update_metrics(updates, rules).dropDuplicates(["update_id"]), learn, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

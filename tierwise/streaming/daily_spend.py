@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.labels import UNKNOWN
+from tierwise.functions.lookups import name_of
+from tierwise.labels import UNKNOWN, VALUE_LEVELS
 from tierwise.operators import ledger
+from tierwise.sources import files
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.outputs import publish
-from tierwise.streaming.deliveries import first_deliveries
-from tierwise.streaming.runner import for_each_batch
+from tierwise.sources.scratch import cached
+from tierwise.streaming.runner import for_each_batch, pinned_checkpoint, watch
 
 _TOTALS = {
     "n_payments": "count_if(NOT late)",
@@ -20,7 +22,7 @@ _TOTALS = {
     "late_cents": "sum(if(late, cents, 0))",
 }
 _CELL = "cell struct<pay_date: date, customer_value_level: string>"
-_LEVELS_SCHEMA = "user_id string, customer_value_level string"
+_LEVEL_NAMES = dict(enumerate((UNKNOWN, *VALUE_LEVELS)))
 
 
 def start(
@@ -34,49 +36,53 @@ def start(
     """Keep the table ``daily_spend`` current, and collect in ``late_payments`` those logged after ``settle_hours``.
 
     The first start stores the levels of the ``scored`` customers in ``payer_levels``, so that they are worked
-    out once and stay the same across restarts. Every payment that was counted is kept in ``daily_payments``.
+    out once and stay the same across restarts.
     """
     spark = payments.sparkSession
+    checkpoint = pinned_checkpoint(spark, output_dir, "daily_spend", settle_hours)
     totals = _table(spark, output_dir)
-    levels = KeyedTable(spark, f"{output_dir}/payer_levels", _LEVELS_SCHEMA, "user_id")
-    if levels.last_version() is None:
-        levels.replace(0, scored.select("user_id", "customer_value_level"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/daily_payments")
-        counted = counted.withColumn("late", ledger.is_late(settle_hours))
-        late = counted.where("late").selectExpr("* EXCEPT (late, cents)", "cents / 100 AS amount")
-        publish(late, output_dir, f"late_payments/batch={batch_id}")
-        parts = _by_cell(counted, levels.read()).unionByName(totals.read(batch_id - 1))
-        totals.replace(batch_id, parts.groupBy("cell").agg(*[sf.sum(name).alias(name) for name in _TOTALS]))
+        with cached(batch):
+            levels = batch.where("level IS NOT NULL").select("user_id", "level")
+            counted = batch.where("level IS NULL").drop("level").withColumn("late", ledger.is_late(settle_hours))
+            late = counted.where("late").selectExpr("* EXCEPT (late, cents)", "cents / 100 AS amount")
+            publish(late, output_dir, f"late_payments/batch={batch_id}")
+            parts = _by_cell(counted, levels).unionByName(totals.read(batch_id - 1))
+            totals.replace(batch_id, parts.groupBy("cell").agg(*[sf.sum(name).alias(name) for name in _TOTALS]))
 
-    stream = ledger.valid_payments(payments).select("payment_id", "user_id", "paid_at", "logged_at", "cents")
-    return [for_each_batch(stream, add, f"{output_dir}/checkpoints/daily_spend", every)]
+    valid = ledger.valid_payments(payments).select("payment_id", "user_id", "paid_at", "logged_at", "cents")
+    payers = _with_levels(valid.select("user_id"), scored, output_dir)
+    stream = valid.dropDuplicates(["payment_id"]).unionByName(payers, allowMissingColumns=True)
+    return [for_each_batch(stream, add, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Number and sum of the punctual and of the late payments so far, per pay day and level."""
-    totals = _table(spark, output_dir).read().where("n_payments + n_late > 0")
+    totals = _table(spark, output_dir).read()
     return totals.selectExpr("cell.*", "n_payments", "cents / 100 AS spend", "n_late", "late_cents / 100 AS late_spend")
 
 
-def _by_cell(payments: DataFrame, levels: DataFrame) -> DataFrame:
-    """What a batch adds to each cell: everything is booked as unknown, and then moved for the payers on file.
+def _with_levels(payers: DataFrame, scored: DataFrame, output_dir: str) -> DataFrame:
+    """A stream of each batch's distinct payers with the number of their ``level``.
 
-    That makes the join an inner one, so a small batch is broadcast and the levels are not shuffled. A busy
-    account joins once a day rather than once per payment.
+    All levels enter the state store with the first batch. From then on a batch looks up just its own payers, where a
+    join with the table would read every customer.
     """
+    spark = payers.sparkSession
+    if not files.exists(spark, f"{output_dir}/payer_levels"):
+        level = sf.array_position(sf.lit(list(VALUE_LEVELS)), sf.col("customer_value_level")).cast("int")
+        publish(scored.select("user_id", level.alias("level")), output_dir, "payer_levels")
+    on_file = watch(spark, batch_files=None).schema("user_id string, level int").parquet(f"{output_dir}/payer_levels")
+    return on_file.union(payers.selectExpr("user_id", "0")).groupBy("user_id").agg(sf.max("level").alias("level"))
+
+
+def _by_cell(payments: DataFrame, levels: DataFrame) -> DataFrame:
+    """What a batch adds to each cell. A busy account joins once a day rather than once per payment."""
     totals = [sf.expr(f"{total} AS {name}") for name, total in _TOTALS.items()]
-    dated = payments.withColumn("pay_date", sf.expr("date(paid_at)"))
-    booked = dated.groupBy("pay_date").agg(*totals).selectExpr("*", f"'{UNKNOWN}' AS level", "1 AS sign")
-    moved = (
-        dated.groupBy("user_id", "pay_date")
-        .agg(*totals)
-        .join(levels, "user_id")
-        .selectExpr("pay_date", *_TOTALS, f"stack(2, '{UNKNOWN}', -1, customer_value_level, 1) AS (level, sign)")
-    )
-    cell = "struct(pay_date, level AS customer_value_level) AS cell"
-    return booked.union(moved).selectExpr(cell, *[f"sign * {name} AS {name}" for name in _TOTALS])
+    daily = payments.groupBy("user_id", sf.expr("date(paid_at) AS pay_date")).agg(*totals)
+    cell = sf.struct("pay_date", name_of(sf.col("level"), _LEVEL_NAMES).alias("customer_value_level"))
+    return daily.join(levels, "user_id").select(cell.alias("cell"), *_TOTALS)
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -14,7 +14,7 @@ from tierwise.operators import cleaning, scoring
 from tierwise.operators.updates import latest_updates
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.literals import literal_table
-from tierwise.streaming.runner import for_each_batch
+from tierwise.streaming.runner import for_each_batch, pinned_checkpoint
 
 _TOTALS = ("users", "repeat_users", "m_cents")
 _SCHEMA = "customer_value_level string, users bigint, repeat_users bigint, m_cents bigint"
@@ -31,10 +31,12 @@ def start(
     """Merge the updates into the table ``customers`` and publish ``level_counts`` after every batch.
 
     The first start fills both from the raw ``records``. After that only the customers in a batch are scored:
-    what they counted for before is taken off the totals, and what they count for now is added.
+    what they counted for before is taken off the totals, and what they count for now is added. The customers
+    are bucketed, so finding a batch's earlier records shuffles only the batch and the recent changes.
     """
     spark = updates.sparkSession
-    customers, totals = start_customer_table(records, output_dir, rules), _table(spark, output_dir)
+    checkpoint = pinned_checkpoint(spark, output_dir, "level_counts", rules)
+    customers, totals = start_customer_table(records, output_dir, rules, bucketed=True), _table(spark, output_dir)
     if totals.last_version() is None:
         zeros = literal_table(spark, [(level, 0, 0, 0) for level in VALUE_LEVELS], _SCHEMA)
         totals.replace(0, _add(zeros, customers.read(0).selectExpr("*", "1 AS sign"), rules))
@@ -44,7 +46,7 @@ def start(
         customers.merge(version, latest_updates(batch, rules))
         totals.replace(version, _add(totals.read(version - 1), customers.difference(version), rules))
 
-    return [for_each_batch(updates, apply, f"{output_dir}/checkpoints/level_counts", every)]
+    return [for_each_batch(updates, apply, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

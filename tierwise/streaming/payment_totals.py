@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import cleaning, ledger, scoring
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.sources.scratch import materialized
-from tierwise.streaming.deliveries import first_deliveries
-from tierwise.streaming.runner import for_each_batch
+from tierwise.streaming.runner import keep_current, pinned_checkpoint
 
 _SCHEMA = "user_id string, pay_times bigint, cents bigint, last_paid_at timestamp_ntz, customer_value_level string"
 
@@ -21,20 +19,15 @@ def start(
 ) -> list[StreamingQuery]:
     """Keep the table ``payment_totals`` current for the period of the rules. Outliers get totals but no level.
 
-    A batch's new payments are kept in ``counted_payments`` and added to the stored totals of their payers.
+    The ids seen and the running totals are in Spark's state store, so a batch touches only its own payments and payers.
     """
-    table = _table(payments.sparkSession, output_dir)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counted = first_deliveries(batch, batch_id, "payment_id", f"{output_dir}/counted_payments")
-        singles = counted.selectExpr("user_id", "1L AS pay_times", "cents", "paid_at AS last_paid_at")
-        with materialized(_add_up(singles), "increments") as increments:
-            earlier = table.read(batch_id - 1, keys=increments).select(*increments.columns)
-            table.merge(batch_id, _with_level(_add_up(increments.union(earlier)), rules))
-
+    spark = payments.sparkSession
     valid = ledger.valid_payments(payments, rules.start_date, rules.end_date)
-    stream = valid.select("payment_id", "user_id", "paid_at", "cents")
-    return [for_each_batch(stream, add, f"{output_dir}/checkpoints/payment_totals", every)]
+    counted = valid.select("payment_id", "user_id", "paid_at", "cents").dropDuplicates(["payment_id"])
+    sums = ("count(*) AS pay_times", "sum(cents) AS cents", "max(paid_at) AS last_paid_at")
+    totals = _with_level(counted.groupBy("user_id").agg(*map(sf.expr, sums)), rules)
+    checkpoint = pinned_checkpoint(spark, output_dir, "payment_totals", rules)
+    return [keep_current(_table(spark, output_dir), totals, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -43,11 +36,6 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return totals.selectExpr("user_id", "pay_times", "cents / 100 AS pay_num", "last_paid_at", "customer_value_level")
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    sums = ("sum(pay_times) AS pay_times", "sum(cents) AS cents", "max(last_paid_at) AS last_paid_at")
-    return totals.groupBy("user_id").agg(*map(sf.expr, sums))
-
-
 def _with_level(totals: DataFrame, rules: RfmConfig) -> DataFrame:
     scored = scoring.score(totals.selectExpr("*", "cents / 100 AS pay_num", "date(last_paid_at) AS pay_date"), rules)
     level = sf.when(cleaning.within_limits(rules), sf.col("customer_value_level"))

@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tierwise.session import is_local, session_defaults
+from tierwise.sources import files
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.scratch import temporary_folder
 
-# State grows with the customers, so it belongs on the executors' disks, with its changes in the checkpoint.
+BATCH_FILES = 10_000
+
+# Spark skips a file whose time stamp lies this far behind the newest, by default a week. This is 27,000 years.
+_ANY_AGE = "10000000d"
+
+# State grows with the data, so it belongs on the executors' disks, with its changes in the checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +27,26 @@ _STATE_ON_DISK = {
 }
 
 
+def watch(spark: SparkSession, batch_files: int | None = BATCH_FILES) -> DataStreamReader:
+    """A reader of all files that arrive in a folder or below it, however old, at most ``batch_files`` in a batch."""
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
+
+
+def pinned_checkpoint(spark: SparkSession, output_dir: str, job: str, *settings: object) -> str:
+    """The checkpoint folder of a job. Its first start records the ``settings``; any others then are an error."""
+    checkpoint, wanted = f"{output_dir}/checkpoints/{job}", "\n".join(map(repr, settings))
+    record = f"{checkpoint}.settings"
+    if not files.exists(spark, record):
+        files.write_text(spark, record, wanted)
+    elif (recorded := files.read_text(spark, record)) != wanted:
+        raise ValueError(
+            f"{output_dir} was built under other settings. Resume with those, or rebuild in a new folder.\n"
+            f"Built under: {recorded}\nAsked for:   {wanted}"
+        )
+    return checkpoint
+
+
 def launch(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a query. It runs a batch ``every`` so often, or stops once it has caught up.
 
@@ -64,4 +90,4 @@ def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame], Iterabl
     with temporary_folder(spark, "inbox") as inbox:
         for delivery in deliveries:
             delivery.write.mode("append").parquet(inbox)
-            await_all(start(spark.readStream.schema(delivery.schema).parquet(inbox)))
+            await_all(start(watch(spark).schema(delivery.schema).parquet(inbox)))

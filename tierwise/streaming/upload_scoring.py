@@ -7,30 +7,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import cleaning, scoring
-from tierwise.sources import customer_csv
 from tierwise.sources.keyed_table import KeyedTable
 from tierwise.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA
-from tierwise.streaming.runner import keep_current, launch
+from tierwise.streaming import upload_loading
+from tierwise.streaming.runner import BATCH_FILES, await_all, keep_current, pinned_checkpoint
 
 
 def start(
-    parsed: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, *, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    rules: RfmConfig = DEFAULT_RULES,
+    *,
+    batch_files: int = BATCH_FILES,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the table ``scores`` at each customer's latest record so far, and collect ``malformed_lines``.
+    """Load the files as ``upload_loading`` does, and keep the table ``scores`` at each customer's latest record.
 
-    ``parsed`` comes from ``customer_csv.stream_files``. The state holds every customer's preferred record,
-    also an outlier or undated one. Such a record removes the customer from the table, and keeps weaker
-    records from bringing them back.
+    The state holds every customer's preferred record, also an outlier or undated one. Such a record removes the
+    customer from the table, and keeps weaker records from bringing them back. Without ``every``, loading catches up
+    before scoring starts.
     """
-    spark = parsed.sparkSession
-    scored = scoring.score(cleaning.latest_records(customer_csv.records(parsed), rules), rules)
+    checkpoint = pinned_checkpoint(spark, output_dir, "scores", rules)
+    loading = upload_loading.start(spark, inbox, output_dir, batch_files=batch_files, every=every)
+    if not every:
+        await_all(loading)
+    records = upload_loading.stream_records(spark, output_dir, batch_files)
+    scored = scoring.score(cleaning.latest_records(records, rules), rules)
     is_kept = (cleaning.within_limits(rules) & scoring.is_reportable()).eqNullSafe(True)
     changes = scored.select(*RESULT_COLUMNS, (~is_kept).alias("removed"))
-    malformed = customer_csv.malformed_lines(parsed).writeStream.option("path", f"{output_dir}/malformed_lines")
-    return [
-        keep_current(_table(spark, output_dir), changes, f"{output_dir}/checkpoints/scores", every),
-        launch(malformed.format("parquet"), spark, f"{output_dir}/checkpoints/malformed_lines", every),
-    ]
+    return [*loading, keep_current(_table(spark, output_dir), changes, checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
