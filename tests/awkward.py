@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from math import inf, nan
 from random import Random
 
-from tests.builders import HEADER, payment, update, upload
+from tests.builders import HEADER, contact, payment, update, upload
 
 _PLAIN_IDS = [f"u{number}" for number in range(90)] + ["U1", "007", "7", "客户", "😀", "�", "#7", "null", "a,b"]
 _ODD_IDS = [None, "", " ", " u1", "u1 ", 'say "hi"', "back\\slash", "two\nlines", "cr\r", "%0A", "\t"]
@@ -45,6 +45,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     for rows in tables.values():
         random.shuffle(rows)
+    tables["campaign_contacts"] = [_contact(random, number) for number in range(300)] * 2
     return tables
 
 
@@ -85,6 +86,12 @@ def _label(random: Random) -> dict:
     return dict(user_id=_user(random) or "", checked_on=checked_on, churned=_mostly(random, [0, 1], [None, 2]))
 
 
+def _contact(random: Random, number: int) -> dict:
+    day = _mostly(random, ["2016-06-21", "2016-06-27", "2016-06-28", "2016-07-01"], [None, "2016-07-02", "2016-09-02"])
+    action = _mostly(random, ["newsletter", "win_back_offer"], [None, "", "NEWSLETTER", "it's new"])
+    return contact(number, _user(random), day, _mostly(random, [True, False], [None]), action)
+
+
 def _line(random: Random) -> str:
     fields = _record(random) | dict(user_id=_user(random, [None]), remark=random.choice([None, "a, b"]))
     fields["pay_num"] = _mostly(random, _AMOUNTS, _ODD_AMOUNTS[:6])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -23,6 +23,9 @@ _COLUMNS = {
         payment_id=_SERIAL, user_id=_TEXT, paid_at=_TIME, amount=pa.decimal128(12, 2), channel=_TEXT, logged_at=_TIME
     ),
     "retention_labels": dict(user_id=_TEXT, checked_on=pa.date32(), churned=_INT),
+    "campaign_contacts": dict(
+        contact_id=_SERIAL, user_id=_TEXT, action=_TEXT, contacted_on=pa.date32(), is_control=pa.bool_()
+    ),
 }
 
 
@@ -41,6 +44,11 @@ def payment(payment_id, user_id, paid_at, amount="50", logged_at=None) -> dict:
     return dict(payment_id=payment_id, user_id=user_id, amount=amount and Decimal(amount), channel="app", **times)
 
 
+def contact(contact_id, user_id, contacted_on, is_control=False, action="newsletter") -> dict:
+    day = contacted_on and date.fromisoformat(contacted_on)
+    return dict(contact_id=contact_id, user_id=user_id, action=action, contacted_on=day, is_control=is_control)
+
+
 def upload(file_name: str, *lines: str, header: str = HEADER) -> list[dict]:
     return [dict(file_name=file_name, line_no=number, line=line) for number, line in enumerate([header, *lines], 1)]
 

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("subscribers", "subscriber_csv", "subscriber_updates", "payments", "retention_labels")
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -25,9 +23,8 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.execute(sql).fetchall()
 
 

@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
-from tierwise.operators import churn, churn_model, trends
+from tierwise.operators import churn, churn_model, experiments, trends
 from tierwise.operators.regression import LogisticModel
 from tierwise.operators.scoring import METRICS
 from tierwise.sources.outputs import publish, publish_all
 from tierwise.sources.scratch import materialized
 
+# Customers contacted from this day on are held out, so the model is tested on later contacts than it learns from.
+TEST_CONTACTS_FROM = date(2016, 6, 28)
+
 
 def publish_churn_warnings(scored: DataFrame, output_dir: str) -> DataFrame:
     """Publish and return everyone's rule-based ``churn_risks``, and publish the high ones as ``churn_warnings``."""
@@ -42,3 +45,32 @@ def publish_churn_scores(
         churn_model.train(customers).save(spark, model_dir)
         scores = churn_model.with_probability(customers, LogisticModel.load(spark, model_dir))
         return publish(scores.select("user_id", "role", "churn_probability"), output_dir, "churn_scores")
+
+
+def publish_audience(
+    scored: DataFrame, contacts: DataFrame, output_dir: str, rules: RfmConfig = DEFAULT_RULES, **draw: float
+) -> DataFrame:
+    """Publish the next campaign's ``contact_list`` and ``control_group``, and return both as one table.
+
+    ``draw`` may give the control share and the seed of ``experiments.draw_audience``.
+    """
+    audience = experiments.draw_audience(scored, contacts, rules, **draw)
+    lists = {"contact_list": audience.where("NOT is_control"), "control_group": audience.where("is_control")}
+    return DataFrame.union(*publish_all(lists, output_dir).values())
+
+
+def publish_uplift_scores(
+    participants: DataFrame, customers: DataFrame, output_dir: str, test_from: date = TEST_CONTACTS_FROM
+) -> DataFrame:
+    """Train on a campaign's earlier participants and save the ``uplift_model``; publish and return ``uplift_scores``.
+
+    The clean ``customers`` supply age and gender.
+    """
+    spark, model_dir = participants.sparkSession, f"{output_dir}/uplift_model"
+    joined = participants.join(customers.select("user_id", "age", "gender"), "user_id", "left")
+    with_role = joined.selectExpr("*", f"if(contacted_on < DATE '{test_from}', 'train', 'test') AS role")
+    with materialized(with_role, "participants") as examples:
+        experiments.UpliftModel.fit(examples.where("role = 'train'")).save(spark, model_dir)
+        uplift = experiments.UpliftModel.load(spark, model_dir).prediction().alias("predicted_uplift")
+        scores = examples.select("user_id", "action", "is_control", "role", "responded", uplift)
+        return publish(scores, output_dir, "uplift_scores")

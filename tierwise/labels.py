@@ -22,3 +22,13 @@ CLUSTER_PREFIX = "聚类_"
 ALL = "all"
 NO_LEVEL = "none"
 UNKNOWN = "unknown"
+
+# What the campaign desk calls its actions.
+CAMPAIGN_ACTIONS = (
+    "win_back_offer",
+    "retention_call",
+    "loyalty_reward",
+    "upsell_bundle",
+    "top_up_coupon",
+    "newsletter",
+)

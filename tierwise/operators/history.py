@@ -15,6 +15,7 @@ from tierwise.functions.lookups import name_of
 from tierwise.labels import NO_LEVEL, VALUE_LEVELS
 from tierwise.operators import cleaning, ledger, scoring
 from tierwise.operators.frames import share
+from tierwise.operators.segments import SegmentModel
 from tierwise.sources.literals import literal_table
 
 STATES = (*VALUE_LEVELS, NO_LEVEL)
@@ -46,23 +47,31 @@ def score_periods(payments: DataFrame, end_dates: Sequence[date], rules: RfmConf
 
 def level_migration(history: DataFrame, before: date, after: date) -> DataFrame:
     """How many customers went from each level to each other between two end dates, and their change in spend."""
-    signed_cents = to_cents(sf.expr(f"if(end_date = DATE '{after}', M, -M)"))
-    names = dict(enumerate(STATES))
-    return (
-        history.where(sf.col("end_date").isin(before, after))
-        .groupBy("user_id")
-        .agg(sf.expr(f"{_state_on(before)} AS old"), sf.expr(f"{_state_on(after)} AS new"), sf.sum(signed_cents))
-        .toDF("user_id", "old", "new", "cents")
-        .groupBy("old", "new")
-        .agg(sf.expr("count(*) AS users"), sf.expr("sum(cents) / 100 AS m_change"))
-        .select(
-            name_of(sf.col("old"), names).alias("from_level"),
-            name_of(sf.col("new"), names).alias("to_level"),
-            "users",
-            share("users", "old").alias("pct"),
-            "m_change",
-        )
+    return _moves(history, "customer_value_level", VALUE_LEVELS, before, after, "level")
+
+
+def cluster_migration(
+    payments: DataFrame, model: SegmentModel, before: date, after: date, rules: RfmConfig = DEFAULT_RULES
+) -> DataFrame:
+    """How many customers went from each of a model's clusters to each other, and their change in spend.
+
+    Whoever was silent for a whole period is placed by their last active month, as in the billing extract. Otherwise
+    nobody could ever reach the cluster of likely leavers.
+    """
+    first_day = f"if(last_day >= start_date, start_date, date_sub(last_day, {rules.month_days - 1}))"
+    totals = (
+        ledger.daily_totals(payments, after)
+        .withColumn("end_date", sf.explode(sf.lit([before, after])))
+        .where("pay_date <= end_date")
+        .withColumn("start_date", sf.date_sub("end_date", rules.period_days - 1))
+        .withColumn("last_day", sf.expr("max(pay_date) OVER (PARTITION BY user_id, end_date)"))
+        .where(f"pay_date >= {first_day}")
+        .groupBy("user_id", "start_date", "end_date")
+        .agg(*map(sf.expr, ("sum(times) AS pay_times", "sum(cents) / 100 AS pay_num", "max(pay_date) AS pay_date")))
+        .where(cleaning.within_limits(rules))
     )
+    metrics = scoring.with_metrics(totals, rules, start_date=sf.col("start_date"), end_date=sf.col("end_date"))
+    return _moves(model.assign(metrics), "cluster_cn_label", model.names, before, after, "cluster")
 
 
 def level_spells(history: DataFrame, current: date) -> DataFrame:
@@ -130,7 +139,28 @@ def monthly_dates(last: date, count: int) -> list[date]:
     return dates
 
 
-def _state_on(end_date: date) -> str:
-    """SQL that aggregates a customer's history to their place in ``STATES`` on a date."""
-    places = " ".join(f"WHEN '{level}' THEN {place}" for place, level in enumerate(VALUE_LEVELS))
-    return f"min(if(end_date = DATE '{end_date}', CASE customer_value_level {places} END, {STATES.index(NO_LEVEL)}))"
+def _moves(history: DataFrame, column: str, states: Sequence[str], before: date, after: date, kind: str) -> DataFrame:
+    """Count the customers by the ``states`` that a column has on two end dates, or none."""
+    signed_cents = to_cents(sf.expr(f"if(end_date = DATE '{after}', M, -M)"))
+    names = dict(enumerate((*states, NO_LEVEL)))
+    return (
+        history.where(sf.col("end_date").isin(before, after))
+        .groupBy("user_id")
+        .agg(*[sf.expr(_state_on(day, column, states)) for day in (before, after)], sf.sum(signed_cents))
+        .toDF("user_id", "old", "new", "cents")
+        .groupBy("old", "new")
+        .agg(sf.expr("count(*) AS users"), sf.expr("sum(cents) / 100 AS m_change"))
+        .select(
+            name_of(sf.col("old"), names).alias(f"from_{kind}"),
+            name_of(sf.col("new"), names).alias(f"to_{kind}"),
+            "users",
+            share("users", "old").alias("pct"),
+            "m_change",
+        )
+    )
+
+
+def _state_on(end_date: date, column: str = "customer_value_level", states: Sequence[str] = VALUE_LEVELS) -> str:
+    """SQL that aggregates a customer's history to their first place in ``states`` on a date; past the last for none."""
+    places = " ".join(f"WHEN '{state}' THEN {place}" for place, state in enumerate(states))
+    return f"min(if(end_date = DATE '{end_date}', CASE {column} {places} END, {len(states)}))"

@@ -20,6 +20,14 @@ def latest_updates(updates: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> Data
     return counting.groupBy("user_id").agg(winner).select("user_id", "winner.*")
 
 
+def current_customers(records: DataFrame, updates: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """The clean customers after a whole feed of updates, with their ``pay_date``, without keeping a table."""
+    winners = latest_updates(updates, rules)
+    newest = [sf.expr(f"if(closed IS NULL, old.{name}, new.{name}) AS {name}") for name in CORE_COLUMNS[1:]]
+    both = cleaning.clean_customers(records, rules).alias("old").join(winners.alias("new"), "user_id", "full")
+    return cleaning.with_pay_date(both.where("closed IS NOT TRUE").select("user_id", *newest), rules)
+
+
 def update_metrics(updates: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """R, F and M of every clean record in a table or stream of updates, as of ``changed_on``, its day."""
     records = cleaning.with_pay_date(updates.where(_is_clean_record(rules)), rules)
