@@ -7,10 +7,11 @@ from shutil import copy
 
 import pytest
 
-from tests.builders import write_csv
+from tests.builders import record, write_csv, write_tables
 from tests.comparison import assert_matches_sql
 from tierwise.cli import build_parser
-from tierwise.plans import streams_sql
+from tierwise.operators.segments import SegmentModel
+from tierwise.plans import streams_sql, updates_sql
 from tierwise.sources.scratch import temporary_table_name
 
 # Made-up customers, in a layout and a year of their own.
@@ -58,7 +59,8 @@ def test_a_whole_run(spark, extract, out):
         ("churn-scores", ["--test-from", "2016-09-02"], "churn_scores"),
         ("value-trends", [], "declining_customers"),
         ("backfill", ["--dates", "2016-05-31", "2016-06-30"], "score_history/end_date=2016-06-30"),
-        ("refresh", ["--end-date", "2016-07-31", "--batches", 2], "level_changes/end_date=2016-07-31"),
+        ("campaign-audience", ["--end-date", "2016-07-31", "--control-share", 0.5, "--seed", 1], "control_group"),
+        ("campaign-targeting", ["--test-contacts-from", "2016-07-01"], "uplift_scores"),
     ],
 )
 def test_jobs_on_a_data_folder(spark, awkward_dir, out, command, options, output):
@@ -109,6 +111,33 @@ def test_a_query_by_name(spark, awkward_dir, out):
     assert spark.read.parquet(f"{out}/age_histogram").count() == 15
 
 
+def test_a_query_takes_the_period_and_the_limits(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", subscribers=[record("a", "2020/1/29"), record("b", "2020/1/9", 900)])
+    call(spark, "query", "rfm_result", data_dir, *PERIOD, "--amount-limit", 900, "--save-to", out)
+    assert spark.read.parquet(f"{out}/rfm_result").select("user_id", "R", "M").collect() == [("a", 2, 100)]
+
+
+def test_the_first_refresh_compares_with_the_extract(spark, awkward_dir, out):
+    call(spark, "refresh", awkward_dir, out, "--end-date", "2016-07-31", "--batches", 2)
+    changes = spark.read.parquet(f"{out}/level_changes/end_date=2016-07-31")
+    assert_matches_sql(changes, updates_sql.REFRESH_SCORES, awkward_dir)
+
+
+def test_a_saved_model_is_applied_or_refined(spark, awkward_dir, extract, out):
+    call(spark, "segment", extract, out, *PERIOD, "--clusters", 2)
+    write_csv(extract, *LINES, "x,4,20,1,2020/1/25,9,2000", header=HEADER)
+    call(spark, "segment", extract, f"{out}/applied", *PERIOD, "--model", f"{out}/segment_model")
+    call(spark, "segment", extract, f"{out}/refined", *PERIOD, "--model", f"{out}/segment_model", "--refine")
+    folders = (out, f"{out}/applied", f"{out}/refined")
+    saved, applied, refined = (SegmentModel.load(spark, f"{folder}/segment_model") for folder in folders)
+    assert applied == saved and refined.centres != saved.centres
+    assert (refined.scaling, refined.names) == (saved.scaling, saved.names)
+
+    call(spark, "resegment", awkward_dir, f"{out}/segment_model", f"{out}/updated")
+    assignments = spark.read.parquet(f"{out}/updated/assignments").collect()
+    assert assignments and all(row.saved_label == row.cluster_label for row in assignments)
+
+
 def test_a_failed_job_ends_with_an_error_status(tmp_path, out):
     command = [sys.executable, "-m", "tierwise", "segment", str(tmp_path / "missing.csv"), out]
     ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)

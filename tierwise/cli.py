@@ -5,18 +5,21 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tierwise.config import DEFAULT_CLUSTERING, DEFAULT_RULES, ClusterConfig, RfmConfig
 from tierwise.jobs import backfill, campaigns, customer_table, full_run, loading, quarantine, reporting, segmentation
-from tierwise.operators import cleaning, scoring
+from tierwise.jobs.period_review import review_period
+from tierwise.operators import experiments, scoring
 from tierwise.operators.churn_model import TEST_FROM
 from tierwise.operators.segments import SegmentModel
+from tierwise.plans import inputs
 from tierwise.plans.catalog import named_queries
-from tierwise.sources import customer_csv, schemas, tables
+from tierwise.sources import schemas, tables
 from tierwise.sources.outputs import publish
 from tierwise.streaming import (
     cluster_assignment,
@@ -25,10 +28,11 @@ from tierwise.streaming import (
     lapse_alerts,
     level_counts,
     payment_totals,
+    upload_loading,
     upload_quality,
     upload_scoring,
 )
-from tierwise.streaming.runner import await_all
+from tierwise.streaming.runner import BATCH_FILES, await_all, watch
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -37,17 +41,18 @@ _ARGUMENTS = {
     "inbox": dict(help="the folder in which new files arrive"),
     "data_dir": dict(help="the folder with the Parquet tables"),
     "output_dir": dict(help="the folder for the job's outputs"),
+    "model_dir": dict(help="the folder of a saved segment model"),
     "export": dict(help="the CSV export of a segmentation"),
     "table": dict(help="the warehouse table of raw customer records"),
     "result_table": dict(help="the warehouse table for the segmented customers"),
     "name": dict(help="the name of the query; an unknown one lists them all", choices=named_queries(), metavar="name"),
-    "--start-date": dict(type=date.fromisoformat, default=DEFAULT_RULES.start_date, help="first day of the period"),
-    "--end-date": dict(type=date.fromisoformat, default=DEFAULT_RULES.end_date, help="last day of the period"),
-    "--amount-limit": dict(type=float, default=DEFAULT_RULES.amount_limit, help="amount that makes an outlier"),
-    "--times-limit": dict(type=int, default=DEFAULT_RULES.times_limit, help="payments that make an outlier"),
+    "--start-date": dict(type=date.fromisoformat, help="first day of the period"),
+    "--end-date": dict(type=date.fromisoformat, help="last day of the period"),
+    "--amount-limit": dict(type=float, help="amount that makes an outlier"),
+    "--times-limit": dict(type=int, help="payments that make an outlier"),
     "--iso-dates": dict(action="store_true", help="also read last payment dates written like 2016-07-05"),
     "--clusters": dict(type=int, default=DEFAULT_CLUSTERING.k, help="number of clusters"),
-    "--seed": dict(type=int, default=DEFAULT_CLUSTERING.seed, help="seed of the starting centres"),
+    "--seed": dict(type=int, default=DEFAULT_CLUSTERING.seed, help="seed of the starting centres or of the draw"),
     "--parts": dict(action="store_true", help="export a folder of CSV parts instead of one file"),
     "--location": dict(help="where to keep the result table's files if it has to be created"),
     "--stop-after": dict(choices=full_run.JOBS, default=full_run.JOBS[-1], help="the last job to do"),
@@ -56,9 +61,15 @@ _ARGUMENTS = {
     "--batches": dict(type=int, default=1, help="merge the new updates in so many batches"),
     "--test-from": dict(type=date.fromisoformat, default=TEST_FROM, help="hold out the checks from this day on"),
     "--every": dict(help='keep running, with a batch this often, such as "1 minute"; by default stop once caught up'),
-    "--batch-files": dict(type=int, default=10_000, help="the most files in one batch; the rest go into the next"),
+    "--batch-files": dict(type=int, default=BATCH_FILES, help="the most files in one batch; the rest go into the next"),
     "--as-of": dict(type=date.fromisoformat, default=date.today(), help="give the warnings due by this day"),
-    "--model": dict(help="the folder of a saved segment model; by default the stored centres are used"),
+    "--model": dict(help="the folder of a saved segment model to start from"),
+    "--refine": dict(action="store_true", help="move the saved model's centres to these customers first"),
+    "--extract-date": dict(type=date.fromisoformat, default=DEFAULT_RULES.end_date, help="end date of the extract"),
+    "--control-share": dict(type=float, default=0.1, help="the share of each stratum to hold back"),
+    "--test-contacts-from": dict(
+        type=date.fromisoformat, default=campaigns.TEST_CONTACTS_FROM, help="hold out the contacts from this day on"
+    ),
     "--save-to": dict(help="publish the result in this folder instead of showing its first rows"),
 }
 _RULES = ("--start-date", "--end-date", "--amount-limit", "--times-limit", "--iso-dates")
@@ -114,12 +125,22 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     loading.load_uploads(spark, args.input, args.table, args.output_dir).show(truncate=False)
 
 
-@_command("segment", "input", "output_dir", *_RULES, *_CLUSTERING, "--parts")
+@_command("segment", "input", "output_dir", *_RULES, *_CLUSTERING, "--parts", "--model", "--refine")
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Clean, score and cluster the customers in CSV files, and export them as CSV."""
-    segmentation.segment_files(
-        spark, args.input, args.output_dir, _rules(args), _clustering(args), single_file=not args.parts
-    )
+    if args.refine and not args.model:
+        raise ValueError("--refine needs a --model")
+    saved_model = SegmentModel.load(spark, args.model) if args.model else None
+    options = dict(single_file=not args.parts, saved_model=saved_model, refine=args.refine)
+    segmentation.segment_files(spark, args.input, args.output_dir, _rules(args), _clustering(args), **options)
+
+
+@_command("resegment", "data_dir", "model_dir", "output_dir", *_RULES, "--parts", "--refine")
+def _resegment(spark: SparkSession, args: Namespace) -> None:
+    """Segment the updated customers from a saved model, and export them as CSV."""
+    customers = inputs.current_subscribers(spark, args.data_dir, _rules(args))
+    options = dict(refine=args.refine, single_file=not args.parts)
+    segmentation.resegment(customers, args.model_dir, args.output_dir, _rules(args), **options)
 
 
 @_command("segment-table", "table", "result_table", *_RULES, *_CLUSTERING, "--location")
@@ -163,32 +184,65 @@ def _value_trends(spark: SparkSession, args: Namespace) -> None:
     campaigns.publish_value_trends(_scored(spark, args), payments, args.output_dir, _rules(args))
 
 
+@_command("review", "data_dir", "output_dir", *_RULES)
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Publish a period's scores, risks, trends, personas, advice, forecasts and lifetime values."""
+    readers = (tables.read_subscribers, tables.read_payments, tables.read_retention_labels)
+    review_period(*(read(spark, args.data_dir) for read in readers), args.output_dir, _rules(args))
+
+
+@_command("campaign-audience", "data_dir", "output_dir", *_RULES, "--control-share", "--seed")
+def _campaign_audience(spark: SparkSession, args: Namespace) -> None:
+    """Publish the next retention campaign's contact list and control group."""
+    rules, contacts = _rules(args), tables.read_campaign_contacts(spark, args.data_dir)
+    scored = scoring.reportable_scores(inputs.current_subscribers(spark, args.data_dir, rules), rules)
+    draw = dict(control_share=args.control_share, seed=args.seed)
+    campaigns.publish_audience(scored, contacts, args.output_dir, rules, **draw)
+
+
+@_command("campaign-targeting", "data_dir", "output_dir", *_RULES, "--test-contacts-from")
+def _campaign_targeting(spark: SparkSession, args: Namespace) -> None:
+    """Learn from a campaign whom a contact moves to pay, and publish the scores."""
+    contacts, payments = tables.read_campaign_contacts(spark, args.data_dir), tables.read_payments(spark, args.data_dir)
+    participants = experiments.participants(contacts, payments, _rules(args))
+    customers = inputs.clean_subscribers(spark, args.data_dir, _rules(args))
+    campaigns.publish_uplift_scores(participants, customers, args.output_dir, args.test_contacts_from)
+
+
 @_command("backfill", "data_dir", "output_dir", "--dates", *_RULES)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the scores of past end dates from the ledger."""
     backfill.backfill_scores(tables.read_payments(spark, args.data_dir), args.output_dir, args.dates, _rules(args))
 
 
-@_command("refresh", "data_dir", "output_dir", *_RULES, "--batches")
+@_command("refresh", "data_dir", "output_dir", *_RULES, "--extract-date", "--batches")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new updates into the customer table, and move its scores to the end date."""
-    rules = _rules(args)
-    table = customer_table.start_customer_table(tables.read_subscribers(spark, args.data_dir), args.output_dir, rules)
-    customer_table.merge_feed(table, tables.read_updates(spark, args.data_dir), rules, batches=args.batches)
-    customer_table.refresh_scores(table.read(), args.output_dir, rules)
+    records, updates = tables.read_subscribers(spark, args.data_dir), tables.read_updates(spark, args.data_dir)
+    customer_table.refresh(records, updates, args.output_dir, args.extract_date, _rules(args), batches=args.batches)
 
 
-@_command("query", "name", "data_dir", "--save-to")
+@_command("query", "name", "data_dir", *_RULES, "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    _present(named_queries()[args.name](spark, args.data_dir), args.name, args)
+    query = named_queries()[args.name]
+    own_rules = signature(query).parameters.get("rules")
+    options = {"rules": _rules(args, own_rules.default)} if own_rules else {}
+    _present(query(spark, args.data_dir, **options), args.name, args)
+
+
+@_command("stream-load", "inbox", "output_dir", *_RULES, *_STREAMING)
+def _stream_load(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files as they arrive, each by its own header."""
+    await_all(upload_loading.start(spark, args.inbox, args.output_dir, batch_files=args.batch_files, every=args.every))
+    _present(upload_loading.read(spark, args.output_dir, _rules(args)), "current_files", args)
 
 
 @_command("stream-scores", "inbox", "output_dir", *_RULES, *_STREAMING)
 def _stream_scores(spark: SparkSession, args: Namespace) -> None:
-    """Score customers as CSV files arrive."""
-    parsed = customer_csv.stream_files(_stream_reader(spark, args), args.inbox)
-    await_all(upload_scoring.start(parsed, args.output_dir, _rules(args), every=args.every))
+    """Load and score customers as CSV files arrive."""
+    pace = dict(batch_files=args.batch_files, every=args.every)
+    await_all(upload_scoring.start(spark, args.inbox, args.output_dir, _rules(args), **pace))
     _present(upload_scoring.read(spark, args.output_dir), "current_scores", args)
 
 
@@ -254,9 +308,9 @@ def _present(result: DataFrame, name: str, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _rules(args: Namespace) -> RfmConfig:
+def _rules(args: Namespace, defaults: RfmConfig = DEFAULT_RULES) -> RfmConfig:
     names = [option.removeprefix("--").replace("-", "_") for option in _RULES]
-    return RfmConfig(**{name: getattr(args, name) for name in names})
+    return replace(defaults, **{name: value for name in names if (value := getattr(args, name)) is not None})
 
 
 def _clustering(args: Namespace) -> ClusterConfig:
@@ -264,12 +318,11 @@ def _clustering(args: Namespace) -> ClusterConfig:
 
 
 def _scored(spark: SparkSession, args: Namespace) -> DataFrame:
-    return scoring.rfm_result(tables.read_subscribers(spark, args.data_dir), _rules(args))
+    return inputs.scored_subscribers(spark, args.data_dir, _rules(args))
 
 
 def _dated(spark: SparkSession, args: Namespace) -> DataFrame:
-    rules = _rules(args)
-    return scoring.dated_scores(cleaning.clean_customers(tables.read_subscribers(spark, args.data_dir), rules), rules)
+    return inputs.dated_subscribers(spark, args.data_dir, _rules(args))
 
 
 def _segment_model(spark: SparkSession, args: Namespace) -> SegmentModel:
@@ -280,10 +333,5 @@ def _segment_model(spark: SparkSession, args: Namespace) -> SegmentModel:
     return SegmentModel.load(spark, folder)
 
 
-def _stream_reader(spark: SparkSession, args: Namespace) -> DataStreamReader:
-    # By default Spark would skip a file that arrives with a time stamp more than a week old.
-    return spark.readStream.options(maxFilesPerTrigger=args.batch_files, maxFileAge="3650d")
-
-
 def _watch(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
-    return _stream_reader(spark, args).schema(schema).parquet(args.inbox)
+    return watch(spark, args.batch_files).schema(schema).parquet(args.inbox)

@@ -1,5 +1,7 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
+Those that depend on the period or the limits take other ``rules`` as a third argument.
+
 A query that runs a job leaves the job's outputs in the session's scratch space; call the job itself
 to keep them. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, for the tests.
 """

@@ -8,6 +8,7 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import (
+    campaigns,
     clusters,
     ledger,
     predictions,
@@ -21,7 +22,10 @@ from tierwise.plans import (
     uploads,
 )
 
-_MODULES = (runs, uploads, scores, quality, clusters, reports, retention, updates, ledger, streams, predictions)
+_MODULES = (
+    *(runs, uploads, scores, quality, clusters, reports),
+    *(retention, campaigns, updates, ledger, streams, predictions),
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

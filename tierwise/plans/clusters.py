@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import cluster_stats, kmeans, reports, scaling
 from tierwise.operators.scoring import is_reportable
 from tierwise.operators.segments import CENTRE_COLUMNS, STORED_CENTRES, SegmentModel
@@ -12,72 +13,72 @@ from tierwise.plans.inputs import dated_subscribers, scored_uploads
 from tierwise.sources.scratch import materialize, scratch_folder
 
 
-def scale_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_rfm_features(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """R, F and M of every dated customer, standardised and rescaled to the range 0 to 1 as the input of clustering."""
-    return scaling.scaled_features(dated_subscribers(spark, data_dir))
+    return scaling.scaled_features(dated_subscribers(spark, data_dir, rules))
 
 
-def fit_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_cluster_centres(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Centre, size and cost of four k-means clusters, the same for any order or file layout of the input."""
-    with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
+    with kmeans.points_of(dated_subscribers(spark, data_dir, rules)) as points:
         return cluster_stats.centre_table(spark, kmeans.fit(points))
 
 
-def refine_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_stored_centres(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The clusters refitted from the stored centres, so that their numbers keep their meaning from run to run."""
-    with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
+    with kmeans.points_of(dated_subscribers(spark, data_dir, rules)) as points:
         fit = kmeans.refine(points, STORED_CENTRES)
     return cluster_stats.centre_table(spark, fit).withColumn("rounds", sf.lit(fit.iterations))
 
 
-def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_count_sweep(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Fits of two to eight clusters and the spread that each explains, to check the choice of four."""
-    with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
+    with kmeans.points_of(dated_subscribers(spark, data_dir, rules)) as points:
         return cluster_stats.count_sweep(points)
 
 
-def cluster_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_seed_stability(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The four clusters under five seeds, and how well each survives a different start."""
-    with kmeans.points_of(dated_subscribers(spark, data_dir)) as points:
+    with kmeans.points_of(dated_subscribers(spark, data_dir, rules)) as points:
         return cluster_stats.seed_stability(points)
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Each fitted cluster's name, centre and share of customers, and their mean R, F, M, age and repeat rate."""
-    dated = materialize(dated_subscribers(spark, data_dir), "scores")
+    dated = materialize(dated_subscribers(spark, data_dir, rules), "scores")
     return cluster_stats.profile(dated, SegmentModel.fit(dated))
 
 
-def apply_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_saved_model(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Save the model fitted on the warehouse, load it again, and label newly uploaded customers without refitting."""
     folder = scratch_folder(spark, "segment_model")
-    SegmentModel.fit(dated_subscribers(spark, data_dir)).save(spark, folder)
-    labelled = SegmentModel.load(spark, folder).assign(scored_uploads(spark, data_dir))
+    SegmentModel.fit(dated_subscribers(spark, data_dir, rules)).save(spark, folder)
+    labelled = SegmentModel.load(spark, folder).assign(scored_uploads(spark, data_dir, rules))
     return labelled.select("user_id", *scaling.COORDINATES, "cluster_label", *CENTRE_COLUMNS)
 
 
-def assign_stored_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_stored_centres(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The 14 result columns, with every customer labelled by the nearest stored centre."""
-    dated, model = _with_stored_model(spark, data_dir)
+    dated, model = _with_stored_model(spark, data_dir, rules)
     return model.segment(dated)
 
 
-def cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_shares(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Number and share of the customers in each stored cluster, by its name."""
-    return reports.cluster_name_distribution(assign_stored_centres(spark, data_dir))
+    return reports.cluster_name_distribution(assign_stored_centres(spark, data_dir, rules))
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How well the stored clusters are separated, by the exact silhouette of every customer."""
-    dated, model = _with_stored_model(spark, data_dir)
+    dated, model = _with_stored_model(spark, data_dir, rules)
     return cluster_stats.silhouettes(model.assign(dated.where(is_reportable())))
 
 
-def level_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_cluster_crosstab(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The rule-based value levels against the stored clusters, as a check of each on the other."""
-    return cluster_stats.level_crosstab(*_with_stored_model(spark, data_dir))
+    return cluster_stats.level_crosstab(*_with_stored_model(spark, data_dir, rules))
 
 
-def _with_stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SegmentModel]:
-    dated = materialize(dated_subscribers(spark, data_dir), "scores")
+def _with_stored_model(spark: SparkSession, data_dir: str, rules: RfmConfig) -> tuple[DataFrame, SegmentModel]:
+    dated = materialize(dated_subscribers(spark, data_dir, rules), "scores")
     return dated, SegmentModel.with_stored_centres(dated)

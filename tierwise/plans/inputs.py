@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import monthrange
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.config import DEFAULT_RULES
-from tierwise.operators import cleaning, history, scoring
+from tierwise.config import DEFAULT_RULES, RfmConfig
+from tierwise.operators import cleaning, history, scoring, updates
 from tierwise.sources import customer_csv, tables
 
-# The feeds run on past the billing period, to the end of its last month.
-FEED_RULES = DEFAULT_RULES.extended_to(date(2016, 7, 31))
 
-MONTH_ENDS = tuple(history.monthly_dates(DEFAULT_RULES.end_date, 4))
-WEEK_ENDS = tuple(history.weekly_dates(DEFAULT_RULES.end_date, 14))
+def feed_rules(rules: RfmConfig = DEFAULT_RULES) -> RfmConfig:
+    """The rules for the feeds, which run on past the billing period to the next end of a month."""
+    day = rules.end_date + timedelta(days=1)
+    return rules.extended_to(day.replace(day=monthrange(day.year, day.month)[1]))
 
 
-def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_ends(rules: RfmConfig = DEFAULT_RULES) -> list[date]:
+    """The last four monthly end dates."""
+    return history.monthly_dates(rules.end_date, 4)
+
+
+def clean_subscribers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The clean customers of the billing extract, with their ``pay_date``."""
-    return cleaning.clean_customers(tables.read_subscribers(spark, data_dir))
+    return cleaning.clean_customers(tables.read_subscribers(spark, data_dir), rules)
+
+
+def current_subscribers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """The clean customers after all updates of the change feed, with their ``pay_date``."""
+    records, changes = tables.read_subscribers(spark, data_dir), tables.read_updates(spark, data_dir)
+    return updates.current_customers(records, changes, rules)
 
 
-def dated_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_subscribers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The scored customers that clustering learns from: all clean ones with a date."""
-    return scoring.dated_scores(clean_subscribers(spark, data_dir))
+    return scoring.dated_scores(clean_subscribers(spark, data_dir, rules), rules)
 
 
-def scored_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_subscribers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The scored customers that reports are about."""
-    return scoring.rfm_result(tables.read_subscribers(spark, data_dir))
+    return scoring.rfm_result(tables.read_subscribers(spark, data_dir), rules)
 
 
-def scored_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_uploads(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The scored customers in the branches' uploads, parsed straight from the archive of lines."""
     parsed = customer_csv.parse_lines(tables.read_upload_lines(spark, data_dir)).where("is_data")
-    return scoring.rfm_result(customer_csv.records(parsed))
+    return scoring.rfm_result(customer_csv.records(parsed), rules)

@@ -2,47 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.config import DEFAULT_RULES
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs.backfill import backfill_scores
 from tierwise.operators import habits, history, sketches
-from tierwise.plans.inputs import FEED_RULES, MONTH_ENDS, WEEK_ENDS, scored_subscribers
+from tierwise.operators.segments import SegmentModel
+from tierwise.plans.inputs import dated_subscribers, feed_rules, month_ends, scored_subscribers
 from tierwise.sources.schemas import RESULT_COLUMNS
 from tierwise.sources.scratch import scratch_folder
 from tierwise.sources.tables import read_payments
 
-# From this day on, the ledger reaches back as far as the longest recency limit.
-ACTIVE_PAYERS_FROM = date(2016, 5, 1)
+# Active payers are shown for a quarter.
+_ACTIVE_PAYER_DAYS = 92
 
 
-def rfm_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_from_payments(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Metrics, scores and value levels straight from the ledger, without waiting for a billing extract."""
     columns = [column for column in RESULT_COLUMNS if column not in ("gender", "age")]
-    return history.score_ledger(read_payments(spark, data_dir)).select(*columns)
+    return history.score_ledger(read_payments(spark, data_dir), rules).select(*columns)
 
 
-def rfm_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_backfill(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Rebuild the scores of the last four monthly end dates into a history table, and return that table."""
-    return backfill_scores(read_payments(spark, data_dir), scratch_folder(spark, "backfill"), MONTH_ENDS)
+    return backfill_scores(read_payments(spark, data_dir), scratch_folder(spark, "backfill"), month_ends(rules), rules)
 
 
-def level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_migration(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How customers moved between value levels in the last month."""
-    end_dates = MONTH_ENDS[-2:]
-    return history.level_migration(history.score_periods(read_payments(spark, data_dir), end_dates), *end_dates)
+    end_dates = month_ends(rules)[-2:]
+    return history.level_migration(history.score_periods(read_payments(spark, data_dir), end_dates, rules), *end_dates)
 
 
-def level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_migration(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """How customers moved between the stored clusters in the last month."""
+    model = SegmentModel.with_stored_centres(dated_subscribers(spark, data_dir, rules))
+    return history.cluster_migration(read_payments(spark, data_dir), model, *month_ends(rules)[-2:], rules)
+
+
+def level_history(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Each customer's value levels over fourteen weekly scorings, as unbroken spells."""
-    return history.level_spells(history.score_periods(read_payments(spark, data_dir), WEEK_ENDS), WEEK_ENDS[-1])
+    weeks = history.weekly_dates(rules.end_date, 14)
+    return history.level_spells(history.score_periods(read_payments(spark, data_dir), weeks, rules), rules.end_date)
 
 
-def level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_forecast(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How today's customers will spread over the value levels in the next six months if recent moves continue."""
-    return history.level_forecast(history.score_periods(read_payments(spark, data_dir), MONTH_ENDS), MONTH_ENDS)
+    end_dates = month_ends(rules)
+    return history.level_forecast(history.score_periods(read_payments(spark, data_dir), end_dates, rules), end_dates)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +59,21 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.cohort_retention(read_payments(spark, data_dir))
 
 
-def channel_mix_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix_by_level(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The channels through which each value level pays, which show where a campaign will reach it."""
-    return habits.channel_mix(scored_subscribers(spark, data_dir), read_payments(spark, data_dir))
+    return habits.channel_mix(scored_subscribers(spark, data_dir, rules), read_payments(spark, data_dir), rules)
 
 
-def payment_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rhythm(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Who is overdue by their own usual gap between payments, an earlier sign of leaving than fixed day limits."""
-    return habits.payment_rhythm(read_payments(spark, data_dir), DEFAULT_RULES.end_date)
+    return habits.payment_rhythm(read_payments(spark, data_dir), rules.end_date)
 
 
-def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_payers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """For every day, about how many customers had paid within each of the four recency limits."""
-    return sketches.active_payers(read_payments(spark, data_dir), ACTIVE_PAYERS_FROM, FEED_RULES.end_date)
+    last = feed_rules(rules).end_date
+    first = last - timedelta(days=_ACTIVE_PAYER_DAYS - 1)
+    return sketches.active_payers(read_payments(spark, data_dir), first, last, rules.recency_limits)
 
 
 def approx_frequent_payers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The exact ledger queries in DuckDB SQL."""
 
+from tierwise.plans.clusters_sql import nearest_stored_centre
 from tierwise.plans.inputs_sql import LEVELS, PAID, SUBSCRIBERS, ledger_history
 
 _MONTHLY = ledger_history("['2016-04-20', '2016-05-20', '2016-06-20', '2016-07-20']")
@@ -22,6 +23,26 @@ SELECT from_level, to_level, count(*) AS users, 100 * count(*) / sum(count(*)) O
        sum(change)::DOUBLE AS m_change
 FROM moves GROUP BY from_level, to_level"""
 
+CLUSTER_MIGRATION = f"""WITH {SUBSCRIBERS}, {PAID}, {ledger_history("['2016-06-20', '2016-07-20']")},
+silent AS (
+    SELECT end_date, user_id, max(day) AS last_day
+    FROM (SELECT unnest(['2016-06-20', '2016-07-20'])::DATE AS end_date) JOIN paid ON day <= end_date
+    GROUP BY ALL HAVING last_day < end_date - 49),
+metrics AS (
+    SELECT end_date, user_id, R, F, M FROM history
+    UNION ALL
+    SELECT end_date, user_id, end_date - last_day, count(*), sum(amount)::DOUBLE FROM silent JOIN paid USING (user_id)
+    WHERE last_day - day BETWEEN 0 AND 29 GROUP BY ALL HAVING count(*) < 100 AND sum(amount) < 100000),
+labelled AS ({nearest_stored_centre("metrics", "end_date, user_id")}),
+moves AS (
+    SELECT coalesce(a.cluster_cn_label, 'none') AS from_cluster, coalesce(b.cluster_cn_label, 'none') AS to_cluster,
+           coalesce(b.M, 0)::DECIMAL(18, 2) - coalesce(a.M, 0)::DECIMAL(18, 2) AS change
+    FROM (FROM labelled WHERE end_date = '2016-06-20') AS a
+    FULL JOIN (FROM labelled WHERE end_date = '2016-07-20') AS b USING (user_id))
+SELECT from_cluster, to_cluster, count(*) AS users,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY from_cluster) AS pct, sum(change)::DOUBLE AS m_change
+FROM moves GROUP BY from_cluster, to_cluster"""
+
 LEVEL_HISTORY = f"""WITH {PAID}, {_WEEKLY},
 marked AS (
     SELECT *, (lag(end_date) OVER weeks = end_date - 7

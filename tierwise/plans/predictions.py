@@ -2,55 +2,66 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs import campaigns
 from tierwise.operators import churn_model, forecasts, marketing
-from tierwise.plans.inputs import MONTH_ENDS, scored_subscribers
+from tierwise.plans.inputs import month_ends, scored_subscribers
 from tierwise.sources.scratch import materialize, scratch_folder
 from tierwise.sources.tables import read_payments, read_retention_labels
 
-# Forecasts start a month before the end date, so that what really happened can be shown beside them.
-CUTOFF = MONTH_ENDS[-2]
-
 
-def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_scores(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Learn from the earlier retention checks who leaves, save the model, and publish everyone's probability."""
-    scored, labels = scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir)
-    return campaigns.publish_churn_scores(scored, labels, scratch_folder(spark, "churn_scores"))
+    scored, labels = scored_subscribers(spark, data_dir, rules), read_retention_labels(spark, data_dir)
+    return campaigns.publish_churn_scores(scored, labels, scratch_folder(spark, "churn_scores"), _test_from(rules))
 
 
-def churn_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_gains(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How many of the held-out leavers a campaign reaches by calling the riskiest tenths first."""
-    return churn_model.gains(_with_churn_probability(spark, data_dir))
+    return churn_model.gains(_with_churn_probability(spark, data_dir, rules))
 
 
-def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_drivers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How strongly recency, frequency, spend, age and gender each go with leaving, the others held equal."""
-    return churn_model.trait_weights(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
+    return churn_model.trait_weights(scored_subscribers(spark, data_dir, rules), read_retention_labels(spark, data_dir))
 
 
-def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_at_risk(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The leavers and the lost monthly spend to expect in each value level, for sizing a retention budget."""
-    return churn_model.spend_at_risk(_with_churn_probability(spark, data_dir))
+    return churn_model.spend_at_risk(_with_churn_probability(spark, data_dir, rules))
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Each customer's discounted spend over the next three years, from pace, usual amount and chance of leaving."""
-    return marketing.lifetime_value(_with_churn_probability(spark, data_dir), read_payments(spark, data_dir))
+    payments = read_payments(spark, data_dir)
+    return marketing.lifetime_value(_with_churn_probability(spark, data_dir, rules), payments, rules)
 
 
-def next_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_spend_forecast(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """What each customer will pay in the 30 days after the cut-off, beside what they really paid."""
-    return forecasts.next_spend(read_payments(spark, data_dir), CUTOFF)
+    return forecasts.next_spend(read_payments(spark, data_dir), _cutoff(rules), rules)
 
 
-def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_propensity(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The chance that a customer outside the top value level reaches it within a month: the coming golden ones."""
-    return forecasts.upgrade_propensity(read_payments(spark, data_dir), CUTOFF)
+    return forecasts.upgrade_propensity(read_payments(spark, data_dir), _cutoff(rules), rules)
+
+
+def _cutoff(rules: RfmConfig) -> date:
+    """Forecasts start a month before the end date, so that what really happened can be shown beside them."""
+    return month_ends(rules)[-2]
+
+
+def _test_from(rules: RfmConfig) -> date:
+    """The held-out checks keep their distance from the end date."""
+    return rules.end_date + (churn_model.TEST_FROM - DEFAULT_RULES.end_date)
 
 
-def _with_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = churn_model.with_role(scored_subscribers(spark, data_dir), read_retention_labels(spark, data_dir))
-    customers = materialize(checked, "checked")
+def _with_churn_probability(spark: SparkSession, data_dir: str, rules: RfmConfig) -> DataFrame:
+    scored, labels = scored_subscribers(spark, data_dir, rules), read_retention_labels(spark, data_dir)
+    customers = materialize(churn_model.with_role(scored, labels, _test_from(rules)), "checked")
     return churn_model.with_probability(customers, churn_model.train(customers))

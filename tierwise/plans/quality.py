@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs.quarantine import quarantine_records
 from tierwise.operators import quality
 from tierwise.plans.inputs import clean_subscribers, scored_subscribers, scored_uploads
@@ -11,34 +12,36 @@ from tierwise.sources.scratch import scratch_folder
 from tierwise.sources.tables import read_payments, read_subscribers
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """One row with the raw rows, missing and invalid values, valid rate, repeat rate and rows exported."""
-    return quality.quality_report(quality.cleaning_funnel(quality.audit_records(read_subscribers(spark, data_dir))))
+    audit = quality.audit_records(read_subscribers(spark, data_dir), rules)
+    return quality.quality_report(quality.cleaning_funnel(audit, rules))
 
 
-def parse_pay_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_pay_dates(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How every spelling of the last payment date is read, and how many rows use it."""
-    return quality.date_spellings(read_subscribers(spark, data_dir))
+    return quality.date_spellings(read_subscribers(spark, data_dir), rules)
 
 
-def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_breakdown(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Charge every raw row to the first cleaning rule that removes it, and quarantine the removed rows."""
-    return quarantine_records(read_subscribers(spark, data_dir), scratch_folder(spark, "quarantine"))
+    return quarantine_records(read_subscribers(spark, data_dir), scratch_folder(spark, "quarantine"), rules)
 
 
-def duplicate_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_audit(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers with several valid records, and whether the choice of record changes their level or loses them."""
-    return quality.duplicate_audit(read_subscribers(spark, data_dir))
+    return quality.duplicate_audit(read_subscribers(spark, data_dir), rules)
 
 
-def outlier_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_limit_sweep(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers, high-value customers and mean spend under sixteen pairs of outlier limits."""
-    return quality.outlier_limit_sweep(read_subscribers(spark, data_dir))
+    return quality.outlier_limit_sweep(read_subscribers(spark, data_dir), rules=rules)
 
 
-def reconcile_totals_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals_with_payments(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Each customer's totals in the extract beside those in the ledger, to check before trusting the scores."""
-    return quality.reconcile_with_ledger(clean_subscribers(spark, data_dir), read_payments(spark, data_dir))
+    customers = clean_subscribers(spark, data_dir, rules)
+    return quality.reconcile_with_ledger(customers, read_payments(spark, data_dir), rules)
 
 
 def ledger_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,6 @@ def ledger_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ledger_quality(read_payments(spark, data_dir))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How far the scores of newly uploaded customers differ from those in the warehouse, to decide on refitting."""
-    return quality.score_drift(scored_subscribers(spark, data_dir), scored_uploads(spark, data_dir))
+    return quality.score_drift(scored_subscribers(spark, data_dir, rules), scored_uploads(spark, data_dir, rules))

@@ -4,55 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import reports, standing
 from tierwise.plans.inputs import scored_subscribers
 
 
-def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_report(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The seven headline indicators: customers, mean age, gender shares, repeat rate and mean monthly spend."""
-    return reports.kpis(scored_subscribers(spark, data_dir))
+    return reports.kpis(scored_subscribers(spark, data_dir, rules))
 
 
-def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_distribution(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Size, share and mean monthly spend of each value level."""
-    return reports.level_distribution(scored_subscribers(spark, data_dir))
+    return reports.level_distribution(scored_subscribers(spark, data_dir, rules))
 
 
-def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_distribution(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Number and share of men and of women."""
-    return reports.gender_distribution(scored_subscribers(spark, data_dir))
+    return reports.gender_distribution(scored_subscribers(spark, data_dir, rules))
 
 
-def repeat_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_distribution(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Number and share of repeat and of one-time customers."""
-    return reports.repeat_distribution(scored_subscribers(spark, data_dir))
+    return reports.repeat_distribution(scored_subscribers(spark, data_dir, rules))
 
 
-def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_histogram(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers in 15 equal age bins between the youngest and the oldest, with the mean age."""
-    return reports.age_histogram(scored_subscribers(spark, data_dir))
+    return reports.age_histogram(scored_subscribers(spark, data_dir, rules))
 
 
-def level_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_radar(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The three upper value levels compared on spend, repeat rate and age."""
-    return reports.level_radar(scored_subscribers(spark, data_dir))
+    return reports.level_radar(scored_subscribers(spark, data_dir, rules))
 
 
-def persona_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def persona_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Spending and repeat rate by age band, gender and value level, with every subtotal."""
-    return reports.personas(scored_subscribers(spark, data_dir))
+    return reports.personas(scored_subscribers(spark, data_dir, rules))
 
 
-def rfm_score_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_score_cells(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers and their monthly spend in each cell of the five by five by five score grid."""
-    return reports.score_cells(scored_subscribers(spark, data_dir))
+    return reports.score_cells(scored_subscribers(spark, data_dir, rules))
 
 
-def top_customers_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_level(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The hundred biggest monthly spenders of each value level, for account managers."""
-    return standing.top_customers_per_level(scored_subscribers(spark, data_dir))
+    return standing.top_customers_per_level(scored_subscribers(spark, data_dir, rules))
 
 
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The share of monthly spend that comes from the top one, two and up to hundred percent of customers."""
-    return standing.spend_concentration(scored_subscribers(spark, data_dir))
+    return standing.spend_concentration(scored_subscribers(spark, data_dir, rules))

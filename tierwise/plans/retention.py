@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs import campaigns
 from tierwise.labels import CLUSTER_NAMES_BY_NUMBER
 from tierwise.operators import churn, marketing, trends
@@ -13,39 +14,40 @@ from tierwise.sources.scratch import scratch_folder
 from tierwise.sources.tables import read_payments, read_retention_labels
 
 
-def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_risk_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Rate every customer's risk of leaving from recency and frequency, and publish a list of the high risks."""
-    return campaigns.publish_churn_warnings(scored_subscribers(spark, data_dir), scratch_folder(spark, "churn_risk"))
+    scored = scored_subscribers(spark, data_dir, rules)
+    return campaigns.publish_churn_warnings(scored, scratch_folder(spark, "churn_risk"))
 
 
-def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_profile(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The behaviour of customers at high, medium and low risk of leaving."""
-    return churn.risk_profile(scored_subscribers(spark, data_dir))
+    return churn.risk_profile(scored_subscribers(spark, data_dir, rules))
 
 
-def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_rule_backtest(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The rule-based risk against what customers really did afterwards."""
-    rated = churn.with_churn_risk(scored_subscribers(spark, data_dir))
+    rated = churn.with_churn_risk(scored_subscribers(spark, data_dir, rules))
     return churn.backtest(rated, read_retention_labels(spark, data_dir), "churn_risk", churn.RISKS)
 
 
-def cluster_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_churn_backtest(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """How many customers of each stored cluster really left, to see if the likely leavers deserve their name."""
-    segments, labels = assign_stored_centres(spark, data_dir), read_retention_labels(spark, data_dir)
+    segments, labels = assign_stored_centres(spark, data_dir, rules), read_retention_labels(spark, data_dir)
     return churn.backtest(segments, labels, "cluster_cn_label", CLUSTER_NAMES_BY_NUMBER)
 
 
-def value_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_trend_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Compare each customer's last 30 days with the 30 before, and publish the golden and the declining ones."""
-    scored, payments = scored_subscribers(spark, data_dir), read_payments(spark, data_dir)
-    return campaigns.publish_value_trends(scored, payments, scratch_folder(spark, "value_trend"))
+    scored, payments = scored_subscribers(spark, data_dir, rules), read_payments(spark, data_dir)
+    return campaigns.publish_value_trends(scored, payments, scratch_folder(spark, "value_trend"), rules)
 
 
-def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_back_list(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Valuable customers who are at risk or declining, ranked by the spend that they have dropped."""
-    return trends.win_back_list(scored_subscribers(spark, data_dir), read_payments(spark, data_dir))
+    return trends.win_back_list(scored_subscribers(spark, data_dir, rules), read_payments(spark, data_dir), rules)
 
 
-def marketing_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_advice(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """A marketing action and its reason for each customer, from cluster, value level, churn risk and trend."""
-    return marketing.advice(assign_stored_centres(spark, data_dir), read_payments(spark, data_dir))
+    return marketing.advice(assign_stored_centres(spark, data_dir, rules), read_payments(spark, data_dir), rules)

@@ -2,43 +2,75 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs import reporting, segmentation
 from tierwise.jobs.full_run import FullRun
+from tierwise.jobs.period_review import review_period
+from tierwise.operators.segments import SegmentModel
 from tierwise.plans.clusters import assign_stored_centres
+from tierwise.plans.inputs import current_subscribers, dated_subscribers, feed_rules
 from tierwise.sources.export import read_export, write_export
 from tierwise.sources.schemas import UPLOAD_FIELDS
 from tierwise.sources.scratch import scratch_folder, temporary_table_name
-from tierwise.sources.tables import read_upload_lines, table_path
+from tierwise.sources.tables import (
+    read_payments,
+    read_retention_labels,
+    read_subscribers,
+    read_upload_lines,
+    table_path,
+)
 from tierwise.sources.uploads import unpacked
 from tierwise.sources.warehouse import attach_table
 
+SECOND_QUARTER = RfmConfig(start_date=date(2016, 4, 1), end_date=date(2016, 6, 30))
+
 
-def segment_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Read the uploaded CSV files, count faults, clean, score and cluster; export one CSV file and return its rows."""
-    with unpacked(read_upload_lines(spark, data_dir)) as uploads:
-        run = segmentation.segment_files(spark, uploads, scratch_folder(spark, "segments"), fields=UPLOAD_FIELDS)
+    output_dir = scratch_folder(spark, "segments")
+    with unpacked(read_upload_lines(spark, data_dir), output_dir) as uploads:
+        run = segmentation.segment_files(spark, uploads, output_dir, rules, fields=UPLOAD_FIELDS)
     return read_export(spark, run.export_path)
 
 
-def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_report_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Export the segmented warehouse customers, report on that file, and return indicators and charts as one table."""
     output_dir = scratch_folder(spark, "report")
-    export = write_export(assign_stored_centres(spark, data_dir), output_dir)
+    export = write_export(assign_stored_centres(spark, data_dir, rules), output_dir)
     return reporting.as_one_table(reporting.report_segments(spark, export, output_dir))
 
 
-def segment_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_table_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Segment the billing extract from warehouse table to warehouse table, naming clusters by what they mean."""
+    location = f"{scratch_folder(spark, 'segments')}/result_table"
     with temporary_table_name(spark, "subscribers") as source, temporary_table_name(spark, "segments") as result:
         attach_table(spark, source, table_path(data_dir, "subscribers"))
-        return segmentation.segment_table(spark, source, result, result_location=scratch_folder(spark, "segments"))
+        schema = segmentation.segment_table(spark, source, result, rules, result_location=location).schema
+    return spark.read.schema(schema).parquet(location)
 
 
-def resumable_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_full_run(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Load the uploads, stop, resume with segmentation and report, and return the rows that each stage passed on."""
-    with unpacked(read_upload_lines(spark, data_dir)) as uploads, temporary_table_name(spark, "customers") as table:
-        full_run = FullRun(spark, uploads, table, scratch_folder(spark, "full_run"), fields=UPLOAD_FIELDS)
+    lines, output_dir = read_upload_lines(spark, data_dir), scratch_folder(spark, "full_run")
+    with unpacked(lines, output_dir) as uploads, temporary_table_name(spark, "customers") as table:
+        full_run = FullRun(spark, uploads, table, output_dir, rules, fields=UPLOAD_FIELDS)
         full_run.run(stop_after="load")
         return full_run.run()
+
+
+def resegment_saved_model_job(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """Save the stored centres as a model, refine it on the updated customers, and return their old and new clusters."""
+    output_dir = scratch_folder(spark, "resegment")
+    model_dir = f"{output_dir}/segment_model"
+    SegmentModel.with_stored_centres(dated_subscribers(spark, data_dir, rules)).save(spark, model_dir)
+    return segmentation.resegment(current_subscribers(spark, data_dir, rules), model_dir, output_dir, feed_rules(rules))
+
+
+def period_review_job(spark: SparkSession, data_dir: str, rules: RfmConfig = SECOND_QUARTER) -> DataFrame:
+    """Publish a period's scores, risks, trends, personas, advice and forecasts, and return its customers."""
+    tables = (read(spark, data_dir) for read in (read_subscribers, read_payments, read_retention_labels))
+    return review_period(*tables, scratch_folder(spark, "review"), rules)

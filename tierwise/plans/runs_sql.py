@@ -1,7 +1,7 @@
 """The results of the batch jobs that involve no fit, in DuckDB SQL."""
 
 from tierwise.plans.clusters_sql import ASSIGN_STORED_CENTRES
-from tierwise.plans.inputs_sql import UPLOADS, scoring_steps
+from tierwise.plans.inputs_sql import PAID, SUBSCRIBERS, UPLOADS, WITHIN_LIMITS, scored, scoring_steps
 from tierwise.plans.reports_sql import (
     AGE_HISTOGRAM,
     GENDER_DISTRIBUTION,
@@ -36,3 +36,18 @@ UNION ALL SELECT 'clean', count(*) FROM clean
 UNION ALL SELECT 'clustered', count(R) FROM clean
 UNION ALL SELECT 'exported', count(*) FROM result
 UNION ALL SELECT 'reported', count(*) FROM result"""
+
+_QUARTER_TOTALS = f"""(
+    SELECT user_id, count(*) AS pay_times, sum(amount)::DOUBLE AS pay_num, max(day) AS pay_date,
+        coalesce(sum(amount) FILTER (day >= '2016-06-01'), 0) AS recent,
+        coalesce(sum(amount) FILTER (day BETWEEN '2016-05-02' AND '2016-05-31'), 0) AS earlier
+    FROM paid WHERE day BETWEEN '2016-04-01' AND '2016-06-30' GROUP BY user_id HAVING {WITHIN_LIMITS})"""
+
+PERIOD_REVIEW_JOB = f"""WITH {SUBSCRIBERS}, {PAID},
+quarter AS ({scored(_QUARTER_TOTALS, "DATE '2016-06-30'", "DATE '2016-04-01'")})
+SELECT user_id, gender, age, R, F, M, customer_value_level,
+    CASE WHEN R > 60 OR (R > 30 AND F < 2) THEN 'high' WHEN R > 15 THEN 'medium' ELSE 'low' END AS churn_risk,
+    recent::DOUBLE AS recent_spend, earlier::DOUBLE AS prior_spend,
+    CASE WHEN customer_value_level = '高价值客户' AND recent >= earlier THEN 'golden'
+         WHEN 2 * recent < earlier THEN 'declining' ELSE 'stable' END AS value_trend
+FROM quarter JOIN (SELECT user_id, gender, age FROM clean) USING (user_id)"""

@@ -4,38 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators import scoring, standing
 from tierwise.plans.inputs import clean_subscribers, scored_subscribers
 from tierwise.sources.schemas import CORE_COLUMNS
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The six core columns of each customer's latest valid record, without outliers."""
-    return clean_subscribers(spark, data_dir).select(*CORE_COLUMNS)
+    return clean_subscribers(spark, data_dir, rules).select(*CORE_COLUMNS)
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Days since the last payment, and payments and spend a month, of every clean customer; null if undated."""
-    metrics = scoring.with_metrics(clean_subscribers(spark, data_dir))
+    metrics = scoring.with_metrics(clean_subscribers(spark, data_dir, rules), rules)
     return metrics.select("user_id", "R", "consume_days", "consume_months", "F", "M", "is_repeat_customer")
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """The three scores from 1 to 5, their total and the value level of every clean customer."""
-    scored = scoring.score(clean_subscribers(spark, data_dir))
+    scored = scoring.score(clean_subscribers(spark, data_dir, rules), rules)
     return scored.select("user_id", *scoring.SCORE_COLUMNS, "rfm_total_score", "customer_value_level")
 
 
-def rfm_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_result(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Metrics, scores, value level and repeat flag of every clean customer dated up to the end of the period."""
-    return scored_subscribers(spark, data_dir)
+    return scored_subscribers(spark, data_dir, rules)
 
 
-def quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quintile_scores(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Customers scored against each other in exact fifths, as a check on the fixed score limits."""
-    return standing.quintile_scores(scored_subscribers(spark, data_dir))
+    return standing.quintile_scores(scored_subscribers(spark, data_dir, rules))
 
 
-def approx_rfm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_quantiles(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Estimated quantiles of R, F and M, overall and per value level, for reviewing the score limits cheaply."""
-    return standing.metric_quantiles(scored_subscribers(spark, data_dir))
+    return standing.metric_quantiles(scored_subscribers(spark, data_dir, rules))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.operators.segments import SegmentModel
-from tierwise.plans.inputs import FEED_RULES, dated_subscribers, scored_subscribers
-from tierwise.sources import customer_csv, tables
+from tierwise.plans.inputs import dated_subscribers, feed_rules, scored_subscribers
+from tierwise.sources import tables
 from tierwise.sources.feeds import in_order_of_arrival
 from tierwise.sources.scratch import materialized, scratch_folder, temporary_folder
 from tierwise.sources.uploads import unpack_uploads
@@ -27,14 +28,14 @@ from tierwise.streaming import (
 from tierwise.streaming.runner import await_all, replay
 
 
-def stream_csv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_scoring(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Score customers as branch files arrive, in a table that always reflects each one's latest record so far."""
     output_dir = scratch_folder(spark, "upload_scoring")
     with temporary_folder(spark, "inbox") as inbox:
         # The archive keeps no arrival times, so the files come in an arbitrary order.
         for uploads in _as_arrived(tables.read_upload_lines(spark, data_dir), 3, "crc32(file_name)"):
             unpack_uploads(uploads, inbox)
-            await_all(upload_scoring.start(customer_csv.stream_files(spark.readStream, inbox), output_dir))
+            await_all(upload_scoring.start(spark, inbox, output_dir, rules))
     return upload_scoring.read(spark, output_dir)
 
 
@@ -46,55 +47,55 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_quality.read(spark, output_dir)
 
 
-def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_level_counts(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Keep customers and spend per value level current while accounts are added, changed and closed."""
     output_dir, records = scratch_folder(spark, "level_counts"), tables.read_subscribers(spark, data_dir)
     deliveries = _as_arrived(tables.read_updates(spark, data_dir))
-    replay(deliveries, lambda updates: level_counts.start(updates, records, output_dir, FEED_RULES))
+    replay(deliveries, lambda updates: level_counts.start(updates, records, output_dir, feed_rules(rules)))
     return level_counts.read(spark, output_dir)
 
 
-def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_assignment(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Label each incoming customer record with the nearest stored centre, under the warehouse's scaling."""
     output_dir = scratch_folder(spark, "cluster_assignment")
-    model = SegmentModel.with_stored_centres(dated_subscribers(spark, data_dir))
+    model = SegmentModel.with_stored_centres(dated_subscribers(spark, data_dir, rules))
     deliveries = _as_arrived(tables.read_updates(spark, data_dir))
-    replay(deliveries, lambda updates: cluster_assignment.start(updates, model, output_dir))
+    replay(deliveries, lambda updates: cluster_assignment.start(updates, model, output_dir, rules))
     return cluster_assignment.read(spark, output_dir)
 
 
-def stream_cluster_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_learning(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Adapt the four stored centres as customer updates stream in, gradually forgetting old records."""
     output_dir = scratch_folder(spark, "cluster_learning")
     deliveries = _as_arrived(tables.read_updates(spark, data_dir), 3)
-    with materialized(dated_subscribers(spark, data_dir).select("R", "F", "M"), "metrics") as customers:
+    with materialized(dated_subscribers(spark, data_dir, rules).select("R", "F", "M"), "metrics") as customers:
         model = SegmentModel.with_stored_centres(customers)
-        replay(deliveries, lambda updates: cluster_learning.start(updates, model, customers, output_dir))
+        replay(deliveries, lambda updates: cluster_learning.start(updates, model, customers, output_dir, rules))
     return cluster_learning.read(spark, output_dir)
 
 
-def stream_rfm_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rfm_from_payments(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Keep each customer's running payment totals and value level current from the stream of payments."""
     output_dir = scratch_folder(spark, "payment_totals")
     deliveries = _as_arrived(tables.read_payments(spark, data_dir), 3)
-    replay(deliveries, lambda payments: payment_totals.start(payments, output_dir, FEED_RULES))
+    replay(deliveries, lambda payments: payment_totals.start(payments, output_dir, feed_rules(rules)))
     return payment_totals.read(spark, output_dir)
 
 
-def stream_daily_spend_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_spend_by_level(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Total each day's incoming payments by the payer's value level, keeping very late ones out of settled days."""
-    output_dir, scored = scratch_folder(spark, "daily_spend"), scored_subscribers(spark, data_dir)
+    output_dir, scored = scratch_folder(spark, "daily_spend"), scored_subscribers(spark, data_dir, rules)
     deliveries = _as_arrived(tables.read_payments(spark, data_dir))
     replay(deliveries, lambda payments: daily_spend.start(payments, scored, output_dir))
     return daily_spend.read(spark, output_dir)
 
 
-def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lapse_alerts(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Warn whenever a customer goes more than 30 days without paying, and note when they return."""
     output_dir = scratch_folder(spark, "lapse_alerts")
     deliveries = _as_arrived(tables.read_payments(spark, data_dir))
     replay(deliveries, lambda payments: lapse_alerts.start(payments, output_dir))
-    return lapse_alerts.read(spark, output_dir, FEED_RULES.end_date)
+    return lapse_alerts.read(spark, output_dir, feed_rules(rules).end_date)
 
 
 def _as_arrived(feed: DataFrame, deliveries: int = 2, arrival: str = "logged_at") -> list[DataFrame]:

@@ -4,30 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.config import DEFAULT_RULES
+from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.jobs import customer_table
-from tierwise.plans.inputs import FEED_RULES
+from tierwise.plans.inputs import feed_rules
 from tierwise.sources.schemas import CORE_COLUMNS
 from tierwise.sources.scratch import scratch_folder
 from tierwise.sources.tables import read_subscribers, read_updates
 
 
-def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_customer_updates(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Merge new, changed and closed accounts into the stored clean customers, and return that table.
 
     The feed goes in as three batches in order of arrival: the job stops after the first and then resumes.
     """
-    updates = read_updates(spark, data_dir)
-    table = customer_table.start_customer_table(read_subscribers(spark, data_dir), scratch_folder(spark, "merge"))
-    customer_table.merge_feed(table, updates, batches=3, stop_after=1)
-    customer_table.merge_feed(table, updates, batches=2)
+    records, updates = read_subscribers(spark, data_dir), read_updates(spark, data_dir)
+    table = customer_table.start_customer_table(records, scratch_folder(spark, "merge"), rules)
+    customer_table.merge_feed(table, updates, rules, batches=3, stop_after=1)
+    customer_table.merge_feed(table, updates, rules, batches=2)
     return table.read().select(*CORE_COLUMNS, "update_id")
 
 
-def refresh_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_scores(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """Merge the updates, move the stored scores to the end of the feed, and return whose value level changed."""
-    output_dir = scratch_folder(spark, "refresh")
-    table = customer_table.start_customer_table(read_subscribers(spark, data_dir), output_dir)
-    customer_table.store_scores(table.read(), output_dir, DEFAULT_RULES)
-    customer_table.merge_feed(table, read_updates(spark, data_dir))
-    return customer_table.refresh_scores(table.read(), output_dir, FEED_RULES)
+    records, updates = read_subscribers(spark, data_dir), read_updates(spark, data_dir)
+    return customer_table.refresh(records, updates, scratch_folder(spark, "refresh"), rules.end_date, feed_rules(rules))
