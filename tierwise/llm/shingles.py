@@ -12,7 +12,7 @@ from tierwise.llm.words import Words, all_but_whitespace, scramble
 SIGNATURE_LENGTH = 64
 
 _MULTIPLIERS = scramble(np.arange(SIGNATURE_LENGTH, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_TOKENS_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 class Shingles:
@@ -55,9 +55,10 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     is_shared = counts > 1
     owners, columns = owners[is_shared[slots]], (np.cumsum(is_shared) - 1)[slots[is_shared[slots]]]
     shared, n_columns = np.zeros((len(sets), len(sets)), np.int32), is_shared.sum()
-    for first in range(0, n_columns, _TOKENS_PER_PRODUCT):
-        chosen = (columns >= first) & (columns < first + _TOKENS_PER_PRODUCT)
-        incidence = np.zeros((len(sets), min(_TOKENS_PER_PRODUCT, n_columns - first)), np.float32)
+    step = _CELLS_PER_PRODUCT // len(sets)
+    for first in range(0, n_columns, step):
+        chosen = (columns >= first) & (columns < first + step)
+        incidence = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
         incidence[owners[chosen], columns[chosen] - first] = 1
         shared += (incidence @ incidence.T).astype(np.int32)
     np.fill_diagonal(shared, 0)
