@@ -17,7 +17,7 @@ from tierwise.sources import files
 from tierwise.sources.scratch import cached
 
 # The ridge penalty is shared among the examples. So it keeps a fit on a few finite, and vanishes among many.
-_RIDGE = 0.01
+_RIDGE = 0.005
 
 # Partial sums meet in any order, which shakes a weight's last bits. Rounding makes reruns agree exactly.
 _WEIGHT_DECIMALS = 6
