@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -24,9 +23,8 @@ class Chain:
 
 @dataclass(frozen=True)
 class Crf:
-    """The weight that each known feature gives to tag 1, and those of each tag after a 0, a 1 or the start."""
+    """The weight that each feature gives to tag 1, and those of each tag after a 0, a 1 or the start."""
 
-    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -51,19 +49,15 @@ class Crf:
             return np.append(by_feature, expected_moves - observed_moves) + penalty * parameters
 
         weights, transitions = split(_minimise(gradient, len(known) + observed_moves.size, iterations))
-        return cls(known, weights.astype(np.float32), transitions)
+        table = np.zeros(1 << FEATURE_BITS, np.float32)
+        table[known] = weights
+        return cls(table, transitions)
 
     def marginals(self, chain: Chain) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
-        emissions = self._weight_table.take(chain.features).sum(axis=0, dtype=float)
+        emissions = self.weights.take(chain.features).sum(axis=0, dtype=float)
         return pair_marginals(emissions, chain.first, self.transitions)[:, 1].sum(axis=0)
 
-    @cached_property
-    def _weight_table(self) -> np.ndarray:
-        table = np.zeros(1 << FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        return table
-
 
 def pair_marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """At ``[a, b, t]``, the probability that token ``t`` has tag ``b`` and the token before it tag ``a``.

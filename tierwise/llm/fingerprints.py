@@ -54,7 +54,7 @@ class BottomK:
         return sf.slice(sf.sort_array(sf.array_union(first, second)), 1, self.k)
 
     def merge_by(self, sketches: DataFrame, *keys: str) -> DataFrame:
-        """The merged ``sketch`` of each group. For k up to 1,000, no task passes on more than k hashes of a group."""
+        """The merged ``sketch`` of each group. For k up to 1,000, only k hashes from each task meet in one place."""
         hashes = sketches.select(sf.struct(*keys).alias("group"), sf.explode_outer("sketch").alias("hash"))
         place = sf.dense_rank().over(Window.partitionBy("group").orderBy(sf.asc_nulls_last("hash")))
         lowest = hashes.distinct().withColumn("place", place).where(sf.col("place") <= self.k)

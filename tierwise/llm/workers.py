@@ -9,6 +9,7 @@ from contextlib import closing
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -30,6 +31,7 @@ _CHUNK_LENGTH = 1 << 18
 _CHUNK_ROWS = 512
 
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def chunk_function(compute: Callable[[pa.Array], pa.Array | list], returns: str) -> Callable[[Column], Column]:
@@ -79,17 +81,21 @@ def map_groups(rows: DataFrame, key: str, compute: RowFunction, returns: str) ->
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. A zipped copy needs no help, as it came by ``--py-files``."""
     package = Path(tierwise.__file__).parent
-    if spark.sparkContext in _contexts_with_library or not package.is_dir():
-        return
+    with _shipping:
+        if package.is_dir() and spark.sparkContext not in _contexts_with_library:
+            path = files.qualified(spark, f"{scratch_folder(spark, 'library')}/tierwise_for_workers.zip")
+            with closing(files.create(spark, path)) as stream:
+                stream.write(_zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _contexts_with_library.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = files.qualified(spark, f"{scratch_folder(spark, 'library')}/tierwise_for_workers.zip")
-    with closing(files.create(spark, path)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_library.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def _chunks(values: pa.Array) -> Iterator[pa.Array]:
