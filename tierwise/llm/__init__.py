@@ -5,7 +5,4 @@ Unless it says otherwise, an operator takes a table with ``doc_id`` and ``text``
 - reads whole texts, and treats a null text as an empty one;
 - ignores all other columns, whatever their names, and returns only its own;
 - returns one row per input row, so none for an empty table. Ids may be null or repeat; null sorts last.
-
-Aggregates are stored before they are joined back to their rows. Spark splits a hot key in a join only if both sides
-come straight from a shuffle.
 """

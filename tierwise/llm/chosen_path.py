@@ -13,6 +13,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as sf
 
+from tierwise.llm.expressions import unbounded, with_totals
 from tierwise.llm.shingles import SIGNATURE_LENGTH
 from tierwise.sources.scratch import materialize
 
@@ -41,22 +42,24 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size:
 
 
 def _descend(sets: DataFrame, roots: DataFrame, threshold: float, bucket_size: int) -> list[DataFrame]:
-    """The members of the final buckets, level by level. Sets that are alone in a bucket leave the search."""
-    paths = roots.withColumn("parent_load", sf.lit(float("inf")))
-    for _ in range(_FIRST_DEPTH - 1):
+    """The members of the final buckets, level by level. Signatures move only for the few sets that go deeper."""
+    paths = roots.withColumn("load", sf.lit(float("inf")))
+    for _ in range(_FIRST_DEPTH):
         paths = _split(paths, threshold)
+    levels = [_shared_buckets(paths.drop("signature"), threshold, bucket_size)]
+    crowded = levels[0].where("NOT final").join(unbounded(sets.select("node", "signature")), "node")
+    while not levels[-1].where("NOT final").isEmpty():
+        levels.append(_shared_buckets(_split(crowded.drop("members"), threshold), threshold, bucket_size))
+        crowded = levels[-1].where("NOT final")
+    return [level.where("final").select("node", "path", "members", "load") for level in levels]
+
+
+def _shared_buckets(paths: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """Weigh the buckets of one level against their parents' ``load``. Sets that are alone in one leave the search."""
+    sizes = sf.count("*").alias("members"), sf.sum("weight").alias("load")
+    shared = with_totals(paths.withColumnRenamed("load", "parent_load"), ["path"], *sizes).where("members > 1")
     is_final = (sf.col("load") <= bucket_size) | (sf.col("load") >= threshold * sf.col("parent_load"))
-    levels = []
-    while True:
-        paths = _split(paths, threshold).drop("signature")
-        sizes = paths.groupBy("path").agg(sf.count("*").alias("members"), sf.sum("weight").alias("load"))
-        shared = paths.join(materialize(sizes.where("members > 1"), "bucket_sizes"), "path")
-        level = materialize(shared.select("node", "path", "members", "load", is_final.alias("final")), "buckets")
-        levels.append(level.where("final"))
-        crowded = level.where("NOT final").selectExpr("node", "path", "load AS parent_load")
-        if crowded.isEmpty():
-            return levels
-        paths = crowded.join(sets.select("node", "weight", "signature"), "node")
+    return materialize(shared.withColumn("final", is_final).drop("parent_load"), "buckets")
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
+from tierwise.llm.expressions import totals_by
 from tierwise.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, the root being the smaller end. Large-star and small-star steps alternate
     (Kiveris et al., 2014), so long chains shrink geometrically and no task gathers a node's neighbours.
     """
-    edges = materialize(edges.select("node", "root").distinct(), "edges")
+    edges = edges.select("node", "root").distinct()
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges
@@ -44,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(sf.min("root").alias("smallest")), "neighbours")
+    return totals_by(edges, ["node"], sf.min("root").alias("smallest"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Building blocks for the operators that run on Spark's own expressions alone."""
+"""Building blocks from Spark's own expressions: array helpers, and totals and scans that withstand hot keys."""
 
 from __future__ import annotations
 
@@ -18,6 +18,26 @@ def indices(count: Column, step: int = 1) -> Column:
     return sf.when(count > 0, sf.sequence(sf.lit(0), count - 1, sf.lit(step))).otherwise(sf.array())
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus. It is never broadcast, so any size runs one plan."""
+    return rows.hint("merge")
+
+
+def totals_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """An aggregate that is to be joined to rows with hot keys.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. Grouping by a struct makes it
+    shuffle the few totals once more.
+    """
+    grouped = rows.groupBy(sf.struct(*keys).alias("_keys")).agg(*totals)
+    return unbounded(grouped.selectExpr("_keys.*", "* EXCEPT (_keys)"))
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add its group's totals to each row. Unlike a window, this never gathers a group in one task."""
+    return rows.join(totals_by(rows, keys, *totals), list(keys))
+
+
 def with_sum_before(
     rows: DataFrame, name: str, value: Column, groups: Sequence[str], block: Column, order: Sequence[str]
 ) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as sf
 from tierwise.llm.chosen_path import leaf_buckets
 from tierwise.llm.components import connected_components, local_components
 from tierwise.llm.corpus import document_key, keep_documents, whole_text
+from tierwise.llm.expressions import unbounded, with_totals
 from tierwise.llm.shingles import SIGNATURE_LENGTH, Shingles, overlaps
 from tierwise.llm.workers import map_groups, text_function
-from tierwise.sources.scratch import materialize, materialized
+from tierwise.sources.scratch import materialize
 
 # A set weighs one more for each so many shingles, which bounds a bucket's text as well as its members.
 _SHINGLES_PER_WEIGHT = 500
@@ -65,16 +66,15 @@ class JaccardJoin:
         """The digest of each row's set, and the class and links of each digest. Equal sets are joined as one node."""
         summary = text_function(self._summarise, "digest binary, weight long, signature array<int>, sketch binary")
         summaries = docs.select(document_key().alias("key"), summary("text").alias("summary"))
-        with materialized(summaries.select("key", "summary.*"), "summaries") as stored:
-            rows = materialize(stored.select("key", "digest"), "set_of_row")
-            distinct = stored.groupBy("digest", "weight", "signature", "sketch").agg(
-                sf.min("key").alias("key"), sf.count("*").alias("copies")
-            )
-            sets = materialize(distinct.withColumn("node", sf.monotonically_increasing_id()), "sets")
+        rows = materialize(summaries.select("key", "summary.*"), "summaries")
+        distinct = rows.groupBy("digest", "weight", "signature", "sketch").agg(
+            sf.min("key").alias("key"), sf.count("*").alias("copies")
+        )
+        sets = materialize(distinct.withColumn("node", sf.monotonically_increasing_id()), "sets")
         leaves = leaf_buckets(sets, self.threshold, self.recall, self.bucket_size)
         suspects = map_groups(_tiles(leaves, sets), "tile", self._screen, _SUSPECT)
         links = map_groups(_with_texts(materialize(suspects, "suspects"), sets, docs), "circle", self._verify, _LINKS)
-        return rows, _classes(sets, materialize(links, "links"))
+        return rows.select("key", "digest"), _classes(sets, materialize(links, "links"))
 
     def _summarise(self, texts: list[str]) -> list[tuple]:
         shingles = Shingles(texts, self.width)
@@ -138,8 +138,8 @@ def _is_compared_here(members: list[dict]) -> np.ndarray:
 
 
 def _with_texts(suspects: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = materialize(sets.select("node", "key", "copies").join(suspects, "node", "left_semi"), "wanted")
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).join(wanted, "key")
+    wanted = sets.select("node", "key", "copies").join(suspects, "node", "left_semi")
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).join(unbounded(wanted), "key")
     texts = texts.drop("key").dropDuplicates(["node"])
     return suspects.join(texts, "node").withColumn("circle", sf.xxhash64("tile", "first_node"))
 
@@ -151,5 +151,4 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     nodes = nodes.selectExpr(
         "digest", "key", "copies", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    totals = nodes.groupBy("root").agg(sf.min("key").alias("leader"), sf.sum("copies").alias("class_size"))
-    return nodes.join(materialize(totals, "classes"), "root")
+    return with_totals(nodes, ["root"], sf.min("key").alias("leader"), sf.sum("copies").alias("class_size"))
