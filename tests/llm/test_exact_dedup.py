@@ -45,15 +45,15 @@ def test_the_filter_grows_from_its_keys_and_forgets_deleted_ones():
     assert sum(digest(number) in restored for number in range(2500, 22_500)) < 10
 
 
-@pytest.mark.parametrize("shard_chars", [2000, 10**7])
-def test_groups_equal_brute_force(spark, shard_chars):
+@pytest.mark.parametrize("task_chars", [2000, 10**7])
+def test_groups_equal_brute_force(spark, task_chars):
     chance = random.Random(0)
     rows = [(doc_id, "".join(chance.choices("ab🙂 \t\n\x0b\x0c\r ", k=chance.randrange(6)))) for doc_id in range(900)]
     rows += [(1000, None), (None, "only"), (None, "twin"), (1001, "twin"), (7, "again"), (7, "again")]
     rows += [(1002, prose(1, 100_000)), (1003, prose(1, 100_000) + " "), (1004, prose(1, 100_000) + ".")]
     docs, expected = table(spark, rows), brute_force(rows)
-    assert bag(find_copies(docs, shard_chars)) == expected
-    kept = drop_copies(docs, shard_chars)
+    assert bag(find_copies(docs, task_chars)) == expected
+    kept = drop_copies(docs, task_chars)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == Counter(row[:1] for row in expected if row[3])
 

@@ -18,7 +18,10 @@ from tierwise.llm.cuckoo import LiveDigests
 from tierwise.llm.workers import map_groups, map_rows
 from tierwise.sources.scratch import materialize
 
-SHARD_CHARS = 1 << 24
+TASK_CHARS = 1 << 24
+
+# Shards are this much smaller than what a task may hold, so that every task gets many and their loads even out.
+_SHARDS_PER_LOAD = 256
 
 _KEY = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 _GROUP = f"digest binary, key {_KEY}, n_chars int, group_size long"
@@ -34,13 +37,13 @@ def digest_of(value: Column | str) -> Column:
     return sf.unhex(sf.sha2(value, 256))
 
 
-def find_copies(docs: DataFrame, shard_chars: int = SHARD_CHARS) -> DataFrame:
+def find_copies(docs: DataFrame, task_chars: int = TASK_CHARS) -> DataFrame:
     """Per row: doc_id, keep_id, group_size, kept, and the content's text_sha256.
 
     Of equal texts exactly one row is kept, even if whole rows repeat: the one with the most code points, then the
-    smallest doc_id. Null, empty and blank texts are all equal. A task holds about ``shard_chars`` of content at once.
+    smallest doc_id. Null, empty and blank texts are all equal. A task holds at most about ``task_chars`` at once.
     """
-    return _judged_rows(docs, shard_chars).select(
+    return _judged_rows(docs, task_chars).select(
         "key.doc_id",
         sf.col("keeper.doc_id").alias("keep_id"),
         "group_size",
@@ -49,16 +52,16 @@ def find_copies(docs: DataFrame, shard_chars: int = SHARD_CHARS) -> DataFrame:
     )
 
 
-def drop_copies(docs: DataFrame, shard_chars: int = SHARD_CHARS) -> DataFrame:
+def drop_copies(docs: DataFrame, task_chars: int = TASK_CHARS) -> DataFrame:
     """The rows that :func:`find_copies` keeps, with all their columns."""
     total_chars = docs.agg(sf.sum(sf.length("text"))).first()[0]
-    return keep_documents(docs, _groups(docs, total_chars, shard_chars).select("key"))
+    return keep_documents(docs, _groups(docs, total_chars, task_chars).select("key"))
 
 
-def _judged_rows(docs: DataFrame, shard_chars: int) -> DataFrame:
+def _judged_rows(docs: DataFrame, task_chars: int) -> DataFrame:
     numbered = _entries(docs).select("key", "n_chars", "digest", sf.monotonically_increasing_id().alias("row"))
     rows = materialize(numbered, "digests")
-    groups = _groups(docs, rows.agg(sf.sum("n_chars")).first()[0], shard_chars)
+    groups = _groups(docs, rows.agg(sf.sum("n_chars")).first()[0], task_chars)
     first_rows = rows.groupBy("digest", "key").agg(sf.min("row").alias("keep_row"))
     keepers = groups.join(first_rows, ["digest", "key"]).selectExpr("digest", "key AS keeper", "keep_row", "group_size")
     return rows.join(keepers, "digest")
@@ -71,10 +74,10 @@ def _entries(docs: DataFrame) -> DataFrame:
     return rows.withColumns({"digest": digest_of("content"), "group_size": sf.lit(1)})
 
 
-def _groups(docs: DataFrame, total_chars: int | None, shard_chars: int) -> DataFrame:
+def _groups(docs: DataFrame, total_chars: int | None, task_chars: int) -> DataFrame:
     """One row per content. Every task merges its own copies first, so a crowd of them never travels to one shard."""
-    merged = map_rows(_entries(docs), partial(_merge, flush_at=shard_chars), f"{_GROUP}, content binary")
-    shards = max(8 * docs.sparkSession.sparkContext.defaultParallelism, (total_chars or 0) // shard_chars)
+    merged = map_rows(_entries(docs), partial(_merge, flush_at=task_chars), f"{_GROUP}, content binary")
+    shards = 1 + _SHARDS_PER_LOAD * (total_chars or 0) // task_chars
     sharded = merged.withColumn("shard", sf.pmod(sf.xxhash64("digest"), shards))
     return materialize(map_groups(sharded, "shard", _merge, _GROUP), "copy_groups")
 
