@@ -16,7 +16,8 @@ from tierwise.llm.workers import text_function
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+# Lower levels overlook too many matches in the dictionary.
+_LEVEL = 6
 # A text is compressed in pieces of this many bytes, since a long one would be matched mostly against itself.
 _PIECE_BYTES = 4096
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
