@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.habits import lapses
 from tierwise.sources.keyed_table import KeyedTable
-from tierwise.streaming.runner import keep_current
+from tierwise.streaming.runner import keep_current, pinned_checkpoint
 
 _SCHEMA = "user_id string, lapses array<struct<last_pay_date: date, alert_date: date, returned_on: date>>"
 
@@ -23,8 +23,9 @@ def start(
     withdraws or corrects them. The pause after the latest pay day is stored with the day on which it will
     fall due, so silent customers need neither timers nor rewriting as time passes.
     """
-    table = _table(payments.sparkSession, output_dir)
-    return [keep_current(table, lapses(payments, quiet_days), f"{output_dir}/checkpoints/lapses", every)]
+    spark = payments.sparkSession
+    checkpoint = pinned_checkpoint(spark, output_dir, "lapses", quiet_days)
+    return [keep_current(_table(spark, output_dir), lapses(payments, quiet_days), checkpoint, every)]
 
 
 def read(spark: SparkSession, output_dir: str, as_of: date) -> DataFrame:
