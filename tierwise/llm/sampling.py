@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as sf
 
 from tierwise.llm.corpus import whole_text
+from tierwise.llm.expressions import with_sum_before
 from tierwise.sources.scratch import materialized
 
 # Every text counts as this much longer, so that a budget of characters also bounds the number of texts.
 _TEXT_OVERHEAD = 100
 # Texts worth this many budgets are drawn before any are sorted, so that a label hardly ever falls short.
 _HEADROOM = 8
+_BLOCKS_PER_BUDGET = 32
 
 
 def text_summary() -> list[Column]:
@@ -37,8 +39,9 @@ def sample_texts(
             raise ValueError(f"there are more than {max_labels} different labels")
         lot = (sf.col("text_hash") / 2.0**64 + 0.5) * sf.col("total")
         drawn = candidates.join(sf.broadcast(totals), "label").where(lot <= _HEADROOM * chars_per_label)
-        spent = sf.sum("cost").over(Window.partitionBy("label").orderBy("text_hash"))
-        chosen = drawn.withColumn("spent", spent).where(sf.col("spent") <= chars_per_label)
+        block = sf.floor(_BLOCKS_PER_BUDGET * lot / chars_per_label)
+        in_order = with_sum_before(drawn, "spent", sf.col("cost"), ["label"], block, ["text_hash"])
+        chosen = in_order.where(sf.col("spent") + sf.col("cost") <= chars_per_label)
         texts = docs.select(*text_summary(), whole_text().alias("text")).join(sf.broadcast(chosen), "text_hash")
         rows = texts.select("text_hash", "label", "text").distinct().collect()
     by_label = defaultdict(list)
