@@ -1,4 +1,8 @@
-"""Reading a SentencePiece model file and rebuilding it as a tokenizer of the ``tokenizers`` library."""
+"""Reading a SentencePiece model file and rebuilding it as a tokenizer of the ``tokenizers`` library.
+
+SentencePiece turns every space of a text into the metaspace marker that its pieces hold. Here the marker is turned into
+a space instead, in pieces and texts alike. The ids are the same, and an ordinary text needs no replacing either way.
+"""
 
 from __future__ import annotations
 
@@ -95,13 +99,13 @@ class PieceModel:
         return [piece.text for piece in self.pieces if piece.kind is kind]
 
     def _unigram(self) -> models.Unigram:
-        """Only normal pieces may match a text, so control pieces get a space, which no normalised text has.
+        """Only normal pieces may match a text, so control pieces get the marker, which no normalised text has.
 
         All others get the lowest normal score, from which both libraries derive that of an unknown character.
         """
         lowest = min(piece.score for piece in self.pieces if piece.kind is Kind.NORMAL)
         scores = [
-            (text, score) if kind is Kind.NORMAL else (text if kind is Kind.BYTE else f" {text}", lowest)
+            (text, score) if kind is Kind.NORMAL else (text if kind is Kind.BYTE else METASPACE + text, lowest)
             for text, score, kind in self.pieces
         ]
         unknown_id = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
@@ -127,13 +131,13 @@ class PieceModel:
         if self.squeeze_spaces:
             yield normalizers.Replace(Regex(rf"\A +|[ {METASPACE}]+\z|(?<= ) +"), "")
         if self.dummy_prefix:
-            yield normalizers.Prepend(METASPACE)
-        yield normalizers.Replace(" ", METASPACE)
+            yield normalizers.Prepend(" ")
+        yield normalizers.Replace(METASPACE, " ")
 
     def _cuts(self) -> Iterator[pre_tokenizers.PreTokenizer]:
         """If no piece spans two words, cut after the word that fills 200 characters. Single words would be slower."""
-        if not any(METASPACE in text.lstrip(METASPACE) for text in self.texts_of(Kind.NORMAL)):
-            yield pre_tokenizers.Split(Regex(f"(?m).{{1,200}}{METASPACE}*[^{METASPACE}]*"), "isolated")
+        if not any(" " in text.lstrip(" ") for text in self.texts_of(Kind.NORMAL)):
+            yield pre_tokenizers.Split(Regex("(?m).{1,200} *[^ ]*"), "isolated")
         if self.algorithm is Algorithm.UNIGRAM and self.byte_fallback:
             # Byte pieces must keep their names, so a text that spells one is cut in two.
             yield pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
@@ -141,14 +145,13 @@ class PieceModel:
     def _decoder_steps(self) -> Iterator[decoders.Decoder]:
         yield decoders.ByteFallback()
         yield decoders.Fuse()
-        yield decoders.Replace(METASPACE, " ")
         if self.dummy_prefix:
             yield decoders.Strip(" ", left=1)
 
 
 def _piece(fields: dict[int, int | bytes]) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
-    return Piece(fields[_TEXT].decode(), score, Kind(fields.get(_KIND, Kind.NORMAL)))
+    return Piece(fields[_TEXT].decode().replace(METASPACE, " "), score, Kind(fields.get(_KIND, Kind.NORMAL)))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

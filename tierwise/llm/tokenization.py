@@ -13,7 +13,7 @@ from pyspark.sql import functions as sf
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tierwise.llm.piece_model import METASPACE, Kind, PieceModel
+from tierwise.llm.piece_model import Kind, PieceModel
 from tierwise.llm.workers import chunk_function, text_function
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -46,7 +46,7 @@ class SentencePieceCodec:
         model = PieceModel.parse(serialized)
         control_ids = tuple(token_id for token_id, piece in enumerate(model.pieces) if piece.kind is Kind.CONTROL)
         codec = cls(serialized, model.tokenizer().to_str(), control_ids)
-        probes = [*_AWKWARD_TEXTS, *(text.replace(METASPACE, " ") for text in model.texts_of(Kind.NORMAL))]
+        probes = [*_AWKWARD_TEXTS, *model.texts_of(Kind.NORMAL)]
         for probe, agrees in zip(probes, codec._agrees(probes), strict=True):
             if not agrees:
                 raise ValueError(f"the rebuilt tokenizer departs from SentencePiece on {probe!r}")
