@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.texts import bag, numbered, prose, table
+from tierwise.llm import tiles
 from tierwise.llm.components import connected_components
 from tierwise.llm.jaccard_join import JaccardJoin
 from tierwise.llm.shingles import Shingles
@@ -49,8 +50,18 @@ def test_classes_and_links_equal_brute_force(spark, bucket_size):
     texts += [edited(prose(3, 200), seed % 4, seed) for seed in range(70)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [edited(prose(seed // 2, 90), seed % 2 * 2, seed) for seed in range(1000, 1060)]
-    rows = list(enumerate(texts))
-    assert bag(JaccardJoin(bucket_size=bucket_size).classes(table(spark, rows))) == brute_force(rows)
+    join, docs = JaccardJoin(bucket_size=bucket_size), numbered(spark, texts)
+    expected = brute_force(list(enumerate(texts)))
+    assert bag(join.classes(docs)) == expected
+    assert sorted(row.doc_id for row in join.drop_near_copies(docs).collect()) == sorted({row[1] for row in expected})
+
+
+def test_of_a_tight_crowd_only_a_few_strays_are_compared_with_all_the_rest(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(tiles, "across_crowds", lambda *a, deal=tiles.across_crowds: dealt.append(deal(*a)) or dealt[0])
+    docs = numbered(spark, [f"{prose(1, 30)} {number} {prose(2, 30)}" for number in range(600)])
+    assert bag(JaccardJoin(bucket_size=50).classes(docs).drop("doc_id")) == {(0, 600, 599): 600}
+    assert dealt[0].where("side = 0").select("node").distinct().count() <= 6
 
 
 def test_pairs_exactly_at_the_threshold_reach_the_recall(spark):

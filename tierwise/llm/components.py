@@ -26,10 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, the root being the smaller end. Large-star and small-star steps alternate
     (Kiveris et al., 2014), so long chains shrink geometrically and no task gathers a node's neighbours.
     """
-    edges = edges.select("node", "root").distinct()
-    while not _is_star_forest(edges):
+    edges = edges.select("node", "root")
+    while True:
         edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges
+        if _is_star_forest(edges):
+            return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def totals_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFram
     shuffle the few totals once more.
     """
     grouped = rows.groupBy(sf.struct(*keys).alias("_keys")).agg(*totals)
-    return unbounded(grouped.selectExpr("_keys.*", "* EXCEPT (_keys)"))
+    return grouped.selectExpr("_keys.*", "* EXCEPT (_keys)")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -1,31 +1,29 @@
-"""Joining documents whose word shingles have a high Jaccard similarity, by the chosen-path method."""
+"""Joining documents whose word shingles have a high Jaccard similarity, by the chosen-path method.
+
+Equal sets become one *node*. ``chosen_path`` brings similar nodes into common buckets, ``tiles`` cuts these into
+bounded pieces of work, ``comparison`` finds the links in each, and ``components`` connects them into classes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
+from tierwise.llm import tiles
 from tierwise.llm.chosen_path import leaf_buckets
-from tierwise.llm.components import connected_components, local_components
+from tierwise.llm.comparison import Comparison
+from tierwise.llm.components import connected_components
 from tierwise.llm.corpus import document_key, keep_documents, whole_text
-from tierwise.llm.expressions import unbounded, with_totals
-from tierwise.llm.shingles import SIGNATURE_LENGTH, Shingles, overlaps
-from tierwise.llm.workers import map_groups, text_function
+from tierwise.llm.expressions import totals_by, unbounded, with_totals
+from tierwise.llm.shingles import Shingles
+from tierwise.llm.workers import text_function
 from tierwise.sources.scratch import materialize
 
 # A set weighs one more for each so many shingles, which bounds a bucket's text as well as its members.
 _SHINGLES_PER_WEIGHT = 500
-# A pair is verified unless its sketches fall short of the threshold by this many standard deviations.
-_SKETCH_TOLERANCE = 4
-_TEXTS_AT_ONCE = 64
-
-_SUSPECT = "tile long, first_node long, node long, side int, earlier array<long>"
-_LINKS = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,9 @@ class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
     Words are lower-cased and end at whitespace. A text of fewer words is one shingle, so null, empty and blank texts
-    are linked to each other and to nothing else. Every link is verified on the whole texts. One exactly at the
-    threshold is found with probability ``recall`` or more, and closer ones far more surely. No task compares more than
-    about twice ``bucket_size`` sets at once, and links are counted where they are found rather than listed.
+    are linked to each other and to nothing else. Every link is proved on the whole texts. One exactly at the threshold
+    is found with probability ``recall`` or more, and closer ones far more surely. No task compares more than about
+    twice ``bucket_size`` sets at once, and links are counted where they are found rather than listed.
     """
 
     threshold: float = 0.8
@@ -53,17 +51,18 @@ class JaccardJoin:
         A class holds the rows that chains of links connect, and has the smallest doc_id among them as its id.
         Repeated rows are linked like any other copies.
         """
-        rows, groups = self._join(docs)
-        members = rows.join(groups.drop("key"), "digest")
+        rows, sets = self._sets(docs)
+        members = rows.join(_classes(sets, self._links(docs, sets, count_all=True)).drop("key"), "digest")
         return members.selectExpr("key.doc_id", "leader.doc_id AS class_id", "class_size", "n_links")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the smallest doc_id, with all its columns."""
-        _, groups = self._join(docs)
-        return keep_documents(docs, groups.where("key = leader").select("key"))
+        _, sets = self._sets(docs)
+        classes = _classes(sets, self._links(docs, sets, count_all=False))
+        return keep_documents(docs, classes.where("key = leader").select("key"))
 
-    def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The digest of each row's set, and the class and links of each digest. Equal sets are joined as one node."""
+    def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The digest of each row's set, and a node for each digest with its ``copies`` and the first of their keys."""
         summary = text_function(self._summarise, "digest binary, weight long, signature array<int>, sketch binary")
         summaries = docs.select(document_key().alias("key"), summary("text").alias("summary"))
         rows = materialize(summaries.select("key", "summary.*"), "summaries")
@@ -71,10 +70,7 @@ class JaccardJoin:
             sf.min("key").alias("key"), sf.count("*").alias("copies")
         )
         sets = materialize(distinct.withColumn("node", sf.monotonically_increasing_id()), "sets")
-        leaves = leaf_buckets(sets, self.threshold, self.recall, self.bucket_size)
-        suspects = map_groups(_tiles(leaves, sets), "tile", self._screen, _SUSPECT)
-        links = map_groups(_with_texts(materialize(suspects, "suspects"), sets, docs), "circle", self._verify, _LINKS)
-        return rows.select("key", "digest"), _classes(sets, materialize(links, "links"))
+        return rows.select("key", "digest"), sets
 
     def _summarise(self, texts: list[str]) -> list[tuple]:
         shingles = Shingles(texts, self.width)
@@ -83,72 +79,58 @@ class JaccardJoin:
         weights = 1 + shingles.counts // _SHINGLES_PER_WEIGHT
         return list(zip(shingles.digests(), weights, signatures, sketches, strict=True))
 
-    def _screen(self, tile: Iterator[dict]) -> Iterator[dict]:
-        """Compare all sketches of a tile. Sets with a promising partner go on, in groups that hold all such pairs."""
-        members = list(tile)
-        if len(members) < 2 or set.intersection(*(set(member["earlier"]) for member in members)):
-            return
-        sketches = np.frombuffer(b"".join(member["sketch"] for member in members), np.uint8).reshape(len(members), -1)
-        agreement = np.array([(sketches == sketch).sum(axis=1, dtype=np.uint8) for sketch in sketches])
-        deviation = sqrt(SIGNATURE_LENGTH * self.threshold * (1 - self.threshold))
-        promising = agreement >= int(SIGNATURE_LENGTH * self.threshold - _SKETCH_TOLERANCE * deviation)
-        if promising.sum() == len(members):
-            return
-        promising &= _is_compared_here(members)
-        for member, first, goes_on in zip(members, local_components(promising), promising.any(axis=1), strict=True):
-            if goes_on:
-                yield {**member, "first_node": members[first]["node"]}
-
-    def _verify(self, suspects: Iterator[dict]) -> Iterator[dict]:
-        """Compare whole sets. Each linked one gets its count of linked rows and the smallest node that it reaches."""
-        members = sorted(suspects, key=lambda member: member["node"])
-        texts = [member["text"] for member in members]
-        chunks = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
-        sets = [shingles for chunk in chunks for shingles in Shingles(chunk, self.width).sets()]
-        shared, sizes = overlaps(sets), np.array([len(shingles) for shingles in sets], np.int32)
-        linked = (shared / (sizes[:, None] + sizes - shared) >= self.threshold) & _is_compared_here(members)
-        counts = linked @ np.array([member["copies"] for member in members])
-        for member, first, count in zip(members, local_components(linked), counts, strict=True):
-            if count:
-                yield {"node": member["node"], "root": members[first]["node"], "links": count}
-
-
-def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal each bucket's sets into tiles: one per pair of its blocks, and one per block alone, where ``side`` is 0."""
-    per_node = leaves.groupBy("node").agg(sf.expr("collect_list(struct(path, blocks)) AS leaves"))
-    members = per_node.join(sets.select("node", "sketch"), "node").selectExpr("*", "inline(leaves)")
-    placed = members.selectExpr(
-        *("node", "sketch", "path"),
-        "filter(leaves.path, other -> other < path) AS earlier",
-        "pmod(xxhash64(node, path), blocks) AS block",
-        "explode(sequence(0L, blocks - 1)) AS other_block",
-    )
-    return placed.selectExpr(
-        *("node", "sketch", "earlier"),
-        "xxhash64(path, least(block, other_block), greatest(block, other_block)) AS tile",
-        "int(sign(block - other_block)) AS side",
-    )
+    def _links(self, docs: DataFrame, sets: DataFrame, count_all: bool) -> DataFrame:
+        """Rows of a node, a ``root`` that it is connected to, and a part of its ``links``.
+
+        Unless it is to ``count_all`` links, sets that the single blocks have connected are not compared further. The
+        work on a crowd of near copies then grows only in proportion to it.
+        """
+        comparison = Comparison(self.threshold, self.width)
+        leaves = leaf_buckets(sets, self.threshold, self.recall, self.bucket_size)
+        members = materialize(tiles.memberships(leaves, sets), "members")
+        crowded = members.where("size(crowds) > 0")
+        suspects = materialize(comparison.screen(tiles.within_blocks(members)), "suspects")
+        texts = _texts(docs, sets.join(suspects.select("node").union(crowded.select("node")), "node", "left_semi"))
+        if crowded.isEmpty():
+            return materialize(comparison.verify(suspects, texts), "links")
+
+        texts = materialize(texts, "suspected_texts")
+        cores = materialize(comparison.cores(tiles.home_blocks(crowded, self.bucket_size), texts), "cores")
+        links = materialize(comparison.verify(_met_in(cores, suspects), texts).union(_core_links(cores)), "links")
+        settled = cores.drop("copies") if count_all else _connected(links)
+        others = comparison.screen(tiles.across_crowds(crowded, settled, self.bucket_size))
+        return links.union(materialize(comparison.verify(others, texts), "links"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).join(unbounded(wanted), "key")
+    return texts.select("node", "copies", "text").dropDuplicates(["node"])
 
 
-def _is_compared_here(members: list[dict]) -> np.ndarray:
-    """The pairs that belong to this tile, so that each is counted once: in the first bucket that the two share."""
-    sides = np.array([member["side"] for member in members], np.int8)
-    met_before = overlaps([np.array(member["earlier"], np.int64) for member in members]) > 0
-    return (sides[:, None] + sides == 0) & ~met_before & ~np.eye(len(members), dtype=bool)
+def _met_in(cores: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Count a common core as an earlier meeting, so that its links are not counted twice."""
+    joined = suspects.join(cores.drop("copies"), "node", "left")
+    return joined.withColumn("earlier", sf.array_compact(sf.array_append("earlier", sf.col("group")))).drop("group")
 
 
-def _with_texts(suspects: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = sets.select("node", "key", "copies").join(suspects, "node", "left_semi")
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text")).join(unbounded(wanted), "key")
-    texts = texts.drop("key").dropDuplicates(["node"])
-    return suspects.join(texts, "node").withColumn("circle", sf.xxhash64("tile", "first_node"))
+def _core_links(cores: DataFrame) -> DataFrame:
+    sized = with_totals(cores, ["group"], sf.min("node").alias("root"), sf.sum("copies").alias("all_copies"))
+    return sized.selectExpr("node", "root", "all_copies - copies AS links")
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("root < node")).withColumnRenamed("root", "group")
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links.where("root < node"))
-    degrees = links.groupBy("node").agg(sf.sum("links").alias("links"))
-    nodes = sets.join(roots, "node", "left").join(degrees, "node", "left")
-    nodes = nodes.selectExpr(
-        "digest", "key", "copies", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links"
+    """Add ``leader``, ``class_size`` and ``n_links`` to the sets. Only the linked ones are grouped."""
+    degrees = links.groupBy("node").agg(sf.sum("links").alias("links")).join(_connected(links), "node", "left")
+    linked = degrees.selectExpr("node", "links", "coalesce(group, node) AS root")
+    first, size = sf.min("key").alias("first"), sf.sum("copies").alias("size")
+    totals = totals_by(sets.join(linked, "node"), ["root"], first, size)
+    return sets.join(linked.join(totals, "root"), "node", "left").selectExpr(
+        *("digest", "key"),
+        "coalesce(first, key) AS leader",
+        "coalesce(size, copies) AS class_size",
+        "copies - 1 + coalesce(links, 0) AS n_links",
     )
-    return with_totals(nodes, ["root"], sf.min("key").alias("leader"), sf.sum("copies").alias("class_size"))
