@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as sf
 
 from tierwise.llm.corpus import document_key, whole_text
-from tierwise.llm.expressions import indices, let, with_max_before
+from tierwise.llm.expressions import indices, let, totals_by, unbounded, with_max_before, with_totals
 from tierwise.llm.suffix_array import common_prefixes, sort_suffixes
 from tierwise.sources.scratch import materialize, materialized
 
@@ -27,7 +27,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     suffixes = sort_suffixes(lines)
     starts = lines.join(suffixes.select("position", "rank"), "position")
     removals = materialize(_removals(starts, common_prefixes(suffixes)), "removals")
-    rows = docs.select(document_key().alias("key"), whole_text().alias("text")).join(removals, "key", "left")
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    rows = texts.join(unbounded(removals), "key", "left")
     removed = sf.coalesce("removed_lines", sf.array())
     return rows.select(
         "key.doc_id",
@@ -44,8 +45,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     numbered = split.selectExpr("key", "posexplode(lines) AS (line_no, line)")
     hashed = numbered.selectExpr("key", "line_no", "unhex(md5(line)) AS symbol", "length(line) + 1 AS width")
     with materialized(hashed, "lines") as lines:
-        repeated = materialize(lines.groupBy("symbol").count().where("count > 1"), "repeated_symbols")
-        kept = lines.join(repeated, "symbol", "left_semi").distinct()
+        repeated = totals_by(lines, ["symbol"], sf.count("*").alias("copies")).where("copies > 1")
+        kept = lines.join(repeated, "symbol", "left_semi").dropDuplicates(["key", "line_no"])
         return materialize(_as_sequences(kept, min_chars), "repeated_lines")
 
 
@@ -111,9 +112,8 @@ def _first_places(starts: DataFrame, prefixes: DataFrame) -> DataFrame:
     block = sf.expr("floor(sqrt(rank - head))")
     stored = materialize(runs, "tight_runs")
     runs = with_max_before(stored, "opened", sf.col("opens"), ["head", "length"], block, ["rank"])
-    runs = runs.withColumn("interval", sf.coalesce("opens", "opened"))
-    origins = runs.groupBy("interval", "length").agg(sf.min("place").alias("origin"))
-    return runs.join(materialize(origins, "origins"), ["interval", "length"]).select("rank", "length", "origin")
+    in_intervals = runs.withColumn("interval", sf.coalesce("opens", "opened"))
+    return with_totals(in_intervals, ["interval", "length"], sf.min("place").alias("origin"))
 
 
 def _without(lines: Column, removed: Column) -> Column:
