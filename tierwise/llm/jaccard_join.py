@@ -58,8 +58,8 @@ class JaccardJoin:
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the smallest doc_id, with all its columns."""
         _, sets = self._sets(docs)
-        classes = _classes(sets, self._links(docs, sets, count_all=False))
-        return keep_documents(docs, classes.where("key = leader").select("key"))
+        nodes = sets.join(_connected(self._links(docs, sets, count_all=False)), "node", "left")
+        return keep_documents(docs, nodes.groupBy(sf.coalesce("group", "node")).agg(sf.min("key").alias("key")))
 
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The digest of each row's set, and a node for each digest with its ``copies`` and the first of their keys."""
@@ -95,9 +95,13 @@ class JaccardJoin:
             return materialize(comparison.verify(suspects, texts), "links")
 
         texts = materialize(texts, "suspected_texts")
-        cores = materialize(comparison.cores(tiles.home_blocks(crowded, self.bucket_size), texts), "cores")
-        links = materialize(comparison.verify(_met_in(cores, suspects), texts).union(_core_links(cores)), "links")
-        settled = cores.drop("copies") if count_all else _connected(links)
+        if count_all:
+            cores = materialize(comparison.cores(tiles.home_blocks(crowded, self.bucket_size), texts), "cores")
+            links = materialize(comparison.verify(_met_in(cores, suspects), texts).union(_core_links(cores)), "links")
+            settled = cores.drop("copies")
+        else:
+            settled = _connected(materialize(comparison.verify(suspects, texts), "links"))
+            links = settled.selectExpr("node", "group AS root", "0L AS links")
         others = comparison.screen(tiles.across_crowds(crowded, settled, self.bucket_size))
         return links.union(materialize(comparison.verify(others, texts), "links"))
 
