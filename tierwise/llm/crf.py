@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -21,18 +22,19 @@ class Chain:
     first: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Crf:
-    """The weight that each feature gives to tag 1, and those of each tag after a 0, a 1 or the start."""
+    """The weight that each known feature gives to tag 1, and those of each tag after a 0, a 1 or the start."""
 
+    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
     def fit(cls, chain: Chain, tags: np.ndarray, penalty: float, iterations: int) -> Crf:
         """Maximise the likelihood of the ``tags``, less ``penalty`` times half the squared weights."""
-        known, slots = np.unique(chain.features, return_inverse=True)
-        slots = slots.reshape(chain.features.shape)
+        known = np.unique(chain.features)
+        slots = [np.searchsorted(known, template) for template in chain.features]
         observed_moves = np.zeros((3, 2))
         np.add.at(observed_moves, (np.where(chain.first, _START, np.roll(tags, 1)), tags.astype(int)), 1)
 
@@ -41,7 +43,7 @@ class Crf:
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
             weights, transitions = split(parameters)
-            pairs = pair_marginals(weights[slots].sum(axis=0), chain.first, transitions)
+            pairs = pair_marginals(sum(weights[template] for template in slots), chain.first, transitions)
             errors = pairs[:, 1].sum(axis=0) - tags
             by_feature = sum(np.bincount(template, errors, len(known)) for template in slots)
             at_starts = pairs[:, :, chain.first].sum(axis=2)
@@ -49,13 +51,11 @@ class Crf:
             return np.append(by_feature, expected_moves - observed_moves) + penalty * parameters
 
         weights, transitions = split(_minimise(gradient, len(known) + observed_moves.size, iterations))
-        table = np.zeros(1 << FEATURE_BITS, np.float32)
-        table[known] = weights
-        return cls(table, transitions)
+        return cls(known, weights.astype(np.float32), transitions)
 
     def marginals(self, chain: Chain) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
-        emissions = self.weights.take(chain.features).sum(axis=0, dtype=float)
+        emissions = _weight_table(self).take(chain.features).sum(axis=0, dtype=float)
         return pair_marginals(emissions, chain.first, self.transitions)[:, 1].sum(axis=0)
 
 
@@ -72,6 +72,14 @@ def pair_marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.nda
     return pairs / pairs.sum(axis=(0, 1))
 
 
+@lru_cache(maxsize=1)
+def _weight_table(crf: Crf) -> np.ndarray:
+    """The weight of every possible feature. It is built where it is used, so that only the known ones travel."""
+    table = np.zeros(1 << FEATURE_BITS, np.float32)
+    table[crf.features] = crf.weights
+    return table
+
+
 def _forward_backward(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The forward message before each step and the backward message after it, each up to a factor.
 
