@@ -46,6 +46,13 @@ def test_an_endless_conversation_is_cut_into_parts_without_loss(spark):
     assert [tuple(turn) for part in range(4) for turn in found[1, part].turns] == turns
 
 
+def test_only_a_conversation_that_lies_in_its_first_part_is_whole(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [25], 4: [0, None], 5: [-1, 0], None: [3]}
+    found = read_back(spark, [(conv, n, "user", "hi") for conv in numbers for n in numbers[conv]], turns_per_part=10)
+    assert {key for key, row in found.items() if row.whole} == {(1, 0), (None, 0)}
+    assert (3, 0) not in found and sum(len(row.turns) for row in found.values()) == 10
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 200_000)
     rows = [(None, 0, None, None), (1, None, "user", "late"), (2, 0, "assistant", long_text)]

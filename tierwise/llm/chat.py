@@ -20,23 +20,18 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant", turns_per_part
     """Per conv_id and part: the ``formatted`` text, n_messages, and the loss_spans over each text of ``learn_from``.
 
     ``turns`` has conv_id, turn, role and text. Part n holds the turns numbered from n times ``turns_per_part``, so an
-    endless conversation is spread over many rows and tasks. A span has a start and end in code points, as in a Python
-    slice.
+    endless conversation is spread over many rows and tasks. A row is ``whole`` if it is part 0 and there is no other.
+    A span has a start and end in code points, as in a Python slice.
 
     A null role or text is empty. Turns without a number come last, in a part that is null too, and all rows without a
     conv_id are one conversation. Rows with the same number are all kept, in the order of role and text.
     """
-    rows = turns.select(
-        "conv_id",
-        sf.floor(sf.col("turn") / turns_per_part).alias("part"),
-        sf.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn"),
-    )
-    in_order = rows.groupBy("conv_id", "part").agg(sf.sort_array(sf.collect_list("turn")).alias("turns"))
     merged = let(sf.transform("turns.text", escape), lambda texts: _merged(sf.transform("turns.role", escape), texts))
-    messages = in_order.select("conv_id", "part", merged.alias("messages"))
+    messages = _parts(turns, turns_per_part).select("conv_id", "part", "whole", merged.alias("messages"))
     return messages.select(
         "conv_id",
         "part",
+        "whole",
         sf.array_join(sf.transform("messages", _rendered), "").alias("formatted"),
         sf.size("messages").alias("n_messages"),
         _loss_spans(sf.col("messages"), escape(sf.lit(learn_from))).alias("loss_spans"),
@@ -71,6 +66,22 @@ def unescape(text: Column) -> Column:
     return sf.replace(sf.replace(text, sf.lit("&lt;"), sf.lit("<")), sf.lit("&amp;"), sf.lit("&"))
 
 
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's ``turns`` in order. Part 0 hears of the other parts in the same shuffle, by rows without a turn."""
+    rows = turns.select(
+        "conv_id",
+        sf.floor(sf.col("turn") / turns_per_part).alias("part"),
+        sf.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn"),
+    ).withColumn("whole", sf.expr("part <=> 0"))
+    notices = rows.where("NOT whole").selectExpr("conv_id", "0L AS part", "whole")
+    return (
+        rows.unionByName(notices, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(sf.sort_array(sf.collect_list("turn")).alias("turns"), sf.every("whole").alias("whole"))
+        .where("size(turns) > 0")
+    )
+
+
 def _merged(roles: Column, texts: Column) -> Column:
     """Fold the turns into runs of one role. The fold carries only counts, so that it copies no texts."""
 
