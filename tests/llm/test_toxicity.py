@@ -65,6 +65,19 @@ def test_long_texts_are_read_to_the_end(spark, model):
     assert rows[0].score < 0.3 < rows[1].score
 
 
+@pytest.mark.parametrize("one_is_toxic", [False, True])
+def test_the_labels_decide_whether_a_single_insult_condemns_a_text(spark, one_is_toxic):
+    def texts(seeds):
+        kinds = (insulting, lambda seed: f"{prose(seed, 200)} {INSULTS[seed // 10 % 4]}", lambda seed: prose(seed, 200))
+        return [kinds[(seed % 10 > 2) + (seed % 10 > 3)](seed) for seed in seeds]
+
+    expected = [True] * 3 + [one_is_toxic] + [False] * 6
+    labels = table(spark, [(seed, int(expected[seed % 10])) for seed in range(300)], LABELS)
+    fitted = ToxicityModel.fit(numbered(spark, texts(range(300))), labels)
+    rows = by_id(fitted.score(numbered(spark, texts(range(500, 540)))))
+    assert [rows[doc_id].score >= 0.3 for doc_id in range(40)] == expected * 4
+
+
 def test_odd_rows(spark, model):
     docs = table(spark, [(None, None), (1, ""), (1, ""), (2, " ?! "), (3, insulting(1))])
     assert sorted(row.score for row in model.score(docs).collect())[:4] == [0] * 4

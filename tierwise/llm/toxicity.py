@@ -23,17 +23,24 @@ _CUE_LIFT, _CUE_STRENGTH = 20, 7
 # Within one text, a feature counts so often at most, and a cue needs this share of the strongest one's strength.
 _MAX_COUNT, _CUE_SHARE = 3, 0.1
 
+# A text's density of toxic words is taken as if it had this many more, so that a very short one is not extreme.
+_PADDING_WORDS = 100
+
 _PENALTY, _ITERATIONS = 1.0, 30
 _VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger of toxic words, and the logistic curve that turns a text's tags into its score."""
+    """A tagger of toxic words, and the logistic curve that turns a text's tags into its score.
+
+    The curve has a slope each for the likeliest toxic word, for all the others, and for their density. So the labels
+    decide whether one ambiguous word condemns a long text.
+    """
 
     tagger: Crf
     intercept: float
-    slope: float
+    slopes: tuple[float, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_chars: int = 2_000_000) -> ToxicityModel:
@@ -50,7 +57,8 @@ class ToxicityModel:
         toxic = np.array([label for label, texts in sample.items() for _ in texts], bool)
         chain = _chain(words)
         tagger = Crf.fit(chain, _label_words(chain, words.owners(), toxic), _PENALTY, _ITERATIONS)
-        return cls(tagger, *_fit_curve(_evidence(words, tagger.marginals(chain)), toxic))
+        intercept, *slopes = _fit_curve(_evidence(words, tagger.marginals(chain)), toxic).tolist()
+        return cls(tagger, intercept, tuple(slopes))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, a score from 0 to 1, and the offending spans. A text without words scores 0.
@@ -73,7 +81,7 @@ class ToxicityModel:
         marginals = self.tagger.marginals(chain)
         # The sample's share of toxic texts says nothing about the corpus, so no evidence must mean a score of 0.
         floor = _logistic(self.intercept)
-        scores = (_logistic(self.intercept + self.slope * _evidence(words, marginals)) - floor) / (1 - floor)
+        scores = (_logistic(self.intercept + _evidence(words, marginals) @ self.slopes) - floor) / (1 - floor)
         return list(zip(scores.clip(0, 1).tolist(), _spans(words, chain.first, marginals), strict=True))
 
 
@@ -107,20 +115,35 @@ def _cue_strengths(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray)
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """The Euclidean norm of each text's marginals. Unlike their sum, it hardly grows with harmless words."""
-    return np.sqrt(np.bincount(words.owners(), marginals**2, len(words.counts)))
+    """A row per text: its highest marginal, the Euclidean norm of the others, and the norm of all for its length.
+
+    Unlike a sum, a norm hardly grows with harmless words.
+    """
+    owners, highest = words.owners(), np.zeros(len(words.counts))
+    np.maximum.at(highest, owners, marginals)
+    squares = np.bincount(owners, marginals**2, len(words.counts))
+    density = squares * _PADDING_WORDS / (words.counts + _PADDING_WORDS)
+    return np.column_stack([highest, np.sqrt((squares - highest**2).clip(0)), np.sqrt(density)])
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
-    """The intercept and slope of a logistic regression, by Newton's method."""
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The intercept and the slopes. Evidence with a negative slope is left out: no toxic word excuses a text."""
+    inputs = np.column_stack([np.ones(len(toxic)), evidence])
     if len(set(toxic)) < 2:
-        return 0.0, 0.0
-    inputs, curve = np.column_stack([np.ones(len(toxic)), evidence]), np.zeros(2)
+        return np.zeros(inputs.shape[1])
+    while (curve := _regress(inputs, toxic))[1:].min() < 0:
+        inputs[:, 1 + curve[1:].argmin()] = 0
+    return curve
+
+
+def _regress(inputs: np.ndarray, outcomes: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """The weights of a logistic regression, by Newton's method."""
+    weights = np.zeros(inputs.shape[1])
     for _ in range(_ITERATIONS):
-        fitted = _logistic(inputs @ curve)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
-        curve -= np.linalg.solve(curvature, inputs.T @ (fitted - toxic) + ridge * curve)
-    return float(curve[0]), float(curve[1])
+        fitted = _logistic(inputs @ weights)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, inputs.T @ (fitted - outcomes) + ridge * weights)
+    return weights
 
 
 def _spans(words: Words, first: np.ndarray, marginals: np.ndarray) -> list[list[tuple[int, int, float]]]:
