@@ -89,8 +89,26 @@ def test_a_unigram_model_with_a_normaliser_is_rebuilt():
         assert tokenizer.encode(text).ids == processor.encode(text)
 
 
+@pytest.mark.parametrize("algorithm", list(Algorithm))
+def test_user_defined_pieces_stay_whole(spark, codec, algorithm):
+    symbols = ["<sep>", "<sep>+", "[a|b]", "\n\n" if algorithm is Algorithm.BPE else "\n"]
+    entries = b"".join(field(1, field(1, symbol.encode()) + field(3, Kind.USER_DEFINED)) for symbol in symbols)
+    plain = codec.serialized if algorithm is Algorithm.BPE else unigram_model(field(4, 0))
+    processor, chance = SentencePieceProcessor(model_proto=plain + entries), random.Random(4)
+    bits = [*symbols, *"abc  \n+語", "<se", "p>", "<s>", "<0x41>", "the"]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(120))) for _ in range(400)]
+    rows = by_id(SentencePieceCodec.from_bytes(plain + entries).encode(numbered(spark, texts)))
+    assert [rows[doc_id].token_ids for doc_id in range(400)] == processor.encode(texts)
+    assert all(row.round_trip for row in rows.values())
+
+
 def test_models_that_cannot_be_rebuilt_are_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(unigram_model(extra=[("<sep>", 0.0, Kind.USER_DEFINED)]))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(unigram_model(extra=[("<sep>", 0.0, Kind.UNUSED)]))
+    with pytest.raises(ValueError, match="overlap"):
+        SentencePieceCodec.from_bytes(unigram_model(extra=[("\n\n", 0.0, Kind.USER_DEFINED)]))
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    with pytest.raises(ValueError, match="departs from SentencePiece"):
+        SentencePieceCodec.from_bytes(unigram_model(rules, extra=[("①", 0.0, Kind.USER_DEFINED)]))
     with pytest.raises(ValueError, match="not a SentencePiece model"):
         PieceModel.parse(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()[:1000])

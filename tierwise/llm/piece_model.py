@@ -6,6 +6,7 @@ a space instead, in pieces and texts alike. The ids are the same, and an ordinar
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,6 +52,11 @@ class Piece(NamedTuple):
     score: float
     kind: Kind
 
+    @property
+    def name(self) -> str:
+        """Its key in the rebuilt vocabulary. A piece that no text may match gets the marker, which no text keeps."""
+        return METASPACE + self.text if self.kind in (Kind.UNKNOWN, Kind.CONTROL) else self.text
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -75,8 +81,8 @@ class PieceModel:
         trainer, normalizer = settings[_TRAINER], settings[_NORMALIZER]
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARK_SPACES, True):
             raise ValueError("only models that mark the space before a word are supported")
-        if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(piece.kind is Kind.UNUSED for piece in pieces):
+            raise ValueError("models with unused pieces are not supported")
         return cls(
             pieces=tuple(pieces),
             algorithm=Algorithm(trainer.get(_ALGORITHM, Algorithm.UNIGRAM)),
@@ -99,14 +105,17 @@ class PieceModel:
         return [piece.text for piece in self.pieces if piece.kind is kind]
 
     def _unigram(self) -> models.Unigram:
-        """Only normal pieces may match a text, so control pieces get the marker, which no normalised text has.
+        """Pieces without a score of their own get the lowest, from which both libraries derive an unknown one's.
 
-        All others get the lowest normal score, from which both libraries derive that of an unknown character.
+        A user-defined piece is cut out of the text beforehand, and costs nothing so that it stays in one. Where two
+        can overlap, SentencePiece weighs them against each other instead, so such a model is refused.
         """
+        if _can_overlap(self.texts_of(Kind.USER_DEFINED)):
+            raise ValueError("unigram models whose user-defined pieces can overlap are not supported")
         lowest = min(piece.score for piece in self.pieces if piece.kind is Kind.NORMAL)
         scores = [
-            (text, score) if kind is Kind.NORMAL else (text if kind is Kind.BYTE else METASPACE + text, lowest)
-            for text, score, kind in self.pieces
+            (piece.name, {Kind.NORMAL: piece.score, Kind.USER_DEFINED: 0.0}.get(piece.kind, lowest))
+            for piece in self.pieces
         ]
         unknown_id = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
         return models.Unigram(scores, unknown_id, self.byte_fallback)
@@ -115,15 +124,20 @@ class PieceModel:
         """The file lists no merges: any two pieces that spell a third merge, the best score first.
 
         Among equal scores the leftmost pair goes first. Ranking longer left sides first does the same, as it lets
-        a piece grow before the next one starts.
+        a piece grow before the next one starts. User-defined pieces are cut out beforehand and looked up whole.
         """
         scores = {piece.text: piece.score for piece in self.pieces if piece.kind is Kind.NORMAL}
         halves = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
         merges = [(left, right) for left, right in halves if left in scores and right in scores]
         merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
-        ids = {piece.text: token_id for token_id, piece in enumerate(self.pieces)}
-        unknown = self.texts_of(Kind.UNKNOWN)[0]
-        return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
+        return models.BPE(
+            {piece.name: token_id for token_id, piece in enumerate(self.pieces)},
+            merges,
+            unk_token=next(piece.name for piece in self.pieces if piece.kind is Kind.UNKNOWN),
+            fuse_unk=True,
+            byte_fallback=self.byte_fallback,
+            ignore_merges=bool(self.texts_of(Kind.USER_DEFINED)),
+        )
 
     def _normalizer_steps(self) -> Iterator[normalizers.Normalizer]:
         if self.character_map:
@@ -135,10 +149,13 @@ class PieceModel:
         yield normalizers.Replace(METASPACE, " ")
 
     def _cuts(self) -> Iterator[pre_tokenizers.PreTokenizer]:
-        """If no piece spans two words, cut after the word that fills 200 characters. Single words would be slower."""
+        user_defined = sorted(self.texts_of(Kind.USER_DEFINED), key=len, reverse=True)
+        if user_defined:
+            yield pre_tokenizers.Split(Regex("|".join(map(re.escape, user_defined))), "isolated")
         if not any(" " in text.lstrip(" ") for text in self.texts_of(Kind.NORMAL)):
+            # No piece spans two words, so cut after the word that fills 200 characters. Single words would be slower.
             yield pre_tokenizers.Split(Regex("(?m).{1,200} *[^ ]*"), "isolated")
-        if self.algorithm is Algorithm.UNIGRAM and self.byte_fallback:
+        if self.byte_fallback and (self.algorithm is Algorithm.UNIGRAM or user_defined):
             # Byte pieces must keep their names, so a text that spells one is cut in two.
             yield pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
 
@@ -149,6 +166,12 @@ class PieceModel:
             yield decoders.Strip(" ", left=1)
 
 
+def _can_overlap(texts: list[str]) -> bool:
+    """Whether one of the texts can begin inside another, or inside itself, and reach beyond it."""
+    cuts = [(text[:cut], text[cut:]) for text in texts for cut in range(1, len(text))]
+    return not {beginning for beginning, _ in cuts}.isdisjoint(end for _, end in cuts)
+
+
 def _piece(fields: dict[int, int | bytes]) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode().replace(METASPACE, " "), score, Kind(fields.get(_KIND, Kind.NORMAL)))

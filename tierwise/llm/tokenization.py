@@ -46,7 +46,9 @@ class SentencePieceCodec:
         model = PieceModel.parse(serialized)
         control_ids = tuple(token_id for token_id, piece in enumerate(model.pieces) if piece.kind is Kind.CONTROL)
         codec = cls(serialized, model.tokenizer().to_str(), control_ids)
-        probes = [*_AWKWARD_TEXTS, *model.texts_of(Kind.NORMAL)]
+        user_defined = model.texts_of(Kind.USER_DEFINED)
+        texts = [*_AWKWARD_TEXTS, *model.texts_of(Kind.NORMAL), *user_defined]
+        probes = [before + text for before in ["", *user_defined[:1]] for text in texts]
         for probe, agrees in zip(probes, codec._agrees(probes), strict=True):
             if not agrees:
                 raise ValueError(f"the rebuilt tokenizer departs from SentencePiece on {probe!r}")
