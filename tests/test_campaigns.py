@@ -72,3 +72,19 @@ def test_the_model_finds_a_planted_effect_without_seeing_the_held_out_customers(
     flips = {"responded": f"if({late}, 1 - responded, responded)", "is_control": f"is_control != ({late})"}
     again = scores(planted.withColumns({column: sf.expr(flipped) for column, flipped in flips.items()}))
     assert dict(zip(again.user_id, again.predicted_uplift)) == dict(zip(found.user_id, found.predicted_uplift))
+
+
+def test_a_control_group_that_paid_more_beforehand_is_out_of_balance(spark):
+    customers = spark.range(401).selectExpr(
+        "if(id = 400, 'lonely', 'call') AS action",
+        "id % 2 = 0 AS is_control",
+        "id DIV 2 % 10 AS past_times",
+        "0 AS recent_times",
+        "id DIV 2 % 10 + if(id % 2 = 0, 3, 0) AS usual_amount",
+        "id AS days_silent",
+        "id AS days_known",
+    )
+    rows = {(row.action, row.metric): row for row in experiments.balance_by_action(customers).collect()}
+    verdicts = [rows["call", habit].balanced for habit in ("past_times", "days_known", "usual_amount", "recent_times")]
+    assert verdicts == [True, True, False, None] and rows["lonely", "days_known"].balanced is None
+    assert rows["call", "usual_amount"].std_difference == pytest.approx(-3 / np.std([*range(10)] * 20, ddof=1))

@@ -16,6 +16,9 @@ from tierwise.operators.regression import LogisticModel
 
 STRATUM = ("customer_value_level", "churn_risk")
 
+# What a customer did before the contact. In a fair experiment, the two groups of an action agree in all of these.
+_HABITS = ("past_times", "recent_times", "usual_amount", "days_silent", "days_known")
+
 # All are known on the day of the contact. A contact does most for those who are neither active nor long gone.
 FEATURES = (
     "past_times = 0",
@@ -97,20 +100,35 @@ def uplift_by_action(customers: DataFrame, retention_labels: DataFrame) -> DataF
         "is_control",
         "stack(2, 'spend', spend, 'churn', double(if(checked_on > contacted_on, churned, NULL))) AS (metric, value)",
     )
+    return _both_groups(values).selectExpr(
+        "* EXCEPT (variance_treated, variance_control)",
+        "mean_treated - mean_control AS uplift",
+        "sqrt(try_divide(variance_treated, n_treated) + try_divide(variance_control, n_control)) AS std_error",
+    )
+
+
+def balance_by_action(customers: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """For each action and habit: whether the contacted :func:`participants` resembled its control group beforehand.
+
+    ``std_difference`` is the gap between the means in pooled standard deviations; up to ``tolerance`` it is
+    ``balanced``. Both are null if a group has fewer than two members or the habit varies in neither.
+    """
+    habits = [sf.col(name).cast("double") for name in _HABITS]
+    groups = _both_groups(customers.unpivot(["action", "is_control"], habits, "metric", "value"))
+    return groups.selectExpr(
+        "* EXCEPT (variance_treated, variance_control)",
+        "try_divide(mean_treated - mean_control, sqrt((variance_treated + variance_control) / 2)) AS std_difference",
+    ).withColumn("balanced", sf.abs("std_difference") <= tolerance)
+
+
+def _both_groups(values: DataFrame) -> DataFrame:
+    """Per action and metric: the count, mean and variance of ``value`` in the treated and in the control group."""
     figures = [
         sf.expr(f"{function}(value) FILTER (WHERE {members}) AS {figure}_{group}")
         for figure, function in (("n", "count"), ("mean", "avg"), ("variance", "var_samp"))
         for group, members in (("treated", "NOT is_control"), ("control", "is_control"))
     ]
-    return (
-        values.groupBy("action", "metric")
-        .agg(*figures)
-        .selectExpr(
-            "* EXCEPT (variance_treated, variance_control)",
-            "mean_treated - mean_control AS uplift",
-            "sqrt(try_divide(variance_treated, n_treated) + try_divide(variance_control, n_control)) AS std_error",
-        )
-    )
+    return values.groupBy("action", "metric").agg(*figures)
 
 
 @dataclass(frozen=True)

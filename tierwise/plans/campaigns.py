@@ -19,6 +19,11 @@ def campaign_audience_job(spark: SparkSession, data_dir: str, rules: RfmConfig =
     return campaigns.publish_audience(scored, contacts, output_dir, feed_rules(rules))
 
 
+def campaign_balance(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
+    """Whether each action's control group paid like its contacted group beforehand, so that its uplift is credible."""
+    return experiments.balance_by_action(_participants(spark, data_dir, rules))
+
+
 def campaign_uplift(spark: SparkSession, data_dir: str, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:
     """What each marketing action changed in spend and churn against its control group, with the standard error."""
     return experiments.uplift_by_action(_participants(spark, data_dir, rules), read_retention_labels(spark, data_dir))

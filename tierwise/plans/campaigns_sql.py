@@ -27,3 +27,20 @@ SELECT action, metric,
     sqrt(var_samp(value) FILTER (NOT is_control) / n_treated + var_samp(value) FILTER (is_control) / n_control)
         AS std_error
 FROM measured GROUP BY action, metric"""
+
+CAMPAIGN_BALANCE = f"""WITH {PARTICIPANTS},
+habits AS (
+    SELECT participants.user_id, action, is_control, count(amount)::DOUBLE AS past_times,
+        (count(amount) FILTER (contacted_on - day <= 30))::DOUBLE AS recent_times,
+        coalesce(avg(amount), 0)::DOUBLE AS usual_amount, coalesce(min(contacted_on - day), 0)::DOUBLE AS days_silent,
+        coalesce(max(contacted_on - day), 0)::DOUBLE AS days_known
+    FROM participants LEFT JOIN paid ON participants.user_id = paid.user_id AND day < contacted_on GROUP BY ALL)
+SELECT action, metric,
+    count(value) FILTER (NOT is_control) AS n_treated, count(value) FILTER (is_control) AS n_control,
+    avg(value) FILTER (NOT is_control) AS mean_treated, avg(value) FILTER (is_control) AS mean_control,
+    (mean_treated - mean_control)
+        / nullif(sqrt((var_samp(value) FILTER (NOT is_control) + var_samp(value) FILTER (is_control)) / 2), 0)
+        AS std_difference,
+    abs(std_difference) <= 0.1 AS balanced
+FROM habits UNPIVOT (value FOR metric IN (past_times, recent_times, usual_amount, days_silent, days_known))
+GROUP BY action, metric"""
