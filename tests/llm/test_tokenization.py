@@ -72,6 +72,13 @@ def test_decoding_skips_what_is_not_text(spark, codec):
     assert [decoded[doc_id].text for doc_id in range(3)] == ["", "", "hello"]
 
 
+def test_an_unknown_token_is_decoded_as_sentencepiece_does(spark, codec):
+    processor = SentencePieceProcessor(model_proto=codec.serialized)
+    ids = [processor.unk_id(), *processor.encode("an <unk> here"), processor.unk_id()]
+    decoded = codec.decode(table(spark, [(0, ids)], "doc_id long, token_ids array<int>"))
+    assert decoded.first().text == processor.decode(ids)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, codec):
     rows = codec.encode(table(spark, [(None, "same"), (None, "same")])).collect()
     assert len(rows) == 2 and rows[0] == rows[1]

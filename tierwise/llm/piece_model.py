@@ -20,7 +20,7 @@ METASPACE = "▁"
 # Field numbers in the model file's protobuf messages: the model, a piece, the trainer's and the normaliser's settings.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 # Protobuf's wire types: a varint, a value with its length, and the bytes that each fixed-width type takes.
@@ -68,6 +68,7 @@ class PieceModel:
     character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
+    unknown_surface: str
 
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
@@ -78,6 +79,8 @@ class PieceModel:
                 pieces.append(_piece(dict(_fields(value))))
             elif number in settings:
                 settings[number].update(_fields(value))
+        if not any(piece.kind is Kind.UNKNOWN for piece in pieces):
+            raise ValueError("not a SentencePiece model")
         trainer, normalizer = settings[_TRAINER], settings[_NORMALIZER]
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARK_SPACES, True):
             raise ValueError("only models that mark the space before a word are supported")
@@ -90,6 +93,7 @@ class PieceModel:
             character_map=normalizer.get(_CHARACTER_MAP, b""),
             dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
+            unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
         )
 
     def tokenizer(self) -> Tokenizer:
@@ -104,6 +108,9 @@ class PieceModel:
         """The pieces of one kind."""
         return [piece.text for piece in self.pieces if piece.kind is kind]
 
+    def _unknown(self) -> Piece:
+        return next(piece for piece in self.pieces if piece.kind is Kind.UNKNOWN)
+
     def _unigram(self) -> models.Unigram:
         """Pieces without a score of their own get the lowest, from which both libraries derive an unknown one's.
 
@@ -117,8 +124,7 @@ class PieceModel:
             (piece.name, {Kind.NORMAL: piece.score, Kind.USER_DEFINED: 0.0}.get(piece.kind, lowest))
             for piece in self.pieces
         ]
-        unknown_id = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
-        return models.Unigram(scores, unknown_id, self.byte_fallback)
+        return models.Unigram(scores, self.pieces.index(self._unknown()), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
         """The file lists no merges: any two pieces that spell a third merge, the best score first.
@@ -133,7 +139,7 @@ class PieceModel:
         return models.BPE(
             {piece.name: token_id for token_id, piece in enumerate(self.pieces)},
             merges,
-            unk_token=next(piece.name for piece in self.pieces if piece.kind is Kind.UNKNOWN),
+            unk_token=self._unknown().name,
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
             ignore_merges=bool(self.texts_of(Kind.USER_DEFINED)),
@@ -164,6 +170,7 @@ class PieceModel:
         yield decoders.Fuse()
         if self.dummy_prefix:
             yield decoders.Strip(" ", left=1)
+        yield decoders.Replace(self._unknown().name, self.unknown_surface)
 
 
 def _can_overlap(texts: list[str]) -> bool:
