@@ -48,9 +48,9 @@ class SentencePieceCodec:
         codec = cls(serialized, model.tokenizer().to_str(), control_ids)
         user_defined = model.texts_of(Kind.USER_DEFINED)
         texts = [*_AWKWARD_TEXTS, *model.texts_of(Kind.NORMAL), *user_defined]
-        probes = [before + text for before in ["", *user_defined[:1]] for text in texts]
-        for probe, agrees in zip(probes, codec._agrees(probes), strict=True):
-            if not agrees:
+        probes = (before + text for before in ["", *user_defined[:1]] for text in texts)
+        for probe in probes:
+            if not all(codec._agrees([probe])):
                 raise ValueError(f"the rebuilt tokenizer departs from SentencePiece on {probe!r}")
         return codec
 
@@ -86,7 +86,7 @@ class SentencePieceCodec:
         return _tokenizer(self.tokenizer_json).decode_batch(ids, skip_special_tokens=False)
 
     def _agrees(self, texts: list[str]) -> list[bool]:
-        expected = _processor(self.serialized).encode(texts, num_threads=1)
+        expected = map(_processor(self.serialized).encode, texts)
         return [ours == theirs for ours, theirs in zip(self._encode(texts), expected, strict=True)]
 
 
