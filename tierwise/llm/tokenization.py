@@ -49,8 +49,9 @@ class SentencePieceCodec:
         user_defined = model.texts_of(Kind.USER_DEFINED)
         texts = [*_AWKWARD_TEXTS, *model.texts_of(Kind.NORMAL), *user_defined]
         probes = (before + text for before in ["", *user_defined[:1]] for text in texts)
+        ours, theirs = _tokenizer(codec.tokenizer_json), _processor(serialized)
         for probe in probes:
-            if not all(codec._agrees([probe])):
+            if ours.encode(probe, add_special_tokens=False).ids != theirs.encode(probe):
                 raise ValueError(f"the rebuilt tokenizer departs from SentencePiece on {probe!r}")
         return codec
 
