@@ -1,6 +1,8 @@
 import hashlib
 import os.path
 import random
+import string
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -15,7 +17,11 @@ def shared(first, second):
     return len(os.path.commonprefix([first, second]))
 
 
-def brute_force(texts, min_chars):
+def has_content(line):
+    return not all(char.isspace() or char in string.punctuation or "P" in unicodedata.category(char) for char in line)
+
+
+def brute_force(texts):
     """For texts in order: what is left of each, its lines, the removed ones and its longest repeat."""
     docs = [text.split("\n") for text in texts]
     places = [(doc, line) for doc, lines in enumerate(docs) for line in range(len(lines))]
@@ -24,8 +30,7 @@ def brute_force(texts, min_chars):
         for other, other_line in set(places) - {(doc, line)}:
             length = shared(docs[doc][line:], docs[other][other_line:])
             longest[doc] = max(longest[doc], length)
-            chars = sum(len(text) + 1 for text in docs[doc][line : line + length])
-            if (other, other_line) < (doc, line) and chars >= min_chars:
+            if (other, other_line) < (doc, line) and any(map(has_content, docs[doc][line : line + length])):
                 removed[doc] |= set(range(line, line + length))
     return [
         ("\n".join(text for at, text in enumerate(lines) if at not in gone), len(lines), tuple(sorted(gone)), repeat)
@@ -54,17 +59,25 @@ def test_ranks_and_common_prefixes_equal_a_plain_sort(spark):
     }
 
 
-@pytest.mark.parametrize("min_chars", [1, 12])
-def test_deletions_equal_brute_force(spark, min_chars):
-    chance = random.Random(min_chars)
+@pytest.mark.parametrize("seed", [1, 12])
+def test_deletions_equal_brute_force(spark, seed):
+    chance = random.Random(seed)
     lines = ["", "}", "ab", "größe", "a long repeated line"]
     texts = [
         "\n".join(chance.choice(lines) if chance.random() < 0.9 else str(chance.random()) for _ in range(length))
         for length in chance.choices(range(1, 9), k=50)
     ]
     texts += texts[:5]
-    expected = Counter((doc_id, *row) for doc_id, row in enumerate(brute_force(texts, min_chars)))
-    assert bag(drop_repeated_lines(table(spark, list(enumerate(texts))), min_chars)) == expected
+    expected = Counter((doc_id, *row) for doc_id, row in enumerate(brute_force(texts)))
+    assert bag(drop_repeated_lines(table(spark, list(enumerate(texts))))) == expected
+
+
+def test_a_short_line_of_many_documents_stays_once_but_blanks_and_punctuation_stay_everywhere(spark):
+    short, spared = ["Home", "7", "是", "🙂"], ["", "}", "=" * 80, " \t " * 30, "« … »\n\n---"]
+    own = [f"top {n}\n{spared[n % 5]}\nmiddle {n}" for n in range(60)]
+    texts = [f"{own[n]}\n{short[n % 4]}\nend {n}" for n in range(60)]
+    rows = by_id(drop_repeated_lines(table(spark, list(enumerate(texts)))))
+    assert [rows[n].text for n in range(60)] == texts[:4] + [f"{own[n]}\nend {n}" for n in range(4, 60)]
 
 
 def test_odd_rows(spark):
@@ -77,7 +90,7 @@ def test_odd_rows(spark):
     assert {doc_id: row.text for doc_id, row in by_id(result).items()} == {
         None: "",
         5: f"{line}\nshort",
-        7: f"short\n{other}",
+        7: other,
         8: "",
         9: "",
         10: long_text,

@@ -10,20 +10,21 @@ from tierwise.llm.expressions import indices, let, totals_by, unbounded, with_ma
 from tierwise.llm.suffix_array import common_prefixes, sort_suffixes
 from tierwise.sources.scratch import materialize, materialized
 
+# Any character but whitespace and punctuation, which includes ASCII symbols such as the "=" and "|" of rules.
+_CONTENT = r"[^\p{IsWhite_Space}\p{P}\p{Punct}]"
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, the text that is left, n_lines, the removed_lines (from 0), and the longest_repeat in lines.
 
-    A line goes if it lies in a run of consecutive lines that has ``min_chars`` characters or more, counting a line
-    break for each line, and that also begins at an earlier place: further up, or under a smaller doc_id. So the first
-    copy of every line stays, and blank or short lines go only as part of a longer run. Lines end at ``\\n`` and compare
-    exactly. The longest repeat is the document's longest run that stands anywhere else, earlier or later.
+    A line goes if it lies in a run of consecutive lines that holds more than whitespace and punctuation, and that also
+    begins at an earlier place: further up, or under a smaller doc_id. So of a line with content, however short, only
+    the first copy stays, while blank or punctuation-only lines go only along with such a line. Lines end at ``\\n`` and
+    compare exactly. The longest repeat is the document's longest run that stands anywhere else, earlier or later.
 
     A null text is one empty line. Rows that repeat both id and text are one document, and each gets its result.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be at least 1")
-    lines = _repeated_lines(docs, min_chars)
+    lines = _repeated_lines(docs)
     suffixes = sort_suffixes(lines)
     starts = lines.join(suffixes.select("position", "rank"), "position")
     removals = materialize(_removals(starts, common_prefixes(suffixes)), "removals")
@@ -39,42 +40,41 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     )
 
 
-def _repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur twice or more, as sequences of symbols. No repeated run can reach across any other line."""
     split = docs.select(document_key().alias("key"), sf.split(whole_text(), "\n").alias("lines"))
     numbered = split.selectExpr("key", "posexplode(lines) AS (line_no, line)")
-    hashed = numbered.selectExpr("key", "line_no", "unhex(md5(line)) AS symbol", "length(line) + 1 AS width")
+    has_content = sf.col("line").rlike(_CONTENT).alias("has_content")
+    hashed = numbered.select("key", "line_no", sf.unhex(sf.md5("line")).alias("symbol"), has_content)
     with materialized(hashed, "lines") as lines:
         repeated = totals_by(lines, ["symbol"], sf.count("*").alias("copies")).where("copies > 1")
         kept = lines.join(repeated, "symbol", "left_semi").dropDuplicates(["key", "line_no"])
-        return materialize(_as_sequences(kept, min_chars), "repeated_lines")
+        return materialize(_as_sequences(kept), "repeated_lines")
 
 
-def _as_sequences(lines: DataFrame, min_chars: int) -> DataFrame:
+def _as_sequences(lines: DataFrame) -> DataFrame:
     """Number the lines for the suffix array, and list the ``lengths`` of the tight runs that start at each.
 
-    A run is tight if it has ``min_chars`` but would not without its first line, or not without its last. Every run
-    that is long enough is covered by tight ones, and there are at most two for each line.
+    A run is tight if it has just one line with content, and that is its first or its last. Every run with content is
+    covered by tight ones, and there are at most twice as many of them as lines.
     """
-    in_document = Window.partitionBy("key").orderBy("line_no")
+    upwards = Window.partitionBy("key").orderBy(sf.desc("line_no"))
+    below = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    line_no = sf.col("line_no")
     measured = lines.withColumns(
-        {"stretch": sf.col("line_no") - sf.row_number().over(in_document), "end": sf.sum("width").over(in_document)}
-    ).withColumn("start", sf.expr("end - width"))
-    stretch = Window.partitionBy("key", "stretch")
-    framed = measured.withColumns(
         {
-            "remaining": sf.max("line_no").over(stretch) - sf.col("line_no") + 1,
-            "room": sf.max("end").over(stretch) - sf.col("start"),
-            "shortest": sf.count("*").over(stretch.orderBy("start").rangeBetween(0, min_chars - 1)).cast("int"),
-            "longest": sf.count("*").over(stretch.orderBy("end").rangeBetween(0, min_chars - 1)).cast("int"),
+            "stretch": line_no + sf.row_number().over(upwards),
+            "to_content": sf.min(sf.when(sf.col("has_content"), line_no)).over(below) - line_no,
         }
     )
+    framed = measured.withColumn("remaining", sf.max(line_no).over(Window.partitionBy("key", "stretch")) - line_no + 1)
     return framed.sortWithinPartitions("key", "line_no").selectExpr(
         "monotonically_increasing_id() AS position",
         "remaining",
         "symbol",
         "struct(key, line_no) AS place",
-        f"if(room >= {min_chars}, sequence(shortest, greatest(shortest, longest)), array()) AS lengths",
+        "CASE WHEN has_content THEN sequence(1, least(to_content, remaining))"
+        " WHEN to_content < remaining THEN array(to_content + 1) ELSE array() END AS lengths",
     )
 
 

@@ -23,7 +23,7 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 characters or more, that an earlier place has."""
+    """Every document without the runs of lines that an earlier place has, unless blank or only punctuation."""
     return drop_repeated_lines(read_documents(spark, data_dir))
 
 
