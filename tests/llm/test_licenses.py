@@ -47,6 +47,17 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
     assert other_version == scattered == {}
 
 
+def test_a_shortened_notice_keeps_its_label_however_common_it_is(spark):
+    found = labels(spark, [f"MIT License\n{prose(seed, 10)}" for seed in range(50)] + ["under the bridge"])
+    assert [set(scores) for scores in found] == [{"mit"}] * 50 + [set()]
+    assert 0 < found[0]["mit"] < 0.5
+
+
+def test_a_weak_match_does_not_displace_a_better_one_of_the_same_label(spark):
+    (found,) = labels(spark, [f"under the GNU General Public License, version 2 {prose(1, 6)} version 2"])
+    assert found["gpl-2.0"] == 1.0
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "CC-BY"), (2, "CC-BY"), (3, f"{prose(1, 200_000)} All rights reserved")]
     result = scan_licenses(table(spark, rows)).collect()

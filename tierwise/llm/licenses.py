@@ -26,19 +26,19 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     anchors: int = 3,
     slack: int = 4,
-    min_score: float = 0.5,
 ) -> DataFrame:
     """Per row: doc_id, n_words, and all matches in the order of the text. An empty text has none.
 
     A first pass weighs the templates' words by their inverse document frequency in ``docs``. Each template is indexed
     under the ``anchors`` rarest words of its key phrases. Where a text has all of those at the template's distances,
     give or take ``slack`` words, the key phrases are verified. A match has the label, the first and last word of the
-    key phrases (from 0), and as its score the weighted share of the template's words found in place.
+    key phrases (from 0), and as its score the weighted share of the template's words found in place. The key
+    phrases alone decide whether there is a match, since the score falls as they get common in ``docs``.
     """
     vocabulary = _Vocabulary.of([template.wording for template in templates])
     weights = _inverse_document_frequencies(docs, vocabulary)
     patterns = [_Pattern.of(template, vocabulary, weights, anchors) for template in templates]
-    findings = text_function(_Index(vocabulary, patterns, slack, min_score).scan, _FINDINGS)("text")
+    findings = text_function(_Index(vocabulary, patterns, slack).scan, _FINDINGS)("text")
     return docs.select("doc_id", findings.alias("findings")).select("doc_id", "findings.*")
 
 
@@ -112,8 +112,8 @@ class _Pattern:
 class _Index:
     """For each anchor word its postings: the patterns that have it, and where."""
 
-    def __init__(self, vocabulary: _Vocabulary, patterns: list[_Pattern], slack: int, min_score: float) -> None:
-        self._vocabulary, self._slack, self._min_score = vocabulary, slack, min_score
+    def __init__(self, vocabulary: _Vocabulary, patterns: list[_Pattern], slack: int) -> None:
+        self._vocabulary, self._slack = vocabulary, slack
         self._postings = defaultdict(list)
         for pattern in patterns:
             for place in pattern.anchors:
@@ -126,8 +126,8 @@ class _Index:
 
     def _matches(self, text: np.ndarray) -> list[_Match]:
         verified = (pattern.verify(text, origin, self._slack) for pattern, origin in self._candidates(text))
-        good = sorted(match for match in verified if match and match.score >= self._min_score)
-        return list({(match.first_word, match.label): match for match in good}.values())
+        best_last = sorted(filter(None, verified), key=lambda match: (match.score, match.last_word))
+        return sorted({(match.first_word, match.label): match for match in best_last}.values())
 
     def _candidates(self, text: np.ndarray) -> Iterator[tuple[_Pattern, int]]:
         """Each posting implies where its pattern would begin. A candidate is a place on which all anchors agree."""
