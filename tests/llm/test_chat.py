@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as sf
 
 from tests.llm.texts import prose, table
@@ -12,7 +13,8 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 def read_back(spark, rows, **settings):
     formatted = format_chats(table(spark, rows, SCHEMA), **settings)
     text = sf.col("formatted")
-    parts = formatted.withColumns({"turns": read_turns(text), "loss": read_loss_text(text, sf.col("loss_spans"))})
+    turns = read_turns(text, sf.col("continued_role"))
+    parts = formatted.withColumns({"turns": turns, "loss": read_loss_text(text, sf.col("loss_spans"))})
     return {(row.conv_id, row.part): row for row in parts.collect()}
 
 
@@ -46,6 +48,30 @@ def test_an_endless_conversation_is_cut_into_parts_without_loss(spark):
     assert [tuple(turn) for part in range(4) for turn in found[1, part].turns] == turns
 
 
+def test_a_message_runs_on_across_sparse_turn_numbers(spark):
+    rows = [(1, 0, "user", "a"), (1, 1000, "user", "b"), (1, 2000, "user", "c")]
+    parts = format_chats(table(spark, rows, SCHEMA)).orderBy("part").collect()
+    assert [part.formatted for part in parts] == ["<turn>user<say>a", "<say>b", "<say>c</turn>\n"]
+    assert [part.n_messages for part in parts] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 7])
+def test_joined_parts_equal_the_unsplit_conversation(spark, turns_per_part):
+    chance = random.Random(0)
+    numbers, roles = [None, *range(-10, 30)], ["assistant", "assistant", "x<say>y", ""]
+    texts = ["", "a🙂", "</turn>", "b\n", "<"]
+    rows = [(conv, *map(chance.choice, (numbers, roles, texts))) for conv in [None, *range(30)] for _ in range(12)]
+    rows.sort(key=lambda row: (row[1] is None, row[1:]))
+    unsplit = read_back(spark, [(conv, n, role, text) for n, (conv, _, role, text) in enumerate(rows)])
+    found = read_back(spark, rows, turns_per_part=turns_per_part)
+    for chat in unsplit.values():
+        parts = [found[chat.conv_id, part] for part in [*range(-10, 30), None] if (chat.conv_id, part) in found]
+        assert chat.whole and "".join(part.formatted for part in parts) == chat.formatted
+        assert sum(part.n_messages for part in parts) == chat.n_messages
+        assert [turn for part in parts for turn in part.turns] == chat.turns
+        assert "".join(part.loss for part in parts) == chat.loss
+
+
 def test_only_a_conversation_that_lies_in_its_first_part_is_whole(spark):
     numbers = {1: [0, 9], 2: [0, 10], 3: [25], 4: [0, None], 5: [-1, 0], None: [3]}
     found = read_back(spark, [(conv, n, "user", "hi") for conv in numbers for n in numbers[conv]], turns_per_part=10)

@@ -7,7 +7,7 @@ in which each text keeps its own ``<say>``. A marker inside a role or text has i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as sf
 
 from tierwise.llm.expressions import let
@@ -23,29 +23,37 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant", turns_per_part
     endless conversation is spread over many rows and tasks. A row is ``whole`` if it is part 0 and there is no other.
     A span has a start and end in code points, as in a Python slice.
 
+    Joined in order, the parts are the same text whatever their size. A message may thus run on into the next part,
+    which then names its role as ``continued_role``. It counts among the n_messages of the part in which it opens.
+
     A null role or text is empty. Turns without a number come last, in a part that is null too, and all rows without a
     conv_id are one conversation. Rows with the same number are all kept, in the order of role and text.
     """
     merged = let(sf.transform("turns.text", escape), lambda texts: _merged(sf.transform("turns.role", escape), texts))
-    messages = _parts(turns, turns_per_part).select("conv_id", "part", "whole", merged.alias("messages"))
+    messages = _parts(turns, turns_per_part).withColumn("messages", merged)
+    continued = sf.col("continued_role").isNotNull()
     return messages.select(
         "conv_id",
         "part",
         "whole",
-        sf.array_join(sf.transform("messages", _rendered), "").alias("formatted"),
-        sf.size("messages").alias("n_messages"),
-        _loss_spans(sf.col("messages"), escape(sf.lit(learn_from))).alias("loss_spans"),
+        _rendered(sf.col("messages"), continued, sf.col("runs_on")).alias("formatted"),
+        (sf.size("messages") - continued.cast("int")).alias("n_messages"),
+        _loss_spans(sf.col("messages"), continued, escape(sf.lit(learn_from))).alias("loss_spans"),
+        "continued_role",
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The original turns of a formatted text, each with its role and text."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The original turns of a formatted text, each with its role and text. A single part needs its continued_role."""
 
     def turns_of(fields: Column) -> Column:
         role, texts = unescape(fields[0]).alias("role"), sf.slice(fields, 2, sf.size(fields))
         return sf.transform(texts, lambda text: sf.struct(role, unescape(text).alias("text")))
 
-    bodies = sf.regexp_extract_all(formatted, sf.lit(f"(?s){OPEN}(.*?){CLOSE}"), 1)
+    if continued_role is not None:
+        opening = sf.concat(sf.lit(OPEN), escape(continued_role))
+        formatted = sf.concat(sf.coalesce(opening, sf.lit("")), formatted)
+    bodies = sf.regexp_extract_all(formatted, sf.lit(rf"(?s){OPEN}(.*?)(?:{CLOSE}|\z)"), 1)
     return sf.flatten(sf.transform(sf.transform(bodies, lambda body: sf.split(body, SAY)), turns_of))
 
 
@@ -67,21 +75,39 @@ def unescape(text: Column) -> Column:
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each part's ``turns`` in order. Part 0 hears of the other parts in the same shuffle, by rows without a turn."""
+    """Each part's ``turns`` in order. A part hears of its neighbours in the same shuffle, by a row without a turn."""
     rows = turns.select(
         "conv_id",
         sf.floor(sf.col("turn") / turns_per_part).alias("part"),
         sf.expr("struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn"),
-    ).withColumn("whole", sf.expr("part <=> 0"))
-    notices = rows.where("NOT whole").selectExpr("conv_id", "0L AS part", "whole")
+    )
+    roles = (sf.max(name).alias(name) for name in ("role_before", "role_after"))
     return (
-        rows.unionByName(notices, allowMissingColumns=True)
+        rows.unionByName(_neighbouring_roles(rows), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(sf.sort_array(sf.collect_list("turn")).alias("turns"), sf.every("whole").alias("whole"))
-        .where("size(turns) > 0")
+        .agg(sf.sort_array(sf.collect_list("turn")).alias("turns"), *roles)
+        .selectExpr(
+            *("conv_id", "part", "turns"),
+            "part <=> 0 AND role_before IS NULL AND role_after IS NULL AS whole",
+            "CASE WHEN role_before = turns[0].role THEN role_before END AS continued_role",
+            "role_after <=> element_at(turns, -1).role AS runs_on",
+        )
     )
 
 
+def _neighbouring_roles(rows: DataFrame) -> DataFrame:
+    """The roles of the turns just before and after each part that has any. The window holds no texts."""
+    speaker = sf.struct("turn.turn", "turn.role")
+    ends = rows.groupBy("conv_id", "part").agg(sf.min(speaker).alias("first"), sf.max(speaker).alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy(sf.asc_nulls_last("part"))
+    return ends.select(
+        "conv_id",
+        "part",
+        sf.lag("last.role").over(in_order).alias("role_before"),
+        sf.lead("first.role").over(in_order).alias("role_after"),
+    ).where("role_before IS NOT NULL OR role_after IS NOT NULL")
+
+
 def _merged(roles: Column, texts: Column) -> Column:
     """Fold the turns into runs of one role. The fold carries only counts, so that it copies no texts."""
 
@@ -99,11 +125,18 @@ def _merged(roles: Column, texts: Column) -> Column:
     return sf.transform(sf.aggregate(roles, no_runs, add_turn), message)
 
 
-def _rendered(message: Column) -> Column:
-    return sf.concat(sf.lit(OPEN), sf.concat_ws(SAY, message["role"], message["texts"]), sf.lit(_MESSAGE_END))
+def _rendered(messages: Column, continued: Column, runs_on: Column) -> Column:
+    """A part's text. Its first message is not opened if it is ``continued``, nor its last closed if it ``runs_on``."""
+
+    def render(message: Column, index: Column) -> Column:
+        opening = sf.when(continued & (index == 0), "").otherwise(sf.concat(sf.lit(OPEN), message["role"]))
+        closing = sf.when(runs_on & (index == sf.size(messages) - 1), "").otherwise(_MESSAGE_END)
+        return sf.concat(sf.concat_ws(SAY, opening, message["texts"]), closing)
+
+    return sf.array_join(sf.transform(messages, render), "")
 
 
-def _loss_spans(messages: Column, learned_role: Column) -> Column:
+def _loss_spans(messages: Column, continued: Column, learned_role: Column) -> Column:
     """Walk through the messages as they are rendered, noting where each text of the learned role lies."""
 
     def moved(state: Column, distance: Column | int) -> Column:
@@ -121,4 +154,5 @@ def _loss_spans(messages: Column, learned_role: Column) -> Column:
         return sf.aggregate(lengths, opened, pass_text, lambda inner: moved(inner, len(_MESSAGE_END)))
 
     beginning = sf.expr("struct(0 AS at, cast(array() AS array<struct<start: int, end: int>>) AS spans)")
-    return sf.aggregate(messages, beginning, pass_message, lambda state: state["spans"])
+    left_out = sf.when(continued, sf.length(messages[0]["role"]) + len(OPEN)).otherwise(0)
+    return sf.aggregate(messages, moved(beginning, -left_out), pass_message, lambda state: state["spans"])
