@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import bag, numbered, prose, table
-from tierwise.llm import tiles
+from tierwise.llm import chosen_path, tiles
 from tierwise.llm.components import connected_components
 from tierwise.llm.jaccard_join import JaccardJoin
 from tierwise.llm.shingles import Shingles
@@ -69,6 +70,31 @@ def test_pairs_exactly_at_the_threshold_reach_the_recall(spark):
     assert JaccardJoin().classes(numbered(spark, texts)).where("n_links = 1").count() >= 0.998 * len(texts)
 
 
+@pytest.mark.parametrize("depth", [4, 5, 8])
+def test_runs_over_the_same_signatures_reach_the_recall_on_deep_paths(spark, monkeypatch, depth):
+    seeds = set()
+
+    def descend(sets, roots, *_):
+        seeds.update(row.path for row in roots.collect())
+        return [roots.selectExpr("node", "path", "2 AS members", "2 AS load")] * (depth - 1)
+
+    monkeypatch.setattr(chosen_path, "_descend", descend)
+    sets = spark.range(1).selectExpr("id AS node", "1 AS weight", "array(0) AS signature")
+    chosen_path.leaf_buckets(sets, threshold=0.8, recall=0.999, bucket_size=1000)
+    # Simulate the paths that pairs at the threshold share: a quarter fork, and each goes on if its place agrees.
+    chance = np.random.default_rng(0)
+    agreement = chance.binomial(64, 0.8, 1_000_000) / 64
+    paths = np.full(len(agreement), len(seeds))
+    for _ in range(depth):
+        paths = chance.binomial(paths + chance.binomial(paths, 0.25), agreement)
+    assert (paths > 0).mean() >= 0.999
+
+
+def test_a_recall_beyond_the_reach_of_the_signatures_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot reach"):
+        JaccardJoin(threshold=0.05).classes(numbered(spark, ["text"]))
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = [(None, "alone"), (None, "twin"), (1, "Twin"), (2, None), (3, ""), (4, " "), (5, "again"), (5, "again")]

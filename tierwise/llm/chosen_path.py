@@ -8,8 +8,9 @@ bucket that it shares, while less similar pairs soon part.
 from __future__ import annotations
 
 from functools import reduce
-from math import ceil, log
+from math import comb
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as sf
 
@@ -26,17 +27,19 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size:
 
     ``sets`` has node, signature and a weight of at least 1. A bucket is final when it weighs ``bucket_size`` at most;
     it then is one block. It is also final when its sets are so alike that a split no longer shrinks it; it then has
-    several blocks. Independent runs are added until a pair at the threshold shares a bucket with probability
-    ``recall``, even on the deepest path that any run has taken.
+    several blocks. Runs are added until a pair at the threshold shares a bucket with probability ``recall``, even on
+    the deepest path that any run has taken.
+
+    All runs sample the same signatures, so they are independent only given the number of places in which a pair's
+    signatures agree. The chance of a miss is therefore kept for each such number.
     """
-    leaves, runs, missed, depth = [], 0, 1.0, _PLANNED_DEPTH
-    while missed > 1 - recall:
-        more = ceil(log((1 - recall) / missed) / log(_miss_rate(threshold, depth)))
+    leaves, runs, missed, depth = [], 0, _agreement_chances(threshold), _PLANNED_DEPTH
+    while more := _runs_needed(missed, _miss_rates(threshold, depth), recall):
         seeds = sf.sequence(sf.lit(runs).cast("long"), sf.lit(runs + more - 1))
         roots = sets.select("node", "weight", "signature", sf.explode(seeds).alias("path"))
         levels = _descend(sets, roots, threshold, bucket_size)
         depth = _FIRST_DEPTH + len(levels) - 1
-        leaves, runs, missed = leaves + levels, runs + more, missed * _miss_rate(threshold, depth) ** more
+        leaves, runs, missed = leaves + levels, runs + more, missed * _miss_rates(threshold, depth) ** more
     blocks = sf.least(sf.ceil(sf.col("load") / bucket_size), "members").alias("blocks")
     return reduce(DataFrame.unionByName, leaves).select("node", "path", blocks)
 
@@ -74,11 +77,28 @@ def _child() -> Column:
     return sf.xxhash64("path", "branch", sf.col("signature")[place])
 
 
-def _miss_rate(threshold: float, depth: int) -> float:
-    """The probability that one run has parted a pair at the threshold on all its paths after ``depth`` splits."""
+def _agreement_chances(threshold: float) -> np.ndarray:
+    """The probabilities that the signatures of a pair at the threshold agree in 0, 1, 2 and so on of their places."""
+    places = SIGNATURE_LENGTH
+    return np.array([comb(places, n) * threshold**n * (1.0 - threshold) ** (places - n) for n in range(places + 1)])
+
+
+def _runs_needed(missed: np.ndarray, rates: np.ndarray, recall: float) -> int:
+    """How many more runs reach the recall. No number of them finds a pair whose signatures agree nowhere."""
+    if missed[0] >= 1 - recall:
+        raise ValueError(f"signatures of {SIGNATURE_LENGTH} places cannot reach a recall of {recall} at this threshold")
+    runs = 0
+    while missed @ rates**runs > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _miss_rates(threshold: float, depth: int) -> np.ndarray:
+    """By agreeing places: the probability that one run has parted a pair on all its paths after ``depth`` splits."""
     branches, chance_of_another = divmod(1 / threshold, 1)
-    missed = 0.0
+    agreement = np.linspace(0, 1, SIGNATURE_LENGTH + 1)
+    missed = np.zeros_like(agreement)
     for _ in range(depth):
-        on_one_branch = 1 - threshold * (1 - missed)
+        on_one_branch = 1 - agreement * (1 - missed)
         missed = on_one_branch**branches * (1 - chance_of_another * (1 - on_one_branch))
-    return max(missed, 1e-12)
+    return missed
