@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import cycle
 
 import pytest
@@ -69,6 +70,12 @@ def test_blocks_and_documents_hold_the_words_that_usage_counts(mixture):
     assert Counter(word for row in documents.collect() for word in row.text.split()) == words
 
 
+def test_usage_counts_only_words_that_reach_a_block(mixture):
+    halved = replace(mixture, docs=mixture.docs.where("doc_id % 2 = 0"))
+    packed = Counter(int(word.split(".")[0]) for block in halved.blocks().collect() for word in block.words)
+    assert packed and {row.doc_id: row.taken for row in halved.usage().collect() if row.taken} == packed
+
+
 def test_every_shard_mixes_the_sources(mixture):
     slots = mixture.pieces.select("shard", "slot", "source_no").distinct().collect()
     totals, counts = Counter(row.source_no for row in slots), Counter((row.shard, row.source_no) for row in slots)

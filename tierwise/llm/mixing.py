@@ -147,26 +147,18 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: doc_id, its size, its source's source_size and target, and the words taken, with repeats."""
-        taken = self.pieces.groupBy("row").agg(sf.sum("n_words").alias("taken"))
+        """Per input row: doc_id, its size, its source's source_size and target, and the words taken, with repeats.
+
+        The words are counted in the packed :meth:`blocks`, so this tells what the mixed data holds.
+        """
+        taken = self._packed().select(sf.inline("parts")).groupBy("row").agg(sf.sum(sf.size("words")).alias("taken"))
         return self.rows.join(taken, "row", "left").selectExpr(
             "identity.key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
         )
 
     def blocks(self) -> DataFrame:
         """The mixed data. Per shard and slot: the source, the epoch, the block's words and their doc_ids."""
-        wanted = self._with_docs(self.pieces, "shard", "slot", "epoch", "offset", "first_word", "n_words")
-        cuts = let(
-            words_of(sf.col("doc.text")),
-            lambda words: sf.transform(
-                "wanted",
-                lambda piece: piece.withField("words", sf.slice(words, piece["first_word"] + 1, piece["n_words"])),
-            ),
-        )
-        pieces = wanted.select("doc.doc_id", "doc.source", sf.inline(cuts))
-        parts = sf.expr("sort_array(collect_list(struct(offset, doc_id, words))) AS parts")
-        blocks = pieces.groupBy("shard", "slot", "source", "epoch").agg(parts)
-        return blocks.selectExpr("* EXCEPT (parts)", "flatten(parts.words) AS words", "parts.doc_id AS doc_ids")
+        return self._packed().selectExpr("* EXCEPT (parts)", "flatten(parts.words) AS words", "parts.doc_id AS doc_ids")
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, once per epoch that takes from them, cut to the words taken."""
@@ -178,10 +170,30 @@ class Mixture:
         text = sf.when(sf.col("whole"), sf.col("doc.text")).otherwise(_excerpts(sf.col("doc.text"), sf.col("cuts")))
         return rows.select(sf.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
+    def _packed(self) -> DataFrame:
+        """Each block with its ``parts`` in order: the row, doc_id and words of every piece.
+
+        A piece travels to its block once for all epochs, and as one string, which is far smaller than an array.
+        """
+
+        def cut(words: Column, piece: Column) -> Column:
+            longest_use = sf.slice(words, piece["first_word"] + 1, sf.array_max(piece["uses"]["n_words"]))
+            return piece.withField("text", sf.array_join(longest_use, " "))
+
+        place, uses = ("block", "offset", "first_word"), "collect_list(struct(shard, slot, epoch, n_words)) AS uses"
+        wanted = self._with_docs(self.pieces.groupBy("identity", "row", *place).agg(sf.expr(uses)), *place, "uses")
+        cuts = let(words_of(sf.col("doc.text")), lambda words: sf.transform("wanted", lambda piece: cut(words, piece)))
+        pieces = wanted.select("row", "doc.doc_id", "doc.source", sf.inline(cuts)).repartition("source", "block")
+        used = pieces.select("*", sf.inline("uses")).withColumn("words", sf.expr("slice(split(text, ' '), 1, n_words)"))
+        parts = sf.expr("sort_array(collect_list(struct(offset, row, doc_id, words))) AS parts")
+        return used.groupBy("shard", "slot", "source", "epoch", "block").agg(parts).drop("block")
+
     def _with_docs(self, requests: DataFrame, *fields: str) -> DataFrame:
         """Each input row that is drawn on as ``doc``, with what is ``wanted`` of it, so a long text travels once."""
         wanted = requests.groupBy("identity", "row").agg(sf.collect_list(sf.struct(*fields)).alias("wanted"))
-        docs = self.docs.select(_identity(), sf.struct("*").alias("doc")).dropDuplicates(["identity"])
+        # Were the key left for the join to cast, the texts would be shuffled a second time.
+        identity = _identity().cast(wanted.schema["identity"].dataType).alias("identity")
+        docs = self.docs.select(identity, sf.struct("*").alias("doc")).dropDuplicates(["identity"])
         return docs.join(wanted, "identity")
 
 
