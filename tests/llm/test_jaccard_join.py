@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from tierwise.llm import chosen_path, tiles
 from tierwise.llm.components import connected_components
 from tierwise.llm.jaccard_join import JaccardJoin
 from tierwise.llm.shingles import Shingles
+from tierwise.sources import scratch
 from tierwise.sources.literals import literal_table
 
 
@@ -65,6 +67,17 @@ def test_of_a_tight_crowd_only_a_few_strays_are_compared_with_all_the_rest(spark
     assert dealt[0].where("side = 0").select("node").distinct().count() <= 6
 
 
+def test_no_table_is_broadcast_on_an_estimate_of_its_size(spark, monkeypatch, capsys):
+    def explain_and_store(rows, folder, store=scratch._write_and_read):
+        rows.explain()
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explain_and_store)
+    docs = numbered(spark, [f"{prose(1, 30)} {number} {prose(2, 30)}" for number in range(600)])
+    JaccardJoin(bucket_size=50).classes(docs).explain()
+    assert set(re.findall(r"\w+Join\b", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_recall(spark):
     texts = [prose(seed, words) for seed in range(1000) for words in (44, 54)]
     assert JaccardJoin().classes(numbered(spark, texts)).where("n_links = 1").count() >= 0.998 * len(texts)

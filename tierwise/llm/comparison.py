@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
 from tierwise.llm.components import local_components
+from tierwise.llm.expressions import unbounded
 from tierwise.llm.shingles import SIGNATURE_LENGTH, Shingles, overlaps
 from tierwise.llm.workers import map_groups
 
@@ -35,7 +36,8 @@ class Comparison:
 
     def verify(self, suspects: DataFrame, texts: DataFrame) -> DataFrame:
         """Per circle and linked node: its ``links`` there, counted in copies, and the smallest node that it reaches."""
-        return map_groups(suspects.join(texts, "node"), "circle", self._verify, "node long, root long, links long")
+        members = suspects.join(unbounded(texts), "node")
+        return map_groups(members, "circle", self._verify, "node long, root long, links long")
 
     def cores(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
         """The nodes, with their copies, that are all linked within their ``group`` without being compared.
@@ -43,7 +45,8 @@ class Comparison:
         A block's centre is the shingles that most of its sets have. The Jaccard distance is a metric, so any two sets
         within half the allowed distance of one centre are linked. Blocks of near copies agree on their centre.
         """
-        cores = map_groups(blocks.join(texts, "node"), "block", self._core, "node long, copies long, centre binary")
+        members = blocks.join(unbounded(texts), "node")
+        cores = map_groups(members, "block", self._core, "node long, copies long, centre binary")
         return cores.select("node", "copies", sf.xxhash64("centre").alias("group"))
 
     def _screen(self, tile: Iterator[dict]) -> Iterator[dict]:

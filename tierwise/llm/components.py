@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
-from tierwise.llm.expressions import totals_by
+from tierwise.llm.expressions import totals_by, unbounded
 from tierwise.sources.scratch import materialize
 
 
@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return totals_by(edges, ["node"], sf.min("root").alias("smallest"))
+    return unbounded(totals_by(edges, ["node"], sf.min("root").alias("smallest")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

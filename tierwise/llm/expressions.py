@@ -34,8 +34,12 @@ def totals_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFram
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add its group's totals to each row. Unlike a window, this never gathers a group in one task."""
-    return rows.join(totals_by(rows, keys, *totals), list(keys))
+    """Add its group's totals to each row. Unlike a window, this never gathers a group in one task.
+
+    Nor does it gather the rows on the driver. Spark takes exploded rows to be no more than those that they came from,
+    and would broadcast them at many times its threshold.
+    """
+    return rows.join(unbounded(totals_by(rows, keys, *totals)), list(keys))
 
 
 def with_sum_before(

@@ -52,13 +52,14 @@ class JaccardJoin:
         Repeated rows are linked like any other copies.
         """
         rows, sets = self._sets(docs)
-        members = rows.join(_classes(sets, self._links(docs, sets, count_all=True)).drop("key"), "digest")
+        classes = _classes(sets, self._links(docs, sets, count_all=True))
+        members = rows.join(unbounded(classes.drop("key")), "digest")
         return members.selectExpr("key.doc_id", "leader.doc_id AS class_id", "class_size", "n_links")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the smallest doc_id, with all its columns."""
         _, sets = self._sets(docs)
-        nodes = sets.join(_connected(self._links(docs, sets, count_all=False)), "node", "left")
+        nodes = sets.join(unbounded(_connected(self._links(docs, sets, count_all=False))), "node", "left")
         return keep_documents(docs, nodes.groupBy(sf.coalesce("group", "node")).agg(sf.min("key").alias("key")))
 
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +91,8 @@ class JaccardJoin:
         members = materialize(tiles.memberships(leaves, sets), "members")
         crowded = members.where("size(crowds) > 0")
         suspects = materialize(comparison.screen(tiles.within_blocks(members)), "suspects")
-        texts = _texts(docs, sets.join(suspects.select("node").union(crowded.select("node")), "node", "left_semi"))
+        compared = suspects.select("node").union(crowded.select("node"))
+        texts = _texts(docs, sets.join(unbounded(compared), "node", "left_semi"))
         if crowded.isEmpty():
             return materialize(comparison.verify(suspects, texts), "links")
 
@@ -113,7 +115,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _met_in(cores: DataFrame, suspects: DataFrame) -> DataFrame:
     """Count a common core as an earlier meeting, so that its links are not counted twice."""
-    joined = suspects.join(cores.drop("copies"), "node", "left")
+    joined = suspects.join(unbounded(cores.drop("copies")), "node", "left")
     return joined.withColumn("earlier", sf.array_compact(sf.array_append("earlier", sf.col("group")))).drop("group")
 
 
@@ -128,11 +130,12 @@ def _connected(links: DataFrame) -> DataFrame:
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``leader``, ``class_size`` and ``n_links`` to the sets. Only the linked ones are grouped."""
-    degrees = links.groupBy("node").agg(sf.sum("links").alias("links")).join(_connected(links), "node", "left")
+    groups = unbounded(_connected(links))
+    degrees = links.groupBy("node").agg(sf.sum("links").alias("links")).join(groups, "node", "left")
     linked = degrees.selectExpr("node", "links", "coalesce(group, node) AS root")
     first, size = sf.min("key").alias("first"), sf.sum("copies").alias("size")
-    totals = totals_by(sets.join(linked, "node"), ["root"], first, size)
-    return sets.join(linked.join(totals, "root"), "node", "left").selectExpr(
+    totals = unbounded(totals_by(sets.join(unbounded(linked), "node"), ["root"], first, size))
+    return sets.join(unbounded(linked.join(totals, "root")), "node", "left").selectExpr(
         *("digest", "key"),
         "coalesce(first, key) AS leader",
         "coalesce(size, copies) AS class_size",

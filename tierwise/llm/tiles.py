@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as sf
 
-from tierwise.llm.expressions import totals_by, with_totals
+from tierwise.llm.expressions import totals_by, unbounded, with_totals
 
 
 def memberships(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     """For each node in a bucket: its sketch and weight, the ids of its ``own_blocks``, and the paths of its crowds."""
     own_blocks = sf.expr("collect_list(xxhash64(path, pmod(xxhash64(node, path), blocks))) AS own_blocks")
     crowds = sf.expr("collect_list(path) FILTER (WHERE blocks > 1) AS crowds")
-    return leaves.groupBy("node").agg(own_blocks, crowds).join(sets.select("node", "sketch", "weight"), "node")
+    sketches = unbounded(sets.select("node", "sketch", "weight"))
+    return leaves.groupBy("node").agg(own_blocks, crowds).join(sketches, "node")
 
 
 def within_blocks(members: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def across_crowds(members: DataFrame, settled: DataFrame, bucket_size: int) -> D
     Nodes with the same ``group`` in ``settled`` need no comparison, and neither do those that met in an earlier crowd.
     The largest such party of a crowd gets blocks of its own, numbered below 0, which meet only the other blocks.
     """
-    rows = members.withColumn("path", sf.explode("crowds")).join(settled, "node", "left")
+    rows = members.withColumn("path", sf.explode("crowds")).join(unbounded(settled), "node", "left")
     rows = rows.selectExpr(
         *("path", "node", "sketch", "weight"),
         "concat(own_blocks, filter(crowds, id -> id < path), array_compact(array(group))) AS earlier",
