@@ -19,7 +19,7 @@ def cohort_retention(payments: DataFrame) -> DataFrame:
     The windows come after the aggregates, so each holds one row per calendar month.
     """
     return (
-        ledger.distinct_payments(payments)
+        ledger.subtotals(payments)
         .groupBy("user_id", sf.trunc("pay_date", "month").alias("month"))
         .agg(sf.sum("cents").alias("cents"))
         .withColumn("cohort_month", sf.expr("min(month) OVER (PARTITION BY user_id)"))

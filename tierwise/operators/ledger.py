@@ -2,7 +2,7 @@
 
 The ledger delivers some payments twice, and shared accounts hold a large part of it. So copies are
 removed in a shuffle by payment, which is even, and every task then sums up its customers before the
-shuffle by customer.
+shuffle by customer. On a large ledger both shuffles are sized by its files, which bounds what a task holds.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as sf
 
 from tierwise.config import DEFAULT_RULES, RfmConfig
 from tierwise.functions.amounts import to_cents
+from tierwise.sources.partitions import spread, tasks_for
 
 # The first and the last day of a stretch of time, both included.
 Days = tuple[date, date]
@@ -22,6 +23,10 @@ Days = tuple[date, date]
 # A day's total is settled this long after its payments were made.
 SETTLE_HOURS = 72
 
+# A customer's payments of one day are dealt into this many lanes by their ids, so that a busy account is spread out.
+_LANES = 1024
+_LANE_KEYS = ("user_id", "pay_date", "lane")
+
 
 def days_ending(last: date, length: int) -> Days:
     """The ``length`` days that end on ``last``."""
@@ -48,15 +53,29 @@ def valid_payments(payments: DataFrame, first: date | None = None, last: date |
 
 
 def distinct_payments(payments: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """Each valid payment once, as ``user_id``, ``pay_date`` and ``cents``."""
-    valid = valid_payments(payments, first, last)
-    return valid.select("payment_id", "user_id", "pay_date", "cents").distinct().drop("payment_id")
+    """Each valid payment once, as ``user_id``, ``pay_date``, ``cents`` and the ``lane`` that its id falls in."""
+    valid = valid_payments(payments, first, last).select("payment_id", "user_id", "pay_date", "cents")
+    in_lanes = valid.withColumn("lane", sf.pmod(sf.xxhash64("payment_id"), _LANES))
+    return spread(in_lanes, *_LANE_KEYS).distinct().drop("payment_id")
+
+
+def subtotals(payments: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Rows of ``user_id`` and ``pay_date`` whose ``times`` and ``cents`` add up to the distinct payments.
+
+    Those of a large ledger come partitioned by customer. So a customer's totals, however many, are kept by one task
+    instead of by every task that saw one of their payments.
+    """
+    distinct, tasks = distinct_payments(payments, first, last), tasks_for(payments)
+    if not tasks:
+        return distinct.selectExpr("user_id", "pay_date", "1L AS times", "cents")
+    lanes = distinct.groupBy(*_LANE_KEYS).agg(sf.expr("count(*) AS times"), sf.expr("sum(cents) AS cents"))
+    return lanes.drop("lane").repartition(tasks, "user_id")
 
 
 def daily_totals(payments: DataFrame, last: date | None = None) -> DataFrame:
     """The ``times`` and ``cents`` of each customer and ``pay_date``. The calendar bounds even a busy account's rows."""
-    totals = sf.expr("count(*) AS times"), sf.expr("sum(cents) AS cents")
-    return distinct_payments(payments, last=last).groupBy("user_id", "pay_date").agg(*totals)
+    totals = sf.expr("sum(times) AS times"), sf.expr("sum(cents) AS cents")
+    return subtotals(payments, last=last).groupBy("user_id", "pay_date").agg(*totals)
 
 
 def window_totals(payments: DataFrame, windows: Mapping[str, Days]) -> DataFrame:
@@ -69,13 +88,13 @@ def window_totals(payments: DataFrame, windows: Mapping[str, Days]) -> DataFrame
     for name, (first, last) in windows.items():
         inside = f"pay_date >= DATE '{first}' AND pay_date <= DATE '{last}'"
         totals += [
-            f"count_if({inside}) AS {name}_times",
+            f"sum(if({inside}, times, 0)) AS {name}_times",
             f"sum(if({inside}, cents, 0)) AS {name}_cents",
             f"min(if({inside}, pay_date, NULL)) AS {name}_first",
             f"max(if({inside}, pay_date, NULL)) AS {name}_last",
         ]
     firsts, lasts = zip(*windows.values())
-    return distinct_payments(payments, min(firsts), max(lasts)).groupBy("user_id").agg(*map(sf.expr, totals))
+    return subtotals(payments, min(firsts), max(lasts)).groupBy("user_id").agg(*map(sf.expr, totals))
 
 
 def period_totals(payments: DataFrame, rules: RfmConfig = DEFAULT_RULES) -> DataFrame:

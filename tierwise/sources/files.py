@@ -38,6 +38,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, uris: Sequence[str]) -> int:
+    """The bytes in some files, named by percent-encoded URIs as in ``DataFrame.inputFiles``."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    to_path, to_uri = _hadoop_fs(spark).Path, spark.sparkContext._jvm.java.net.URI
+
+    def length(uri: str) -> int:
+        location = to_path(to_uri(uri))
+        return location.getFileSystem(settings).getFileStatus(location).getLen()
+
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        return sum(pool.map(length, uris))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = locate(spark, pattern)
