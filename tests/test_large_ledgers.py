@@ -49,3 +49,11 @@ def test_spend_forecasts_are_the_same_from_small_tasks(spark, awkward_dir, make_
     result = query(spark, awkward_dir)
     assert len(result.inputFiles()) > min(tasks, len(expected)) / 3
     assert_same_rows(result.collect(), expected)
+
+
+def test_chances_of_an_upgrade_are_the_same_from_small_tasks(spark, awkward_dir, make_large):
+    query = named_queries()["upgrade_propensity"]
+    expected, tasks = query(spark, awkward_dir).collect(), make_large(awkward_dir)
+    result = query(spark, awkward_dir)
+    assert len(result.inputFiles()) > min(tasks, len(expected)) / 3
+    assert_same_rows(result.collect(), expected)
