@@ -57,3 +57,10 @@ def test_chances_of_an_upgrade_are_the_same_from_small_tasks(spark, awkward_dir,
     result = query(spark, awkward_dir)
     assert len(result.inputFiles()) > min(tasks, len(expected)) / 3
     assert_same_rows(result.collect(), expected)
+
+
+def test_spells_are_found_in_the_small_tasks_that_total_the_customers(spark, awkward_dir, make_large):
+    tasks = make_large(awkward_dir)
+    result = named_queries()["level_history"](spark, awkward_dir)
+    assert re.findall(r"Exchange .*, (\d+)\)", "\n".join(executed_plan(result))) == [str(tasks)] * 2
+    assert_matches_sql(result, ledger_sql.LEVEL_HISTORY, awkward_dir)
