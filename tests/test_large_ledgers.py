@@ -64,3 +64,23 @@ def test_spells_are_found_in_the_small_tasks_that_total_the_customers(spark, awk
     result = named_queries()["level_history"](spark, awkward_dir)
     assert re.findall(r"Exchange .*, (\d+)\)", "\n".join(executed_plan(result))) == [str(tasks)] * 2
     assert_matches_sql(result, ledger_sql.LEVEL_HISTORY, awkward_dir)
+
+
+def test_a_review_does_not_broadcast_its_customers(spark, awkward_dir, make_large, monkeypatch):
+    joins = []
+
+    def train(customers, run=churn_model.train):
+        joins.append(customers.where("role = 'train'"))
+        return run(customers)
+
+    def publish_all(outputs, folder, run=period_review.publish_all):
+        joins.append(outputs["spend_forecasts"])
+        assert [re.findall(r"\w+Join\b", " ".join(executed_plan(rows))) for rows in joins] == [["SortMergeJoin"]] * 2
+        return run(outputs, folder)
+
+    monkeypatch.setattr(churn_model, "train", train)
+    monkeypatch.setattr(period_review, "publish_all", publish_all)
+    make_large(awkward_dir)
+    result = named_queries()["period_review_job"](spark, awkward_dir)
+    assert len(joins) == 2
+    assert_matches_sql(result, runs_sql.PERIOD_REVIEW_JOB, awkward_dir)

@@ -36,7 +36,7 @@ def review_period(
             "customers": customers.select(*_COLUMNS),
             "personas": reports.personas(customers),
             "advice": marketing.choose_plays(SegmentModel.fit(customers).assign(customers)),
-            "spend_forecasts": forecast.join(customers, "user_id", "left_semi"),
+            "spend_forecasts": forecast.join(customers.hint("merge"), "user_id", "left_semi"),
             "lifetime_values": marketing.lifetime_value(
                 churn_model.with_probability(customers, leaving), payments, rules
             ),

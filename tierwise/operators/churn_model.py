@@ -27,7 +27,9 @@ TRAITS = ("R", "F", "M", "age", "gender")
 def with_role(scored: DataFrame, retention_labels: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Add the outcome ``churned``, and ``role``: train, test or, without an outcome, unlabelled."""
     role = f"if(churned IS NULL, 'unlabelled', if(checked_on < DATE '{test_from}', 'train', 'test'))"
-    return scored.join(outcomes(retention_labels), "user_id", "left").withColumn("role", sf.expr(role))
+    # Both sides grow with the customers, and take many times the size of their files if they are broadcast.
+    checked = outcomes(retention_labels).hint("merge")
+    return scored.join(checked, "user_id", "left").withColumn("role", sf.expr(role))
 
 
 def train(customers: DataFrame) -> LogisticModel:
