@@ -84,3 +84,11 @@ def test_a_review_does_not_broadcast_its_customers(spark, awkward_dir, make_larg
     result = named_queries()["period_review_job"](spark, awkward_dir)
     assert len(joins) == 2
     assert_matches_sql(result, runs_sql.PERIOD_REVIEW_JOB, awkward_dir)
+
+
+def test_copies_are_counted_only_after_the_ledger_is_dealt_out(spark, awkward_dir, make_large):
+    tasks = make_large(awkward_dir)
+    result = named_queries()["ledger_quality_by_day"](spark, awkward_dir)
+    first_step = [line for line in executed_plan(result) if re.match(r"Exchange|\w+Aggregate", line)][-1]
+    assert re.match(rf"Exchange hashpartitioning\(payment_id#\w+, {tasks}\)", first_step)
+    assert_matches_sql(result, quality_sql.LEDGER_QUALITY_BY_DAY, awkward_dir)

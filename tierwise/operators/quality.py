@@ -16,6 +16,7 @@ from tierwise.labels import VALUE_LEVELS
 from tierwise.operators import cleaning, ledger, scoring
 from tierwise.operators.frames import fill_grid, share
 from tierwise.operators.measures import summarize, tally
+from tierwise.sources.partitions import spread
 from tierwise.sources.schemas import CORE_COLUMNS
 
 KEPT = "kept"
@@ -213,9 +214,10 @@ def ledger_quality(payments: DataFrame) -> DataFrame:
         "n_counted": "true",
     }
     fate = first_match({number: sf.expr(test) for number, test in enumerate(fates.values())})
+    traits = {"logged_on": sf.expr("date(logged_at)"), "fate": fate, "late": ledger.is_late()}
     return (
-        payments.withColumns({"logged_on": sf.expr("date(logged_at)"), "fate": fate, "late": ledger.is_late()})
-        .groupBy("payment_id", "logged_on", "fate", "late")
+        spread(payments.withColumns(traits).select("payment_id", *traits), "payment_id")
+        .groupBy("payment_id", *traits)
         .agg(sf.expr("count(*) AS deliveries"))
         .groupBy("logged_on")
         .agg(
