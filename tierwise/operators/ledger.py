@@ -56,7 +56,7 @@ def distinct_payments(payments: DataFrame, first: date | None = None, last: date
     """Each valid payment once, as ``user_id``, ``pay_date``, ``cents`` and the ``lane`` that its id falls in."""
     valid = valid_payments(payments, first, last).select("payment_id", "user_id", "pay_date", "cents")
     in_lanes = valid.withColumn("lane", sf.pmod(sf.xxhash64("payment_id"), _LANES))
-    return spread(in_lanes, *_LANE_KEYS).distinct().drop("payment_id")
+    return spread(in_lanes, *_LANE_KEYS).groupBy(*in_lanes.columns).count().drop("payment_id", "count")
 
 
 def subtotals(payments: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
